@@ -1,6 +1,6 @@
 """Small helpers for writing DataFrame steps with named SQL expressions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -47,9 +47,7 @@ def extend(frame: DataFrame, /, **expressions: str) -> DataFrame:
 
 def aggregate(frame: DataFrame, keys: Sequence[str] = (), /, **expressions: str) -> DataFrame:
     """Group by ``keys`` and compute one column per named aggregate expression."""
-    results = F.expr(f"struct({', '.join(_aliased(expressions))}) AS _results")
-    key_columns = [quoted(key) for key in keys]
-    return frame.groupBy(*key_columns).agg(results).selectExpr(*key_columns, "_results.*")
+    return frame.groupBy(*map(quoted, keys)).agg(*map(F.expr, _aliased(expressions)))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -57,6 +55,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """``union_all`` with a first ``column`` that holds the name of each row's frame."""
+    return union_all(frame.selectExpr(f"{literal(name)} AS {quoted(column)}", "*") for name, frame in frames.items())
+
+
 def by_feature(frame: DataFrame, kept: Sequence[str], features: Sequence[str], /, **arrays: str) -> DataFrame:
     """Turn arrays in feature order into one row per feature, with ``feature`` and ``feature_pos`` from 1."""
     columns = {"feature": f"array({literals(features)})", "feature_pos": f"sequence(1, {len(features)})", **arrays}

@@ -65,3 +65,11 @@ def plain_decimal(number: str) -> str:
 def ratio_or_zero(numerator: str, denominator: str) -> str:
     """A quotient where 0/0 counts as 0."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+
+
+def most_frequent(value: str, count: str) -> str:
+    """An aggregate over a histogram of 32-bit values: the non-null value with the highest count, the smallest on ties.
+
+    Ranking by one wide number keeps the aggregation hashed and compiled, which ranking by a struct would not.
+    """
+    return f"max_by({value}, {count} * {2**32}BD - {value})"

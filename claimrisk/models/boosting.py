@@ -11,7 +11,7 @@ from claimrisk.models import SEED
 from claimrisk.models.examples import UNWEIGHTED, assembler, lay_out
 from claimrisk.models.trees import Node, TreeEnsemble
 from claimrisk.schemas import FEATURE_NAMES
-from claimrisk.sources.workspace import new_folder
+from claimrisk.sources.workspace import scratch_path
 
 # Leaves are multiples of this, so a margin is the same in any order of adding.
 _LEAF_STEP = 2.0**-20
@@ -58,7 +58,7 @@ def convert_boosted_model(
     spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str], min_split_gain: float = 0.0
 ) -> TreeEnsemble:
     """The trees of an MLlib model. Its Python API does not show nodes, so they are read from its saved form."""
-    folder = new_folder(spark, "boosted-trees")
+    folder = scratch_path(spark)
     fitted.save(folder)
     nodes: dict[int, dict[int, Row]] = defaultdict(dict)
     for node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():

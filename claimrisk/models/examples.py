@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.recodes import class_weight
 from claimrisk.functions.sql import extend, project
@@ -48,6 +48,17 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
+def without_summary(model: PipelineModel) -> PipelineModel:
+    """Drop the training summary of a fitted classifier.
+
+    The summary holds the Spark session and would travel with every task, which fails once the session has been used
+    with an ``Observation``.
+    """
+    classifier = model.stages[-1]
+    classifier._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+    return model
+
+
 def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add a fitted pipeline's ``probability`` of fraud and its 0/1 ``prediction``."""
     scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])

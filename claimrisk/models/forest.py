@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from claimrisk.models import SEED
-from claimrisk.models.examples import assembler, lay_out
+from claimrisk.models.examples import assembler, lay_out, without_summary
 from claimrisk.schemas import FEATURE_NAMES
 
 
@@ -16,4 +16,4 @@ def fit_random_forest(
 ) -> PipelineModel:
     """Fit ``trees`` unweighted trees, each on a bootstrap sample of ``rows``."""
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed)
-    return Pipeline(stages=[assembler(features), forest]).fit(lay_out(rows, features).rows)
+    return without_summary(Pipeline(stages=[assembler(features), forest]).fit(lay_out(rows, features).rows))

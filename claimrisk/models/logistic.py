@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import aggregate, extend, literal, quoted, small_table
-from claimrisk.models.examples import UNWEIGHTED, assembler, lay_out
+from claimrisk.models.examples import UNWEIGHTED, assembler, lay_out, without_summary
 from claimrisk.models.scaling import RangeScaler
 from claimrisk.schemas import FEATURE_NAMES
 
@@ -55,7 +55,7 @@ def fit_logistic(
     iterations = model.stages[-1].summary.totalIterations
     level = logging.INFO if iterations < settings.max_iterations else logging.WARNING
     log.log(level, "Logistic regression used %d of at most %d iterations", iterations, settings.max_iterations)
-    return model
+    return without_summary(model)
 
 
 def coefficients(model: PipelineModel) -> dict[str, float]:

@@ -1,12 +1,10 @@
 """Judging boosted models on providers that they have not seen: cross-validation and a search over settings."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import union_all
@@ -16,17 +14,9 @@ from claimrisk.models.trees import score
 from claimrisk.operators import metrics
 from claimrisk.operators.splits import assign_folds
 from claimrisk.schemas import FEATURE_NAMES
+from claimrisk.session import side_by_side
 from claimrisk.sources.workspace import checkpoint
 
-MAX_PARALLEL_FITS = 8
-
-
-def side_by_side[T](spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent fits at once. Each is a long chain of short Spark jobs that leaves cores idle in between."""
-    with ThreadPoolExecutor(MAX_PARALLEL_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-        return [fit.result() for fit in running]
-
 
 def cross_validate(
     rows: DataFrame, settings: BoostingSettings, folds: int = 5, features: Sequence[str] = FEATURE_NAMES

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from claimrisk.functions.sql import doubles
 from claimrisk.models import SEED
 from claimrisk.models.batches import BatchFunction, number_per_feature
-from claimrisk.models.trees import Node, TreeEnsemble
+from claimrisk.models.trees import Node, TreeEnsemble, with_model_inputs
 
 # Every leaf gets a table of 2^k rows, for k features on its path.
 MAX_PATH_FEATURES = 10
@@ -95,7 +95,7 @@ def explain_trees(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
                 result[feature] += by_pattern.take(pattern)
         return result
 
-    return rows.withColumns(
+    return with_model_inputs(rows, model).withColumns(
         {"base_value": F.lit(base_value(model)), "contributions": number_per_feature(contributions, model.features)}
     )
 

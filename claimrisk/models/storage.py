@@ -1,10 +1,11 @@
-"""A saved tree model: the Parquet tables ``model_trees``, one tree per row, and ``model_features``.
+"""Saved models. A tree model is the Parquet tables ``model_trees``, one tree per row, and ``model_features``.
 
 Their size is set by the number and depth of the trees, and does not grow with the data.
 """
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,12 +21,17 @@ _FEATURES = "model_features.parquet"
 _FEATURES_DDL = "feature string, feature_pos int"
 
 
+def load_feature_names(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The inputs of the model that ``load_model`` finds in ``folder``, in order."""
+    positions = dict(spark.read.schema(_FEATURES_DDL).parquet(f"{current_path(spark, folder)}/{_FEATURES}").collect())
+    return tuple(sorted(positions, key=positions.get))
+
+
 def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
     """The model whose tables lie in ``folder``, or the one last saved there by ``save_model``."""
     folder = current_path(spark, folder)
-    positions = dict(spark.read.schema(_FEATURES_DDL).parquet(f"{folder}/{_FEATURES}").collect())
+    features = load_feature_names(spark, folder)
     nodes = dict(spark.read.schema(_TREES_DDL).parquet(f"{folder}/{_TREES}").collect())
-    features = tuple(sorted(positions, key=positions.get))
     log.info("Loaded a model of %d trees over %d features from %s", len(nodes), len(features), folder)
     return TreeEnsemble(features, tuple(tree_from_rows(nodes[tree_id], features) for tree_id in sorted(nodes)))
 
@@ -42,3 +48,15 @@ def save_model(spark: SparkSession, model: TreeEnsemble, folder: str) -> None:
         small_table(spark, trees, _TREES_DDL).coalesce(1).write.parquet(f"{version.path}/{_TREES}")
         small_table(spark, features, _FEATURES_DDL).coalesce(1).write.parquet(f"{version.path}/{_FEATURES}")
     log.info("Saved the model to %s", version.path)
+
+
+def save_pipeline(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Save a fitted ``pyspark.ml`` pipeline, which knows its feature names, as the new version of ``folder``."""
+    with new_version(spark, folder, "pipeline") as version:
+        model.save(version.path)
+    log.info("Saved the model to %s", version.path)
+
+
+def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
+    """The pipeline last saved in ``folder``."""
+    return PipelineModel.load(current_path(spark, folder))

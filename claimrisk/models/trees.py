@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from claimrisk.functions.scores import probability
 from claimrisk.functions.sql import extend
 from claimrisk.models.batches import number_per_row
+from claimrisk.operators.features import align
 
 # A stored tree is an array of these. The root is node 0; the split fields are null on a leaf, `leaf_value` on a split.
 NODE_DDL = "node int, feature string, threshold double, left_node int, right_node int, leaf_value double, cover bigint"
@@ -86,7 +87,18 @@ def tree_to_rows(node: Node, features: Sequence[str], number: int = 0) -> list[t
     return [split, *left, *right]
 
 
+def with_model_inputs(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """``rows`` aligned to the model's features, after all columns that are none of them."""
+    taken = {name.lower() for name in model.features}
+    if set(model.features) <= set(rows.columns):
+        return rows
+    return align(rows, model.features, [name for name in rows.columns if name.lower() not in taken])
+
+
 def score(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Add a boosted model's ``margin``, its ``probability`` of fraud and its 0/1 ``prediction``."""
-    with_margin = rows.withColumn("margin", number_per_row(model.margins, model.features))
+    """Add a boosted model's ``margin``, its ``probability`` of fraud and its 0/1 ``prediction``.
+
+    Features are matched by name, and one that ``rows`` lacks counts as 0.
+    """
+    with_margin = with_model_inputs(rows, model).withColumn("margin", number_per_row(model.margins, model.features))
     return extend(with_margin, probability=probability(), prediction="int(margin > 0)")

@@ -18,11 +18,11 @@ def with_top_reason(explained: DataFrame, features: Sequence[str]) -> DataFrame:
     ).drop("_strongest")
 
 
-def with_fraud_reasons(explained: DataFrame, features: Sequence[str], count: int) -> DataFrame:
-    """Add ``reason_1`` and so on: the features that point most towards fraud, null where too few do."""
+def with_fraud_reasons(explained: DataFrame, features: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` that name the features which point most towards fraud, in order; null where too few do."""
     entries = "transform(contributions, (contribution, index) -> struct(-contribution AS against, index AS index))"
     ordered = extend(explained, _reasons=f"sort_array(filter({entries}, entry -> entry.against < 0)).index")
-    reasons = {f"reason_{rank + 1}": f"get(array({literals(features)}), get(_reasons, {rank}))" for rank in range(count)}
+    reasons = {name: f"get(array({literals(features)}), get(_reasons, {rank}))" for rank, name in enumerate(columns)}
     return extend(ordered, **reasons).drop("_reasons")
 
 

@@ -1,161 +1,64 @@
-"""Provider features, computed in two steps: claims to tallies, and tallies to features.
-
-A *tally* is a row of counts and sums for one ``Provider``, ``period``, ``source`` and combination of the measures whose
-modes are wanted. Tallies add up, so the same second step serves a full build, a history by quarter and a stream.
-
-No claim row is shuffled by provider alone. Distinct ids are found under keys that include the id, and a provider's
-tallies are as many as its different lengths and code counts, however many claims it has.
-"""
+"""The provider features, read off the tallies of ``claimrisk.operators.tallies``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.recodes import known_label
-from claimrisk.functions.sql import aggregate, extend, project, quoted, union_all
-from claimrisk.operators.prepare import CLAIM_AMOUNTS, CLAIM_MEASURES, prepare_claims, recode_beneficiaries
-from claimrisk.schemas import (
-    ANNUAL_AMOUNTS,
-    CLAIM_SCHEMAS,
-    CONDITIONS,
-    COVER_MONTHS,
-    FEATURES,
-    LABEL,
-    PATIENTS,
-    RENAL,
-    Feature,
-    Statistic,
-)
-
-_TALLY_KEYS = ("Provider", "period", "source")
-_MODE_MEASURES = (*CLAIM_MEASURES, *COVER_MONTHS)
-_DISEASES = (RENAL, *CONDITIONS)
-
-
-def _sums(columns: Sequence[str]) -> dict[str, str]:
-    return {name: f"sum({name})" for name in columns}
-
-
-def _sums_and_counts(columns: Sequence[str]) -> dict[str, str]:
-    return {f"{name}_{part}": f"{part}({name})" for name in columns for part in ("sum", "count")}
-
-
-def _additive_columns(tallies: DataFrame) -> list[str]:
-    return [name for name in tallies.columns if name not in (*_TALLY_KEYS, *_MODE_MEASURES)]
-
-
-def tally_rows(claims: DataFrame) -> DataFrame:
-    """Tallies for the means and modes of prepared claims that carry ``period`` and ``source``. Repeats count."""
-    return aggregate(claims, [*_TALLY_KEYS, *CLAIM_MEASURES], row_count="count(*)", **_sums_and_counts(CLAIM_AMOUNTS))
-
-
-def tally_sightings(sightings: DataFrame) -> DataFrame:
-    """Tallies for the distinct counts, from one row per id seen for the first time; ``is_claim`` says which kind."""
-    return aggregate(
-        sightings, _TALLY_KEYS, distinct_claims="count_if(is_claim)", distinct_patients="count_if(NOT is_claim)"
-    )
-
-
-def summarise_patients(beneficiaries: DataFrame) -> DataFrame:
-    """Recoded beneficiaries added up per person and months of cover, so that copies cannot multiply in a join."""
-    return aggregate(
-        beneficiaries,
-        ["BeneID", *COVER_MONTHS],
-        row_count="count(*)",
-        **_sums(_DISEASES),
-        **_sums_and_counts(list(ANNUAL_AMOUNTS)),
-    )
+from claimrisk.functions.sql import aggregate, extend, project, quoted
+from claimrisk.functions.values import most_frequent, quarter_end, valid_date
+from claimrisk.operators import tallies as tallying
+from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries
+from claimrisk.operators.tallies import BY_PROVIDER, SIGHTING, Tallies, tally
+from claimrisk.schemas import BENEFICIARY_FEATURES, FEATURES, INPATIENT, LABEL, Feature, Statistic
 
 
-def tally_patients(pairs: DataFrame, patients: DataFrame) -> DataFrame:
-    """Tallies for the patient features, from distinct (``Provider``, ``BeneID``) pairs and ``summarise_patients``.
+def summarise(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """One row of ``features`` per key, from one of the two ``Tallies``. A feature with nothing to go on is null.
 
-    A patient counts once per beneficiary row, or once if unknown. A pair without a patient counts for nothing, but
-    gives its provider totals of 0 instead of null.
+    There is one *ballot* per mode, in which each tally votes for its value with its number of rows. Counts and sums
+    travel with the votes and are read off the first ballot, so that one shuffle serves all features.
     """
-    tallies = aggregate(
-        pairs.join(patients, "BeneID", "left"),
-        ["Provider", "period", *COVER_MONTHS],
-        row_count="sum(coalesce(row_count, int(BeneID IS NOT NULL)))",
-        **{name: f"coalesce(sum({name}), 0)" for name in _DISEASES},
-        **_sums(list(_sums_and_counts(list(ANNUAL_AMOUNTS)))),
-    )
-    return extend(tallies, source=f"'{PATIENTS}'")
-
-
-def tally_claims(prepared: DataFrame, beneficiaries: DataFrame | None = None, period: str = "0") -> DataFrame:
-    """All tallies of prepared claims; those of the patient features only if recoded ``beneficiaries`` are given.
-
-    ``period`` is an expression that dates a row. A claim id or a patient is tallied in the first period it occurs in.
-    """
-    claims = extend(prepared, period=period, source="claim_type").where("Provider IS NOT NULL")
-    first_claims = aggregate(claims.where("ClaimID IS NOT NULL"), ["Provider", "source", "ClaimID"], period="min(period)")
-    # One shuffle of the pairs serves both the patient count of each claim type and the patient features.
-    pairs = aggregate(
-        claims,
-        ["Provider", "BeneID"],
-        **{claim_type: f"min(period) FILTER (WHERE source = '{claim_type}')" for claim_type in CLAIM_SCHEMAS},
-    )
-    first_visits = pairs.unpivot(["Provider", "BeneID"], list(CLAIM_SCHEMAS), "source", "period")
-    sightings = [
-        project(first_claims, *_TALLY_KEYS, is_claim="true"),
-        project(first_visits.where("period IS NOT NULL"), *_TALLY_KEYS, is_claim="if(BeneID IS NULL, NULL, false)"),
-    ]
-    tallies = [tally_rows(claims), tally_sightings(union_all(sightings))]
-    if beneficiaries is not None:
-        dated_pairs = project(pairs, "Provider", "BeneID", period=f"least({', '.join(CLAIM_SCHEMAS)})")
-        tallies.append(tally_patients(dated_pairs, summarise_patients(beneficiaries)))
-    return union_all(tallies)
-
-
-def add_up_tallies(tallies: DataFrame) -> DataFrame:
-    """The same tallies in as few rows as possible."""
-    additive = _additive_columns(tallies)
-    return aggregate(tallies, [name for name in tallies.columns if name not in additive], **_sums(additive))
-
-
-def features_from_tallies(
-    tallies: DataFrame, features: Sequence[Feature] = FEATURES, keys: Sequence[str] = ("Provider",)
-) -> DataFrame:
-    """One row of ``features`` per key that has a tally. A feature with nothing to go on is null.
-
-    Each tally votes, with its number of rows, for one value in every *ballot* of its source: one ballot per mode.
-    Counts and sums travel with all ballots and are read off the first. One shuffle serves both aggregations.
-    """
-    ballots: dict[str, list[str]] = {feature.source: [] for feature in features}
-    for feature in features:
-        if feature.statistic is Statistic.MODE:
-            ballots[feature.source].append(feature.measure)
-
-    def value_of(feature: Feature) -> str:
-        own = f"source = '{feature.source}'"
-        if feature.statistic is Statistic.MODE:
-            valid = f"{own} AND ballot = {ballots[feature.source].index(feature.measure)} AND choice IS NOT NULL"
-            return f"(min(struct(-row_count, choice)) FILTER (WHERE {valid})).choice"
-        once = f"FILTER (WHERE {own} AND ballot = 0)"
-        if feature.statistic is Statistic.MEAN:
-            return f"try_divide(sum({feature.measure}_sum) {once}, sum({feature.measure}_count) {once})"
-        return f"sum({feature.measure}) {once}"
-
-    choices = " ".join(
-        f"WHEN '{source}' THEN cast(array({', '.join(measures) or 'NULL'}) AS array<bigint>)"
-        for source, measures in ballots.items()
-    )
-    votes = tallies.repartition(*keys).selectExpr("*", f"posexplode(CASE source {choices} END) AS (ballot, choice)")
-    counted = aggregate(votes, [*keys, "source", "ballot", "choice"], **_sums(_additive_columns(tallies)))
-    return aggregate(counted, keys, **{feature.name: value_of(feature) for feature in features})
+    ballots = sorted({feature.measure for feature in features if feature.statistic is Statistic.MODE})
+    if not ballots:
+        return aggregate(tallies, keys, **{feature.name: _statistic(feature, ballots) for feature in features})
+    choices = f"posexplode(array({', '.join(ballots)})) AS (ballot, choice)"
+    votes = tallies.repartition(*keys).selectExpr("*", choices).where("ballot = 0 OR choice IS NOT NULL")
+    claim_type = ["is_inpatient"] if "is_inpatient" in tallies.columns else []
+    counted = aggregate(votes, [*keys, *claim_type, "ballot", "choice"], **tallying.additive_columns(tallies, keys))
+    return aggregate(counted, keys, **{feature.name: _statistic(feature, ballots) for feature in features})
+
+
+def _statistic(feature: Feature, ballots: Sequence[str]) -> str:
+    conditions = ["true"]
+    if feature.claim_type:
+        conditions.append(f"is_inpatient = {feature.claim_type == INPATIENT}")
+    if ballots:
+        conditions.append(f"ballot = {ballots.index(feature.measure) if feature.measure in ballots else 0}")
+    own_rows = f"FILTER (WHERE {' AND '.join(conditions)})"
+    if feature.statistic is Statistic.MODE:
+        return f"bigint({most_frequent('choice', 'row_count')} {own_rows})"
+    if feature.statistic is Statistic.MEAN:
+        return f"try_divide(sum({feature.measure}_sum) {own_rows}, sum({feature.measure}_count) {own_rows})"
+    return f"sum({feature.measure}) {own_rows}"
+
+
+def from_tallies(tallies: Tallies, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """One row of ``features`` for every key that has a claim row, listed or not."""
+    over_claims = [feature for feature in features if feature.claim_type]
+    table = summarise(tallies.patients, [feature for feature in features if not feature.claim_type], keys)
+    if over_claims:
+        table = summarise(tallies.claims, over_claims, keys).join(table, list(keys), "left")
+    return project(table, *keys, *(feature.name for feature in features))
 
 
 def attach_features(
-    providers: DataFrame,
-    tallies: DataFrame,
-    features: Sequence[Feature] = FEATURES,
-    keys: Sequence[str] = ("Provider",),
+    providers: DataFrame, tallies: Tallies, features: Sequence[Feature] = FEATURES, keys: Sequence[str] = BY_PROVIDER
 ) -> DataFrame:
     """Every row of ``providers`` with its features. Without claims, its distinct counts are 0 and the rest null."""
-    distinct_counts = [f.name for f in features if f.statistic is Statistic.TOTAL and f.source != PATIENTS]
-    table = providers.join(features_from_tallies(tallies, features, keys), list(keys), "left")
-    return table.fillna(0, distinct_counts)
+    totals = [feature for feature in features if feature.statistic is Statistic.TOTAL]
+    distinct_counts = [feature.name for feature in totals if feature not in BENEFICIARY_FEATURES]
+    return providers.join(from_tallies(tallies, features, keys), list(keys), "left").fillna(0, distinct_counts)
 
 
 def fill_gaps(table: DataFrame) -> DataFrame:
@@ -165,15 +68,39 @@ def fill_gaps(table: DataFrame) -> DataFrame:
 
 def model_input(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """The table that a model scores: the provider list as it is, then the 34 features of its raw claims."""
-    return fill_gaps(attach_features(providers, tally_claims(prepare_claims(claims), recode_beneficiaries(beneficiaries))))
+    return fill_gaps(attach_features(providers, tally(prepare_claims(claims), recode_beneficiaries(beneficiaries))))
 
 
 def training_input_with_gaps(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """The table that a model learns from, before ``fill_gaps``: a 0/1 label, and only known disease codes count."""
-    tallies = tally_claims(prepare_claims(claims), recode_beneficiaries(beneficiaries, strict=True))
+    tallies = tally(prepare_claims(claims), recode_beneficiaries(beneficiaries, strict=True))
     return attach_features(project(providers, "Provider", **{LABEL: known_label()}), tallies)
 
 
-def align(table: DataFrame, features: Sequence[str], kept: Sequence[str] = ("Provider",)) -> DataFrame:
+def model_input_by_quarter(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """``model_input`` as it stood at the ``quarter_end`` of every quarter in which a claim starts.
+
+    Claims are tallied once, in their own quarter, and only the tallies are carried forward to the later ones.
+    """
+    dated = extend(claims, quarter_end=quarter_end(valid_date("ClaimStartDt"))).where("quarter_end IS NOT NULL")
+    # The range of valid dates bounds this list.
+    start_days = claims.select("ClaimStartDt").distinct()
+    found = project(start_days, day=quarter_end(valid_date("ClaimStartDt"))).dropna().distinct().collect()
+    quarters = f"explode(cast(array({', '.join(repr(str(row.day)) for row in sorted(found))}) AS array<date>))"
+
+    keys = ["Provider", "quarter_end"]
+    rows = tallying.billed(prepare_claims(dated))
+    first_sightings = aggregate(tallying.sightings(rows, "quarter_end"), SIGHTING, quarter_end="min(quarter_end)")
+    per_quarter = tallying.tally_increment(rows, first_sightings, recode_beneficiaries(beneficiaries), keys)
+
+    def carried_forward(tallies: DataFrame) -> DataFrame:
+        later = extend(tallies, as_of=quarters).where("as_of >= quarter_end")
+        return extend(later, quarter_end="as_of").drop("as_of")
+
+    history = project(providers, "Provider", quarter_end=quarters)
+    return fill_gaps(attach_features(history, Tallies(*map(carried_forward, per_quarter)), keys=keys))
+
+
+def align(table: DataFrame, features: Sequence[str], kept: Sequence[str] = BY_PROVIDER) -> DataFrame:
     """Match a table to a model's inputs by exact name: reorder, drop extras and add absent ones as 0. Nulls stay."""
     return project(table, *kept, **{name: quoted(name) if name in table.columns else "0D" for name in features})

@@ -12,14 +12,24 @@ ROWS_PER_SLICE = 256
 MAX_SLICED_KEYS = 10_000
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which adaptive execution can split the ``left`` rows of a hot key over many tasks.
+
+    It can only do so if both sides reach the join through a shuffle of their own, and a side that was just grouped by
+    the keys does not. Joining on a hash of the keys as well brings that shuffle about. It also lets the join sort
+    numbers instead of ids that all begin alike.
+    """
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key_hash"
+    joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), ["_key_hash", *keys], how)
+    return joined.drop("_key_hash")
+
+
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a computed ``summary`` that has one row per key.
+    """A ``spread_join`` of many ``rows`` to a computed ``summary`` that may well be small.
 
-    Staging the summary first gives Spark its true size, so a small one is broadcast and ``rows`` is never shuffled.
-    A large one reaches the join through a shuffle of its own, which adaptive execution needs in order to split the
-    partition of a hot key; it cannot do so for a side that comes straight from an aggregation on the same key.
+    Staging the summary first gives Spark its true size. If that is under the broadcast limit, ``rows`` is not shuffled.
     """
-    return rows.join(stage(summary), list(keys), how)
+    return spread_join(rows, stage(summary), keys, how)
 
 
 def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

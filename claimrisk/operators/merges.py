@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import aggregate, project
+from claimrisk.functions.sql import aggregate, project, quoted
+from claimrisk.operators.joins import spread_join
 from claimrisk.sources.versions import LOAD_NO
 
 
@@ -18,4 +19,16 @@ def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (LOA
 def latest_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of each non-null key from the last load that has the key, however many they are."""
     newest = aggregate(rows, keys, **{LOAD_NO: f"max({LOAD_NO})"})
-    return project(rows.join(newest, [*keys, LOAD_NO], "left_semi"), *rows.columns)
+    return project(spread_join(rows, newest, [*keys, LOAD_NO], "left_semi"), *rows.columns)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each row once, whichever loads brought it."""
+    return rows.drop(LOAD_NO).distinct()
+
+
+def fingerprint(*columns: str) -> str:
+    """An aggregate that names a set of rows, whatever their order. It tells a new delivery from one seen before."""
+    # A hash skips nulls, so it also has to be told where they are.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return f"md5(concat_ws(' ', count(*), sum(cast(xxhash64({cells}) AS decimal(28)))))"

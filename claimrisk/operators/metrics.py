@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import aggregate, extend, project, quoted, small_table
+from claimrisk.functions.sql import aggregate, extend, project, quoted, small_table, union_all
 from claimrisk.functions.values import ratio_or_zero
 from claimrisk.operators.ordering import running_totals
 
@@ -124,10 +124,11 @@ def estimate_curve_areas(
     return small_table(scored.sparkSession, [[estimate[name] for name in _AREAS]], ddl)
 
 
-def holdout_summary(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def holdout_summary(scored: DataFrame, groups: Sequence[str] = (), test_counts: DataFrame | None = None) -> DataFrame:
     """Per group: test errors, accuracies, their gap in points, and the test areas. ``scored`` is read twice.
 
-    Its ``split`` is 'test', or 'train' on exactly the rows that the model was fitted on.
+    Its ``split`` is 'test', or 'train' on exactly the rows that the model was fitted on. ``test_counts`` are the
+    ``threshold_counts`` of its test rows, if they are at hand.
     """
 
     def accuracy(split: str) -> str:
@@ -143,8 +144,10 @@ def holdout_summary(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         test_accuracy=accuracy("test"),
         overfit_gap=f"round(100 * ({accuracy('train')} - {accuracy('test')}), 3)",
     )
-    areas = curve_areas(threshold_counts(scored.where("split = 'test'"), "probability", groups), groups)
-    return errors.join(project(areas, *groups, "roc_auc", "pr_auc"), list(groups), "left")
+    if test_counts is None:
+        test_counts = threshold_counts(scored.where("split = 'test'"), "probability", groups)
+    halves = union_all([errors, project(curve_areas(test_counts, groups), *groups, "roc_auc", "pr_auc")])
+    return aggregate(halves, groups, **{name: f"max({name})" for name in halves.columns if name not in groups})
 
 
 def threshold_sweep(scored: DataFrame, amount: str) -> DataFrame:

@@ -4,10 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, literal, literals, project, quoted
+from claimrisk.functions.sql import aggregate, extend, literal, literals, project, quoted, stack_named
 from claimrisk.functions.values import valid_date
 from claimrisk.operators.joins import lookup
-from claimrisk.schemas import CLAIM_SCHEMAS, REIMBURSED
+from claimrisk.schemas import CLAIM_DATES, CLAIM_SCHEMAS, REIMBURSED, STAY_DATES
 
 
 def count_by_column(frame: DataFrame, columns: Sequence[str], **conditions: str) -> DataFrame:
@@ -25,8 +25,9 @@ def count_by_column(frame: DataFrame, columns: Sequence[str], **conditions: str)
 
 
 def missing_counts(table: DataFrame) -> DataFrame:
-    """Missing values per column."""
-    return count_by_column(table, table.columns, missing_count="<column> IS NULL")
+    """Missing values per column, and their sum over the table."""
+    counts = count_by_column(table, table.columns, missing_count="<column> IS NULL")
+    return extend(counts, table_missing="sum(missing_count) OVER (PARTITION BY row_count)")
 
 
 def gap_and_zero_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,12 +35,15 @@ def gap_and_zero_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return count_by_column(table, columns, null_count="<column> IS NULL", zero_count="<column> = 0").drop("row_count")
 
 
-def date_failures(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per date column: the values that are missing, that are dates, and that are present but no dates."""
-    counts = count_by_column(
-        table, columns, missing_count="<column> IS NULL", parsed_count=f"{valid_date('<column>')} IS NOT NULL"
-    )
-    return extend(counts, failed_count="row_count - missing_count - parsed_count")
+def date_failures(claims: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table of raw claims and date column: the values that are missing, dates, and present but no dates."""
+    conditions = {"missing_count": "<column> IS NULL", "parsed_count": f"{valid_date('<column>')} IS NOT NULL"}
+    counts = {
+        name: count_by_column(table, [day for day in CLAIM_DATES + STAY_DATES if day in table.columns], **conditions)
+        for name, table in claims.items()
+    }
+    failures = extend(stack_named(counts, "table_name"), failed_count="row_count - missing_count - parsed_count")
+    return failures.drop("row_count")
 
 
 def profile(table: DataFrame, key: str) -> DataFrame:
@@ -73,11 +77,11 @@ def unmatched_keys(claims: DataFrame, master: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_claims(claims: DataFrame) -> DataFrame:
-    """Claim ids that stand on several rows of one claim type, with the number of rows that differ among them."""
+    """Claim ids that stand on several rows of one table, with the number of rows that differ among them."""
     versions = aggregate(claims.where("ClaimID IS NOT NULL"), claims.columns, _copies="count(*)")
     return aggregate(
         versions,
-        ["claim_type", "ClaimID"],
+        ["ClaimID"],
         row_count="sum(_copies)",
         version_count="count(*)",
         min_reimbursed=f"min({REIMBURSED})",

@@ -9,7 +9,6 @@ Schema = dict[str, str]
 LABEL = "PotentialFraud"
 INPATIENT = "inpatient"
 OUTPATIENT = "outpatient"
-PATIENTS = "patients"
 
 REIMBURSED = "InscClaimAmtReimbursed"
 DEDUCTIBLE = "DeductibleAmtPaid"
@@ -78,46 +77,46 @@ class Statistic(Enum):
 
 @dataclass(frozen=True)
 class Feature:
-    """A statistic of one measure over a provider's inpatient rows, outpatient rows or patients."""
+    """A statistic of one measure over a provider's rows of one ``claim_type`` or, without one, over its patients."""
 
     name: str
-    source: str
     statistic: Statistic
     measure: str
+    claim_type: str | None = None
 
 
 # The model inputs, in model order. Nine of the "Avg_" features are modes; saved models depend on these names.
-FEATURES = (
-    Feature("IP_Claim_Count", INPATIENT, Statistic.TOTAL, "distinct_claims"),
-    Feature("IP_Benf_Count", INPATIENT, Statistic.TOTAL, "distinct_patients"),
-    Feature("Avg_IP_InscClaimAmtReimbursed", INPATIENT, Statistic.MEAN, REIMBURSED),
-    Feature("Avg_IP_DeductibleAmtPaid", INPATIENT, Statistic.MEAN, DEDUCTIBLE),
-    Feature("Avg_IP_Number_of_Days_in_Hospital", INPATIENT, Statistic.MODE, "hospital_days"),
-    Feature("Avg_IP_Claim_Days", INPATIENT, Statistic.MODE, "claim_days"),
-    Feature("Avg_IP_Unique_Disease_Count", INPATIENT, Statistic.MODE, "disease_count"),
-    Feature("Avg_IP_Unique_Treatment_Count", INPATIENT, Statistic.MODE, "treatment_count"),
-    Feature("OP_Claim_Count", OUTPATIENT, Statistic.TOTAL, "distinct_claims"),
-    Feature("OP_Benf_Count", OUTPATIENT, Statistic.TOTAL, "distinct_patients"),
-    Feature("Avg_OP_InscClaimAmtReimbursed", OUTPATIENT, Statistic.MEAN, REIMBURSED),
-    Feature("Avg_OP_DeductibleAmtPaid", OUTPATIENT, Statistic.MEAN, DEDUCTIBLE),
-    Feature("Avg_OP_Claim_Days", OUTPATIENT, Statistic.MODE, "claim_days"),
-    Feature("Avg_OP_Unique_Disease_Count", OUTPATIENT, Statistic.MODE, "disease_count"),
-    Feature("Avg_OP_Unique_Treatment_Count", OUTPATIENT, Statistic.MODE, "treatment_count"),
-    Feature("Total_Beneficiaries", PATIENTS, Statistic.TOTAL, "row_count"),
-    Feature("RenalDisease_Count", PATIENTS, Statistic.TOTAL, RENAL),
-    *(Feature(name, PATIENTS, Statistic.TOTAL, column) for column, name in CONDITIONS.items()),
-    *(Feature(name, PATIENTS, Statistic.MODE, column) for column, name in COVER_MONTHS.items()),
-    *(Feature(name, PATIENTS, Statistic.MEAN, column) for column, name in ANNUAL_AMOUNTS.items()),
+INPATIENT_FEATURES = (
+    Feature("IP_Claim_Count", Statistic.TOTAL, "claim_ids", INPATIENT),
+    Feature("IP_Benf_Count", Statistic.TOTAL, "inpatients"),
+    Feature("Avg_IP_InscClaimAmtReimbursed", Statistic.MEAN, REIMBURSED, INPATIENT),
+    Feature("Avg_IP_DeductibleAmtPaid", Statistic.MEAN, DEDUCTIBLE, INPATIENT),
+    Feature("Avg_IP_Number_of_Days_in_Hospital", Statistic.MODE, "hospital_days", INPATIENT),
+    Feature("Avg_IP_Claim_Days", Statistic.MODE, "claim_days", INPATIENT),
+    Feature("Avg_IP_Unique_Disease_Count", Statistic.MODE, "disease_count", INPATIENT),
+    Feature("Avg_IP_Unique_Treatment_Count", Statistic.MODE, "treatment_count", INPATIENT),
 )
-
+OUTPATIENT_FEATURES = (
+    Feature("OP_Claim_Count", Statistic.TOTAL, "claim_ids", OUTPATIENT),
+    Feature("OP_Benf_Count", Statistic.TOTAL, "outpatients"),
+    Feature("Avg_OP_InscClaimAmtReimbursed", Statistic.MEAN, REIMBURSED, OUTPATIENT),
+    Feature("Avg_OP_DeductibleAmtPaid", Statistic.MEAN, DEDUCTIBLE, OUTPATIENT),
+    Feature("Avg_OP_Claim_Days", Statistic.MODE, "claim_days", OUTPATIENT),
+    Feature("Avg_OP_Unique_Disease_Count", Statistic.MODE, "disease_count", OUTPATIENT),
+    Feature("Avg_OP_Unique_Treatment_Count", Statistic.MODE, "treatment_count", OUTPATIENT),
+)
+BENEFICIARY_FEATURES = (
+    Feature("Total_Beneficiaries", Statistic.TOTAL, "row_count"),
+    Feature("RenalDisease_Count", Statistic.TOTAL, RENAL),
+    *(Feature(name, Statistic.TOTAL, column) for column, name in CONDITIONS.items()),
+    *(Feature(name, Statistic.MODE, column) for column, name in COVER_MONTHS.items()),
+    *(Feature(name, Statistic.MEAN, column) for column, name in ANNUAL_AMOUNTS.items()),
+)
+FEATURES = (*INPATIENT_FEATURES, *OUTPATIENT_FEATURES, *BENEFICIARY_FEATURES)
 FEATURE_NAMES = tuple(feature.name for feature in FEATURES)
 
-FEATURE_TABLE_SCHEMA: Schema = {
+SCORING_TABLE_SCHEMA: Schema = {
     **PROVIDER_SCHEMA,
     **{feature.name: "double" if feature.statistic is Statistic.MEAN else "bigint" for feature in FEATURES},
 }
-
-
-def features_of(source: str) -> tuple[Feature, ...]:
-    """The features computed over one source: inpatient rows, outpatient rows or patients."""
-    return tuple(feature for feature in FEATURES if feature.source == source)
+TRAINING_TABLE_SCHEMA: Schema = {**PROVIDER_SCHEMA, LABEL: "int", **SCORING_TABLE_SCHEMA}

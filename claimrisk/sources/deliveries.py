@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import project, small_table, union_all
 from claimrisk.schemas import CLAIM_SCHEMAS
-from claimrisk.sources.tables import STREAM_BATCH, file_format
+from claimrisk.sources.tables import file_format, stream_reader, watched_path
 
 DELIVERY_DDL = "file_name string, claim_type string, received_at timestamp_ntz, csv_text string"
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,12 +27,12 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return delivered.unionByName(listed.join(delivered, "file_name", "left_anti"))
 
 
-def stream_deliveries(spark: SparkSession, path: str, **batching: int) -> DataFrame:
+def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``read_deliveries`` as a stream. It does not see files of zero bytes in a landing folder."""
-    reader = spark.readStream.options(**(batching or STREAM_BATCH))
+    reader = stream_reader(spark, files_per_batch)
     if file_format(spark, path) == "parquet":
-        return reader.schema(DELIVERY_DDL).parquet(path)
-    return _as_deliveries(reader.format("binaryFile").schema(_BINARY_FILE_DDL).load(path))
+        return reader.schema(DELIVERY_DDL).parquet(watched_path(spark, path))
+    return _as_deliveries(reader.format("binaryFile").schema(_BINARY_FILE_DDL).load(watched_path(spark, path)))
 
 
 def _listing(files: DataFrame) -> DataFrame:

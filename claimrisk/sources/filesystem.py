@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that the session can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +28,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file and its folders. Fails if the file exists."""
     filesystem, location = _locate(spark, path)
     filesystem.create(location, False).close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, and not a folder or a glob."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.isFile(location)
+
+
+def create_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new, random name in ``parent``. It is removed when the application ends."""
+    path = f"{parent}/claimrisk-{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.functions.sql import extend, literal, union_all
+from claimrisk.functions.sql import stack_named
 from claimrisk.schemas import CLAIM_SCHEMAS, INPUT_SCHEMAS
+from claimrisk.session import apply_defaults
 from claimrisk.sources import filesystem
 from claimrisk.sources.tables import complete, file_format, read_table, stream_table
 from claimrisk.sources.workspace import stage
@@ -24,20 +25,21 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, paths: Mapping[str, str], row_limit: int | None = None):
+        apply_defaults(spark)
         self.spark = spark
         self.paths = paths
         self._row_limit = row_limit
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def labelled(cls, spark: SparkSession, data_dir: str) -> "Inputs":
+    def labelled(cls, spark: SparkSession, data_dir: str, row_limit: int | None = None) -> "Inputs":
         """The year in ``data_dir`` whose providers have fraud labels."""
-        return cls(spark, {name: table_path(spark, data_dir, name) for name in INPUT_SCHEMAS})
+        return cls(spark, {name: table_path(spark, data_dir, name) for name in INPUT_SCHEMAS}, row_limit)
 
     @classmethod
-    def unlabelled(cls, spark: SparkSession, data_dir: str) -> "Inputs":
+    def unlabelled(cls, spark: SparkSession, data_dir: str, row_limit: int | None = None) -> "Inputs":
         """The year in ``data_dir`` that is to be scored."""
-        return cls(spark, {name: table_path(spark, data_dir, f"scoring_{name}") for name in INPUT_SCHEMAS})
+        return cls(spark, {name: table_path(spark, data_dir, f"scoring_{name}") for name in INPUT_SCHEMAS}, row_limit)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -50,15 +52,19 @@ class Inputs:
 
     def claims(self, *claim_types: str) -> DataFrame:
         """The named claim tables, or both, stacked and marked with their ``claim_type``."""
-        return stack_claims(self.tables(*(claim_types or CLAIM_SCHEMAS)))
+        return stack_named(self.tables(*(claim_types or CLAIM_SCHEMAS)), "claim_type")
 
-    def claim_stream(self, *claim_types: str, **batching: int) -> DataFrame:
+    def year(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Providers, ``claims`` and beneficiaries: what a feature table is built from."""
+        return self["providers"], self.claims(), self["beneficiaries"]
+
+    def claim_stream(self, *claim_types: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``claims`` as a stream; see ``stream_table``."""
         streams = {}
         for name in claim_types or CLAIM_SCHEMAS:
             path, schema = self.paths[name], CLAIM_SCHEMAS[name]
-            streams[name] = complete(stream_table(self.spark, path, schema, **batching), schema, path)
-        return stack_claims(streams)
+            streams[name] = complete(stream_table(self.spark, path, schema, files_per_batch), schema, path)
+        return stack_named(streams, "claim_type")
 
     def _open(self, name: str) -> DataFrame:
         path, schema = self.paths[name], INPUT_SCHEMAS[name]
@@ -70,8 +76,3 @@ class Inputs:
         if self._row_limit is not None:
             return stage(table.limit(self._row_limit))
         return stage(table) if file_format(self.spark, path) == "csv" else table
-
-
-def stack_claims(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack raw claim tables, keyed by claim type, and mark each row with its ``claim_type``."""
-    return union_all(extend(table, claim_type=literal(claim_type)) for claim_type, table in tables.items())

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from claimrisk.functions.sql import extend, project, quoted
 from claimrisk.functions.values import null_if_missing, plain_decimal
@@ -17,8 +18,8 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # Spark binds all parts of a table to the first header. Without `enforceSchema` it fails on a part that differs.
 _CSV_READING = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
-# A backlog is worked off in micro-batches of about this size.
-STREAM_BATCH = {"maxBytesPerTrigger": 256 * 2**30}
+# Unless told otherwise, a stream works off a backlog in micro-batches of about this size.
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def file_format(spark: SparkSession, path: str) -> str:
@@ -69,15 +70,25 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return conform(_scan(spark, path, file_format(spark, path)), schema)
 
 
-def stream_table(spark: SparkSession, path: str, schema: Schema, **batching: int) -> DataFrame:
-    """The rows of ``read_table`` as a stream that picks up new files. ``path`` must hold a first file.
-
-    ``batching`` takes the file source's options for the size of a micro-batch, such as ``maxFilesPerTrigger``.
-    """
+def stream_table(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of ``read_table`` as a stream that picks up new files. ``path`` must hold a first file."""
     kind = file_format(spark, path)
-    options = (batching or STREAM_BATCH) | (_CSV_READING if kind == "csv" else {})
-    stream = spark.readStream.format(kind).schema(_scan(spark, path, kind).schema).options(**options).load(path)
-    return conform(stream, schema)
+    reader = stream_reader(spark, files_per_batch).format(kind).schema(_scan(spark, path, kind).schema)
+    if kind == "csv":
+        reader = reader.options(**_CSV_READING)
+    return conform(reader.load(watched_path(spark, path)), schema)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of files whose micro-batches are bounded by a number of files, or else by their size."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def watched_path(spark: SparkSession, path: str) -> str:
+    """``path`` in a form that the file source takes. It refuses a single file, but not a glob that matches one."""
+    return f"{path[:-1]}[{path[-1]}]" if filesystem.is_file(spark, path) else path
 
 
 def write_csv(frame: DataFrame, folder: str) -> str:

@@ -89,6 +89,10 @@ class StoredTable:
         rows = self._scan(self._live_versions())
         return (self._merge(rows) if self._merge else rows).drop(LOAD_NO)
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows together with those that they have replaced and that are still stored. Needs no shuffle."""
+        return self._scan(self._live_versions()).drop(LOAD_NO)
+
     def read_loads(self, *names: str) -> DataFrame:
         """The rows of some loads, as they were applied."""
         versions = committed_versions(self.spark, self.folder)

@@ -1,52 +1,50 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import atexit
-import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimrisk.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = _private_folder()
+        folder = filesystem.create_scratch_folder(spark, tempfile.gettempdir())
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def _private_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="claimrisk-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """Where a job stores what it delivers: the ``chosen`` folder, or else a new one in the shared folder."""
+    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    return f"{filesystem.create_scratch_folder(spark, shared_folder(spark))}/data"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage. The cheapest way to use a result several times."""
+    """Compute ``frame`` once and cut its lineage, keeping its partitions. The cheapest way to use it several times."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table.
+def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table, and open that in its own session or in ``reader``.
 
     Unlike a checkpoint, the table can be read by column and has a measured size for Spark to plan joins with.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    path = scratch_path(frame.sparkSession)
+    frame.write.parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
