@@ -21,7 +21,9 @@ _DOUBLE_PLACES = 340
 def null_if_missing(value: str, kind: str = "string") -> str:
     """``value``, of SQL type ``kind``, with missing markers and NaN turned into null."""
     if kind == "string":
-        return f"if({value} IN ({literals(MISSING_MARKERS)}), NULL, {value})"
+        # The length alone clears ids and dates, which spares hashing them.
+        could_be_marker = f"octet_length({value}) <= {max(map(len, MISSING_MARKERS))}"
+        return f"if({could_be_marker} AND {value} IN ({literals(MISSING_MARKERS)}), NULL, {value})"
     if kind in ("float", "double"):
         return f"if(isnan({value}), NULL, {value})"
     return value
@@ -67,9 +69,10 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def most_frequent(value: str, count: str) -> str:
-    """An aggregate over a histogram of 32-bit values: the non-null value with the highest count, the smallest on ties.
+def most_frequent(value: str, count: str, bits: int = 32) -> str:
+    """An aggregate over a histogram: the non-null value with the highest count, the smallest on ties.
 
-    Ranking by one wide number keeps the aggregation hashed and compiled, which ranking by a struct would not.
+    Ranking by one number keeps the aggregation hashed and compiled, which ranking by a struct would not. Values must
+    fit in ``bits`` bits; up to 20, that number is a plain bigint for counts of up to eight trillion.
     """
-    return f"max_by({value}, {count} * {2**32}BD - {value})"
+    return f"max_by({value}, {count} * {2**bits}{'L' if bits <= 20 else 'BD'} - {value})"

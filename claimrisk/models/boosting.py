@@ -27,7 +27,7 @@ class BoostingSettings:
     class_weights: tuple[float, float] = UNWEIGHTED
     min_leaf_rows: int = 1
     min_split_gain: float = 0.0
-    bins: int = 255
+    bins: int = 64
     seed: int = SEED
 
 

@@ -8,7 +8,7 @@ from claimrisk.functions.recodes import known_label
 from claimrisk.functions.sql import aggregate, extend, project, quoted
 from claimrisk.functions.values import most_frequent, quarter_end, valid_date
 from claimrisk.operators import tallies as tallying
-from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries
+from claimrisk.operators.prepare import CLAIM_MEASURE_BITS, prepare_claims, recode_beneficiaries
 from claimrisk.operators.tallies import BY_PROVIDER, SIGHTING, Tallies, tally
 from claimrisk.schemas import BENEFICIARY_FEATURES, FEATURES, INPATIENT, LABEL, Feature, Statistic
 
@@ -37,7 +37,8 @@ def _statistic(feature: Feature, ballots: Sequence[str]) -> str:
         conditions.append(f"ballot = {ballots.index(feature.measure) if feature.measure in ballots else 0}")
     own_rows = f"FILTER (WHERE {' AND '.join(conditions)})"
     if feature.statistic is Statistic.MODE:
-        return f"bigint({most_frequent('choice', 'row_count')} {own_rows})"
+        bits = CLAIM_MEASURE_BITS if feature.claim_type else 32
+        return f"bigint({most_frequent('choice', 'row_count', bits)} {own_rows})"
     if feature.statistic is Statistic.MEAN:
         return f"try_divide(sum({feature.measure}_sum) {own_rows}, sum({feature.measure}_count) {own_rows})"
     return f"sum({feature.measure}) {own_rows}"

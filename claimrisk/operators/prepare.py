@@ -23,6 +23,8 @@ from claimrisk.schemas import (
 CLAIM_IDS = ("Provider", "BeneID", "ClaimID")
 CLAIM_AMOUNTS = (REIMBURSED, DEDUCTIBLE)
 CLAIM_MEASURES = ("hospital_days", "claim_days", "disease_count", "treatment_count")
+# Any difference of two valid dates fits in this many bits, sign included.
+CLAIM_MEASURE_BITS = 19
 PREPARED_COLUMNS = ("claim_type", *CLAIM_IDS, *CLAIM_AMOUNTS, *CLAIM_MEASURES)
 
 # What the columns of prepared claims are called in a table of one claim type, after its prefix.

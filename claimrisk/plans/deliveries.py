@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.functions.sql import aggregate, project
 from claimrisk.operators import claim_files
 from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims
+from claimrisk.plans.datasets import delivered_files
 from claimrisk.plans.input_checks import warn_of_unreadable_dates
 from claimrisk.schemas import INPATIENT_SCHEMA, REIMBURSED
-from claimrisk.sources.deliveries import read_deliveries
-from claimrisk.sources.inputs import table_path
 from claimrisk.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -18,11 +17,6 @@ log = logging.getLogger(__name__)
 _RECORD_KEY = ("file_name", "record_no")
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per file that has been delivered to ``data_dir``."""
-    return read_deliveries(spark, table_path(spark, data_dir, "claim_files"))
-
-
 def read_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the delivered files as one typed table, whatever the order or presence of their columns."""
     records = claim_files.parse_records(delivered_files(spark, data_dir))

@@ -14,7 +14,7 @@ from claimrisk.models.logistic import explain_logistic, fit_logistic
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
 from claimrisk.operators import explanations
-from claimrisk.plans.feature_tables import scoring_table, training_table
+from claimrisk.plans.datasets import scoring_table, training_table
 from claimrisk.schemas import FEATURE_NAMES
 from claimrisk.sources.workspace import checkpoint
 

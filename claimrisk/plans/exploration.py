@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.operators import claim_statistics, feature_statistics
 from claimrisk.operators.joins import spread_join
 from claimrisk.operators.prepare import provider_labels
-from claimrisk.plans.feature_tables import scoring_table, training_table
+from claimrisk.plans.datasets import scoring_table, training_table
 from claimrisk.schemas import FEATURE_NAMES, INPATIENT, LABEL, OUTPATIENT
 from claimrisk.sources.inputs import Inputs
 from claimrisk.sources.workspace import checkpoint

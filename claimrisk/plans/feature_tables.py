@@ -10,41 +10,23 @@ from claimrisk.models.storage import load_feature_names
 from claimrisk.operators import features
 from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries
 from claimrisk.operators.tallies import tally
+from claimrisk.plans.datasets import scoring_table, training_table
 from claimrisk.plans.input_checks import check_inputs
 from claimrisk.schemas import (
     BENEFICIARY_FEATURES,
     FEATURE_NAMES,
     INPATIENT,
     INPATIENT_FEATURES,
-    LABEL,
     OUTPATIENT,
     OUTPATIENT_FEATURES,
-    SCORING_TABLE_SCHEMA,
-    TRAINING_TABLE_SCHEMA,
 )
 from claimrisk.sources.inputs import Inputs
-from claimrisk.sources.tables import read_table, write_csv
+from claimrisk.sources.tables import write_csv
 from claimrisk.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
 
-def training_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """``Provider``, 0/1 ``label`` and features: from the stored table at ``table_path``, or else from raw claims."""
-    if table_path:
-        table = read_table(spark, table_path, TRAINING_TABLE_SCHEMA)
-    else:
-        table = features.fill_gaps(features.training_input_with_gaps(*Inputs.labelled(spark, data_dir).year()))
-    return table.withColumnRenamed(LABEL, "label")
-
-
-def scoring_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """``Provider`` and features of the year to score: from the stored table at ``table_path``, or from raw claims."""
-    if table_path:
-        return read_table(spark, table_path, SCORING_TABLE_SCHEMA)
-    return features.model_input(*Inputs.unlabelled(spark, data_dir).year())
-
-
 def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the table that models learn from as CSV: a 0/1 label and 34 features per labelled provider."""
     inputs = Inputs.labelled(spark, data_dir)
@@ -74,13 +56,26 @@ def _report_providers_and_pairs(inputs: Inputs) -> None:
         log.info("Provider-patient pairs: %d before and %d after removing repeats", *sizes)
 
 
-def write_model_input(inputs: Inputs, output_dir: str) -> DataFrame:
-    """Check four raw inputs, store their provider list with its 34 features as CSV, and return the stored rows.
+def model_input_from_paths(
+    spark: SparkSession,
+    providers: str,
+    inpatient: str,
+    outpatient: str,
+    beneficiaries: str,
+    output_dir: str,
+    row_limit: int | None = None,
+) -> DataFrame:
+    """Check four raw inputs, given by their paths, and store the provider list with its 34 features as CSV.
 
     A label, if the list has one, stays text. Nothing is written if an input is missing or empty.
     """
+    paths = {"providers": providers, INPATIENT: inpatient, OUTPATIENT: outpatient, "beneficiaries": beneficiaries}
+    return _write_model_input(Inputs(spark, paths, row_limit), output_dir)
+
+
+def _write_model_input(inputs: Inputs, folder: str) -> DataFrame:
     check_inputs(inputs)
-    return _check_and_write(features.model_input(*inputs.year()), output_dir)
+    return _check_and_write(features.model_input(*inputs.year()), folder)
 
 
 def prepare_model_input(
@@ -88,7 +83,7 @@ def prepare_model_input(
 ) -> DataFrame:
     """Store the features of the labelled providers as CSV, computed as for scoring and with the label left as text."""
     inputs = Inputs.labelled(spark, data_dir, row_limit)
-    return write_model_input(inputs, output_folder(spark, output_dir, "model-input"))
+    return _write_model_input(inputs, output_folder(spark, output_dir, "model-input"))
 
 
 def build_scoring_table(
@@ -96,7 +91,7 @@ def build_scoring_table(
 ) -> DataFrame:
     """Store the features of the unlabelled providers as CSV, ready to be scored."""
     inputs = Inputs.unlabelled(spark, data_dir, row_limit)
-    return write_model_input(inputs, output_folder(spark, output_dir, "scoring-table"))
+    return _write_model_input(inputs, output_folder(spark, output_dir, "scoring-table"))
 
 
 def inpatient_features(spark: SparkSession, data_dir: str) -> DataFrame:

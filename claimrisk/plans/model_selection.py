@@ -18,8 +18,8 @@ from claimrisk.models.trees import score
 from claimrisk.operators import metrics
 from claimrisk.operators.explanations import with_top_reason
 from claimrisk.operators.splits import assign_split
-from claimrisk.plans.feature_tables import scoring_table, training_table
-from claimrisk.plans.training import split_table
+from claimrisk.plans.datasets import scoring_table, split_table, training_table
+from claimrisk.schemas import LABEL
 from claimrisk.session import side_by_side
 from claimrisk.sources.tables import write_parquet
 from claimrisk.sources.versions import committed_versions
@@ -100,7 +100,7 @@ def retrain_and_score(spark: SparkSession, data_dir: str, output_dir: str | None
             write_parquet(scoring_table(spark, data_dir), scoring_path)
 
     if not committed_versions(spark, training_path):
-        write_parquet(training_table(spark, data_dir), training_path)
+        write_parquet(training_table(spark, data_dir).withColumnRenamed("label", LABEL), training_path)
     side_by_side(spark, [train, prepare_scoring])
 
     model = load_model(spark, model_dir)

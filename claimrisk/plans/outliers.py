@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.models.isolation import INLIER, fit_isolation_forest, mark_outliers
 from claimrisk.operators.prepare import prepare_claims, with_type_prefix
-from claimrisk.plans.feature_tables import training_table
+from claimrisk.plans.datasets import training_table
 from claimrisk.schemas import FEATURE_NAMES, INPATIENT, LABEL
 from claimrisk.sources.inputs import Inputs
 from claimrisk.sources.tables import write_parquet

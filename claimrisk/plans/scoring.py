@@ -12,7 +12,7 @@ from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
 from claimrisk.operators import explanations, investigation
 from claimrisk.operators.features import model_input_by_quarter
-from claimrisk.plans.feature_tables import scoring_table
+from claimrisk.plans.datasets import scoring_table
 from claimrisk.sources.inputs import Inputs
 
 _REASONS = ("reason_1", "reason_2", "reason_3")

@@ -24,7 +24,7 @@ from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims, recode
 from claimrisk.plans.scoring import score_providers
 from claimrisk.schemas import FEATURES, OUTPATIENT, OUTPATIENT_FEATURES, REIMBURSED
 from claimrisk.sources.deliveries import stream_deliveries
-from claimrisk.sources.inputs import Inputs, table_path
+from claimrisk.sources.inputs import Inputs, find_table
 from claimrisk.sources.versions import StoredTable
 from claimrisk.sources.workspace import output_folder
 from claimrisk.streaming import sinks
@@ -37,7 +37,7 @@ def stream_claim_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append the prepared claims of delivered files to a stored table. A repeat adds nothing, however late it comes."""
-    files = stream_deliveries(spark, table_path(spark, data_dir, "claim_files"), files_per_batch)
+    files = stream_deliveries(spark, find_table(spark, data_dir, "claim_files"), files_per_batch)
     records = parse_records(files, keep_empty=True).observe(
         "empty_files",
         F.expr("count_if(record_no IS NULL) AS file_count"),
@@ -64,7 +64,7 @@ def stream_flagged_claims(
     flagged = StoredTable(spark, f"{folder}/flagged_providers")
     if not flagged.loads():
         flagged.apply("initial", flagged_providers(score_providers(spark, data_dir, model_dir=model_dir)))
-    records = parse_records(stream_deliveries(spark, table_path(spark, data_dir, "claim_files"), files_per_batch))
+    records = parse_records(stream_deliveries(spark, find_table(spark, data_dir, "claim_files"), files_per_batch))
     queue = spread_join(records, flagged.read(), ["Provider"]).selectExpr(
         "file_name", "record_no", "claim_type", "ClaimID", "Provider", f"{REIMBURSED} AS reimbursed", "Fraud_Probability"
     )

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import extend, project, small_table, stack_named
-from claimrisk.models import SEED, logistic
+from claimrisk.models import logistic
 from claimrisk.models.boosting import REGULARIZED, WEIGHTED, BoostingSettings, fit_boosting
 from claimrisk.models.examples import predict
 from claimrisk.models.forest import fit_random_forest
@@ -22,7 +22,7 @@ from claimrisk.models.storage import save_model, save_pipeline
 from claimrisk.models.trees import score
 from claimrisk.operators import metrics, splits
 from claimrisk.operators.prepare import provider_labels
-from claimrisk.plans.feature_tables import training_table
+from claimrisk.plans.datasets import split_table, training_table
 from claimrisk.plans.outliers import mark_provider_outliers
 from claimrisk.schemas import FEATURE_NAMES, LABEL
 from claimrisk.session import side_by_side
@@ -36,11 +36,6 @@ _PREDICTIONS = ("Provider", "label", "split", "probability", "prediction")
 _TRAIN, _TEST = "split = 'train'", "split = 'test'"
 
 
-def split_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """The training table with the ``split`` that all models share, computed once."""
-    return checkpoint(splits.assign_split(checkpoint(training_table(spark, data_dir, table_path)), SEED))
-
-
 def split_training_table(
     spark: SparkSession, data_dir: str, table_path: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

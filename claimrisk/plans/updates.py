@@ -14,7 +14,7 @@ from claimrisk.operators import merges
 from claimrisk.operators.claim_files import parse_records
 from claimrisk.operators.features import model_input
 from claimrisk.operators.joins import spread_join
-from claimrisk.plans.deliveries import delivered_files
+from claimrisk.plans.datasets import delivered_files
 from claimrisk.schemas import DEDUCTIBLE, FEATURE_NAMES, INPATIENT_SCHEMA, REIMBURSED
 from claimrisk.sources.inputs import Inputs
 from claimrisk.sources.versions import StoredTable
@@ -27,19 +27,14 @@ _CLAIM_RECENCY = ("received_at", "file_name", "record_no")
 _CLAIM_DETAILS = ("Provider", "BeneID", "ClaimStartDt", REIMBURSED, DEDUCTIBLE)
 
 
-def claims_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The table of ``upsert_claim_corrections``."""
-    merge = partial(merges.latest_row, keys=_CLAIM_KEY, order=_CLAIM_RECENCY)
-    return StoredTable(spark, f"{folder}/table", merge)
-
-
 def upsert_claim_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the most recently delivered version of every claim, with one load per month of delivery.
 
     A month is loaded again if its files have changed since. Records without a claim id go to the table ``set_aside``.
     """
     folder = output_folder(spark, output_dir, "current-claims")
-    table, set_aside = claims_table(spark, folder), StoredTable(spark, f"{folder}/set_aside", merges.distinct_rows)
+    table = StoredTable(spark, f"{folder}/table", partial(merges.latest_row, keys=_CLAIM_KEY, order=_CLAIM_RECENCY))
+    set_aside = StoredTable(spark, f"{folder}/set_aside", merges.distinct_rows)
     files = extend(delivered_files(spark, data_dir), month="date_format(received_at, 'yyyy-MM')")
     months = aggregate(files, ["month"], files=merges.fingerprint("file_name", "received_at")).collect()
     applied = set(table.loads())

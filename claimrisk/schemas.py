@@ -119,4 +119,3 @@ SCORING_TABLE_SCHEMA: Schema = {
     **PROVIDER_SCHEMA,
     **{feature.name: "double" if feature.statistic is Statistic.MEAN else "bigint" for feature in FEATURES},
 }
-TRAINING_TABLE_SCHEMA: Schema = {**PROVIDER_SCHEMA, LABEL: "int", **SCORING_TABLE_SCHEMA}

@@ -1,18 +1,19 @@
 """The four raw inputs of one year: providers, inpatient claims, outpatient claims and beneficiaries."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import stack_named
 from claimrisk.schemas import CLAIM_SCHEMAS, INPUT_SCHEMAS
-from claimrisk.session import apply_defaults
+from claimrisk.session import apply_defaults, side_by_side
 from claimrisk.sources import filesystem
 from claimrisk.sources.tables import complete, file_format, read_table, stream_table
 from claimrisk.sources.workspace import stage
 
 
-def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``: in ``name.parquet``, ``name.csv`` or a folder ``name``."""
     candidates = (f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv")
     return next((path for path in candidates if filesystem.exists(spark, path)), f"{data_dir}/{name}")
@@ -34,12 +35,12 @@ class Inputs:
     @classmethod
     def labelled(cls, spark: SparkSession, data_dir: str, row_limit: int | None = None) -> "Inputs":
         """The year in ``data_dir`` whose providers have fraud labels."""
-        return cls(spark, {name: table_path(spark, data_dir, name) for name in INPUT_SCHEMAS}, row_limit)
+        return cls(spark, {name: find_table(spark, data_dir, name) for name in INPUT_SCHEMAS}, row_limit)
 
     @classmethod
     def unlabelled(cls, spark: SparkSession, data_dir: str, row_limit: int | None = None) -> "Inputs":
         """The year in ``data_dir`` that is to be scored."""
-        return cls(spark, {name: table_path(spark, data_dir, f"scoring_{name}") for name in INPUT_SCHEMAS}, row_limit)
+        return cls(spark, {name: find_table(spark, data_dir, f"scoring_{name}") for name in INPUT_SCHEMAS}, row_limit)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -48,7 +49,11 @@ class Inputs:
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         """The named tables, or all four."""
-        return {name: self[name] for name in names or INPUT_SCHEMAS}
+        names = names or tuple(INPUT_SCHEMAS)
+        unopened = [name for name in names if name not in self._opened]
+        if len(unopened) > 1:
+            side_by_side(self.spark, [partial(self.__getitem__, name) for name in unopened])
+        return {name: self[name] for name in names}
 
     def claims(self, *claim_types: str) -> DataFrame:
         """The named claim tables, or both, stacked and marked with their ``claim_type``."""
@@ -56,7 +61,8 @@ class Inputs:
 
     def year(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Providers, ``claims`` and beneficiaries: what a feature table is built from."""
-        return self["providers"], self.claims(), self["beneficiaries"]
+        tables = self.tables()
+        return tables["providers"], self.claims(), tables["beneficiaries"]
 
     def claim_stream(self, *claim_types: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of ``claims`` as a stream; see ``stream_table``."""
