@@ -17,17 +17,13 @@ def lines(text: str) -> str:
 
 
 def fields(line: str) -> str:
-    """The fields of one line without their enclosing quotes. Pass each one that is used through ``unescape``."""
-    with_quotes = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
-    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
-
-
-def unescape(field: str) -> str:
-    """A field with its doubled quotes made single."""
-    return f"""replace({field}, '""', '"')"""
+    """The fields of one line, without their enclosing quotes and with doubled quotes made single."""
+    contents = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
+    unescaped = f"""transform({contents}, field -> replace(field, '""', '"'))"""
+    return f"""if(contains({line}, '"'), {unescaped}, split({line}, ','))"""
 
 
 def header(text: str) -> str:
     """The column names of a file, or an empty array if it has no header."""
-    first_line = f"nullif(regexp_extract({text}, r'{_LINE}', 0), '')"
-    return f"coalesce({fields(first_line)}, array())"
+    first_line = f"array_remove(array(regexp_extract({text}, r'{_LINE}', 0)), '')"
+    return f"flatten(transform({first_line}, line -> {fields('line')}))"

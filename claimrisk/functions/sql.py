@@ -42,11 +42,15 @@ def project(frame: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:
 
 def extend(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add one column per named expression; an existing column is replaced where it stands."""
+    if {name.lower() for name in frame.columns}.isdisjoint(name.lower() for name in expressions):
+        return frame.selectExpr("*", *_aliased(expressions))
     return project(frame, **({name: quoted(name) for name in frame.columns} | expressions))
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str] = (), /, **expressions: str) -> DataFrame:
     """Group by ``keys`` and compute one column per named aggregate expression."""
+    if not expressions:
+        return project(frame, *keys).distinct()
     return frame.groupBy(*map(quoted, keys)).agg(*map(F.expr, _aliased(expressions)))
 
 

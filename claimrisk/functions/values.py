@@ -32,10 +32,17 @@ def null_if_missing(value: str, kind: str = "string") -> str:
 def valid_date(text: str) -> str:
     """The day that ``text`` names in exactly the form yyyy-MM-dd, else null.
 
-    A bare cast is too lenient: it also takes padded text, a month alone and a date with a time.
+    A bare cast is too lenient: it also takes padded text, short months and days, and a date with a time. Looking at
+    the length, the two hyphens and the last byte rules all those out, at a fraction of the cost of a pattern match.
     """
-    well_formed = rf"{text} RLIKE r'^\d{{4}}-\d\d-\d\d\z'"
-    return f"if({text} >= '{FIRST_DAY}' AND {text} <= '{LAST_DAY}' AND {well_formed}, try_cast({text} AS date), NULL)"
+    fifth, eighth, last = (f"substr(binary({text}), {position}, 1)" for position in (5, 8, 10))
+    checks = (
+        f"octet_length({text}) = 10",
+        f"{text} >= '{FIRST_DAY}' AND {text} <= '{LAST_DAY}'",
+        f"{fifth} = binary('-') AND {eighth} = binary('-')",
+        f"{last} >= binary('0') AND {last} <= binary('9')",
+    )
+    return f"if({' AND '.join(checks)}, try_cast({text} AS date), NULL)"
 
 
 def days_between(start_text: str, end_text: str) -> str:

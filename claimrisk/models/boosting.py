@@ -8,7 +8,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from claimrisk.models import SEED
-from claimrisk.models.examples import UNWEIGHTED, assembler, lay_out
+from claimrisk.models.examples import UNWEIGHTED, lay_out
 from claimrisk.models.trees import Node, TreeEnsemble
 from claimrisk.schemas import FEATURE_NAMES
 from claimrisk.sources.workspace import scratch_path
@@ -50,7 +50,7 @@ def fit_boosting(rows: DataFrame, settings: BoostingSettings, features: Sequence
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    fitted = classifier.fit(assembler(features).transform(examples.rows))
+    fitted = classifier.fit(examples.rows)
     return convert_boosted_model(rows.sparkSession, fitted, features, settings.min_split_gain)
 
 

@@ -4,9 +4,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.recodes import class_weight
@@ -17,19 +18,24 @@ from claimrisk.sources.workspace import checkpoint
 UNWEIGHTED = (1.0, 1.0)
 
 # A fit makes hundreds of passes, so a partition should be worth a task, and small enough to be cached.
-_MIN_PARTITION_ROWS = 4_000
+_MIN_PARTITION_ROWS = 20_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
 class Examples(NamedTuple):
-    """Rows of ``label``, ``weight`` and features, and how many there are of labels 0 and 1."""
+    """Rows of ``label``, ``weight`` and the vector ``features``, and how many there are of labels 0 and 1."""
 
     rows: DataFrame
     counts: tuple[int, int]
 
 
+def assembler(features: Sequence[str]) -> VectorAssembler:
+    """The stage that packs the feature columns into the vector column ``features``."""
+    return VectorAssembler(inputCols=list(features), outputCol="features")
+
+
 def lay_out(rows: DataFrame, features: Sequence[str], class_weights: tuple[float, float] = UNWEIGHTED) -> Examples:
-    """Store training rows in an order that depends on their keys alone.
+    """Store training rows in an order that depends on their keys alone. ``rows`` is read twice.
 
     MLlib seeds its sampling per partition, so this is what makes a seeded fit repeatable.
     """
@@ -38,25 +44,19 @@ def lay_out(rows: DataFrame, features: Sequence[str], class_weights: tuple[float
     if total == 0:
         raise ValueError("There are no rows to train on.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
-    ordered = rows.repartition(partitions, "Provider").sortWithinPartitions("Provider")
-    return Examples(checkpoint(project(ordered, "label", *features, weight=class_weight(class_weights))), counts)
-
-
-def assembler(features: Sequence[str]) -> VectorAssembler:
-    """The stage that packs the feature columns into the vector column ``features``."""
-    return VectorAssembler(inputCols=list(features), outputCol="features")
+    partitions = max(2, min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
+    ordered = assembler(features).transform(rows.repartition(partitions, "Provider").sortWithinPartitions("Provider"))
+    return Examples(checkpoint(project(ordered, "label", "features", weight=class_weight(class_weights))), counts)
 
 
-def without_summary(model: PipelineModel) -> PipelineModel:
-    """Drop the training summary of a fitted classifier.
+def as_pipeline(preparation: Sequence[Transformer], classifier: JavaModel) -> PipelineModel:
+    """A fitted classifier behind the stages that prepare its input, and without its training summary.
 
     The summary holds the Spark session and would travel with every task, which fails once the session has been used
-    with an ``Observation``.
+    with an ``Observation``. The Python API has no call to drop it.
     """
-    classifier = model.stages[-1]
     classifier._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
-    return model
+    return PipelineModel([*preparation, classifier])
 
 
 def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from claimrisk.models import SEED
-from claimrisk.models.examples import assembler, lay_out, without_summary
+from claimrisk.models.examples import as_pipeline, assembler, lay_out
 from claimrisk.schemas import FEATURE_NAMES
 
 
 def fit_random_forest(
-    rows: DataFrame, features: Sequence[str] = FEATURE_NAMES, trees: int = 100, depth: int = 8, seed: int = SEED
+    rows: DataFrame, features: Sequence[str] = FEATURE_NAMES, trees: int = 60, depth: int = 8, seed: int = SEED
 ) -> PipelineModel:
     """Fit ``trees`` unweighted trees, each on a bootstrap sample of ``rows``."""
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed)
-    return without_summary(Pipeline(stages=[assembler(features), forest]).fit(lay_out(rows, features).rows))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+    return as_pipeline([assembler(features)], forest.fit(lay_out(rows, features).rows))

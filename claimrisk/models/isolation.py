@@ -68,8 +68,10 @@ def fit_isolation_forest(
     # Eight standard deviations of slack give every tree enough candidates to pick an exact sample from.
     rate = min(1.0, (size + 8 * math.sqrt(size) + 32) / total)
     candidates = _draw_candidates(rows.fillna(0, list(features)), features, key, trees, rate, seed)
+    # The samples are so small that adaptive execution would leave all trees to one task.
+    per_tree = candidates.repartition(min(trees, rows.sparkSession.sparkContext.defaultParallelism), "tree_id")
     nodes = defaultdict(list)
-    for node in candidates.groupBy("tree_id").applyInPandas(grow_tree, f"tree_id int, {NODE_DDL}").collect():
+    for node in per_tree.groupBy("tree_id").applyInPandas(grow_tree, f"tree_id int, {NODE_DDL}").collect():
         nodes[node.tree_id].append(node)
     return TreeEnsemble(tuple(features), tuple(tree_from_rows(nodes[tree_id], features) for tree_id in range(trees)))
 

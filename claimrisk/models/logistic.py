@@ -4,12 +4,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import aggregate, extend, literal, quoted, small_table
-from claimrisk.models.examples import UNWEIGHTED, assembler, lay_out, without_summary
+from claimrisk.models.examples import UNWEIGHTED, as_pipeline, assembler, lay_out
 from claimrisk.models.scaling import RangeScaler
 from claimrisk.schemas import FEATURE_NAMES
 
@@ -27,18 +27,19 @@ class LogisticSettings:
     sparse: bool = False
     class_weights: tuple[float, float] = UNWEIGHTED
     max_iterations: int = 1000
-    tolerance: float = 1e-10
+    tolerance: float = 1e-9
 
 
 RIDGE = LogisticSettings()
-SPARSE = LogisticSettings(loss_weight=1.8, sparse=True, class_weights=(0.35, 0.65))
+SPARSE = LogisticSettings(loss_weight=1.8, sparse=True, class_weights=(0.35, 0.65), tolerance=1e-7)
 
 
 def fit_logistic(
     rows: DataFrame, settings: LogisticSettings = RIDGE, features: Sequence[str] = FEATURE_NAMES
 ) -> PipelineModel:
-    """Learn the scaling and the regression from ``rows``. Fails unless both labels occur."""
-    examples = lay_out(rows, features, settings.class_weights)
+    """Learn the scaling and the regression from ``rows``, which is read several times. Fails unless both labels occur."""
+    scaler = RangeScaler(inputCols=list(features)).fit(rows)
+    examples = lay_out(scaler.transform(rows), features, settings.class_weights)
     if 0 in examples.counts:
         raise ValueError("Logistic regression needs providers of both labels.")
     # MLlib averages the loss over the total weight, so the penalty has to shrink by the same factor.
@@ -51,11 +52,11 @@ def fit_logistic(
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
     )
-    model = Pipeline(stages=[RangeScaler(inputCols=list(features)), assembler(features), regression]).fit(examples.rows)
-    iterations = model.stages[-1].summary.totalIterations
+    fitted = regression.fit(examples.rows)
+    iterations = fitted.summary.totalIterations
     level = logging.INFO if iterations < settings.max_iterations else logging.WARNING
     log.log(level, "Logistic regression used %d of at most %d iterations", iterations, settings.max_iterations)
-    return without_summary(model)
+    return as_pipeline([scaler, assembler(features)], fitted)
 
 
 def coefficients(model: PipelineModel) -> dict[str, float]:

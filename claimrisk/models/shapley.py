@@ -21,8 +21,8 @@ from claimrisk.models.trees import Node, TreeEnsemble, with_model_inputs
 # Every leaf gets a table of 2^k rows, for k features on its path.
 MAX_PATH_FEATURES = 10
 
-# Hybrid rows per call of a model: enough to hide the cost of a call, few enough to stay in the processor's cache.
-_HYBRIDS_PER_CALL = 50_000
+# Hybrid rows per call of a model: enough to hide the cost of a call, few enough to take some tens of megabytes.
+_HYBRIDS_PER_CALL = 100_000
 
 
 class _Range(NamedTuple):

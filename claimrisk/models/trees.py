@@ -1,6 +1,7 @@
 """A sum of decision trees: the form in which boosted models and isolation forests are stored and applied."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -41,10 +42,16 @@ class TreeEnsemble(NamedTuple):
 
     def margins(self, values: np.ndarray) -> np.ndarray:
         """The margin of every column of a features-by-rows matrix. NaN goes right at every split."""
+
+        # Boosted trees ask the same few questions over and over.
+        @lru_cache(maxsize=1024)
+        def goes_left(feature: int, threshold: float) -> np.ndarray:
+            return (values[feature] <= threshold).view(np.uint8)
+
         margins = np.zeros(values.shape[1])
         for tree in self.trees:
             leaves: list[float] = []
-            reached = _reached_leaves(tree, values, leaves)
+            reached = _reached_leaves(tree, goes_left, leaves)
             margins += np.take(leaves, reached)
         return margins
 
@@ -53,15 +60,15 @@ class TreeEnsemble(NamedTuple):
         return 1 / (1 + np.exp(-self.margins(values)))
 
 
-def _reached_leaves(node: Node, values: np.ndarray, leaves: list[float]) -> np.ndarray:
+def _reached_leaves(node: Node, goes_left: Callable[[int, float], np.ndarray], leaves: list[float]) -> np.ndarray:
     """Append the leaves below ``node`` to ``leaves`` and return each row's position in that list."""
     if node.is_leaf:
         leaves.append(node.value)
         return np.min_scalar_type(len(leaves)).type(len(leaves) - 1)
-    left = _reached_leaves(node.left, values, leaves)
-    right = _reached_leaves(node.right, values, leaves)
+    left = _reached_leaves(node.left, goes_left, leaves)
+    right = _reached_leaves(node.right, goes_left, leaves)
     # Arithmetic on bytes has no branches, which makes it several times faster than np.where.
-    return right - (right - left) * (values[node.feature] <= node.threshold).view(np.uint8)
+    return right - (right - left) * goes_left(node.feature, node.threshold)
 
 
 def tree_from_rows(rows: Iterable[Row], features: Sequence[str]) -> Node:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import aggregate, extend, project
 from claimrisk.functions.values import valid_date
-from claimrisk.operators.joins import lookup, sliced_join
+from claimrisk.operators.joins import lookup, possible_repeats, sliced_join, spread_join
 from claimrisk.schemas import DIAGNOSIS_SLOTS, REIMBURSED
 from claimrisk.sources.workspace import checkpoint
 
@@ -19,10 +19,8 @@ def double_billed_visits(claims: DataFrame) -> DataFrame:
     rows = project(
         claims, "claim_type", "BeneID", "ClaimID", "Provider", start_date="ClaimStartDt", diagnosis_code=DIAGNOSIS_SLOTS[0]
     ).dropna(subset=[*visit, "ClaimID"])
-    # Nearly all visits have one row. A plain count sets them aside before the far dearer distinct counts.
-    repeated = aggregate(rows, visit, row_count="count(*)").where("row_count > 1").drop("row_count")
     visits = aggregate(
-        lookup(rows, repeated, visit, "left_semi"),
+        possible_repeats(rows, visit),
         visit,
         claim_count="count(DISTINCT ClaimID)",
         provider_count="count(DISTINCT Provider)",
@@ -87,7 +85,7 @@ def billing_against_peers(inpatient: DataFrame) -> DataFrame:
     own = checkpoint(aggregate(paid, ["Provider", group], own_rows="count(*)", own_paid=f"sum({REIMBURSED})"))
     everyone = aggregate(own, [group], all_rows="sum(own_rows)", all_paid="sum(own_paid)")
     compared = aggregate(
-        lookup(own, everyone, [group]).where("all_rows > own_rows"),
+        spread_join(own, everyone, [group]).where("all_rows > own_rows"),
         ["Provider"],
         compared_rows="sum(own_rows)",
         reimbursed="sum(own_paid)",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from claimrisk.functions import csv_text
-from claimrisk.functions.sql import extend, literal, literals, project
+from claimrisk.functions.sql import extend, literal, literals, project, quoted
 from claimrisk.functions.values import null_if_missing, readable_amount
 from claimrisk.schemas import CLAIM_SCHEMAS, INPATIENT_SCHEMA
 
@@ -22,10 +22,17 @@ def parse_records(files: DataFrame, row_limit: int | None = None, keep_empty: bo
 
     body = f"slice(lines, 2, {'size(lines)' if row_limit is None else int(row_limit)})"
     explode = "posexplode_outer" if keep_empty else "posexplode"
-    records = bound.selectExpr(*carried, "positions", f"{explode}({body}) AS (line_no, line)")
-    records = project(records, *carried, "positions", record_no="line_no + 1L", fields=csv_text.fields("line"))
+    # The positions go through the generator, or Spark would work them out again for every record.
+    entries = f"{explode}(transform({body}, line -> struct(line, positions))) AS (line_no, entry)"
+    records = project(
+        bound.selectExpr(*map(quoted, carried), entries),
+        *carried,
+        record_no="line_no + 1L",
+        positions="entry.positions",
+        fields=csv_text.fields("entry.line"),
+    )
 
-    picked = {name: csv_text.unescape(f"get(fields, positions[{index}])") for index, name in enumerate(INPATIENT_SCHEMA)}
+    picked = {name: f"get(fields, positions[{index}])" for index, name in enumerate(INPATIENT_SCHEMA)}
     typed = {
         name: readable_amount(name) if kind == "double" else null_if_missing(name)
         for name, kind in INPATIENT_SCHEMA.items()

@@ -1,65 +1,130 @@
-"""The provider features, read off the tallies of ``claimrisk.operators.tallies``."""
+"""The provider features: one block of statistics for each source of rows, joined to the provider list.
+
+No claim row is shuffled by provider alone. Each task first reduces its rows to sums and histograms, and distinct ids
+are found under keys that include the id, so a provider with a third of all claims is spread over the whole cluster.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.recodes import known_label
-from claimrisk.functions.sql import aggregate, extend, project, quoted
-from claimrisk.functions.values import most_frequent, quarter_end, valid_date
-from claimrisk.operators import tallies as tallying
-from claimrisk.operators.prepare import CLAIM_MEASURE_BITS, prepare_claims, recode_beneficiaries
-from claimrisk.operators.tallies import BY_PROVIDER, SIGHTING, Tallies, tally
-from claimrisk.schemas import BENEFICIARY_FEATURES, FEATURES, INPATIENT, LABEL, Feature, Statistic
+from claimrisk.functions.sql import aggregate, extend, literals, project, quoted, union_all
+from claimrisk.functions.values import quarter_end, valid_date
+from claimrisk.operators import tallies
+from claimrisk.operators.joins import KEY_HASH, spread_join, with_key_hash
+from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries
+from claimrisk.operators.tallies import BY_PROVIDER
+from claimrisk.schemas import (
+    BENEFICIARY_FEATURES,
+    CLAIM_SCHEMAS,
+    FEATURES,
+    IDS,
+    INPATIENT,
+    LABEL,
+    PATIENTS,
+    Feature,
+    Statistic,
+    by_source,
+)
+
+# Up to this many beneficiary rows of one person may multiply in the join with that person's providers.
+MAX_ROWS_PER_PERSON = 32
+
+_AGGREGATES = {
+    Statistic.TOTAL: "coalesce(sum({}), 0)",
+    Statistic.MEAN: "avg({})",
+    # The second argument makes the smallest value win a tie.
+    Statistic.MODE: "bigint(mode({}, true))",
+}
+
+
+class _Timeline(NamedTuple):
+    """When claims count: a row's ``day`` must not be after ``as_of``, which may generate several values per row.
+
+    The defaults put everything at one moment. With several, ``as_of`` belongs among the ``keys``.
+    """
+
+    day: str = "0"
+    as_of: str = "0"
+    keys: Sequence[str] = BY_PROVIDER
 
+    def counting(self, rows: DataFrame) -> DataFrame:
+        return extend(rows, as_of=self.as_of).where("day <= as_of")
 
-def summarise(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
-    """One row of ``features`` per key, from one of the two ``Tallies``. A feature with nothing to go on is null.
 
-    There is one *ballot* per mode, in which each tally votes for its value with its number of rows. Counts and sums
-    travel with the votes and are read off the first ballot, so that one shuffle serves all features.
+def provider_features(
+    claims: DataFrame,
+    features: Sequence[Feature],
+    beneficiaries: DataFrame | None = None,
+    providers: DataFrame | None = None,
+) -> DataFrame:
+    """``features`` of raw claims and recoded beneficiaries, for each row of ``providers`` or else for all who billed.
+
+    A provider without claims has distinct counts of 0. Any other feature with nothing to go on is null.
     """
-    ballots = sorted({feature.measure for feature in features if feature.statistic is Statistic.MODE})
-    if not ballots:
-        return aggregate(tallies, keys, **{feature.name: _statistic(feature, ballots) for feature in features})
-    choices = f"posexplode(array({', '.join(ballots)})) AS (ballot, choice)"
-    votes = tallies.repartition(*keys).selectExpr("*", choices).where("ballot = 0 OR choice IS NOT NULL")
-    claim_type = ["is_inpatient"] if "is_inpatient" in tallies.columns else []
-    counted = aggregate(votes, [*keys, *claim_type, "ballot", "choice"], **tallying.additive_columns(tallies, keys))
-    return aggregate(counted, keys, **{feature.name: _statistic(feature, ballots) for feature in features})
-
-
-def _statistic(feature: Feature, ballots: Sequence[str]) -> str:
-    conditions = ["true"]
-    if feature.claim_type:
-        conditions.append(f"is_inpatient = {feature.claim_type == INPATIENT}")
-    if ballots:
-        conditions.append(f"ballot = {ballots.index(feature.measure) if feature.measure in ballots else 0}")
-    own_rows = f"FILTER (WHERE {' AND '.join(conditions)})"
-    if feature.statistic is Statistic.MODE:
-        bits = CLAIM_MEASURE_BITS if feature.claim_type else 32
-        return f"bigint({most_frequent('choice', 'row_count', bits)} {own_rows})"
-    if feature.statistic is Statistic.MEAN:
-        return f"try_divide(sum({feature.measure}_sum) {own_rows}, sum({feature.measure}_count) {own_rows})"
-    return f"sum({feature.measure}) {own_rows}"
-
-
-def from_tallies(tallies: Tallies, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
-    """One row of ``features`` for every key that has a claim row, listed or not."""
-    over_claims = [feature for feature in features if feature.claim_type]
-    table = summarise(tallies.patients, [feature for feature in features if not feature.claim_type], keys)
-    if over_claims:
-        table = summarise(tallies.claims, over_claims, keys).join(table, list(keys), "left")
-    return project(table, *keys, *(feature.name for feature in features))
-
-
-def attach_features(
-    providers: DataFrame, tallies: Tallies, features: Sequence[Feature] = FEATURES, keys: Sequence[str] = BY_PROVIDER
+    return join_blocks(providers, _blocks(claims, features, beneficiaries, _Timeline()), features)
+
+
+def _blocks(
+    claims: DataFrame, features: Sequence[Feature], beneficiaries: DataFrame | None, timeline: _Timeline
+) -> list[DataFrame]:
+    prepared = prepare_claims(extend(claims, day=timeline.day)).where("Provider IS NOT NULL")
+    # The distinct ids and the patients both start from these visits, and Spark reuses their shuffle.
+    first_days = {kind: f"min(day) FILTER (WHERE claim_type = '{kind}')" for kind in CLAIM_SCHEMAS}
+    visits = extend(aggregate(prepared, ["Provider", "BeneID"], **first_days), day=f"least({', '.join(first_days)})")
+
+    blocks = []
+    for source, own in by_source(features).items():
+        if source == IDS:
+            blocks.append(_block(_distinct_ids(prepared, visits, timeline), own, timeline.keys))
+        elif source == PATIENTS:
+            blocks.append(_patient_block(visits, beneficiaries, timeline))
+        else:
+            blocks.append(_block(timeline.counting(prepared.where(f"claim_type = '{source}'")), own, timeline.keys))
+    return blocks
+
+
+def _block(rows: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
+    statistics = {feature.name: _AGGREGATES[feature.statistic].format(feature.measure) for feature in features}
+    return aggregate(with_key_hash(rows, keys), [KEY_HASH, *keys], **statistics)
+
+
+def _distinct_ids(prepared: DataFrame, visits: DataFrame, timeline: _Timeline) -> DataFrame:
+    typed = extend(prepared.where("ClaimID IS NOT NULL"), inpatient_claims=f"int(claim_type = '{INPATIENT}')")
+    claims = aggregate(typed, ["Provider", "ClaimID", "inpatient_claims"], day="min(day)")
+    claims = extend(timeline.counting(claims), outpatient_claims="1 - inpatient_claims")
+    seen_as = {f"{kind}_patients": f"int({kind} <= as_of AND BeneID IS NOT NULL)" for kind in CLAIM_SCHEMAS}
+    return union_all([claims, extend(timeline.counting(visits), **seen_as)])
+
+
+def _patient_block(visits: DataFrame, beneficiaries: DataFrame, timeline: _Timeline) -> DataFrame:
+    """A patient counts once per beneficiary row, or once if unknown."""
+    visits = project(visits, "Provider", "BeneID", "day", patients="int(BeneID IS NOT NULL)")
+    rows_per_person = aggregate(beneficiaries, ["BeneID"], rows="count(BeneID)")
+    if aggregate(rows_per_person, crowded=f"max(rows) > {MAX_ROWS_PER_PERSON}").first().crowded:
+        patients = tallies.tally_patients(timeline.counting(visits), beneficiaries, timeline.keys)
+        return tallies.read_off(patients, BENEFICIARY_FEATURES, timeline.keys)
+    patients = spread_join(visits, beneficiaries, ["BeneID"], "left")
+    return _block(timeline.counting(patients), BENEFICIARY_FEATURES, timeline.keys)
+
+
+def join_blocks(
+    providers: DataFrame | None,
+    blocks: Sequence[DataFrame],
+    features: Sequence[Feature],
+    keys: Sequence[str] = BY_PROVIDER,
 ) -> DataFrame:
-    """Every row of ``providers`` with its features. Without claims, its distinct counts are 0 and the rest null."""
-    totals = [feature for feature in features if feature.statistic is Statistic.TOTAL]
-    distinct_counts = [feature.name for feature in totals if feature not in BENEFICIARY_FEATURES]
-    return providers.join(from_tallies(tallies, features, keys), list(keys), "left").fillna(0, distinct_counts)
+    """The rows of ``providers``, or else of the first block, with the ``features`` that the blocks hold.
+
+    The blocks are already partitioned by their ``KEY_HASH`` and keys, so only ``providers`` is shuffled.
+    """
+    tables = blocks if providers is None else [with_key_hash(providers, keys), *blocks]
+    joined = reduce(lambda left, right: left.join(right, [KEY_HASH, *keys], "left"), tables)
+    values = {own.name: f"coalesce({own.name}, 0)" if own.source == IDS else own.name for own in features}
+    return project(joined, *(keys if providers is None else providers.columns), **values)
 
 
 def fill_gaps(table: DataFrame) -> DataFrame:
@@ -69,37 +134,29 @@ def fill_gaps(table: DataFrame) -> DataFrame:
 
 def model_input(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """The table that a model scores: the provider list as it is, then the 34 features of its raw claims."""
-    return fill_gaps(attach_features(providers, tally(prepare_claims(claims), recode_beneficiaries(beneficiaries))))
+    return fill_gaps(provider_features(claims, FEATURES, recode_beneficiaries(beneficiaries), providers))
 
 
 def training_input_with_gaps(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """The table that a model learns from, before ``fill_gaps``: a 0/1 label, and only known disease codes count."""
-    tallies = tally(prepare_claims(claims), recode_beneficiaries(beneficiaries, strict=True))
-    return attach_features(project(providers, "Provider", **{LABEL: known_label()}), tallies)
+    labelled = project(providers, "Provider", **{LABEL: known_label()})
+    return provider_features(claims, FEATURES, recode_beneficiaries(beneficiaries, strict=True), labelled)
 
 
 def model_input_by_quarter(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """``model_input`` as it stood at the ``quarter_end`` of every quarter in which a claim starts.
 
-    Claims are tallied once, in their own quarter, and only the tallies are carried forward to the later ones.
+    All quarters come from one build. A distinct id is dated by its first claim, and a row is repeated for the quarters
+    that it counts in only after all joins, right where a task folds it into sums and histograms.
     """
-    dated = extend(claims, quarter_end=quarter_end(valid_date("ClaimStartDt"))).where("quarter_end IS NOT NULL")
+    quarter = quarter_end(valid_date("ClaimStartDt"))
     # The range of valid dates bounds this list.
-    start_days = claims.select("ClaimStartDt").distinct()
-    found = project(start_days, day=quarter_end(valid_date("ClaimStartDt"))).dropna().distinct().collect()
-    quarters = f"explode(cast(array({', '.join(repr(str(row.day)) for row in sorted(found))}) AS array<date>))"
-
-    keys = ["Provider", "quarter_end"]
-    rows = tallying.billed(prepare_claims(dated))
-    first_sightings = aggregate(tallying.sightings(rows, "quarter_end"), SIGHTING, quarter_end="min(quarter_end)")
-    per_quarter = tallying.tally_increment(rows, first_sightings, recode_beneficiaries(beneficiaries), keys)
-
-    def carried_forward(tallies: DataFrame) -> DataFrame:
-        later = extend(tallies, as_of=quarters).where("as_of >= quarter_end")
-        return extend(later, quarter_end="as_of").drop("as_of")
-
-    history = project(providers, "Provider", quarter_end=quarters)
-    return fill_gaps(attach_features(history, Tallies(*map(carried_forward, per_quarter)), keys=keys))
+    found = project(claims.select("ClaimStartDt").distinct(), day=quarter).dropna().distinct().collect()
+    each_quarter = f"explode(cast(array({literals(sorted(str(row.day) for row in found))}) AS array<date>))"
+    timeline = _Timeline(day=valid_date("ClaimStartDt"), as_of=each_quarter, keys=("Provider", "as_of"))
+    blocks = _blocks(claims, FEATURES, recode_beneficiaries(beneficiaries), timeline)
+    history = join_blocks(project(providers, "Provider", as_of=each_quarter), blocks, FEATURES, timeline.keys)
+    return fill_gaps(history).withColumnRenamed("as_of", "quarter_end")
 
 
 def align(table: DataFrame, features: Sequence[str], kept: Sequence[str] = BY_PROVIDER) -> DataFrame:

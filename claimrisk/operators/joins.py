@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from claimrisk.functions.sql import aggregate, quoted
 from claimrisk.sources.workspace import stage
 
+KEY_HASH = "_key_hash"
 ROWS_PER_SLICE = 256
 MAX_SLICED_KEYS = 10_000
 
 
+def with_key_hash(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``KEY_HASH``, to go first among the keys of a join or grouping that sorts.
+
+    Spark sorts fast only as far as the first eight bytes tell rows apart, and ids tend to begin alike.
+    """
+    return frame.selectExpr("*", f"xxhash64({', '.join(map(quoted, keys))}) AS {KEY_HASH}")
+
+
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can split the ``left`` rows of a hot key over many tasks.
 
     It can only do so if both sides reach the join through a shuffle of their own, and a side that was just grouped by
-    the keys does not. Joining on a hash of the keys as well brings that shuffle about. It also lets the join sort
-    numbers instead of ids that all begin alike.
+    the keys does not. Joining on the hash of the keys as well brings that shuffle about.
     """
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key_hash"
-    joined = left.selectExpr("*", key_hash).join(right.selectExpr("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    return with_key_hash(left, keys).join(with_key_hash(right, keys), [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,26 +38,36 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return spread_join(rows, stage(summary), keys, how)
 
 
-def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that share their ``keys`` with another row, nulls being equal, and very rarely one that does not.
+
+    Only hashes are counted. Where most keys occur once, that spares grouping the whole, wide rows. Reads ``rows`` twice.
+    """
+    hashed = with_key_hash(rows, keys)
+    repeated = aggregate(hashed, [KEY_HASH], copies="count(*)").where("copies > 1").drop("copies")
+    return hashed.join(stage(repeated), KEY_HASH, "left_semi").drop(KEY_HASH)
+
+
+def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], busy: DataFrame | None = None) -> DataFrame:
     """An inner join with many rows per key on both sides, where no task produces all matches of a busy key.
 
     Adaptive execution goes by the size of a join's input, and misses a key that is small going in and large coming out.
     Here the left rows of the busiest keys are dealt into slices, and their right rows are copied to every slice. All
-    other keys join unsliced, so the result is that of a plain join. ``left`` is read twice.
+    other keys join unsliced, so the result is that of a plain join.
+
+    ``busy`` is the part of ``left`` in which to look for such keys. Without it, ``left`` is read twice.
     """
-    busiest = (
-        aggregate(left, keys, _slices=f"int(ceil(count(*) / {ROWS_PER_SLICE}))")
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_SLICED_KEYS)
-    )
+    sizes = with_key_hash(left if busy is None else busy, keys).groupBy(KEY_HASH).count()
+    busiest = sizes.where(f"count > {ROWS_PER_SLICE}").orderBy(F.desc("count"), KEY_HASH).limit(MAX_SLICED_KEYS)
+    slices = F.broadcast(busiest.selectExpr(KEY_HASH, f"int(ceil(count / {ROWS_PER_SLICE})) AS _slices"))
     # A fixed number of partitions keeps adaptive execution from merging the slices again.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_keys = [KEY_HASH, *keys, "_slice"]
 
     def in_slices(side: DataFrame, slice_no: str) -> DataFrame:
-        sized = side.join(F.broadcast(busiest), list(keys), "left").fillna(1, ["_slices"])
-        return sized.withColumn("_slice", F.expr(slice_no)).drop("_slices").repartition(partitions, *keys, "_slice")
+        sized = with_key_hash(side, keys).join(slices, KEY_HASH, "left").fillna(1, ["_slices"])
+        return sized.withColumn("_slice", F.expr(slice_no)).drop("_slices").repartition(partitions, *slice_keys)
 
     dealt = in_slices(left, f"pmod(hash({', '.join(map(quoted, left.columns))}), _slices)")
     copied = in_slices(right, "explode(sequence(0, _slices - 1))")
-    return dealt.join(copied, [*keys, "_slice"]).drop("_slice")
+    return dealt.join(copied, slice_keys).drop(KEY_HASH, "_slice")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import aggregate, project, quoted
-from claimrisk.operators.joins import spread_join
+from claimrisk.operators.joins import KEY_HASH, spread_join, with_key_hash
 from claimrisk.sources.versions import LOAD_NO
 
 
 def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (LOAD_NO,)) -> DataFrame:
     """The last row of each key in ``order``. Spark thins out every task's rows before the shuffle, hot keys too."""
-    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
-    return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+    recency = F.row_number().over(Window.partitionBy(KEY_HASH, *keys).orderBy(*map(F.desc, order)))
+    return with_key_hash(rows, keys).withColumn("_recency", recency).where("_recency = 1").drop("_recency", KEY_HASH)
 
 
 def latest_load(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

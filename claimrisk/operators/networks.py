@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, literal, project
-from claimrisk.operators.joins import lookup, sliced_join
+from claimrisk.functions.sql import aggregate, extend, literal, project, small_table
+from claimrisk.operators.joins import lookup, sliced_join, spread_join
 from claimrisk.sources.workspace import checkpoint, stage
 
+# A patient of more providers than this is a hub, and is kept from pairing them all with each other.
+HUB_REACH = 32
+# Once contraction has left at most this many edges, further passes would be nothing but overhead.
+MAX_FINAL_EDGES = 50_000
 # Spreading risk stores its state this often, which bounds both the plan and the work lost with an executor.
 _STEPS_PER_CHECKPOINT = 5
 
+_PAIR = ("provider_a", "provider_b")
+
 
 def _links(claims: DataFrame, partner: str) -> DataFrame:
     return claims.select("Provider", partner).dropna().distinct()
@@ -17,72 +23,71 @@ def _links(claims: DataFrame, partner: str) -> DataFrame:
 def shared_patient_pairs(claims: DataFrame, min_shared: int) -> DataFrame:
     """Every pair of providers with at least ``min_shared`` patients in common, exactly, with their Jaccard index.
 
-    This is a prefix-filtered set join (Chaudhuri, Ganti and Kaushik, 2006). Patients are ordered by how many providers
-    they see, and each provider holds back its last ``min_shared - 1``. A pair that qualifies must still share one of
-    the rest, so a few patients who see everyone produce no candidates at all.
-
-    Up to the lower of its two cut-offs, a pair's common patients are counted by the candidate join. Those beyond it are
-    all among the few that this one provider held back, and are looked up one by one.
+    This is a prefix-filtered set join (Chaudhuri, Ganti and Kaushik, 2006). Hubs are ordered by how many providers they
+    see, and each provider holds back its last ``min_shared - 1``. A pair that qualifies must still share one of the
+    remaining patients, so a few patients who see everyone produce no candidates at all.
     """
-    links = checkpoint(_links(claims, "BeneID"))
-    reach = aggregate(links, ["BeneID"], reach="count(*)").where("reach > 1")
-    shareable = checkpoint(lookup(links, reach, ["BeneID"]))
-
+    links = stage(_links(claims, "BeneID"))
+    hubs = aggregate(links, ["BeneID"], reach="count(*)").where(f"reach > {HUB_REACH}")
+    hub_links = stage(lookup(links, hubs, ["BeneID"]))
     from_end = "row_number() OVER (PARTITION BY Provider ORDER BY reach DESC, BeneID DESC)"
-    ends = aggregate(
-        extend(shareable, from_end=from_end).where(f"from_end <= {min_shared}"),
-        ["Provider"],
-        cutoff=f"min(struct(reach, BeneID)) FILTER (WHERE from_end = {min_shared})",
-        held_back=f"collect_list(BeneID) FILTER (WHERE from_end < {min_shared})",
-    ).where("cutoff IS NOT NULL")
-    providers = stage(ends.join(aggregate(links, ["Provider"], patients="count(*)"), "Provider"))
-
-    prefixes = checkpoint(
-        shareable.join(providers, "Provider").where("struct(reach, BeneID) <= cutoff").select("Provider", "BeneID")
-    )
-    meetings = sliced_join(
-        project(prefixes, "BeneID", provider_a="Provider"), project(prefixes, "BeneID", provider_b="Provider"), ["BeneID"]
-    )
-    pair = ["provider_a", "provider_b"]
-    candidates = aggregate(meetings.where("provider_a < provider_b"), pair, counted="count(*)")
-    for side in "ab":
-        details = {f"provider_{side}": "Provider", side: "struct(cutoff, held_back, patients)"}
-        candidates = candidates.join(project(providers, **details), f"provider_{side}")
-
-    questions = project(
+    held_back = extend(hub_links, from_end=from_end).where(f"from_end < {min_shared}")
+
+    offered, offered_hubs = (rows.join(held_back, ["Provider", "BeneID"], "left_anti") for rows in (links, hub_links))
+    sides = [project(offered, "BeneID", **{side: "Provider"}) for side in _PAIR]
+    meetings = sliced_join(*sides, ["BeneID"], busy=offered_hubs).where("provider_a < provider_b")
+    pairs = _add_held_back(aggregate(meetings, _PAIR, counted="count(*)"), held_back, hub_links, min_shared)
+
+    sizes = aggregate(links, ["Provider"], patients="count(*)")
+    for side in _PAIR:
+        pairs = spread_join(pairs, project(sizes, **{side: "Provider", f"{side}_size": "patients"}), [side])
+    jaccard = "shared_patients / (provider_a_size + provider_b_size - shared_patients)"
+    return project(pairs, *_PAIR, "shared_patients", jaccard=jaccard)
+
+
+def _add_held_back(candidates: DataFrame, held_back: DataFrame, hub_links: DataFrame, min_shared: int) -> DataFrame:
+    """The candidates whose ``shared_patients``, with the hubs that either of the two held back, are enough.
+
+    Common patients before the earlier of a pair's two cut-offs have been counted. Those from it on are all among the
+    few that this one provider held back, and are looked up one by one among the hubs of the other.
+    """
+    held = aggregate(held_back, ["Provider"], cutoff="min(struct(reach, BeneID))", hubs="collect_list(BeneID)")
+    for side, alias in zip(_PAIR, "ab"):
+        details = project(held, **{side: "Provider", alias: "struct(cutoff, hubs)"})
+        candidates = spread_join(candidates, details, [side], "left")
+    a_is_earlier = "b IS NULL OR a.cutoff <= b.cutoff"
+    open_questions = project(
         candidates,
-        *pair,
+        *_PAIR,
         "counted",
-        both_sizes="a.patients + b.patients",
-        Provider="if(a.cutoff <= b.cutoff, provider_b, provider_a)",
-        BeneID="explode_outer(if(a.cutoff <= b.cutoff, a.held_back, b.held_back))",
-    )
-    answers = questions.join(shareable, ["Provider", "BeneID"], "left")
-    totals = aggregate(answers, [*pair, "both_sizes"], shared_patients="max(counted) + count(reach)")
-    qualified = totals.where(f"shared_patients >= {min_shared}")
-    return project(qualified, *pair, "shared_patients", jaccard="shared_patients / (both_sizes - shared_patients)")
+        Provider=f"if({a_is_earlier}, provider_b, provider_a)",
+        hubs=f"coalesce(if({a_is_earlier}, a.hubs, b.hubs), array())",
+    ).where(f"counted + size(hubs) >= {min_shared}")
+    answers = extend(open_questions, BeneID="explode_outer(hubs)").join(hub_links, ["Provider", "BeneID"], "left")
+    totals = aggregate(answers, _PAIR, shared_patients="max(counted) + count(reach)")
+    return totals.where(f"shared_patients >= {min_shared}")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES) -> DataFrame:
     """Map each ``node`` of the undirected edges ``(node, neighbour)`` to a ``component``, named after some member.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the first of itself and its
-    neighbours in a fresh random order, which shrinks the graph by a constant factor. So even a long chain takes a
-    logarithmic number of ever smaller passes.
+    Nodes are numbers. This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the first
+    of itself and its neighbours in a fresh random order, which shrinks the graph by a constant factor. So even a long
+    chain takes a logarithmic number of ever smaller passes.
     """
-    both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    edges = stage(both_ways.distinct())
+    edges = stage(edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct())
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        own, other = (f"struct(xxhash64({len(passes)}, {end}) AS lot, {end} AS id)" for end in ("node", "neighbour"))
-        moves = stage(aggregate(edges, ["node"], component=f"min(least({own}, {other})).id"))
+    while not passes or edges.count() > max_final_edges:
+        own_lot, other_lot = (f"xxhash64({len(passes)}, {end})" for end in ("node", "neighbour"))
+        first = f"min_by(if({own_lot} < {other_lot}, node, neighbour), least({own_lot}, {other_lot}))"
+        moves = stage(aggregate(edges, ["node"], component=first))
         passes.append(moves)
         # Moving one end and turning the edge around, done twice, moves both ends.
         for _ in range(2):
             edges = project(edges.join(moves, "node"), node="neighbour", neighbour="component")
         edges = stage(edges.where("node != neighbour").distinct())
 
-    components = passes.pop()
+    components = _merge_final_edges(edges)
     for moves in reversed(passes):
         onward = project(components, moved_to="node", final="component")
         joined = project(moves, "node", moved_to="component").join(onward, "moved_to", "left")
@@ -90,19 +95,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _merge_final_edges(edges: DataFrame) -> DataFrame:
+    """``connected_components`` of the few edges that contraction has left, by union-find."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for node, neighbour in edges.where("node < neighbour").collect():
+        parents[root(node)] = root(neighbour)
+    return small_table(edges.sparkSession, [(node, root(node)) for node in parents], "node bigint, component bigint")
+
+
+def _numbered(rows: DataFrame, column: str) -> DataFrame:
+    """Add a unique number, which is a far cheaper key than an id. Staging fixes it against any retried task."""
+    return stage(extend(rows, **{column: "monotonically_increasing_id()"}))
+
+
 def physician_networks(labels: DataFrame, claims: DataFrame) -> DataFrame:
     """Each labelled provider's network, by shared attending physicians, with its size and its number of frauds."""
     physician = "AttendingPhysician"
-    links = checkpoint(_links(claims, physician).join(labels.select("Provider"), "Provider"))
+    providers = _numbered(labels, "node")
+    links = checkpoint(spread_join(_links(claims, physician), providers, ["Provider"]).select("node", physician))
     # Tying a physician's providers to one of them connects as much as tying all of them to each other.
-    hubs = aggregate(links, [physician], hub="min(Provider)", reach="count(*)").where("reach > 1")
-    edges = project(lookup(links, hubs, [physician]), node="Provider", neighbour="hub")
-    members = labels.join(project(connected_components(edges), "component", Provider="node"), "Provider", "left")
-    members = checkpoint(extend(members, component="coalesce(component, Provider)"))
-    networks = aggregate(
-        members, ["component"], network_id="min(Provider)", network_size="count(*)", network_frauds="sum(label)"
-    )
-    return lookup(members.drop("label"), networks, ["component"]).drop("component")
+    anchors = aggregate(links, [physician], neighbour="min(node)", reach="count(*)").where("reach > 1")
+    components = connected_components(spread_join(links, anchors, [physician]).where("node != neighbour"))
+    members = checkpoint(extend(providers.join(components, "node", "left"), component="coalesce(component, node)"))
+    totals = {"network_id": "min(Provider)", "network_size": "count(*)", "network_frauds": "sum(label)"}
+    return project(spread_join(members, aggregate(members, ["component"], **totals), ["component"]), "Provider", *totals)
 
 
 def spread_risk(labels: DataFrame, claims: DataFrame, steps: int, label_weight: float) -> DataFrame:
@@ -111,16 +134,21 @@ def spread_risk(labels: DataFrame, claims: DataFrame, steps: int, label_weight:
     In each step a patient takes the mean risk of their providers. Then a provider takes ``label_weight`` of its label
     and the rest from the mean of its patients. A provider without patients keeps its label.
     """
-    labelled = checkpoint(_links(claims, "BeneID").join(labels, "Provider"))
-    links = stage(lookup(labelled, aggregate(labelled, ["BeneID"], reach="count(*)"), ["BeneID"]))
+    providers = _numbered(labels, "provider_no")
+    visits = stage(spread_join(_links(claims, "BeneID"), providers, ["Provider"]).drop("Provider"))
+    patients = _numbered(aggregate(visits, ["BeneID"], reach="count(*)"), "patient_no")
+    links = spread_join(visits, patients, ["BeneID"]).drop("BeneID")
+    # With a patient's links side by side, each step can sum them up before its shuffle.
+    links = stage(links.hint("rebalance", "patient_no").sortWithinPartitions("patient_no"))
     blend = f"{literal(label_weight)} * label + {literal(1 - label_weight)} * avg(exposure)"
 
-    risks = project(labels, "Provider", risk="double(label)")
+    risks = project(providers, "provider_no", risk="double(label)")
     for step in range(1, steps + 1):
         # The second key of each grouping adds no groups. It makes the next join shuffle both of its sides, and only
         # then can adaptive execution split the links of a very large provider or patient over several tasks.
-        patients = aggregate(links.join(risks, "Provider"), ["BeneID", "reach"], exposure="avg(risk)").drop("reach")
-        risks = aggregate(links.join(patients, "BeneID"), ["Provider", "label"], risk=blend).drop("label")
+        exposures = aggregate(links.join(risks, "provider_no"), ["patient_no", "reach"], exposure="sum(risk) / reach")
+        exposed = links.join(exposures.drop("reach"), "patient_no")
+        risks = aggregate(exposed, ["provider_no", "label"], risk=blend).drop("label")
         if step % _STEPS_PER_CHECKPOINT == 0:
             risks = stage(risks)
-    return extend(labels.join(risks, "Provider", "left"), risk="coalesce(risk, label)")
+    return project(providers.join(risks, "provider_no", "left"), *labels.columns, risk="coalesce(risk, label)")

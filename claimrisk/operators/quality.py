@@ -4,9 +4,9 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, literal, literals, project, quoted, stack_named
+from claimrisk.functions.sql import aggregate, extend, literal, literals, project, quoted, stack_named, union_all
 from claimrisk.functions.values import valid_date
-from claimrisk.operators.joins import lookup
+from claimrisk.operators.joins import possible_repeats, spread_join
 from claimrisk.schemas import CLAIM_DATES, CLAIM_SCHEMAS, REIMBURSED, STAY_DATES
 
 
@@ -46,14 +46,24 @@ def date_failures(claims: Mapping[str, DataFrame]) -> DataFrame:
     return failures.drop("row_count")
 
 
-def profile(table: DataFrame, key: str) -> DataFrame:
-    """One row with the exact numbers of rows, columns, different rows and different non-null keys."""
+def profile(table: DataFrame, key: str, mostly_unique: bool = False) -> DataFrame:
+    """One row with the exact numbers of rows, columns, different rows and different non-null keys.
+
+    If the key is ``mostly_unique``, only rows that may share it are compared, and all others are simply counted.
+    """
+    compared = possible_repeats(table, [key]) if mostly_unique else table
+    everything = aggregate(table, rows="count(*)", keys=f"count({quoted(key)})")
+    surplus = aggregate(
+        aggregate(compared, table.columns, _copies="count(*)"),
+        surplus_rows="sum(_copies - 1)",
+        surplus_keys=f"sum(_copies) FILTER (WHERE {quoted(key)} IS NOT NULL) - count(DISTINCT {quoted(key)})",
+    )
     return aggregate(
-        aggregate(table, table.columns, _copies="count(*)"),
-        row_count="coalesce(sum(_copies), 0)",
+        union_all([everything, surplus]).fillna(0),
+        row_count="sum(rows)",
         column_count=str(len(table.columns)),
-        distinct_rows="count(*)",
-        distinct_keys=f"count(DISTINCT {quoted(key)})",
+        distinct_rows="sum(rows - surplus_rows)",
+        distinct_keys="sum(keys - surplus_keys)",
     )
 
 
@@ -77,11 +87,11 @@ def unmatched_keys(claims: DataFrame, master: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_claims(claims: DataFrame) -> DataFrame:
-    """Claim ids that stand on several rows of one table, with the number of rows that differ among them."""
-    versions = aggregate(claims.where("ClaimID IS NOT NULL"), claims.columns, _copies="count(*)")
+    """Claim ids that stand on several rows of one claim type, with the number of rows that differ among them."""
+    suspects = possible_repeats(claims.where("ClaimID IS NOT NULL"), ["claim_type", "ClaimID"])
     return aggregate(
-        versions,
-        ["ClaimID"],
+        aggregate(suspects, claims.columns, _copies="count(*)"),
+        ["claim_type", "ClaimID"],
         row_count="sum(_copies)",
         version_count="count(*)",
         min_reimbursed=f"min({REIMBURSED})",
@@ -94,5 +104,5 @@ def treatment_pairs(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     rows = {f"{claim_type}_rows": f"count_if(claim_type = '{claim_type}')" for claim_type in CLAIM_SCHEMAS}
     pairs = aggregate(claims, ["Provider", "BeneID"], **rows)
     known = aggregate(beneficiaries, ["BeneID"], beneficiary_rows="count(*)")
-    matched = lookup(pairs, known, ["BeneID"], "left")
+    matched = spread_join(pairs, known, ["BeneID"], "left")
     return project(matched, "Provider", "BeneID", *rows, beneficiary_rows="coalesce(beneficiary_rows, 0)")

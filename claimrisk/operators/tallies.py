@@ -1,117 +1,110 @@
-"""Claims reduced to *tallies*, the first of the two steps to provider features.
+"""*Tallies*: the form in which provider features can be kept and added to.
 
-A tally is a row of counts and sums for one provider and one combination of the measures whose modes are wanted.
-Tallies add up, so the same second step (``claimrisk.operators.features``) serves a full build, a history and a stream.
-
-No claim row is shuffled by provider alone. Distinct ids are found under keys that include the id, and a provider has
-as many tallies as it has different lengths and code counts, however many claims it bills.
+A tally is a row of counts and sums for one key and one combination of the measures whose modes are wanted. Unlike
+means, modes and distinct counts themselves, tallies add up. A provider has as many as it has different lengths and code
+counts, however many claims it bills.
 """
 
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, project, union_all
-from claimrisk.operators.joins import spread_join
-from claimrisk.operators.prepare import CLAIM_AMOUNTS, CLAIM_MEASURES
-from claimrisk.schemas import ANNUAL_AMOUNTS, CONDITIONS, COVER_MONTHS, INPATIENT, RENAL
+from claimrisk.functions.sql import aggregate, extend, literals, project
+from claimrisk.functions.values import most_frequent
+from claimrisk.operators.joins import KEY_HASH, spread_join, with_key_hash
+from claimrisk.operators.prepare import CLAIM_MEASURE_BITS
+from claimrisk.schemas import BENEFICIARY_FEATURES, CLAIM_SCHEMAS, IDS, PATIENTS, Feature, Statistic, by_source
 
 BY_PROVIDER = ("Provider",)
-SIGHTING = ("Provider", "is_inpatient", "is_claim", "id")
+SIGHTING = ("Provider", "measure", "id")
+
+
+def _ballots(features: Sequence[Feature]) -> list[str]:
+    return [feature.measure for feature in features if feature.statistic is Statistic.MODE]
 
-_DISEASES = (RENAL, *CONDITIONS)
-_DIMENSIONS = ("is_inpatient", *CLAIM_MEASURES, *COVER_MONTHS)
 
+def _counters(features: Sequence[Feature]) -> dict[str, str]:
+    counters = {"row_count": "count(*)"}
+    for feature in features:
+        if feature.statistic is not Statistic.MODE:
+            counters[f"{feature.measure}_sum"] = f"sum({feature.measure})"
+        if feature.statistic is Statistic.MEAN:
+            counters[f"{feature.measure}_count"] = f"count({feature.measure})"
+    return counters
 
-class Tallies(NamedTuple):
-    """The tallies over a provider's claim rows, and those over its distinct patients."""
 
-    claims: DataFrame
-    patients: DataFrame
+def _added_counters(features: Sequence[Feature]) -> dict[str, str]:
+    return {name: f"sum({name})" for name in _counters(features)}
 
 
-def _sums(columns: Iterable[str]) -> dict[str, str]:
-    return {name: f"sum({name})" for name in columns}
+def tally(rows: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """The tallies of ``rows``, which have one column for the measure of each feature."""
+    return aggregate(rows, [*keys, *_ballots(features)], **_counters(features))
 
 
-def _sums_and_counts(columns: Iterable[str]) -> dict[str, str]:
-    return {f"{name}_{part}": f"{part}({name})" for name in columns for part in ("sum", "count")}
+def add_up(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """The same tallies in as few rows as possible."""
+    return aggregate(tallies, [*keys, *_ballots(features)], **_added_counters(features))
+
 
+def read_off(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """One row of ``features`` per key, with its ``KEY_HASH``. A mean or mode with nothing to go on is null.
 
-def billed(prepared: DataFrame) -> DataFrame:
-    """The prepared claims that name a provider, marked with ``is_inpatient``, which is a cheaper key than text."""
-    return extend(prepared, is_inpatient=f"claim_type = '{INPATIENT}'").where("Provider IS NOT NULL")
+    There is one *ballot* per mode, in which each tally votes for its value with its number of rows. Counts and sums
+    travel with the votes and are read off the first ballot, so that one shuffle serves all features.
+    """
+    rows, keys = with_key_hash(tallies, keys), [KEY_HASH, *keys]
+    ballots = _ballots(features)
+    if ballots:
+        votes = rows.repartition(*keys).selectExpr("*", f"posexplode(array({', '.join(ballots)})) AS (ballot, choice)")
+        rows = aggregate(votes, [*keys, "ballot", "choice"], **_added_counters(features))
+    once = "FILTER (WHERE ballot = 0)" if ballots else ""
 
+    def value(feature: Feature) -> str:
+        if feature.statistic is Statistic.TOTAL:
+            return f"coalesce(sum({feature.measure}_sum) {once}, 0)"
+        if feature.statistic is Statistic.MEAN:
+            return f"try_divide(sum({feature.measure}_sum) {once}, sum({feature.measure}_count) {once})"
+        winner = most_frequent("choice", "row_count", CLAIM_MEASURE_BITS if feature.source in CLAIM_SCHEMAS else 32)
+        return f"bigint({winner} FILTER (WHERE ballot = {ballots.index(feature.measure)}))"
 
-def tally(prepared: DataFrame, beneficiaries: DataFrame | None = None) -> Tallies:
-    """All tallies of prepared claims. Without recoded ``beneficiaries``, patients are only counted."""
-    claims = billed(prepared)
-    visits = aggregate(
-        claims,
-        ["Provider", "BeneID"],
-        inpatients="bool_or(is_inpatient) AND BeneID IS NOT NULL",
-        outpatients="bool_or(NOT is_inpatient) AND BeneID IS NOT NULL",
-    )
-    claim_ids = aggregate(claims, ["Provider", "is_inpatient"], claim_ids="count(DISTINCT ClaimID)")
-    return Tallies(_tally_claims(claims, claim_ids, BY_PROVIDER), _tally_patients(visits, beneficiaries, BY_PROVIDER))
+    return aggregate(rows, keys, **{feature.name: value(feature) for feature in features})
 
 
-def sightings(claims: DataFrame, *kept: str) -> DataFrame:
-    """The ids on ``billed`` claims that a provider counts only once, as rows of ``SIGHTING`` and the ``kept`` columns.
+def tally_patients(visits: DataFrame, beneficiaries: DataFrame, keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """The tallies of the patient features, from recoded beneficiaries and one visit per key and ``BeneID``.
 
-    A claim row gives three: its claim id and its patient within its claim type, and its patient across both types.
+    A visit's ``patients`` is 1, or 0 if it names none. A person's rows are tallied before the join, so that an id with
+    very many of them does not multiply there.
     """
-    ids = "stack(3, is_inpatient, true, ClaimID, is_inpatient, false, BeneID, NULL, false, BeneID)"
-    return claims.selectExpr("Provider", f"{ids} AS (is_inpatient, is_claim, id)", *kept).where("id IS NOT NULL")
+    people = tally(extend(beneficiaries, patients="1"), BENEFICIARY_FEATURES, ["BeneID"])
+    joined = spread_join(visits, people, ["BeneID"], "left")
+    return add_up(extend(joined, patients_sum="coalesce(patients_sum, patients)"), BENEFICIARY_FEATURES, keys)
+
+
+def sightings(prepared: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The ids on prepared claims that ``features`` count once per provider, as rows of ``SIGHTING``.
+
+    A claim row has up to three: its claim id and its patient within its claim type, and its patient across both types.
+    """
+    ids = "stack(3, claim_type || '_claims', ClaimID, claim_type || '_patients', BeneID, 'patients', BeneID)"
+    counted = f"measure IN ({literals(feature.measure for feature in features)})"
+    stacked = prepared.selectExpr("Provider", f"{ids} AS (measure, id)")
+    return stacked.where(f"Provider IS NOT NULL AND id IS NOT NULL AND {counted}")
 
 
 def tally_increment(
-    claims: DataFrame, first_sightings: DataFrame, beneficiaries: DataFrame | None, keys: Sequence[str] = BY_PROVIDER
-) -> Tallies:
-    """What further ``billed`` claims add to earlier tallies, given those of their ``sightings`` that are new."""
-    claim_ids = aggregate(first_sightings.where("is_claim"), [*keys, "is_inpatient"], claim_ids="count(*)")
-    visits = project(
-        first_sightings.where("NOT is_claim"),
-        *keys,
-        BeneID="if(is_inpatient IS NULL, id, NULL)",
-        inpatients="is_inpatient",
-        outpatients="NOT is_inpatient",
-    )
-    return Tallies(_tally_claims(claims, claim_ids, keys), _tally_patients(visits, beneficiaries, keys))
-
-
-def additive_columns(tallies: DataFrame, keys: Sequence[str] = BY_PROVIDER) -> dict[str, str]:
-    """The counts and sums among the columns of ``tallies``, each with the aggregate that adds it up."""
-    return _sums(name for name in tallies.columns if name not in (*keys, *_DIMENSIONS))
-
-
-def add_up(tallies: DataFrame) -> DataFrame:
-    """The same tallies in as few rows as possible."""
-    sums = additive_columns(tallies)
-    return aggregate(tallies, [name for name in tallies.columns if name not in sums], **sums)
-
-
-def _tally_claims(claims: DataFrame, claim_ids: DataFrame, keys: Sequence[str]) -> DataFrame:
-    dimensions = [*keys, "is_inpatient", *CLAIM_MEASURES]
-    rows = aggregate(claims, dimensions, row_count="count(*)", **_sums_and_counts(CLAIM_AMOUNTS))
-    return union_all([rows, claim_ids])
-
-
-def _tally_patients(visits: DataFrame, beneficiaries: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """A patient counts once per beneficiary row, or once if unknown. A visit without ``BeneID`` adds totals of 0."""
-    if beneficiaries is None:
-        return aggregate(visits, keys, inpatients="count_if(inpatients)", outpatients="count_if(outpatients)")
-    amounts = _sums_and_counts(ANNUAL_AMOUNTS)
-    # Adding up a person's rows first keeps an id with very many of them from multiplying in the join.
-    people = aggregate(beneficiaries, ["BeneID", *COVER_MONTHS], row_count="count(*)", **_sums(_DISEASES), **amounts)
-    again = f"row_number() OVER (PARTITION BY xxhash64(BeneID), BeneID ORDER BY {', '.join(COVER_MONTHS)}) > 1"
-    return aggregate(
-        spread_join(visits, extend(people, again=again), ["BeneID"], "left"),
-        [*keys, *COVER_MONTHS],
-        inpatients="count_if(inpatients AND again IS NOT TRUE)",
-        outpatients="count_if(outpatients AND again IS NOT TRUE)",
-        row_count="sum(coalesce(row_count, int(BeneID IS NOT NULL)))",
-        **{name: f"coalesce(sum({name}), 0)" for name in _DISEASES},
-        **_sums(amounts),
-    )
+    prepared: DataFrame, first_sightings: DataFrame, beneficiaries: DataFrame | None, features: Sequence[Feature]
+) -> dict[str, DataFrame]:
+    """Per source of ``features``: what further claims add to earlier tallies, given their ``sightings`` that are new."""
+    added = {}
+    for source, own in by_source(features).items():
+        if source == IDS:
+            marks = {feature.measure: f"int(measure = '{feature.measure}')" for feature in own}
+            added[source] = tally(project(first_sightings, "Provider", **marks), own)
+        elif source == PATIENTS:
+            visits = project(first_sightings.where("measure = 'patients'"), "Provider", BeneID="id", patients="1")
+            added[source] = tally_patients(visits, beneficiaries)
+        else:
+            added[source] = tally(prepared.where(f"claim_type = '{source}' AND Provider IS NOT NULL"), own)
+    return added

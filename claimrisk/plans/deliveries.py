@@ -4,12 +4,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.functions.sql import aggregate, project
+from claimrisk.functions.sql import aggregate, extend, project
 from claimrisk.operators import claim_files
 from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims
 from claimrisk.plans.datasets import delivered_files
 from claimrisk.plans.input_checks import warn_of_unreadable_dates
-from claimrisk.schemas import INPATIENT_SCHEMA, REIMBURSED
+from claimrisk.schemas import CLAIM_DATES, INPATIENT_SCHEMA, REIMBURSED, STAY_DATES
 from claimrisk.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -35,9 +35,10 @@ def prepare_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lacking = aggregate(claim_files.absent_columns(files), ["column_name"], files="count(*)")
     for column, file_count in sorted(lacking.collect()):
         log.warning("%d delivered files lack the expected column %s", file_count, column)
-    records = checkpoint(claim_files.parse_records(files))
-    warn_of_unreadable_dates({"claim_files": records})
-    return project(prepare_claims(records), *_RECORD_KEY, *PREPARED_COLUMNS)
+    records = extend(claim_files.parse_records(files), dates=f"struct({', '.join(CLAIM_DATES + STAY_DATES)})")
+    prepared = checkpoint(project(prepare_claims(records), *_RECORD_KEY, *PREPARED_COLUMNS, "dates"))
+    warn_of_unreadable_dates({"claim_files": prepared.select("dates.*")})
+    return prepared.drop("dates")
 
 
 def check_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from claimrisk.functions.sql import aggregate, by_feature, doubles, quoted, stac
 from claimrisk.models.scaling import RangeScaler
 from claimrisk.models.storage import load_feature_names
 from claimrisk.operators import features
-from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries
-from claimrisk.operators.tallies import tally
+from claimrisk.operators.prepare import recode_beneficiaries
 from claimrisk.plans.datasets import scoring_table, training_table
 from claimrisk.plans.input_checks import check_inputs
 from claimrisk.schemas import (
@@ -97,21 +96,20 @@ def build_scoring_table(
 def inpatient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed provider's inpatient volumes, mean amounts, and usual lengths and numbers of codes."""
     inputs = Inputs.labelled(spark, data_dir)
-    tallies = tally(prepare_claims(inputs.claims(INPATIENT)))
-    return features.attach_features(inputs["providers"].select("Provider"), tallies, INPATIENT_FEATURES)
+    listed = inputs["providers"].select("Provider")
+    return features.provider_features(inputs.claims(INPATIENT), INPATIENT_FEATURES, providers=listed)
 
 
 def outpatient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outpatient volumes, mean amounts, and usual length and numbers of codes for everyone who billed, listed or not."""
-    tallies = tally(prepare_claims(Inputs.labelled(spark, data_dir).claims(OUTPATIENT)))
-    return features.from_tallies(tallies, OUTPATIENT_FEATURES)
+    return features.provider_features(Inputs.labelled(spark, data_dir).claims(OUTPATIENT), OUTPATIENT_FEATURES)
 
 
 def beneficiary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each billing provider's patients: their number, diseases, months of cover and annual amounts."""
     inputs = Inputs.labelled(spark, data_dir)
-    tallies = tally(prepare_claims(inputs.claims()), recode_beneficiaries(inputs["beneficiaries"]))
-    return features.from_tallies(tallies, BENEFICIARY_FEATURES)
+    recoded = recode_beneficiaries(inputs["beneficiaries"])
+    return features.provider_features(inputs.claims(), BENEFICIARY_FEATURES, recoded)
 
 
 def align_features(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

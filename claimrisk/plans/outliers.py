@@ -8,6 +8,7 @@ from claimrisk.models.isolation import INLIER, fit_isolation_forest, mark_outlie
 from claimrisk.operators.prepare import prepare_claims, with_type_prefix
 from claimrisk.plans.datasets import training_table
 from claimrisk.schemas import FEATURE_NAMES, INPATIENT, LABEL
+from claimrisk.session import spread_if_small
 from claimrisk.sources.inputs import Inputs
 from claimrisk.sources.tables import write_parquet
 from claimrisk.sources.workspace import checkpoint, output_folder
@@ -45,5 +46,5 @@ def remove_outliers(
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared inpatient claim with its anomaly score. The most unusual half percent has ``verdict`` -1."""
     prepared = prepare_claims(Inputs.labelled(spark, data_dir).claims(INPATIENT))
-    claims = checkpoint(with_type_prefix(prepared, INPATIENT))
+    claims = checkpoint(spread_if_small(with_type_prefix(prepared, INPATIENT)))
     return mark_outliers(claims, fit_isolation_forest(claims, CLAIM_NUMBERS))

@@ -1,5 +1,7 @@
 """Reports on the state of the labelled inputs, to read before trusting a model that was trained on them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.recodes import CONDITION_CODES, LABEL_CODES, RENAL_CODES
@@ -9,6 +11,7 @@ from claimrisk.operators import quality
 from claimrisk.operators.features import training_input_with_gaps
 from claimrisk.operators.ordering import head_and_tail
 from claimrisk.schemas import CLAIM_SCHEMAS, CONDITIONS, FEATURE_NAMES, INPATIENT, LABEL, OUTPATIENT, RENAL
+from claimrisk.session import side_by_side
 from claimrisk.sources.inputs import Inputs
 
 _KEYS = {"providers": "Provider", INPATIENT: "ClaimID", OUTPATIENT: "ClaimID", "beneficiaries": "BeneID"}
@@ -24,9 +27,9 @@ def claims_head_tail(spark: SparkSession, data_dir: str, size: int = 5) -> DataF
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, different rows and different keys of each input and of the provider-patient pairs."""
     inputs = Inputs.labelled(spark, data_dir)
-    profiles = {name: quality.profile(inputs[name], key) for name, key in _KEYS.items()}
-    profiles["claim_pairs"] = quality.profile(project(inputs.claims(), "Provider", "BeneID"), "Provider")
-    return stack_named(profiles, "table_name")
+    steps = {name: partial(quality.profile, rows, _KEYS[name], mostly_unique=True) for name, rows in inputs.tables().items()}
+    steps["claim_pairs"] = partial(quality.profile, project(inputs.claims(), "Provider", "BeneID"), "Provider")
+    return stack_named(dict(zip(steps, side_by_side(spark, steps.values()))), "table_name")
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +66,7 @@ def unmatched_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims that arrived more than once. Each copy weighs in the means and modes of its provider."""
-    tables = Inputs.labelled(spark, data_dir).tables(*CLAIM_SCHEMAS)
-    return stack_named({name: quality.repeated_claims(table) for name, table in tables.items()}, "claim_type")
+    return quality.repeated_claims(Inputs.labelled(spark, data_dir).claims())
 
 
 def provider_beneficiary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

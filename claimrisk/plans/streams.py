@@ -28,7 +28,7 @@ from claimrisk.sources.inputs import Inputs, find_table
 from claimrisk.sources.versions import StoredTable
 from claimrisk.sources.workspace import output_folder
 from claimrisk.streaming import sinks
-from claimrisk.streaming.features import maintain_features
+from claimrisk.streaming.features import StreamedFeatures
 
 log = logging.getLogger(__name__)
 
@@ -97,12 +97,9 @@ def stream_outpatient_features(
 ) -> DataFrame:
     """Keep each listed provider's outpatient features up to date, exactly."""
     inputs = Inputs.labelled(spark, data_dir)
-    return maintain_features(
-        inputs.claim_stream(OUTPATIENT, files_per_batch=files_per_batch),
-        inputs["providers"].select("Provider"),
-        OUTPATIENT_FEATURES,
-        output_folder(spark, output_dir, "outpatient-features"),
-    )
+    folder = output_folder(spark, output_dir, "outpatient-features")
+    table = StreamedFeatures(folder, inputs["providers"].select("Provider"), OUTPATIENT_FEATURES)
+    return table.catch_up(inputs.claim_stream(OUTPATIENT, files_per_batch=files_per_batch))
 
 
 def stream_provider_scores(
@@ -116,11 +113,11 @@ def stream_provider_scores(
     inputs = Inputs.unlabelled(spark, data_dir)
     model = load_model(spark, model_dir or data_dir)
     volumes = ("IP_Claim_Count", "OP_Claim_Count", "Total_Beneficiaries")
-    return maintain_features(
-        inputs.claim_stream(files_per_batch=files_per_batch),
+    scores = StreamedFeatures(
+        output_folder(spark, output_dir, "provider-scores"),
         inputs["providers"].select("Provider"),
         FEATURES,
-        output_folder(spark, output_dir, "provider-scores"),
-        beneficiaries=recode_beneficiaries(inputs["beneficiaries"]),
+        recode_beneficiaries(inputs["beneficiaries"]),
         publish=lambda table: published_scores(score(fill_gaps(table), model), *volumes),
     )
+    return scores.catch_up(inputs.claim_stream(files_per_batch=files_per_batch))

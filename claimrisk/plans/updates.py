@@ -16,6 +16,7 @@ from claimrisk.operators.features import model_input
 from claimrisk.operators.joins import spread_join
 from claimrisk.plans.datasets import delivered_files
 from claimrisk.schemas import DEDUCTIBLE, FEATURE_NAMES, INPATIENT_SCHEMA, REIMBURSED
+from claimrisk.session import side_by_side
 from claimrisk.sources.inputs import Inputs
 from claimrisk.sources.versions import StoredTable
 from claimrisk.sources.workspace import checkpoint, output_folder, stage
@@ -41,15 +42,15 @@ def upsert_claim_corrections(spark: SparkSession, data_dir: str, output_dir: str
     pending = {month: load for month, mark in sorted(months) if (load := f"{month}-{mark}") not in applied}
 
     records = parse_records(files.where(files.month.isin(*pending)))
-    records = stage(project(records, "month", *_CLAIM_KEY, *_CLAIM_DETAILS, *_CLAIM_RECENCY))
-    if not months:
-        table.apply("empty", records.drop("month"))
+    records = checkpoint(project(records, "month", *_CLAIM_KEY, *_CLAIM_DETAILS, *_CLAIM_RECENCY))
     if pending:
         set_aside.apply(f"load-{len(set_aside.loads())}", records.where("ClaimID IS NULL").drop("month"))
+    claims = stage(merges.latest_row(records.where("ClaimID IS NOT NULL"), ["month", *_CLAIM_KEY], _CLAIM_RECENCY))
     for month, load in pending.items():
-        claims = records.where(f"month = '{month}' AND ClaimID IS NOT NULL").drop("month")
-        table.apply(load, claims)
+        table.apply(load, claims.where(f"month = '{month}'").drop("month"))
         log.info("Merged the claim files of %s", month)
+    if not table.loads():
+        table.apply("empty", claims.drop("month"))
     return table.read().drop("received_at")
 
 
@@ -62,17 +63,20 @@ def upsert_beneficiaries(spark: SparkSession, data_dir: str, output_dir: str | N
     table = StoredTable(spark, f"{folder}/table", partial(merges.latest_load, keys=["BeneID"]))
     set_aside = StoredTable(spark, f"{folder}/set_aside")
 
-    def load(name: str, rows: DataFrame, with_origin: DataFrame) -> None:
-        set_aside.apply(name, rows.where("BeneID IS NULL"))
-        table.apply(name, with_origin.where("BeneID IS NOT NULL"))
-
     older = Inputs.labelled(spark, data_dir)["beneficiaries"]
-    load("initial", older, extend(older, origin="'kept'"))
-
     newer = Inputs.unlabelled(spark, data_dir)["beneficiaries"]
+    first_load = partial(table.apply, "initial", extend(older, origin="'kept'").where("BeneID IS NOT NULL"))
+
+    def screen_delivery() -> str:
+        name = f"delivery-{aggregate(newer, mark=merges.fingerprint(*newer.columns)).first().mark}"
+        set_aside.apply("initial", older.where("BeneID IS NULL"))
+        set_aside.apply(name, newer.where("BeneID IS NULL"))
+        return name
+
+    _, delivery = side_by_side(spark, [first_load, screen_delivery])
     known = project(table.read_unmerged(), "BeneID", origin="'updated'").distinct()
-    marked = spread_join(newer, known, ["BeneID"], "left").fillna("inserted", ["origin"])
-    load(f"delivery-{aggregate(newer, mark=merges.fingerprint(*newer.columns)).first().mark}", newer, marked)
+    marked = spread_join(newer.where("BeneID IS NOT NULL"), known, ["BeneID"], "left").fillna("inserted", ["origin"])
+    table.apply(delivery, marked)
     return table.read()
 
 

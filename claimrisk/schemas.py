@@ -1,5 +1,6 @@
 """Column names and types of the inputs, and the definition of the provider features."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -9,6 +10,8 @@ Schema = dict[str, str]
 LABEL = "PotentialFraud"
 INPATIENT = "inpatient"
 OUTPATIENT = "outpatient"
+IDS = "ids"
+PATIENTS = "patients"
 
 REIMBURSED = "InscClaimAmtReimbursed"
 DEDUCTIBLE = "DeductibleAmtPaid"
@@ -77,40 +80,44 @@ class Statistic(Enum):
 
 @dataclass(frozen=True)
 class Feature:
-    """A statistic of one measure over a provider's rows of one ``claim_type`` or, without one, over its patients."""
+    """A statistic of one measure over the rows that a provider has in one source.
+
+    The sources are its ``INPATIENT`` rows, its ``OUTPATIENT`` rows, the distinct ``IDS`` of claims and patients on
+    them, and the beneficiary rows of its distinct ``PATIENTS``.
+    """
 
     name: str
+    source: str
     statistic: Statistic
     measure: str
-    claim_type: str | None = None
 
 
 # The model inputs, in model order. Nine of the "Avg_" features are modes; saved models depend on these names.
 INPATIENT_FEATURES = (
-    Feature("IP_Claim_Count", Statistic.TOTAL, "claim_ids", INPATIENT),
-    Feature("IP_Benf_Count", Statistic.TOTAL, "inpatients"),
-    Feature("Avg_IP_InscClaimAmtReimbursed", Statistic.MEAN, REIMBURSED, INPATIENT),
-    Feature("Avg_IP_DeductibleAmtPaid", Statistic.MEAN, DEDUCTIBLE, INPATIENT),
-    Feature("Avg_IP_Number_of_Days_in_Hospital", Statistic.MODE, "hospital_days", INPATIENT),
-    Feature("Avg_IP_Claim_Days", Statistic.MODE, "claim_days", INPATIENT),
-    Feature("Avg_IP_Unique_Disease_Count", Statistic.MODE, "disease_count", INPATIENT),
-    Feature("Avg_IP_Unique_Treatment_Count", Statistic.MODE, "treatment_count", INPATIENT),
+    Feature("IP_Claim_Count", IDS, Statistic.TOTAL, "inpatient_claims"),
+    Feature("IP_Benf_Count", IDS, Statistic.TOTAL, "inpatient_patients"),
+    Feature("Avg_IP_InscClaimAmtReimbursed", INPATIENT, Statistic.MEAN, REIMBURSED),
+    Feature("Avg_IP_DeductibleAmtPaid", INPATIENT, Statistic.MEAN, DEDUCTIBLE),
+    Feature("Avg_IP_Number_of_Days_in_Hospital", INPATIENT, Statistic.MODE, "hospital_days"),
+    Feature("Avg_IP_Claim_Days", INPATIENT, Statistic.MODE, "claim_days"),
+    Feature("Avg_IP_Unique_Disease_Count", INPATIENT, Statistic.MODE, "disease_count"),
+    Feature("Avg_IP_Unique_Treatment_Count", INPATIENT, Statistic.MODE, "treatment_count"),
 )
 OUTPATIENT_FEATURES = (
-    Feature("OP_Claim_Count", Statistic.TOTAL, "claim_ids", OUTPATIENT),
-    Feature("OP_Benf_Count", Statistic.TOTAL, "outpatients"),
-    Feature("Avg_OP_InscClaimAmtReimbursed", Statistic.MEAN, REIMBURSED, OUTPATIENT),
-    Feature("Avg_OP_DeductibleAmtPaid", Statistic.MEAN, DEDUCTIBLE, OUTPATIENT),
-    Feature("Avg_OP_Claim_Days", Statistic.MODE, "claim_days", OUTPATIENT),
-    Feature("Avg_OP_Unique_Disease_Count", Statistic.MODE, "disease_count", OUTPATIENT),
-    Feature("Avg_OP_Unique_Treatment_Count", Statistic.MODE, "treatment_count", OUTPATIENT),
+    Feature("OP_Claim_Count", IDS, Statistic.TOTAL, "outpatient_claims"),
+    Feature("OP_Benf_Count", IDS, Statistic.TOTAL, "outpatient_patients"),
+    Feature("Avg_OP_InscClaimAmtReimbursed", OUTPATIENT, Statistic.MEAN, REIMBURSED),
+    Feature("Avg_OP_DeductibleAmtPaid", OUTPATIENT, Statistic.MEAN, DEDUCTIBLE),
+    Feature("Avg_OP_Claim_Days", OUTPATIENT, Statistic.MODE, "claim_days"),
+    Feature("Avg_OP_Unique_Disease_Count", OUTPATIENT, Statistic.MODE, "disease_count"),
+    Feature("Avg_OP_Unique_Treatment_Count", OUTPATIENT, Statistic.MODE, "treatment_count"),
 )
 BENEFICIARY_FEATURES = (
-    Feature("Total_Beneficiaries", Statistic.TOTAL, "row_count"),
-    Feature("RenalDisease_Count", Statistic.TOTAL, RENAL),
-    *(Feature(name, Statistic.TOTAL, column) for column, name in CONDITIONS.items()),
-    *(Feature(name, Statistic.MODE, column) for column, name in COVER_MONTHS.items()),
-    *(Feature(name, Statistic.MEAN, column) for column, name in ANNUAL_AMOUNTS.items()),
+    Feature("Total_Beneficiaries", PATIENTS, Statistic.TOTAL, "patients"),
+    Feature("RenalDisease_Count", PATIENTS, Statistic.TOTAL, RENAL),
+    *(Feature(name, PATIENTS, Statistic.TOTAL, column) for column, name in CONDITIONS.items()),
+    *(Feature(name, PATIENTS, Statistic.MODE, column) for column, name in COVER_MONTHS.items()),
+    *(Feature(name, PATIENTS, Statistic.MEAN, column) for column, name in ANNUAL_AMOUNTS.items()),
 )
 FEATURES = (*INPATIENT_FEATURES, *OUTPATIENT_FEATURES, *BENEFICIARY_FEATURES)
 FEATURE_NAMES = tuple(feature.name for feature in FEATURES)
@@ -119,3 +126,11 @@ SCORING_TABLE_SCHEMA: Schema = {
     **PROVIDER_SCHEMA,
     **{feature.name: "double" if feature.statistic is Statistic.MEAN else "bigint" for feature in FEATURES},
 }
+
+
+def by_source(features: Iterable[Feature]) -> dict[str, list[Feature]]:
+    """``features`` grouped by their source, in order of appearance."""
+    groups: dict[str, list[Feature]] = {}
+    for feature in features:
+        groups.setdefault(feature.source, []).append(feature)
+    return groups

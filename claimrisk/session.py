@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_PARALLEL_STEPS = 8
 
@@ -13,6 +13,9 @@ DEFAULTS = {
     # Most jobs begin with the same feature build. Without stage numbers in their names, its generated classes are
     # compiled and warmed up once per executor instead of once per job.
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a method that is longer than this. Stages over 30 cleaned columns can be, and then run
+    # several times faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -35,6 +38,16 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
+def spread_if_small(frame: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal out rows that are much work each by ``keys``, if they may be too few files to busy every core.
+
+    A stream has no size of its own, and is judged by the table ``sized_like``.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    partitions = (frame if sized_like is None else sized_like).rdd.getNumPartitions()
+    return frame.repartition(cores, *keys) if partitions <= cores else frame
+
+
 def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at once. Fits and small writes are chains of short Spark jobs that leave cores idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:

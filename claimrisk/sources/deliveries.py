@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import project, small_table, union_all
 from claimrisk.schemas import CLAIM_SCHEMAS
+from claimrisk.session import apply_defaults, spread_if_small
 from claimrisk.sources.tables import file_format, stream_reader, watched_path
 
 DELIVERY_DDL = "file_name string, claim_type string, received_at timestamp_ntz, csv_text string"
@@ -18,8 +19,9 @@ _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, cont
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """One row per delivered file."""
+    apply_defaults(spark)
     if file_format(spark, path) == "parquet":
-        return _spread_if_small(spark.read.schema(DELIVERY_DDL).parquet(path))
+        return spread_if_small(spark.read.schema(DELIVERY_DDL).parquet(path), "file_name")
     files = spark.read.format("binaryFile").load(path)
     # Spark lists files of zero bytes but gives them no row, and those are the ones that a check must reject.
     listed = _as_deliveries(union_all([files.limit(0), _listing(files)]))
@@ -29,9 +31,11 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``read_deliveries`` as a stream. It does not see files of zero bytes in a landing folder."""
+    apply_defaults(spark)
     reader = stream_reader(spark, files_per_batch)
     if file_format(spark, path) == "parquet":
-        return reader.schema(DELIVERY_DDL).parquet(watched_path(spark, path))
+        stream = reader.schema(DELIVERY_DDL).parquet(watched_path(spark, path))
+        return spread_if_small(stream, "file_name", sized_like=spark.read.schema(DELIVERY_DDL).parquet(path))
     return _as_deliveries(reader.format("binaryFile").schema(_BINARY_FILE_DDL).load(watched_path(spark, path)))
 
 
@@ -48,9 +52,3 @@ def _as_deliveries(files: DataFrame) -> DataFrame:
         received_at="cast(modificationTime AS timestamp_ntz)",
         csv_text="coalesce(string(content), '')",
     ).where("claim_type IS NOT NULL")
-
-
-def _spread_if_small(files: DataFrame) -> DataFrame:
-    """Compressed text is much work per byte, so a table that may be too small to busy every core is dealt out."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() <= cores else files

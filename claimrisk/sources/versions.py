@@ -57,7 +57,8 @@ class StoredTable:
     """A Parquet table that changes load by load, where a load costs its own size and not the table's.
 
     A load only adds files. ``merge`` turns the rows of all loads, each marked with its ``_load_no``, into the current
-    rows when the table is read. Once more than ``max_loads`` have piled up they are merged into one.
+    rows when the table is read; a load by itself must not need it. Once more than ``max_loads`` have piled up they are
+    merged into one.
     """
 
     def __init__(
@@ -86,8 +87,9 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later loads do not change the returned frame."""
-        rows = self._scan(self._live_versions())
-        return (self._merge(rows) if self._merge else rows).drop(LOAD_NO)
+        versions = self._live_versions()
+        rows = self._scan(versions)
+        return (self._merge(rows) if self._merge and len(versions) > 1 else rows).drop(LOAD_NO)
 
     def read_unmerged(self) -> DataFrame:
         """The current rows together with those that they have replaced and that are still stored. Needs no shuffle."""

@@ -5,56 +5,73 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import union_all
-from claimrisk.operators import tallies as tallying
-from claimrisk.operators.features import attach_features
+from claimrisk.functions.sql import project
+from claimrisk.operators import tallies
+from claimrisk.operators.features import join_blocks
+from claimrisk.operators.joins import spread_join
 from claimrisk.operators.merges import latest_row
-from claimrisk.operators.prepare import CLAIM_AMOUNTS, CLAIM_MEASURES, prepare_claims
-from claimrisk.operators.tallies import Tallies
-from claimrisk.schemas import Feature
+from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims
+from claimrisk.schemas import Feature, by_source
 from claimrisk.session import side_by_side
-from claimrisk.sources.versions import LOAD_NO, StoredTable
+from claimrisk.sources.versions import StoredTable
 from claimrisk.sources.workspace import stage
 from claimrisk.streaming.sinks import apply_batches
 
 
-def maintain_features(
-    claims: DataFrame,
-    providers: DataFrame,
-    features: Sequence[Feature],
-    folder: str,
-    beneficiaries: DataFrame | None = None,
-    publish: Callable[[DataFrame], DataFrame] = lambda table: table,
-) -> DataFrame:
-    """Work off a stream of raw ``claims`` and return the table in ``folder``, which has one row per listed provider.
+class StreamedFeatures:
+    """A stored table with one row per listed provider, kept up to date from a stream of raw claims.
 
-    The stream's state is the set of claim ids and patients that each provider has been seen with. Every micro-batch
-    adds its rows and its new ids to the stored tallies, reads the features of the providers it touched off their
+    Its state is two kinds of stored tables: the claim ids and patients that each provider has been seen with, and the
+    tallies of its features. A micro-batch adds to both, reads the features of the providers that it touches off their
     tallies, passes them through ``publish`` and replaces those providers' rows. Old claims are never read again.
+
+    Each of these writes is a load named after the batch, so a batch that was stopped goes on with its next write.
     """
-    spark = claims.sparkSession
-    rows = tallying.billed(prepare_claims(claims))
-    changes = union_all(
-        [rows.select("Provider", "is_inpatient", *CLAIM_AMOUNTS, *CLAIM_MEASURES), tallying.sightings(rows).distinct()]
-    )
-    stores = [StoredTable(spark, f"{folder}/tallies/{part}", _add_up_loads) for part in Tallies._fields]
-    table = StoredTable(spark, f"{folder}/table", partial(latest_row, keys=["Provider"]))
 
-    def apply(name: str, batch: DataFrame) -> None:
-        batch = stage(batch, spark)
-        added = tallying.tally_increment(batch.where("id IS NULL"), batch.where("id IS NOT NULL"), beneficiaries)
-        side_by_side(spark, [partial(store.apply, name, part) for store, part in zip(stores, added)])
+    def __init__(
+        self,
+        folder: str,
+        providers: DataFrame,
+        features: Sequence[Feature],
+        beneficiaries: DataFrame | None = None,
+        publish: Callable[[DataFrame], DataFrame] = lambda table: table,
+    ):
+        self._spark = providers.sparkSession
+        self._folder = folder
+        self._providers = providers
+        self._features = features
+        self._beneficiaries = beneficiaries
+        self._publish = publish
+        self._seen = StoredTable(self._spark, f"{folder}/seen")
+        self._tallies = {
+            source: StoredTable(self._spark, f"{folder}/tallies/{source}", partial(tallies.add_up, features=own))
+            for source, own in by_source(features).items()
+        }
+        self._table = StoredTable(self._spark, f"{folder}/table", partial(latest_row, keys=["Provider"]))
+
+    def catch_up(self, claims: DataFrame) -> DataFrame:
+        """Take in the claims that have arrived since the last call, and return the table."""
+        apply_batches(project(prepare_claims(claims), *PREPARED_COLUMNS), "append", self._apply, self._folder)
+        return self._table.read()
 
-        def touched(frame: DataFrame) -> DataFrame:
-            # The first load lists everyone, so that providers without claims have a row too.
-            return frame.join(stores[0].read_loads(name), "Provider", "left_semi") if table.loads() else frame
+    def _apply(self, name: str, batch: DataFrame) -> None:
+        claims = stage(batch, self._spark)
+        # The first load lists everyone, so that providers without claims have a row too.
+        touched = stage(claims.select("Provider").distinct()) if self._table.loads() else None
 
-        current = Tallies(*(touched(store.read()) for store in stores))
-        table.apply(name, publish(attach_features(touched(providers), current, features)))
+        def of_touched(rows: DataFrame) -> DataFrame:
+            return rows if touched is None else spread_join(rows, touched, ["Provider"], "left_semi")
 
-    apply_batches(changes, "append", apply, folder)
-    return table.read()
+        new_ids = tallies.sightings(claims, self._features).distinct()
+        if self._seen.loads():
+            new_ids = spread_join(new_ids, of_touched(self._seen.read()), tallies.SIGHTING, "left_anti")
+        self._seen.apply(name, new_ids)
 
+        added = tallies.tally_increment(claims, self._seen.read_loads(name), self._beneficiaries, self._features)
+        side_by_side(self._spark, [partial(self._tallies[source].apply, name, rows) for source, rows in added.items()])
 
-def _add_up_loads(loads: DataFrame) -> DataFrame:
-    return tallying.add_up(loads.drop(LOAD_NO))
+        blocks = [
+            tallies.read_off(of_touched(self._tallies[source].read_unmerged()), own)
+            for source, own in by_source(self._features).items()
+        ]
+        self._table.apply(name, self._publish(join_blocks(of_touched(self._providers), blocks, self._features)))

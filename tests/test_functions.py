@@ -1,6 +1,7 @@
 """The row-level rules: missing values, dates, amounts, recodes and scores."""
 
 import datetime as dt
+import itertools
 import math
 
 import pytest
@@ -24,6 +25,19 @@ def test_a_date_has_one_form_and_a_range(spark):
     assert found == [*map(dt.date.fromisoformat, valid), *[None] * len(invalid)]
 
 
+def test_no_date_with_one_or_two_wrong_characters_passes(spark):
+    texts = []
+    for first, second in itertools.combinations(range(10), 2):
+        for a, b in itertools.product("019-+T \t\n\0/.é", repeat=2):
+            characters = list("2011-11-11")
+            characters[first], characters[second] = a, b
+            texts.append("".join(characters))
+    days = (dt.date(1678, 1, 1) + dt.timedelta(offset) for offset in range(213_301))
+    calendar = {day.isoformat(): day for day in days}
+    assert max(calendar) == values.LAST_DAY
+    assert evaluate(spark, values.valid_date("x"), texts) == [calendar.get(text) for text in texts]
+
+
 def test_days_between_keeps_negative_lengths(spark):
     ends = ["2023-03-01", "2023-02-27", "2023-02-20", "junk"]
     assert evaluate(spark, values.days_between("'2023-02-27'", "x"), ends) == [2, 0, -7, None]

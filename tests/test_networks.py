@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from claimrisk.functions.sql import small_table
+from claimrisk.functions.sql import aggregate, small_table
 from claimrisk.operators import joins, networks
 from tests.helpers import assert_same_rows, final_plan, rows_of
 
@@ -21,6 +21,13 @@ def test_a_long_chain_is_one_network(spark):
     assert rows_of(found) == sorted(expected)
 
 
+def test_contraction_alone_finds_the_components_of_long_chains(spark):
+    edges = spark.range(300).where("id != 99").selectExpr("id AS node", "id + 1 AS neighbour")
+    components = networks.connected_components(edges, max_final_edges=0)
+    extents = aggregate(components, ["component"], first="min(node)", last="max(node)", size="count(*)")
+    assert rows_of(extents.drop("component")) == [(0, 99, 100), (100, 300, 201)]
+
+
 def test_providers_without_shared_physicians_stand_alone(spark):
     claims = small_table(spark, [("a", "D1"), ("b", "D2")], "Provider string, AttendingPhysician string")
     labels = small_table(spark, [("a", 1), ("b", 0)], "Provider string, label int")
