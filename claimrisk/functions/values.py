@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from claimrisk.functions.sql import literals
+from claimrisk.functions.sql import literal, literals
 
 # The spellings of "no value" that spreadsheet and dataframe tools leave in exported text.
 MISSING_MARKERS = (
@@ -21,9 +21,7 @@ _DOUBLE_PLACES = 340
 def null_if_missing(value: str, kind: str = "string") -> str:
     """``value``, of SQL type ``kind``, with missing markers and NaN turned into null."""
     if kind == "string":
-        # The length alone clears ids and dates, which spares hashing them.
-        could_be_marker = f"octet_length({value}) <= {max(map(len, MISSING_MARKERS))}"
-        return f"if({could_be_marker} AND {value} IN ({literals(MISSING_MARKERS)}), NULL, {value})"
+        return f"if({value} IN ({literals(MISSING_MARKERS)}), NULL, {value})"
     if kind in ("float", "double"):
         return f"if(isnan({value}), NULL, {value})"
     return value
@@ -45,6 +43,11 @@ def valid_date(text: str) -> str:
     return f"if({' AND '.join(checks)}, try_cast({text} AS date), NULL)"
 
 
+def as_iso_date(text: str, pattern: str) -> str:
+    """``text`` rewritten as yyyy-MM-dd if it follows the Spark datetime ``pattern``, and else left as it is."""
+    return f"coalesce(string(try_to_date({text}, {literal(pattern)})), {text})"
+
+
 def days_between(start_text: str, end_text: str) -> str:
     """Whole days from one date to another: negative if the end comes first, null unless both are valid."""
     return f"bigint(datediff({valid_date(end_text)}, {valid_date(start_text)}))"
@@ -57,7 +60,7 @@ def quarter_end(day: str) -> str:
 
 def filled_slots(slots: Iterable[str]) -> str:
     """How many of the code columns hold a value. A code that is repeated counts each time."""
-    return "(" + " + ".join(["0L", *(f"int({slot} IS NOT NULL)" for slot in slots)]) + ")"
+    return "bigint(" + " + ".join(["0", *(f"int({slot} IS NOT NULL)" for slot in slots)]) + ")"
 
 
 def readable_amount(text: str) -> str:

@@ -37,7 +37,7 @@ SPARSE = LogisticSettings(loss_weight=1.8, sparse=True, class_weights=(0.35, 0.6
 def fit_logistic(
     rows: DataFrame, settings: LogisticSettings = RIDGE, features: Sequence[str] = FEATURE_NAMES
 ) -> PipelineModel:
-    """Learn the scaling and the regression from ``rows``, which is read several times. Fails unless both labels occur."""
+    """Learn the scaling and the regression from ``rows``, in several passes. Fails unless both labels occur."""
     scaler = RangeScaler(inputCols=list(features)).fit(rows)
     examples = lay_out(scaler.transform(rows), features, settings.class_weights)
     if 0 in examples.counts:

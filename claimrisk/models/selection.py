@@ -1,4 +1,4 @@
-"""Judging boosted models on providers that they have not seen: cross-validation and a search over settings."""
+"""Evaluating boosted models on providers that they have not seen: cross-validation and a search over settings."""
 
 from collections.abc import Sequence
 from dataclasses import replace

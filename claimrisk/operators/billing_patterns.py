@@ -2,30 +2,31 @@
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, project
+from claimrisk.functions.sql import aggregate, extend, literal, project
 from claimrisk.functions.values import valid_date
-from claimrisk.operators.joins import lookup, possible_repeats, sliced_join, spread_join
-from claimrisk.schemas import DIAGNOSIS_SLOTS, REIMBURSED
+from claimrisk.operators.joins import KEY_HASH, lookup, possible_repeats, sliced_join, spread_join, with_key_hash
+from claimrisk.schemas import DIAGNOSIS_SLOTS, REIMBURSED, STAY_DATES
 from claimrisk.sources.workspace import checkpoint
 
 # Stays are compared only within spans of this many days, about the length of a usual stay.
 _SPAN_DAYS = 7
+# A patient's days in hospital are kept as bits of one number per this many days.
+_CALENDAR_BITS = 62
 
 
 def double_billed_visits(claims: DataFrame) -> DataFrame:
     """Visits (claim type, patient, day and first diagnosis) that stand under two or more claim ids."""
     visit = ["claim_type", "BeneID", "start_date", "diagnosis_code"]
     # A valid date has one spelling, so visits are grouped by its text and only the few results are parsed.
-    rows = project(
-        claims, "claim_type", "BeneID", "ClaimID", "Provider", start_date="ClaimStartDt", diagnosis_code=DIAGNOSIS_SLOTS[0]
-    ).dropna(subset=[*visit, "ClaimID"])
+    rows = extend(claims, start_date="ClaimStartDt", diagnosis_code=DIAGNOSIS_SLOTS[0])
+    suspects = possible_repeats(rows.dropna(subset=[*visit, "ClaimID"]), visit)
     visits = aggregate(
-        possible_repeats(rows, visit),
-        visit,
+        with_key_hash(suspects, visit),
+        [KEY_HASH, *visit],
         claim_count="count(DISTINCT ClaimID)",
         provider_count="count(DISTINCT Provider)",
         first_claim_id="min(ClaimID)",
-    )
+    ).drop(KEY_HASH)
     return extend(visits, start_date=valid_date("start_date")).where("claim_count > 1 AND start_date IS NOT NULL")
 
 
@@ -63,6 +64,47 @@ def overlapping_stays(inpatient: DataFrame) -> DataFrame:
     )
 
 
+def visits_during_stays(outpatient: DataFrame, inpatient: DataFrame) -> DataFrame:
+    """Outpatient rows that start after the day of their patient's admission to a hospital and before that of discharge.
+
+    A patient's stays are first merged into a calendar, so a visit meets one row however many stays there are.
+    """
+    admitted, discharged = (f"unix_date({valid_date(day)})" for day in STAY_DATES)
+    stays = project(inpatient, "BeneID", first=f"{admitted} + 1", last=f"{discharged} - 1").where("first <= last")
+    pages = f"explode(sequence(first - pmod(first, {_CALENDAR_BITS}), last, {_CALENDAR_BITS}))"
+    days = f"shiftleft(1L, least(last + 1 - page, {_CALENDAR_BITS})) - shiftleft(1L, greatest(first - page, 0))"
+    calendars = aggregate(extend(stays, page=pages), ["BeneID", "page"], in_hospital=f"bit_or({days})")
+
+    bit = f"pmod(unix_date(start_date), {_CALENDAR_BITS})"
+    visits = extend(extend(outpatient, start_date=valid_date("ClaimStartDt")), page=f"unix_date(start_date) - {bit}")
+    impossible = lookup(visits, calendars, ["BeneID", "page"]).where(f"getbit(in_hospital, {bit}) = 1")
+    return project(impossible, "ClaimID", "Provider", "BeneID", "start_date", reimbursed=REIMBURSED)
+
+
+def monthly_totals(claims: DataFrame) -> DataFrame:
+    """Each provider's rows, and their total and largest amount, per calendar month in which they start."""
+    keys = ["Provider", "month_start"]
+    dated = project(claims, "Provider", REIMBURSED, month_start=f"trunc({valid_date('ClaimStartDt')}, 'MONTH')")
+    return aggregate(
+        dated.dropna(subset=keys),
+        keys,
+        row_count="count(*)",
+        reimbursed=f"coalesce(sum({REIMBURSED}), 0)",
+        max_reimbursed=f"max({REIMBURSED})",
+    )
+
+
+def billing_spikes(claims: DataFrame, factor: float, min_history: int) -> DataFrame:
+    """Months in which a provider was paid at least ``factor`` times the mean of the earlier months in which it billed.
+
+    The window runs over a provider's months, whose number is limited by the range of valid dates.
+    """
+    before = "OVER (PARTITION BY Provider ORDER BY month_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    months = extend(monthly_totals(claims), earlier_months=f"count(*) {before}", usual=f"avg(reimbursed) {before}")
+    spikes = months.where(f"earlier_months >= {min_history} AND usual > 0 AND reimbursed >= {literal(factor)} * usual")
+    return project(spikes, "Provider", "month_start", "row_count", "reimbursed", usual_reimbursed="usual")
+
+
 def claims_after_death(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """Claim rows that start after the latest date of death on record for their patient."""
     deaths = aggregate(beneficiaries.where("DOD IS NOT NULL"), ["BeneID"], death_date=f"max({valid_date('DOD')})")

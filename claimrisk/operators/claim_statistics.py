@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import aggregate, extend, literals, project
 from claimrisk.functions.values import days_between
+from claimrisk.operators.joins import KEY_HASH, with_key_hash
 from claimrisk.schemas import DIAGNOSIS_SLOTS, REIMBURSED, STAY_DATES
 from claimrisk.sources.workspace import checkpoint
 
@@ -23,6 +24,7 @@ def amount_histogram(labelled_claims: DataFrame, bin_widths: Mapping[str, int])
     paid = labelled_claims.where(f"{REIMBURSED} IS NOT NULL")
     binned = project(paid, *groups, bin_start=f"try_multiply(floor({REIMBURSED} / {width}), {width})")
     bins = checkpoint(aggregate(binned, [*groups, "bin_start"], row_count="count(*)"))
+    # Two claim types and two labels make at most four rows to broadcast.
     sizes = F.broadcast(aggregate(bins, groups, group_rows="sum(row_count)"))
     return project(bins.join(sizes, groups), *bins.columns, row_share="row_count / group_rows")
 
@@ -77,7 +79,9 @@ def diagnosis_lift(labelled_claims: DataFrame) -> DataFrame:
             other_rows="count_if(label = 0)",
         )
     )
-    per_type = project(counts.where("diagnosis_code IS NULL"), "claim_type", all_fraud="fraud_rows", all_other="other_rows")
+    # That is one row per claim type to broadcast.
+    totals = counts.where("diagnosis_code IS NULL")
+    per_type = project(totals, "claim_type", all_fraud="fraud_rows", all_other="other_rows")
     return project(
         counts.where("diagnosis_code IS NOT NULL").join(F.broadcast(per_type), "claim_type"),
         *counts.columns,
@@ -92,9 +96,9 @@ def estimated_volumes(claims: DataFrame) -> DataFrame:
         return f"theta_sketch_estimate(theta_sketch_agg({column}, {SKETCH_LOG_SIZE}))"
 
     return aggregate(
-        claims.where("Provider IS NOT NULL"),
-        ["Provider"],
+        with_key_hash(claims.where("Provider IS NOT NULL"), ["Provider"]),
+        [KEY_HASH, "Provider"],
         row_count="count(*)",
         approx_claims=estimate("ClaimID"),
         approx_patients=estimate("BeneID"),
-    )
+    ).drop(KEY_HASH)

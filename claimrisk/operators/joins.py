@@ -41,7 +41,7 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows that share their ``keys`` with another row, nulls being equal, and very rarely one that does not.
 
-    Only hashes are counted. Where most keys occur once, that spares grouping the whole, wide rows. Reads ``rows`` twice.
+    Only hashes are counted. Where most keys occur once, that spares grouping wide rows. Reads ``rows`` twice.
     """
     hashed = with_key_hash(rows, keys)
     repeated = aggregate(hashed, [KEY_HASH], copies="count(*)").where("copies > 1").drop("copies")

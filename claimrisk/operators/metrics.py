@@ -41,7 +41,8 @@ def classification_report(scored: DataFrame) -> DataFrame:
         "stack(2, '0', tn, tn + fn, tn + fp, '1', tp, tp + fp, tp + fn) AS (class, hits, predicted, support)"
     )
     # Each class feeds its own row and both means.
-    weighted = classes.selectExpr("*", "stack(3, class, 1L, 'macro avg', 1L, 'weighted avg', support) AS (row_name, weight)")
+    rows = "stack(3, class, 1L, 'macro avg', 1L, 'weighted avg', support) AS (row_name, weight)"
+    weighted = classes.selectExpr("*", rows)
     measures = {
         "precision": ratio_or_zero("hits", "predicted"),
         "recall": ratio_or_zero("hits", "support"),

@@ -125,7 +125,8 @@ def physician_networks(labels: DataFrame, claims: DataFrame) -> DataFrame:
     components = connected_components(spread_join(links, anchors, [physician]).where("node != neighbour"))
     members = checkpoint(extend(providers.join(components, "node", "left"), component="coalesce(component, node)"))
     totals = {"network_id": "min(Provider)", "network_size": "count(*)", "network_frauds": "sum(label)"}
-    return project(spread_join(members, aggregate(members, ["component"], **totals), ["component"]), "Provider", *totals)
+    networks = aggregate(members, ["component"], **totals)
+    return project(spread_join(members, networks, ["component"]), "Provider", *totals)
 
 
 def spread_risk(labels: DataFrame, claims: DataFrame, steps: int, label_weight: float) -> DataFrame:

@@ -22,9 +22,8 @@ def running_totals(frame: DataFrame, order: Order, groups: Sequence[str] = (), /
     """
     group = f"struct({', '.join(map(quoted, groups))})" if groups else "true"
     # Range bounds come from a sample. The checkpoint makes both uses below see the same ones.
-    rows = checkpoint(
-        frame.repartitionByRange(*groups, *order).selectExpr("*", "spark_partition_id() AS _range", f"{group} AS _group")
-    )
+    ranges = frame.repartitionByRange(*groups, *order)
+    rows = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _range", f"{group} AS _group"))
 
     subtotals = aggregate(rows, ["_range", "_group"], **{name: f"sum({sql})" for name, sql in addends.items()})
     earlier_ranges = "(PARTITION BY _group ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

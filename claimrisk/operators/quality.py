@@ -73,8 +73,8 @@ def unknown_codes(table: DataFrame, known: Mapping[str, Iterable]) -> DataFrame:
         f"{literal(name)}, if({quoted(name)} IN ({', '.join(map(repr, codes))}), NULL, string({quoted(name)}))"
         for name, codes in known.items()
     )
-    unknown = table.selectExpr(f"stack({len(known)}, {cells}) AS (column_name, raw_value)").where("raw_value IS NOT NULL")
-    return aggregate(unknown, ["column_name", "raw_value"], row_count="count(*)")
+    unknown = table.selectExpr(f"stack({len(known)}, {cells}) AS (column_name, raw_value)")
+    return aggregate(unknown.where("raw_value IS NOT NULL"), ["column_name", "raw_value"], row_count="count(*)")
 
 
 def unmatched_keys(claims: DataFrame, master: DataFrame, key: str) -> DataFrame:

@@ -4,9 +4,8 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import aggregate, project, small_table
+from claimrisk.functions.sql import aggregate, extend, literal, project, small_table
 from claimrisk.operators.ordering import ranked
 
 TEST_SHARE = Fraction(1, 5)
@@ -26,20 +25,30 @@ def holdout_places(counts: tuple[int, int], test_share: Fraction = TEST_SHARE) -
     return others, places - others
 
 
-def _shuffled_within_label(rows: DataFrame, purpose: str, seed: int) -> DataFrame:
-    return ranked(rows, [F.xxhash64(F.lit(purpose), F.lit(seed), "Provider"), "Provider"], ["label"])
+def _lot(purpose: str, seed: int) -> str:
+    """A provider's place in a random order without ties."""
+    return f"struct(xxhash64({literal(purpose)}, {seed}, Provider) AS draw, Provider)"
 
 
 def assign_split(rows: DataFrame, seed: int, test_share: Fraction = TEST_SHARE) -> DataFrame:
-    """Add ``split``, 'train' or 'test', keeping the share of fraud in both. ``rows`` is read more than once."""
+    """Add ``split``, 'train' or 'test', keeping the share of fraud in both. ``rows`` is read more than once.
+
+    Only the keys are ranked, to find each label's last lot that wins a test place. The rows themselves stay put.
+    """
     others, frauds = holdout_places(count_labels(rows), test_share)
-    split = f"if(place <= if(label = 1, {frauds}, {others}), 'test', 'train')"
-    return project(_shuffled_within_label(rows, "split", seed), *rows.columns, split=split)
+    lot = _lot("split", seed)
+    places = ranked(project(rows, "label", lot=lot), ["lot.draw", "lot.Provider"], ["label"])
+    winners = [
+        f"label = {last.label} AND {lot} <= struct({last.lot.draw}L AS draw, {literal(last.lot.Provider)} AS Provider)"
+        for last in places.where(f"place = if(label = 1, {frauds}, {others})").collect()
+    ]
+    return extend(rows, split=f"if({' OR '.join(winners) or 'false'}, 'test', 'train')")
 
 
 def assign_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     """Add ``fold``, from 1, so that each label's counts differ by at most one between folds."""
-    return project(_shuffled_within_label(rows, "fold", seed), *rows.columns, fold=f"int((place - 1) % {folds} + 1)")
+    places = ranked(extend(rows, lot=_lot("fold", seed)), ["lot.draw", "lot.Provider"], ["label"])
+    return project(places, *rows.columns, fold=f"int((place - 1) % {folds} + 1)")
 
 
 def class_balance(rows: DataFrame, class_weights: tuple[float, float], test_share: Fraction = TEST_SHARE) -> DataFrame:

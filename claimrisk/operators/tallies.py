@@ -96,7 +96,7 @@ def sightings(prepared: DataFrame, features: Sequence[Feature]) -> DataFrame:
 def tally_increment(
     prepared: DataFrame, first_sightings: DataFrame, beneficiaries: DataFrame | None, features: Sequence[Feature]
 ) -> dict[str, DataFrame]:
-    """Per source of ``features``: what further claims add to earlier tallies, given their ``sightings`` that are new."""
+    """Per source of ``features``: what further claims add to earlier tallies, given their new ``sightings``."""
     added = {}
     for source, own in by_source(features).items():
         if source == IDS:

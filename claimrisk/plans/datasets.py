@@ -1,11 +1,16 @@
 """The derived tables that many jobs start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.models import SEED
+from claimrisk.models.storage import load_model
+from claimrisk.models.trees import TreeEnsemble
 from claimrisk.operators import features
 from claimrisk.operators.splits import assign_split
 from claimrisk.schemas import LABEL, SCORING_TABLE_SCHEMA
+from claimrisk.session import side_by_side
 from claimrisk.sources.deliveries import read_deliveries
 from claimrisk.sources.inputs import Inputs, find_table
 from claimrisk.sources.tables import read_table
@@ -32,9 +37,25 @@ def scoring_table(spark: SparkSession, data_dir: str, table_path: str | None = N
     return read_table(spark, table_path, SCORING_TABLE_SCHEMA)
 
 
+def labelled_with_model(
+    spark: SparkSession, data_dir: str, table_path: str | None, model_dir: str | None
+) -> tuple[DataFrame, TreeEnsemble]:
+    """The ``training_table``, and the saved model in ``model_dir`` or else in ``data_dir``."""
+    steps = [partial(training_table, spark, data_dir, table_path), partial(load_model, spark, model_dir or data_dir)]
+    return tuple(side_by_side(spark, steps))
+
+
+def unlabelled_with_model(
+    spark: SparkSession, data_dir: str, table_path: str | None, model_dir: str | None
+) -> tuple[DataFrame, TreeEnsemble]:
+    """The ``scoring_table``, and the saved model in ``model_dir`` or else in ``data_dir``."""
+    steps = [partial(scoring_table, spark, data_dir, table_path), partial(load_model, spark, model_dir or data_dir)]
+    return tuple(side_by_side(spark, steps))
+
+
 def split_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The ``training_table`` with the ``split`` that all models share, computed once."""
-    return checkpoint(assign_split(checkpoint(training_table(spark, data_dir, table_path)), SEED))
+    return assign_split(checkpoint(training_table(spark, data_dir, table_path)), SEED)
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:

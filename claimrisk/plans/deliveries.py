@@ -30,7 +30,7 @@ def preview_claim_files(spark: SparkSession, data_dir: str, row_limit: int = 10)
 
 
 def prepare_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared claims from the delivered files. Absent columns and unreadable dates are warned of, and count as null."""
+    """Prepared claims from the delivered files. Absent columns and unreadable dates give a warning and null."""
     files = delivered_files(spark, data_dir)
     lacking = aggregate(claim_files.absent_columns(files), ["column_name"], files="count(*)")
     for column, file_count in sorted(lacking.collect()):

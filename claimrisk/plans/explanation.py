@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.functions.sql import aggregate, project
 from claimrisk.models import shapley
 from claimrisk.models.logistic import explain_logistic, fit_logistic
-from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
 from claimrisk.operators import explanations
-from claimrisk.plans.datasets import scoring_table, training_table
+from claimrisk.plans.datasets import labelled_with_model, training_table, unlabelled_with_model
 from claimrisk.schemas import FEATURE_NAMES
 from claimrisk.sources.workspace import checkpoint
 
@@ -25,9 +24,9 @@ def explain_scores(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The audit table: each feature's exact contribution to each labelled provider's score, and the main reason."""
-    model = load_model(spark, model_dir or data_dir)
+    table, model = labelled_with_model(spark, data_dir, table_path, model_dir)
     log.info("Contributions start from a base value of %.6f", shapley.base_value(model))
-    scored = score(training_table(spark, data_dir, table_path), model)
+    scored = score(table, model)
     return explanations.audit_table(shapley.explain_trees(scored, model), model.features)
 
 
@@ -35,8 +34,8 @@ def shap_importance(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None, count: int = 15
 ) -> DataFrame:
     """The features that move the scores of the labelled providers most."""
-    model = load_model(spark, model_dir or data_dir)
-    explained = shapley.explain_trees(training_table(spark, data_dir, table_path), model)
+    table, model = labelled_with_model(spark, data_dir, table_path, model_dir)
+    explained = shapley.explain_trees(table, model)
     return explanations.importance(explained, model.features, count)
 
 
@@ -44,26 +43,30 @@ def shap_summary(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None, count: int = 15
 ) -> DataFrame:
     """The data of a summary plot: each labelled provider's value and contribution for the most important features."""
-    model = load_model(spark, model_dir or data_dir)
-    explained = checkpoint(shapley.explain_trees(training_table(spark, data_dir, table_path), model))
+    table, model = labelled_with_model(spark, data_dir, table_path, model_dir)
+    explained = checkpoint(shapley.explain_trees(table, model))
     return explanations.summary(explained, model.features, count)
 
 
 def shap_waterfall(
-    spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    model_dir: str | None = None,
+    provider: str | None = None,
 ) -> DataFrame:
-    """For each flagged unlabelled provider, the steps by which its features move the score from the base value."""
-    model = load_model(spark, model_dir or data_dir)
-    flagged = score(scoring_table(spark, data_dir, table_path), model).where("prediction = 1")
-    return explanations.waterfall(shapley.explain_trees(flagged, model), model.features)
+    """The steps from the base value to the score, for each flagged unlabelled provider or for the one ``provider``."""
+    table, model = unlabelled_with_model(spark, data_dir, table_path, model_dir)
+    chosen = table.where(table.Provider == provider) if provider else score(table, model).where("prediction = 1")
+    return explanations.waterfall(shapley.explain_trees(chosen, model), model.features)
 
 
 def top_reason_counts(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """How often each feature is the main reason for a score, among flagged and unflagged unlabelled providers."""
-    model = load_model(spark, model_dir or data_dir)
-    explained = shapley.explain_trees(score(scoring_table(spark, data_dir, table_path), model), model)
+    table, model = unlabelled_with_model(spark, data_dir, table_path, model_dir)
+    explained = shapley.explain_trees(score(table, model), model)
     reasons = project(
         explanations.with_top_reason(explained, model.features),
         "top_reason",
@@ -79,8 +82,8 @@ def misclassified_providers(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """The missed frauds and false alarms among the labelled providers, each with the feature that weighed most."""
-    model = load_model(spark, model_dir or data_dir)
-    wrong = score(training_table(spark, data_dir, table_path), model).where("prediction != label")
+    table, model = labelled_with_model(spark, data_dir, table_path, model_dir)
+    wrong = score(table, model).where("prediction != label")
     return project(
         explanations.with_top_reason(shapley.explain_trees(wrong, model), model.features),
         "Provider",
@@ -111,8 +114,8 @@ def model_agnostic_contributions(
     One row per provider and feature. ``base_value`` is the mean probability of the background providers, and with a
     provider's contributions it adds up to its ``probability``.
     """
-    model = load_model(spark, model_dir or data_dir)
-    scored = checkpoint(score(training_table(spark, data_dir, table_path), model))
+    table, model = labelled_with_model(spark, data_dir, table_path, model_dir)
+    scored = checkpoint(score(table, model))
     background = shapley.draw_background(scored, model.features, background_size)
     explained = shapley.explain_predictions(scored, model.probabilities, model.features, background)
     rows = explanations.long_form(explained, model.features, ["Provider", "base_value", "probability"])

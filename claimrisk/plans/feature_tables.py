@@ -1,6 +1,7 @@
 """From raw claims to one row of features per provider."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +31,10 @@ def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the table that models learn from as CSV: a 0/1 label and 34 features per labelled provider."""
     inputs = Inputs.labelled(spark, data_dir)
     check_inputs(inputs)
-    _report_providers_and_pairs(inputs)
     table = features.fill_gaps(features.training_input_with_gaps(*inputs.year()))
-    return _check_and_write(table, output_folder(spark, output_dir, "training-table"))
+    write = partial(_check_and_write, table, output_folder(spark, output_dir, "training-table"))
+    written, _ = side_by_side(spark, [write, partial(_report_providers_and_pairs, inputs)])
+    return written
 
 
 def _check_and_write(table: DataFrame, folder: str) -> DataFrame:
@@ -47,12 +49,10 @@ def _check_and_write(table: DataFrame, folder: str) -> DataFrame:
 
 
 def _report_providers_and_pairs(inputs: Inputs) -> None:
-    # These counts cost a shuffle of the claims, so they are taken only if the log is going to show them.
-    if log.isEnabledFor(logging.INFO):
-        log.info("Distinct providers: %d", inputs["providers"].select("Provider").distinct().count())
-        pairs = aggregate(inputs.claims(), ["Provider", "BeneID"], copies="count(*)")
-        sizes = aggregate(pairs, before="sum(copies)", after="count(*)").first()
-        log.info("Provider-patient pairs: %d before and %d after removing repeats", *sizes)
+    log.info("Distinct providers: %d", inputs["providers"].select("Provider").distinct().count())
+    pairs = aggregate(inputs.claims(), ["Provider", "BeneID"], copies="count(*)")
+    before, after = aggregate(pairs, before="sum(copies)", after="count(*)").first()
+    log.info("Provider-patient pairs: %d before and %d after removing repeats", before, after)
 
 
 def model_input_from_paths(
@@ -63,13 +63,14 @@ def model_input_from_paths(
     beneficiaries: str,
     output_dir: str,
     row_limit: int | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Check four raw inputs, given by their paths, and store the provider list with its 34 features as CSV.
 
     A label, if the list has one, stays text. Nothing is written if an input is missing or empty.
     """
     paths = {"providers": providers, INPATIENT: inpatient, OUTPATIENT: outpatient, "beneficiaries": beneficiaries}
-    return _write_model_input(Inputs(spark, paths, row_limit), output_dir)
+    return _write_model_input(Inputs(spark, paths, row_limit, date_format), output_dir)
 
 
 def _write_model_input(inputs: Inputs, folder: str) -> DataFrame:
@@ -101,7 +102,7 @@ def inpatient_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outpatient_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outpatient volumes, mean amounts, and usual length and numbers of codes for everyone who billed, listed or not."""
+    """Outpatient volumes, mean amounts, and usual length and numbers of codes for all who billed, listed or not."""
     return features.provider_features(Inputs.labelled(spark, data_dir).claims(OUTPATIENT), OUTPATIENT_FEATURES)
 
 

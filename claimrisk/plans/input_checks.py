@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, stack_named
 from claimrisk.operators import quality
 from claimrisk.schemas import CLAIM_SCHEMAS
+from claimrisk.session import side_by_side
 from claimrisk.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -16,14 +17,14 @@ log = logging.getLogger(__name__)
 def check_inputs(inputs: Inputs, *names: str) -> None:
     """Report the size of the named inputs, or of all four. Fail if one is empty, and warn of unreadable dates."""
     tables = inputs.tables(*names)
-    counts = {name: aggregate(table, row_count="count(*)") for name, table in tables.items()}
-    for name, rows in stack_named(counts, "table_name").collect():
-        if rows == 0:
-            raise ValueError(f"The {name} input at {inputs.paths[name]} is empty.")
-        log.info("Loaded %s: %d rows, %d columns", name, rows, len(tables[name].columns))
     claims = {name: table for name, table in tables.items() if name in CLAIM_SCHEMAS}
+    steps = [table.count for table in tables.values()]
     if claims:
-        warn_of_unreadable_dates(claims)
+        steps.append(partial(warn_of_unreadable_dates, claims))
+    for (name, table), rows in zip(tables.items(), side_by_side(inputs.spark, steps)):
+        if rows == 0:
+            raise ValueError(f"The {name} input at {inputs.paths[name]} is empty.")
+        log.info("Loaded %s: %d rows, %d columns", name, rows, len(table.columns))
 
 
 def warn_of_unreadable_dates(claims: Mapping[str, DataFrame]) -> None:

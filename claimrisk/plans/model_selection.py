@@ -61,7 +61,7 @@ def tune_boosting(
     """
     table = split_table(spark, data_dir, table_path)
     training = table.where("split = 'train'").drop("split")
-    inner = checkpoint(assign_split(training, SEED + 1))
+    inner = assign_split(training, SEED + 1)
     areas = selection.try_settings(inner.where("split = 'train'"), inner.where("split = 'test'"), candidates)
     results = sorted(areas.collect(), key=lambda result: result.candidate)
     best = max(results, key=lambda result: result.pr_auc or 0).candidate
@@ -86,7 +86,7 @@ def retrain_and_score(spark: SparkSession, data_dir: str, output_dir: str | None
     on from those that are complete, so use a new folder to train anew.
     """
     folder = output_folder(spark, output_dir, "retraining")
-    training_path, scoring_path, model_dir = (f"{folder}/{name}" for name in ("training_table", "scoring_table", "model"))
+    training_path, scoring_path, model_dir = f"{folder}/training_table", f"{folder}/scoring_table", f"{folder}/model"
 
     def train() -> None:
         if not committed_versions(spark, model_dir):

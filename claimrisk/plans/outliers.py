@@ -26,7 +26,7 @@ CLAIM_NUMBERS = (
 
 
 def mark_provider_outliers(table: DataFrame) -> DataFrame:
-    """Add ``anomaly_score`` and ``verdict`` to training rows. The forest sees the label, since a wrong one is odd too."""
+    """Add ``anomaly_score`` and ``verdict`` to training rows. The forest sees the label, which can be odd too."""
     marked = mark_outliers(table, fit_isolation_forest(table, [*FEATURE_NAMES, "label"], key="Provider"))
     sizes = marked.selectExpr("count(*)", f"count_if(verdict = {INLIER})").first()
     log.info("Rows before outlier removal: %d; after: %d", *sizes)

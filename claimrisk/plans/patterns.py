@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.operators import billing_patterns, networks
 from claimrisk.operators.prepare import provider_labels
-from claimrisk.schemas import INPATIENT
+from claimrisk.schemas import INPATIENT, OUTPATIENT
 from claimrisk.sources.inputs import Inputs
 
 
@@ -18,6 +18,12 @@ def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_patterns.overlapping_stays(Inputs.labelled(spark, data_dir)[INPATIENT])
 
 
+def visits_during_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outpatient visits billed for a day that the patient spent wholly in a hospital."""
+    inputs = Inputs.labelled(spark, data_dir)
+    return billing_patterns.visits_during_stays(inputs[OUTPATIENT], inputs[INPATIENT])
+
+
 def claims_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services that cannot have been rendered, because the claim starts after the patient's death."""
     inputs = Inputs.labelled(spark, data_dir)
@@ -29,6 +35,11 @@ def billing_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_patterns.billing_against_peers(Inputs.labelled(spark, data_dir)[INPATIENT])
 
 
+def billing_spikes(spark: SparkSession, data_dir: str, factor: float = 5.0, min_history: int = 3) -> DataFrame:
+    """Months in which a provider's payments jump to a multiple of its own past, which a yearly mean would hide."""
+    return billing_patterns.billing_spikes(Inputs.labelled(spark, data_dir).claims(), factor, min_history)
+
+
 def shared_patient_pairs(spark: SparkSession, data_dir: str, min_shared: int = 5) -> DataFrame:
     """Pairs of providers that bill for many of the same patients."""
     return networks.shared_patient_pairs(Inputs.labelled(spark, data_dir).claims(), min_shared)

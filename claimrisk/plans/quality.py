@@ -27,7 +27,8 @@ def claims_head_tail(spark: SparkSession, data_dir: str, size: int = 5) -> DataF
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns, different rows and different keys of each input and of the provider-patient pairs."""
     inputs = Inputs.labelled(spark, data_dir)
-    steps = {name: partial(quality.profile, rows, _KEYS[name], mostly_unique=True) for name, rows in inputs.tables().items()}
+    tables = inputs.tables()
+    steps = {name: partial(quality.profile, tables[name], key, mostly_unique=True) for name, key in _KEYS.items()}
     steps["claim_pairs"] = partial(quality.profile, project(inputs.claims(), "Provider", "BeneID"), "Provider")
     return stack_named(dict(zip(steps, side_by_side(spark, steps.values()))), "table_name")
 
@@ -61,7 +62,8 @@ def unmatched_claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers and patients that claims name but the master tables lack, with the money involved."""
     inputs = Inputs.labelled(spark, data_dir)
     claims = inputs.claims()
-    return union_all(quality.unmatched_keys(claims, inputs[name], _KEYS[name]) for name in ("providers", "beneficiaries"))
+    masters = inputs.tables("providers", "beneficiaries")
+    return union_all(quality.unmatched_keys(claims, master, _KEYS[name]) for name, master in masters.items())
 
 
 def repeated_claim_ids(spark: SparkSession, data_dir: str) -> DataFrame:

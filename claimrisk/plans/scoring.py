@@ -11,8 +11,10 @@ from claimrisk.models.shapley import explain_trees
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
 from claimrisk.operators import explanations, investigation
-from claimrisk.operators.features import model_input_by_quarter
-from claimrisk.plans.datasets import scoring_table
+from claimrisk.operators.features import fill_gaps, model_input_by_quarter, provider_features
+from claimrisk.operators.prepare import recode_beneficiaries
+from claimrisk.plans.datasets import unlabelled_with_model
+from claimrisk.schemas import FEATURES
 from claimrisk.sources.inputs import Inputs
 
 _REASONS = ("reason_1", "reason_2", "reason_3")
@@ -22,8 +24,8 @@ def score_providers(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """A fraud flag and a probability for every unlabelled provider."""
-    model = load_model(spark, model_dir or data_dir)
-    return investigation.published_scores(score(scoring_table(spark, data_dir, table_path), model))
+    table, model = unlabelled_with_model(spark, data_dir, table_path, model_dir)
+    return investigation.published_scores(score(table, model))
 
 
 def top_suspicious_providers(
@@ -37,8 +39,8 @@ def investigation_worklist(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Every flagged provider in order of risk, with the money paid and the three strongest reasons."""
-    model = load_model(spark, model_dir or data_dir)
-    flagged = score(scoring_table(spark, data_dir, table_path), model).where("prediction = 1")
+    table, model = unlabelled_with_model(spark, data_dir, table_path, model_dir)
+    flagged = score(table, model).where("prediction = 1")
     reasoned = explanations.with_fraud_reasons(explain_trees(flagged, model), model.features, _REASONS)
     ranked = investigation.with_risk_rank(investigation.published_scores(reasoned, *_REASONS))
     worklist = investigation.with_reimbursed(ranked, Inputs.unlabelled(spark, data_dir).claims())
@@ -53,6 +55,32 @@ def flagged_provider_claims(
     return investigation.claims_by_amount(Inputs.unlabelled(spark, data_dir).claims(), flagged)
 
 
+def flagged_physicians(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Attending physicians who sign claims for two or more flagged providers, and so may tie their cases together."""
+    scores = score_providers(spark, data_dir, table_path, model_dir)
+    exposure = investigation.physician_exposure(Inputs.unlabelled(spark, data_dir).claims(), scores)
+    return exposure.where("flagged_count > 1")
+
+
+def recode_sensitive_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Providers whose score hangs on unknown disease codes, which training ignores and scoring adds up as numbers.
+
+    ``strict_probability`` is the score with those codes ignored, and ``flag_changes`` says whether that moves the flag.
+    """
+    providers, claims, beneficiaries = Inputs.unlabelled(spark, data_dir).year()
+    model = load_model(spark, model_dir or data_dir)
+
+    def scores(strict: bool) -> DataFrame:
+        recoded = recode_beneficiaries(beneficiaries, strict)
+        return score(fill_gaps(provider_features(claims, FEATURES, recoded, providers)), model)
+
+    as_trained = project(scores(strict=True), "Provider", strict_probability="probability", strict_flag="prediction")
+    moved = scores(strict=False).join(as_trained, "Provider").where("probability != strict_probability")
+    return project(moved, "Provider", "probability", "strict_probability", flag_changes="prediction != strict_flag")
+
+
 def quarterly_score_history(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each provider's score as it stood at every quarter's end, which shows how early it would have been flagged."""
     history = model_input_by_quarter(*Inputs.unlabelled(spark, data_dir).year())

@@ -11,7 +11,8 @@ limits AS (
 ),
 binned AS (
     SELECT *, len([edge FOR edge IN edges IF edge < feature_value]) AS bin
-    FROM (SELECT *, true AS is_training FROM training UNION ALL SELECT *, false FROM scoring) JOIN limits USING (feature)
+    FROM (SELECT *, true AS is_training FROM training UNION ALL SELECT *, false FROM scoring)
+    JOIN limits USING (feature)
 ),
 bins AS (
     SELECT feature, bin, count(*) FILTER (is_training) + 0.5 AS old, count(*) FILTER (NOT is_training) + 0.5 AS new

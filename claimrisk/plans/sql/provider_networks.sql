@@ -1,5 +1,9 @@
-WITH RECURSIVE links AS (SELECT DISTINCT Provider, AttendingPhysician FROM $claims SEMI JOIN providers USING (Provider)),
-edges AS (SELECT DISTINCT a.Provider, b.Provider AS neighbour FROM links AS a JOIN links AS b USING (AttendingPhysician)),
+WITH RECURSIVE links AS (
+    SELECT DISTINCT Provider, AttendingPhysician FROM $claims SEMI JOIN providers USING (Provider)
+),
+edges AS (
+    SELECT DISTINCT a.Provider, b.Provider AS neighbour FROM links AS a JOIN links AS b USING (AttendingPhysician)
+),
 reach AS (
     SELECT Provider, Provider AS origin FROM providers
     UNION

@@ -1,6 +1,8 @@
 -- A provider as of one quarter's end is scored as if it were a provider of its own.
 WITH dated AS (FROM $scoring_claims WHERE ClaimStartDay IS NOT NULL),
-quarters AS (SELECT DISTINCT last_day(date_trunc('quarter', ClaimStartDay) + INTERVAL 2 MONTH) AS quarter_end FROM dated),
+quarters AS (
+    SELECT DISTINCT last_day(date_trunc('quarter', ClaimStartDay) + INTERVAL 2 MONTH) AS quarter_end FROM dated
+),
 history AS (
     SELECT Provider AS id, unnest((SELECT list(quarter_end) FROM quarters)) AS quarter_end FROM scoring_providers
 ),

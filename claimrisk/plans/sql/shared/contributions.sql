@@ -1,5 +1,5 @@
 -- The Shapley values of the saved model for the table `features`, summed leaf by leaf over all sets of known features.
--- A set of a leaf's features is a bit mask: `known` are those in the coalition, `passed` those whose splits a row passes.
+-- A set of a leaf's features is a bit mask: `known` is the coalition, and `passed` those whose splits a row passes.
 WITH steps AS (SELECT leaf, leaf_value, unnest(path, recursive := true) FROM $leaves),
 players AS (
     SELECT

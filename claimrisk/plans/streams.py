@@ -11,16 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import aggregate, project
-from claimrisk.functions.values import valid_date
+from claimrisk.functions.sql import extend, project
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
+from claimrisk.operators.billing_patterns import monthly_totals
 from claimrisk.operators.claim_files import parse_records
 from claimrisk.operators.features import fill_gaps
 from claimrisk.operators.investigation import flagged_providers, published_scores
 from claimrisk.operators.joins import spread_join
 from claimrisk.operators.merges import latest_row
-from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims, recode_beneficiaries
+from claimrisk.operators.prepare import CLAIM_AMOUNTS, PREPARED_COLUMNS, prepare_claims, recode_beneficiaries
 from claimrisk.plans.scoring import score_providers
 from claimrisk.schemas import FEATURES, OUTPATIENT, OUTPATIENT_FEATURES, REIMBURSED
 from claimrisk.sources.deliveries import stream_deliveries
@@ -43,7 +43,9 @@ def stream_claim_ingest(
         F.expr("count_if(record_no IS NULL) AS file_count"),
         F.expr("min(if(record_no IS NULL, file_name, NULL)) AS example"),
     )
-    claims = project(prepare_claims(records.where("record_no IS NOT NULL")), *PREPARED_COLUMNS).distinct()
+    claims = project(prepare_claims(records.where("record_no IS NOT NULL")), *PREPARED_COLUMNS)
+    # A stream compares rows by their bytes. Adding 0 turns -0 into 0, so that the two count as one amount.
+    claims = extend(claims, **{amount: f"{amount} + 0D" for amount in CLAIM_AMOUNTS}).distinct()
     folder = output_folder(spark, output_dir, "claims")
     for progress in sinks.append_to_table(claims, folder).recentProgress:
         empty = progress.observedMetrics.get("empty_files")
@@ -65,8 +67,15 @@ def stream_flagged_claims(
     if not flagged.loads():
         flagged.apply("initial", flagged_providers(score_providers(spark, data_dir, model_dir=model_dir)))
     records = parse_records(stream_deliveries(spark, find_table(spark, data_dir, "claim_files"), files_per_batch))
-    queue = spread_join(records, flagged.read(), ["Provider"]).selectExpr(
-        "file_name", "record_no", "claim_type", "ClaimID", "Provider", f"{REIMBURSED} AS reimbursed", "Fraud_Probability"
+    queue = project(
+        spread_join(records, flagged.read(), ["Provider"]),
+        "file_name",
+        "record_no",
+        "claim_type",
+        "ClaimID",
+        "Provider",
+        reimbursed=REIMBURSED,
+        Fraud_Probability="Fraud_Probability",
     )
     sinks.append_to_table(queue, folder)
     return sinks.read_appended(queue, folder)
@@ -77,18 +86,9 @@ def stream_monthly_billing(
 ) -> DataFrame:
     """Keep each provider's outpatient billing per month of service. A late claim counts in its own month."""
     claims = Inputs.labelled(spark, data_dir).claim_stream(OUTPATIENT, files_per_batch=files_per_batch)
-    keys = ["Provider", "month_start"]
-    dated = project(claims, "Provider", REIMBURSED, month_start=f"trunc({valid_date('ClaimStartDt')}, 'MONTH')")
-    totals = aggregate(
-        dated.dropna(subset=keys),
-        keys,
-        row_count="count(*)",
-        reimbursed=f"coalesce(sum({REIMBURSED}), 0)",
-        max_reimbursed=f"max({REIMBURSED})",
-    )
     folder = output_folder(spark, output_dir, "monthly-billing")
-    table = StoredTable(spark, f"{folder}/table", partial(latest_row, keys=keys))
-    sinks.apply_batches(totals, "update", table.apply, folder)
+    table = StoredTable(spark, f"{folder}/table", partial(latest_row, keys=["Provider", "month_start"]))
+    sinks.apply_batches(monthly_totals(claims), "update", table.apply, folder)
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""Train the classifiers on 80% of the labelled providers and judge them on the rest.
+"""Train the classifiers on 80% of the labelled providers and evaluate them on the rest.
 
 With ``table_path``, labels and features come from a stored training table instead of the raw claims. A ``train_`` job
 returns every provider's prediction, and leaves its ``model`` and its evaluation (see ``deliver_evaluation``) in
@@ -65,7 +65,8 @@ def train_logistic_model(
     model, scored = _fit_logistic_without_outliers(split_table(spark, data_dir, table_path))
     predictions = checkpoint(scored.select("Provider", "label", "split", "outlier", "probability", "prediction"))
     save_pipeline(spark, model, f"{folder}/model")
-    deliver_evaluation(predictions.where("NOT outlier"), folder, coefficients=logistic.ranked_coefficients(spark, model))
+    coefficients = logistic.ranked_coefficients(spark, model)
+    deliver_evaluation(predictions.where("NOT outlier"), folder, coefficients=coefficients)
     return predictions
 
 

@@ -109,5 +109,6 @@ def refresh_scoring_table(spark: SparkSession, data_dir: str, output_dir: str |
     for name in pending:
         touched = stage(providers.join(delivered.read_loads(name).select("Provider").distinct(), "Provider"))
         all_claims = union_all([claims, delivered.read().select("claim_type", *INPATIENT_SCHEMA)])
-        table.apply(name, features(touched, spread_join(all_claims, touched, ["Provider"], "left_semi"), refreshed=True))
+        their_claims = spread_join(all_claims, touched, ["Provider"], "left_semi")
+        table.apply(name, features(touched, their_claims, refreshed=True))
     return table.read()

@@ -41,7 +41,7 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 def spread_if_small(frame: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal out rows that are much work each by ``keys``, if they may be too few files to busy every core.
 
-    A stream has no size of its own, and is judged by the table ``sized_like``.
+    A stream has no size of its own, and goes by that of the table ``sized_like``.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     partitions = (frame if sized_like is None else sized_like).rdd.getNumPartitions()

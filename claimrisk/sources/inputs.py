@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.functions.sql import stack_named
-from claimrisk.schemas import CLAIM_SCHEMAS, INPUT_SCHEMAS
+from claimrisk.functions.sql import extend, stack_named
+from claimrisk.functions.values import as_iso_date
+from claimrisk.schemas import CLAIM_DATES, CLAIM_SCHEMAS, INPUT_SCHEMAS, STAY_DATES
 from claimrisk.session import side_by_side
 from claimrisk.sources import filesystem
 from claimrisk.sources.tables import complete, file_format, read_table, stream_table
@@ -23,12 +24,20 @@ class Inputs:
     """The raw tables by name, opened on first use, with every expected column typed and missing values null.
 
     ``row_limit`` cuts each table on its own for a trial run, so claims may then name unknown providers and patients.
+    ``date_format`` is a Spark datetime pattern, for claims whose dates are not written as yyyy-MM-dd.
     """
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], row_limit: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Mapping[str, str],
+        row_limit: int | None = None,
+        date_format: str | None = None,
+    ):
         self.spark = spark
         self.paths = paths
         self._row_limit = row_limit
+        self._date_format = date_format
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -77,7 +86,10 @@ class Inputs:
         if not set(schema) & set(table.columns):
             raise ValueError(f"The {name} input at {path} is empty or has none of the expected columns.")
         table = complete(table, schema, path)
-        # Jobs scan a table several times. Staging parses CSV only once, and lets all scans of a limit see the same rows.
+        if self._date_format:
+            dates = [column for column in CLAIM_DATES + STAY_DATES if column in schema]
+            table = extend(table, **{column: as_iso_date(column, self._date_format) for column in dates})
+        # Jobs scan a table several times. Staging parses CSV once, and lets all scans of a limit see the same rows.
         if self._row_limit is not None:
             return stage(table.limit(self._row_limit))
         return stage(table) if file_format(self.spark, path) == "csv" else table

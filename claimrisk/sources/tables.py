@@ -63,7 +63,16 @@ def complete(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
 
 def _scan(spark: SparkSession, path: str, kind: str) -> DataFrame:
     apply_defaults(spark)
-    return spark.read.parquet(path) if kind == "parquet" else spark.read.options(**_CSV_READING).csv(path)
+    return spark.read.parquet(path) if kind == "parquet" else _scan_csv(spark, path)
+
+
+def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A file can be cut up between tasks only if no field holds a line break, so large files are searched for one."""
+    by_file, lines = spark.read.options(**_CSV_READING).csv(path), spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= by_file.rdd.getNumPartitions():
+        return by_file
+    unclosed = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    return spark.read.options(**_CSV_READING).csv(path, multiLine=False) if unclosed.isEmpty() else by_file
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

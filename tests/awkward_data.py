@@ -1,4 +1,7 @@
-"""A small data folder in which nearly every row is odd. All ids, people and corrupted values are made up for the tests."""
+"""A small data folder in which nearly every row is odd.
+
+All ids, people and corrupted values are made up for the tests.
+"""
 
 import csv
 import datetime as dt
@@ -16,13 +19,14 @@ from claimrisk.schemas import BENEFICIARY_SCHEMA, CLAIM_SCHEMAS, FEATURE_NAMES,
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "timestamp": pa.timestamp("us")}
 
 # The last two sort differently by code point than by UTF-16 unit.
-_PROVIDERS = [*(f"P{number}" for number in range(24)), "p1", "P1 ", " ", "na", "P,\"'\\", "Pé", "P\uff5e", "P\U0001f600"]
-_PATIENTS = [*(f"B{number}" for number in range(30)), "b1", " B1", "Null", "B\uff5e", "B\U0001f600"]
+_PROVIDERS = [*(f"P{index}" for index in range(24)), "p1", "P1 ", " ", "na", "P,\"'\\", "Pé", "P\uff5e", "P\U0001f600"]
+_PATIENTS = [*(f"B{index}" for index in range(30)), "b1", " B1", "Null", "B\uff5e", "B\U0001f600"]
 _BAD_DATES = [
     *("2023-02-30", "03/15/2023", "20230315", "2023-03", "2023-03-15 08:30:00", "9999-12-31", "unknown", "2023-3-5"),
     *(" 2023-03-15", "2023-03-15\n", "2023-03-1T", "2023-03-1 ", "1677-12-31", "2262-01-01", "２０２３-03-15"),
 ]
 _AMOUNTS = [0.0, -0.0, 10.0, 10.0, 49.5, 50.0, 1000.0, 2500.0, -1.0, -1050.25, 123456789012.0, 2.0**-12, None, math.nan]
+_RENAL_CODES = ["Y", "0", "1", "y", "Y ", "007", "999999999", "1" * 10]
 _FREE_TEXT = ['say "hi", twice', "back\\slash\\", "two\nlines", "two\r\nlines", "lone\rreturn", " padded ", '"', "ünï"]
 
 
@@ -89,13 +93,14 @@ def _person(dice: random.Random) -> dict:
     return person | {
         "BeneID": _skewed(dice, _PATIENTS),
         "DOD": _or_missing(dice, _date(dice, dt.date(2023, dice.choice([1, 3]), 2)), 0.5),
-        "RenalDiseaseIndicator": _or_missing(dice, dice.choice(["Y", "0", "1", "y", "Y ", "007", "999999999", "1" * 10])),
+        "RenalDiseaseIndicator": _or_missing(dice, dice.choice(_RENAL_CODES)),
         "NoOfMonths_PartACov": dice.choice([12, 12, 0, 99, -(2**31), 2**31 - 1, None]),
     }
 
 
 def _claim_files(dice: random.Random) -> list[dict]:
     texts = [("inpatient", text) for text in ("", "\ufeff", "\r\n\n", "ClaimID,Provider", "\nClaimID,Provider\n,\n \n")]
+    texts.append(("outpatient", "ClaimID,DeductibleAmtPaid\nC0,0\nC0,-0.00\n"))
     for _ in range(30):
         claim_type = dice.choice(list(CLAIM_SCHEMAS))
         texts.append((claim_type, _csv_text(dice, CLAIM_SCHEMAS[claim_type])))

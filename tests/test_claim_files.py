@@ -17,13 +17,13 @@ def files_of(spark, texts):
 
 def test_any_text_survives_a_round_trip_through_a_file(spark):
     dice = random.Random(3)
-    pieces = ['"', '""', ",", '","', "\n", "\r\n", "\r", "\\", " ", "a", "0", "é", "\ufeff", "\u2028", "\U0001f600", "\0"]
+    pieces = [*'",\n\r\\ a0é﻿ \U0001f600\0', '""', '","', "\r\n"]
     columns = ["ClaimID", "BeneID", "OtherPhysician"]
     texts, expected = [], []
     for number in range(400):
         text = io.StringIO(newline="")
-        dialect = {"lineterminator": dice.choice(["\n", "\r\n"]), "quoting": dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])}
-        writer = csv.DictWriter(text, dice.sample(columns, 3), **dialect)
+        ending, quoting = dice.choice(["\n", "\r\n"]), dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        writer = csv.DictWriter(text, dice.sample(columns, 3), lineterminator=ending, quoting=quoting)
         writer.writeheader()
         for record_no in range(1, dice.randint(1, 5)):
             record = {name: "".join(dice.choices(pieces, k=dice.randint(0, 3))) for name in columns}
@@ -47,8 +47,11 @@ def test_a_landing_folder_is_read_file_by_file(spark, tmp_path, report):
     (folder / "Outpatient_2.csv").write_text("Provider,claimid\nP2,C2")
     (folder / "outpatient_3.csv").write_text("")
 
-    records = deliveries.prepare_claim_files(spark, str(tmp_path)).select("file_name", "claim_type", "ClaimID", "Provider")
-    assert rows_of(records) == [("inpatient 1.csv", "inpatient", "C1", "P1"), ("Outpatient_2.csv", "outpatient", None, "P2")]
+    records = deliveries.prepare_claim_files(spark, str(tmp_path))
+    assert rows_of(records.select("file_name", "claim_type", "ClaimID", "Provider")) == [
+        ("inpatient 1.csv", "inpatient", "C1", "P1"),
+        ("Outpatient_2.csv", "outpatient", None, "P2"),
+    ]
     assert "2 delivered files lack the expected column ClaimID" in report.text
     assert "1 unreadable dates in AdmissionDt" in report.text
     assert rows_of(deliveries.check_claim_files(spark, str(tmp_path))) == [

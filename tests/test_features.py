@@ -1,6 +1,7 @@
 """The feature table, on a case that is small enough to work out by hand."""
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -18,6 +19,7 @@ from tests.helpers import rows_of
 # a patient in both claim tables (B1), an unknown one (B9), an unlisted provider (P9) and one without claims (P3).
 _CODES = "ClmDiagnosisCode_1,ClmDiagnosisCode_2,ClmProcedureCode_1"
 _CLAIM = "ClaimID,BeneID,Provider,ClaimStartDt,ClaimEndDt,InscClaimAmtReimbursed,DeductibleAmtPaid"
+_MONTHS = "NoOfMonths_PartACov,NoOfMonths_PartBCov"
 _ANNUAL = "IPAnnualReimbursementAmt,IPAnnualDeductibleAmt,OPAnnualReimbursementAmt,OPAnnualDeductibleAmt"
 INPUTS = {
     "providers": "PotentialFraud,Provider\nYes,P1\nNo,P2\nNA,P3\n",
@@ -32,7 +34,7 @@ C4,B1,P1,2009-04-01,2009-04-01,40,0,4019,NA,NA
 C5,B3,P1,2009-04-10,2009-04-08,60,10,NA,NA,NA
 C6,B9,P2,2009-05-01,2009-05-03,80,NA,V58,0389,NA
 """,
-    "beneficiaries": f"""BeneID,RenalDiseaseIndicator,NoOfMonths_PartACov,NoOfMonths_PartBCov,{_ANNUAL},{",".join(CONDITIONS)}
+    "beneficiaries": f"""BeneID,RenalDiseaseIndicator,{_MONTHS},{_ANNUAL},{",".join(CONDITIONS)}
 B1,Y,12,12,3000,300,100,10{",2" * 11}
 B2,0,12.0,6,6000,0,200,20{",1" * 11}
 B3,0,0,0,0,0,300,NA{",2.0" * 11}
@@ -70,7 +72,8 @@ def test_training_table_from_csv_files(spark, csv_dir, report):
 
 def test_command_line_builds_model_input_and_replaces_earlier_output(spark, csv_dir):
     output = str(csv_dir / "out")
-    command = ["model_input_from_paths", f"--output-dir={output}", *(f"--{name}={csv_dir}/{name}.csv" for name in INPUTS)]
+    paths = [f"--{name}={csv_dir}/{name}.csv" for name in INPUTS]
+    command = ["model_input_from_paths", *paths, f"--output-dir={output}"]
 
     cli.main([*command, "--row-limit=1"])
     (part,) = Path(current_path(spark, output)).glob("*.csv")
@@ -82,6 +85,15 @@ def test_command_line_builds_model_input_and_replaces_earlier_output(spark, csv_
     assert rows_of(training_table(spark, str(csv_dir), output)) == expected_rows(1, 0, 0)
 
 
+def test_dates_in_another_format(spark, csv_dir):
+    for name in ("inpatient", "outpatient"):
+        day_first = re.sub(r"2009-(..)-(..)", r"\2/\1/2009", INPUTS[name])
+        (csv_dir / f"{name}.csv").write_text(day_first.replace("junk", "1/2/9"))
+    paths = [f"{csv_dir}/{name}.csv" for name in INPUTS]
+    table = feature_tables.model_input_from_paths(spark, *paths, str(csv_dir / "out"), date_format="dd/MM/yyyy")
+    assert rows_of(table) == expected_rows("Yes", "No", "0")
+
+
 @pytest.mark.parametrize("text", ["", f"{_CLAIM}\n"])
 def test_an_empty_input_fails_before_anything_is_written(spark, csv_dir, text):
     (csv_dir / "outpatient.csv").write_text(text)

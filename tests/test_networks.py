@@ -17,8 +17,12 @@ def test_a_long_chain_is_one_network(spark):
     claims = small_table(spark, chain + rest, "Provider string, AttendingPhysician string")
     labels = [(name, int(name in ("P0007", "y"))) for name in [*names, "alone", "x", "y"]]
     found = networks.physician_networks(small_table(spark, labels, "Provider string, label int"), claims)
-    expected = [*((name, "P0000", 1500, 1) for name in names), ("alone", "alone", 1, 0), ("x", "x", 2, 1), ("y", "x", 2, 1)]
-    assert rows_of(found) == sorted(expected)
+    assert rows_of(found) == [
+        *((name, "P0000", 1500, 1) for name in sorted(names)),
+        ("alone", "alone", 1, 0),
+        ("x", "x", 2, 1),
+        ("y", "x", 2, 1),
+    ]
 
 
 def test_contraction_alone_finds_the_components_of_long_chains(spark):
@@ -36,8 +40,8 @@ def test_providers_without_shared_physicians_stand_alone(spark):
 
 def test_shared_patients_when_some_patients_see_everyone(spark):
     dice = random.Random(4)
-    everywhere = {"hub 1", "hub 2", "hub 3"}
-    patients = {f"P{number}": {f"B{dice.randrange(150)}" for _ in range(number % 14)} | everywhere for number in range(600)}
+    hubs = {"hub 1", "hub 2", "hub 3"}
+    patients = {f"P{number}": {f"B{dice.randrange(150)}" for _ in range(number % 14)} | hubs for number in range(600)}
     patients["giant"] = {f"B{number}" for number in range(150)}
     expected = [
         (a, b, len(patients[a] & patients[b]), len(patients[a] & patients[b]) / len(patients[a] | patients[b]))

@@ -112,7 +112,15 @@ def test_stored_tables_can_be_scored_and_explained(spark, sample_dir, training_p
     assert_as_stated(top, "top_suspicious_providers", sample_dir)
 
 
+def test_the_waterfall_of_one_unflagged_provider_ends_at_its_margin(spark, sample_dir, scoring_path):
+    unflagged = scoring.score_providers(spark, sample_dir, scoring_path).where("predictions = 0").first()
+    steps = explanation.shap_waterfall(spark, sample_dir, scoring_path, provider=unflagged.Provider)
+    (last,) = steps.where("step_no = 34").collect()
+    assert 1 / (1 + math.exp(-last.running_margin)) == pytest.approx(unflagged.Fraud_Probability, abs=0.0005)
+
+
 def test_model_agnostic_contributions_add_up_for_every_provider(spark, small_dir):
     providers = explanation.model_agnostic_contributions(spark, small_dir).toPandas().groupby("Provider")
     assert set(providers.size()) == {34}
-    np.testing.assert_allclose(providers.base_value.first() + providers.contribution.sum(), providers.probability.first())
+    totals = providers.base_value.first() + providers.contribution.sum()
+    np.testing.assert_allclose(totals, providers.probability.first())

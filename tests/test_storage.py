@@ -35,6 +35,16 @@ def test_exporting_twice_gives_the_rows_once_and_spares_other_files(spark, awkwa
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize(("note", "is_cut"), [('a, ""b""', True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_csv_file_is_cut_up_unless_a_field_holds_a_line_break(spark, settings, tmp_path, note, is_cut):
+    settings({"spark.sql.files.maxPartitionBytes": "1kb"})
+    path = tmp_path / "notes.csv"
+    path.write_bytes(("\ufeffid,note\n" + "".join(f'{number},"{note}"\n' for number in range(500))).encode())
+    table = read_table(spark, str(path), {"id": "int"})
+    assert rows_of(table) == [(number, note.replace('""', '"')) for number in range(500)]
+    assert (table.rdd.getNumPartitions() > 1) == is_cut
+
+
 def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.apply("first", spark.range(1))
@@ -49,7 +59,8 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
 def test_compaction_changes_no_row(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), partial(merges.latest_row, keys=["key"]), max_loads=2)
     for load in range(5):
-        table.apply(f"load-{load}", small_table(spark, [("shared", load), (f"own {load}", load)], "key string, value int"))
+        rows = [("shared", load), (f"own {load}", load)]
+        table.apply(f"load-{load}", small_table(spark, rows, "key string, value int"))
     assert rows_of(table.read()) == [*((f"own {load}", load) for load in range(5)), ("shared", 4)]
     assert not any("load-0" in path for path in table.read().inputFiles())
     assert len(table.loads()) == 5

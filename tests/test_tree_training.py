@@ -1,4 +1,4 @@
-"""Training, comparing and choosing tree models, judged on providers that they have not seen."""
+"""Training, comparing and choosing tree models, measured on providers that they have not seen."""
 
 from dataclasses import replace
 from unittest import mock
@@ -19,8 +19,8 @@ from tests.helpers import roc_area, rows_of, stated_result
 
 
 def toy_rows(spark):
-    noise = "pmod(hash(id), 10) = 0"
-    return spark.range(400).selectExpr("string(id) AS Provider", f"int(id > 300 OR {noise}) AS label", "id AS a", "id % 7 AS b")
+    label = "int(id > 300 OR pmod(hash(id), 10) = 0) AS label"
+    return spark.range(400).selectExpr("string(id) AS Provider", label, "id AS a", "id % 7 AS b")
 
 
 def held_out(result):
@@ -51,8 +51,8 @@ def test_a_fit_repeats_and_a_higher_minimum_gain_gives_smaller_trees(spark):
 
 def test_both_sets_of_the_split_are_stored(spark, sample_dir, training_path, tmp_path):
     split = training.split_training_table(spark, sample_dir, training_path, str(tmp_path))
-    planned = training.class_counts(spark, sample_dir).where("split != 'all'").select("split", "label", "provider_count")
-    assert rows_of(split.groupBy("split", "label").count()) == rows_of(planned)
+    planned = training.class_counts(spark, sample_dir).where("split != 'all'")
+    assert rows_of(split.groupBy("split", "label").count()) == rows_of(planned.drop("class_weight", "total_weight"))
     for name in ("train", "test"):
         stored = training_table(spark, sample_dir, f"{tmp_path}/{name}")
         assert stored.columns == ["Provider", "label", *FEATURE_NAMES]
