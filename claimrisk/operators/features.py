@@ -19,6 +19,7 @@ from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries
 from claimrisk.operators.tallies import BY_PROVIDER
 from claimrisk.schemas import (
     BENEFICIARY_FEATURES,
+    BENEFICIARY_SCHEMA,
     CLAIM_SCHEMAS,
     FEATURES,
     IDS,
@@ -42,16 +43,18 @@ _AGGREGATES = {
 
 
 class _Timeline(NamedTuple):
-    """When claims count: a row's ``day`` must not be after ``as_of``, which may generate several values per row.
+    """The moments at which features are taken, as two SQL expressions.
 
-    The defaults put everything at one moment. With several, ``as_of`` belongs among the ``keys``.
+    ``day`` dates a claim row, and ``as_of`` gives the moment or generates several. The defaults put all claims and one
+    moment at the same time, so that everything counts. With several moments, ``as_of`` belongs among the ``keys``.
     """
 
     day: str = "0"
     as_of: str = "0"
     keys: Sequence[str] = BY_PROVIDER
 
-    def counting(self, rows: DataFrame) -> DataFrame:
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every moment that is not before its ``day``."""
         return extend(rows, as_of=self.as_of).where("day <= as_of")
 
 
@@ -71,6 +74,7 @@ def provider_features(
 def _blocks(
     claims: DataFrame, features: Sequence[Feature], beneficiaries: DataFrame | None, timeline: _Timeline
 ) -> list[DataFrame]:
+    """One table per source of ``features``, keyed by the timeline's keys and their hash."""
     prepared = prepare_claims(extend(claims, day=timeline.day)).where("Provider IS NOT NULL")
     # The distinct ids and the patients both start from these visits, and Spark reuses their shuffle.
     first_days = {kind: f"min(day) FILTER (WHERE claim_type = '{kind}')" for kind in CLAIM_SCHEMAS}
@@ -83,7 +87,7 @@ def _blocks(
         elif source == PATIENTS:
             blocks.append(_patient_block(visits, beneficiaries, timeline))
         else:
-            blocks.append(_block(timeline.counting(prepared.where(f"claim_type = '{source}'")), own, timeline.keys))
+            blocks.append(_block(timeline.counted(prepared.where(f"claim_type = '{source}'")), own, timeline.keys))
     return blocks
 
 
@@ -93,22 +97,24 @@ def _block(rows: DataFrame, features: Sequence[Feature], keys: Sequence[str]) ->
 
 
 def _distinct_ids(prepared: DataFrame, visits: DataFrame, timeline: _Timeline) -> DataFrame:
+    """One row per provider and distinct claim id or patient, with a 1 in each measure that it adds to."""
     typed = extend(prepared.where("ClaimID IS NOT NULL"), inpatient_claims=f"int(claim_type = '{INPATIENT}')")
     claims = aggregate(typed, ["Provider", "ClaimID", "inpatient_claims"], day="min(day)")
-    claims = extend(timeline.counting(claims), outpatient_claims="1 - inpatient_claims")
+    claims = extend(timeline.counted(claims), outpatient_claims="1 - inpatient_claims")
     seen_as = {f"{kind}_patients": f"int({kind} <= as_of AND BeneID IS NOT NULL)" for kind in CLAIM_SCHEMAS}
-    return union_all([claims, extend(timeline.counting(visits), **seen_as)])
+    return union_all([claims, extend(timeline.counted(visits), **seen_as)])
 
 
 def _patient_block(visits: DataFrame, beneficiaries: DataFrame, timeline: _Timeline) -> DataFrame:
     """A patient counts once per beneficiary row, or once if unknown."""
     visits = project(visits, "Provider", "BeneID", "day", patients="int(BeneID IS NOT NULL)")
+    beneficiaries = beneficiaries.drop(*(name for name in beneficiaries.columns if name not in BENEFICIARY_SCHEMA))
     rows_per_person = aggregate(beneficiaries, ["BeneID"], rows="count(BeneID)")
     if aggregate(rows_per_person, crowded=f"max(rows) > {MAX_ROWS_PER_PERSON}").first().crowded:
-        patients = tallies.tally_patients(timeline.counting(visits), beneficiaries, timeline.keys)
+        patients = tallies.tally_patients(timeline.counted(visits), beneficiaries, timeline.keys)
         return tallies.read_off(patients, BENEFICIARY_FEATURES, timeline.keys)
     patients = spread_join(visits, beneficiaries, ["BeneID"], "left")
-    return _block(timeline.counting(patients), BENEFICIARY_FEATURES, timeline.keys)
+    return _block(timeline.counted(patients), BENEFICIARY_FEATURES, timeline.keys)
 
 
 def join_blocks(

@@ -52,15 +52,14 @@ def classification_report(scored: DataFrame) -> DataFrame:
     return aggregate(weighted, ["row_name"], **means, support="sum(support)")
 
 
-def threshold_counts(scored: DataFrame, score: str, groups: Sequence[str] = ()) -> DataFrame:
+def threshold_counts(scored: DataFrame, score: str, groups: Sequence[str] = (), **more: str) -> DataFrame:
     """One row per distinct value of the expression ``score``, from which every curve and area follows.
 
     ``frauds`` and ``others`` count the providers with exactly that ``score``, ``tp`` and ``fp`` those with that or a
-    higher one, and ``tp_total`` and ``fp_total`` all of them.
+    higher one, and ``tp_total`` and ``fp_total`` all of them. ``more`` adds aggregates.
     """
-    counts = aggregate(
-        extend(scored, score=score), [*groups, "score"], frauds="count_if(label = 1)", others="count_if(label = 0)"
-    )
+    labels = {"frauds": "count_if(label = 1)", "others": "count_if(label = 0)"}
+    counts = aggregate(extend(scored, score=score), [*groups, "score"], **labels, **more)
     return running_totals(counts, [F.desc("score")], groups, tp="frauds", fp="others")
 
 
@@ -112,12 +111,12 @@ def estimate_curve_areas(
     """
     best_precision = "try_divide(tp, tp + fp - others)"
     worst_precision = "coalesce(try_divide(tp - frauds, tp - frauds + fp), 1D)"
+    pairs_in_doubt = "sum(double(frauds) * others) FILTER (WHERE is_mixed)"
+    precision_in_doubt = f"sum(frauds * ({best_precision} - {worst_precision})) FILTER (WHERE is_mixed)"
     estimate = curve_areas(
-        threshold_counts(scored, f"floor(margin * {bins_per_unit})"),
-        roc_bound=ratio_or_zero("sum(double(frauds) * others) / 2", "double(sum(frauds)) * sum(others)"),
-        pr_bound=ratio_or_zero(
-            f"sum(frauds * ({best_precision} - {worst_precision})) FILTER (WHERE frauds + others > 1)", "sum(frauds)"
-        ),
+        threshold_counts(scored, f"floor(margin * {bins_per_unit})", is_mixed="min(margin) < max(margin)"),
+        roc_bound=ratio_or_zero(f"{pairs_in_doubt} / 2", "double(sum(frauds)) * sum(others)"),
+        pr_bound=ratio_or_zero(precision_in_doubt, "sum(frauds)"),
     ).first()
     if estimate.roc_bound > roc_error or estimate.pr_bound > pr_error:
         return curve_areas(threshold_counts(scored, "margin"))

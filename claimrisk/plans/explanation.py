@@ -15,6 +15,7 @@ from claimrisk.models.trees import score
 from claimrisk.operators import explanations
 from claimrisk.plans.datasets import labelled_with_model, training_table, unlabelled_with_model
 from claimrisk.schemas import FEATURE_NAMES
+from claimrisk.session import spread_if_small
 from claimrisk.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -117,6 +118,6 @@ def model_agnostic_contributions(
     table, model = labelled_with_model(spark, data_dir, table_path, model_dir)
     scored = checkpoint(score(table, model))
     background = shapley.draw_background(scored, model.features, background_size)
-    explained = shapley.explain_predictions(scored, model.probabilities, model.features, background)
+    explained = shapley.explain_predictions(spread_if_small(scored), model.probabilities, model.features, background)
     rows = explanations.long_form(explained, model.features, ["Provider", "base_value", "probability"])
     return rows.select("Provider", "feature", "feature_value", "contribution", "base_value", "probability")

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import extend, project
+from claimrisk.functions.sql import project
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
 from claimrisk.operators.billing_patterns import monthly_totals
@@ -20,7 +20,7 @@ from claimrisk.operators.features import fill_gaps
 from claimrisk.operators.investigation import flagged_providers, published_scores
 from claimrisk.operators.joins import spread_join
 from claimrisk.operators.merges import latest_row
-from claimrisk.operators.prepare import CLAIM_AMOUNTS, PREPARED_COLUMNS, prepare_claims, recode_beneficiaries
+from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims, recode_beneficiaries
 from claimrisk.plans.scoring import score_providers
 from claimrisk.schemas import FEATURES, OUTPATIENT, OUTPATIENT_FEATURES, REIMBURSED
 from claimrisk.sources.deliveries import stream_deliveries
@@ -29,6 +29,7 @@ from claimrisk.sources.versions import StoredTable
 from claimrisk.sources.workspace import output_folder
 from claimrisk.streaming import sinks
 from claimrisk.streaming.features import StreamedFeatures
+from claimrisk.streaming.repeats import first_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -44,14 +45,13 @@ def stream_claim_ingest(
         F.expr("min(if(record_no IS NULL, file_name, NULL)) AS example"),
     )
     claims = project(prepare_claims(records.where("record_no IS NOT NULL")), *PREPARED_COLUMNS)
-    # A stream compares rows by their bytes. Adding 0 turns -0 into 0, so that the two count as one amount.
-    claims = extend(claims, **{amount: f"{amount} + 0D" for amount in CLAIM_AMOUNTS}).distinct()
     folder = output_folder(spark, output_dir, "claims")
-    for progress in sinks.append_to_table(claims, folder).recentProgress:
+    table = StoredTable(spark, f"{folder}/table")
+    for progress in sinks.load_into(table, first_arrivals(claims), folder).recentProgress:
         empty = progress.observedMetrics.get("empty_files")
         if empty and empty.file_count:
             log.warning("%d delivered files hold no records, among them %s", empty.file_count, empty.example)
-    return sinks.read_appended(claims, folder)
+    return table.read()
 
 
 def stream_flagged_claims(
@@ -77,8 +77,7 @@ def stream_flagged_claims(
         reimbursed=REIMBURSED,
         Fraud_Probability="Fraud_Probability",
     )
-    sinks.append_to_table(queue, folder)
-    return sinks.read_appended(queue, folder)
+    return sinks.append_to_table(queue, folder)
 
 
 def stream_monthly_billing(
@@ -88,7 +87,7 @@ def stream_monthly_billing(
     claims = Inputs.labelled(spark, data_dir).claim_stream(OUTPATIENT, files_per_batch=files_per_batch)
     folder = output_folder(spark, output_dir, "monthly-billing")
     table = StoredTable(spark, f"{folder}/table", partial(latest_row, keys=["Provider", "month_start"]))
-    sinks.apply_batches(monthly_totals(claims), "update", table.apply, folder)
+    sinks.load_into(table, monthly_totals(claims), folder)
     return table.read()
 
 

@@ -1,7 +1,7 @@
 """Delivered claim files, as rows of ``file_name``, ``claim_type``, ``received_at`` and ``csv_text``.
 
-They come either from a Parquet table of that shape or from a landing folder of CSV files, each of which has
-'inpatient' or 'outpatient' in its name.
+They come either from a Parquet table of that shape or from a landing folder of CSV files. There, a file's name says
+whether it is 'inpatient' or 'outpatient'; failing that, it is inpatient if its first line names the admission date.
 """
 
 from urllib.parse import unquote
@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import project, small_table, union_all
-from claimrisk.schemas import CLAIM_SCHEMAS
+from claimrisk.schemas import INPATIENT, OUTPATIENT, STAY_DATES
 from claimrisk.session import apply_defaults, spread_if_small
 from claimrisk.sources.tables import file_format, stream_reader, watched_path
 
@@ -45,10 +45,13 @@ def _listing(files: DataFrame) -> DataFrame:
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
     name = "substring_index(path, '/', -1)"
+    text = "coalesce(string(content), '')"
+    by_name = f"regexp_substr(lower({name}), '{INPATIENT}|{OUTPATIENT}')"
+    by_header = rf"if({text} RLIKE r'\A\W*+.*{STAY_DATES[0]}', '{INPATIENT}', '{OUTPATIENT}')"
     return project(
         files,
         file_name=name,
-        claim_type=f"regexp_substr(lower({name}), '{'|'.join(CLAIM_SCHEMAS)}')",
+        claim_type=f"coalesce({by_name}, {by_header})",
         received_at="cast(modificationTime AS timestamp_ntz)",
-        csv_text="coalesce(string(content), '')",
-    ).where("claim_type IS NOT NULL")
+        csv_text=text,
+    )

@@ -51,7 +51,7 @@ class StreamedFeatures:
 
     def catch_up(self, claims: DataFrame) -> DataFrame:
         """Take in the claims that have arrived since the last call, and return the table."""
-        apply_batches(project(prepare_claims(claims), *PREPARED_COLUMNS), "append", self._apply, self._folder)
+        apply_batches(project(prepare_claims(claims), *PREPARED_COLUMNS), self._apply, self._folder)
         return self._table.read()
 
     def _apply(self, name: str, batch: DataFrame) -> None:

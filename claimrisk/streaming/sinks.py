@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimrisk.session import temporary_defaults
+from claimrisk.sources.versions import StoredTable
 
 _STATE = "spark.sql.streaming.stateStore"
 STATE_ON_DISK = {
@@ -16,20 +17,30 @@ STATE_ON_DISK = {
 }
 
 
-def append_to_table(stream: DataFrame, folder: str) -> StreamingQuery:
-    """Append each row exactly once to the Parquet table that ``read_appended`` finds in ``folder``."""
-    return _catch_up(stream, stream.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
+def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
+    """Append each row exactly once to a Parquet table in ``folder``, and return that table."""
+    path = f"{folder}/table"
+    _catch_up(stream, stream.writeStream.format("parquet").option("path", path), folder)
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def read_appended(stream: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``stream`` that have been committed to ``folder``."""
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/table")
+def apply_batches(stream: DataFrame, apply: Callable[[str, DataFrame], None], folder: str) -> StreamingQuery:
+    """Pass the new or changed rows of each micro-batch to ``apply``, under a name that survives a stop and a rerun."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
+    return _catch_up(stream, writer, folder)
 
 
-def apply_batches(stream: DataFrame, mode: str, apply: Callable[[str, DataFrame], None], folder: str) -> None:
-    """Pass each micro-batch to ``apply`` under a name that stays the same if the batch is run again after a stop."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
-    _catch_up(stream, writer, folder)
+def load_into(table: StoredTable, stream: DataFrame, folder: str) -> StreamingQuery:
+    """Apply each micro-batch of a stateful stream to ``table`` as one load."""
+
+    def apply(name: str, rows: DataFrame) -> None:
+        if name in table.loads():
+            # The batch was stored just before a stop. It must run all the same, or its state is never committed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.apply(name, rows)
+
+    return apply_batches(stream, apply, folder)
 
 
 def _catch_up(stream: DataFrame, writer: DataStreamWriter, folder: str) -> StreamingQuery:

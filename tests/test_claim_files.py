@@ -17,7 +17,7 @@ def files_of(spark, texts):
 
 def test_any_text_survives_a_round_trip_through_a_file(spark):
     dice = random.Random(3)
-    pieces = [*'",\n\r\\ a0é﻿ \U0001f600\0', '""', '","', "\r\n"]
+    pieces = [*'",\n\r\\ a0é\ufeff\u2028\U0001f600\0', '""', '","', "\r\n"]
     columns = ["ClaimID", "BeneID", "OtherPhysician"]
     texts, expected = [], []
     for number in range(400):
@@ -43,19 +43,19 @@ def test_a_very_long_field_is_read_whole(spark):
 def test_a_landing_folder_is_read_file_by_file(spark, tmp_path, report):
     folder = tmp_path / "claim_files"
     folder.mkdir()
-    (folder / "inpatient 1.csv").write_text("\ufeffClaimID,Provider,AdmissionDt\r\nC1,P1,soon\r\n", encoding="utf-8")
+    (folder / "hospital 1.csv").write_text("\ufeffClaimID,Provider,AdmissionDt\r\nC1,P1,soon\r\n", encoding="utf-8")
     (folder / "Outpatient_2.csv").write_text("Provider,claimid\nP2,C2")
     (folder / "outpatient_3.csv").write_text("")
 
     records = deliveries.prepare_claim_files(spark, str(tmp_path))
     assert rows_of(records.select("file_name", "claim_type", "ClaimID", "Provider")) == [
-        ("inpatient 1.csv", "inpatient", "C1", "P1"),
+        ("hospital 1.csv", "inpatient", "C1", "P1"),
         ("Outpatient_2.csv", "outpatient", None, "P2"),
     ]
     assert "2 delivered files lack the expected column ClaimID" in report.text
     assert "1 unreadable dates in AdmissionDt" in report.text
     assert rows_of(deliveries.check_claim_files(spark, str(tmp_path))) == [
         ("Outpatient_2.csv", 2, 1, True),
-        ("inpatient 1.csv", 3, 1, True),
+        ("hospital 1.csv", 3, 1, True),
         ("outpatient_3.csv", 0, 0, False),
     ]

@@ -69,11 +69,11 @@ def test_arrivals_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_pat
     assert_as_stated(run(), job, str(landing.folder))
 
     landing.deliver(0, 1)
-    if (output / "table" / "_spark_metadata").exists():
+    if job.startswith("stream"):
         # As if the stream had stopped after writing its first batch, but before noting that in its checkpoint.
         for name in ("0", ".0.crc"):
             (output / "checkpoint" / "commits" / name).unlink()
-    else:
+    if (output / "table" / "_committed").exists():
         with stopped_before_commit():
             run()
     assert_as_stated(run(), job, awkward_dir)
