@@ -86,11 +86,17 @@ def _draw_candidates(
         # Equal rows hash alike and would be drawn all or not at all, so they are counted and drawn in proportion.
         counted = aggregate(rows, features, copies="count(*)")
         points = project(counted, "copies", point=doubles(features), identity=f"xxhash64({seed}, {doubles(features)})")
-    offers = extend(points, tree_id=f"explode(sequence(0, {trees - 1}))")
-    uniform = f"shiftrightunsigned(xxhash64(identity, tree_id), 32) / {literal(2**32)}"
-    drawn = extend(offers, drawn=f"floor(copies * {literal(rate)} + {uniform})").where("drawn > 0")
-    copies = extend(drawn, copy_no="explode(sequence(1, drawn))")
-    return project(copies, "tree_id", "point", lot="xxhash64(identity, tree_id, copy_no)")
+    # Drawing a common pool first spares offering every row of a large table to every tree.
+    pool_rate = min(1.0, rate * trees)
+    offers = extend(_thinned(points, pool_rate, "identity"), tree_id=f"explode(sequence(0, {trees - 1}))")
+    drawn = extend(_thinned(offers, rate / pool_rate, "identity, tree_id"), copy_no="explode(sequence(1, copies))")
+    return project(drawn, "tree_id", "point", lot="xxhash64(identity, tree_id, copy_no)")
+
+
+def _thinned(points: DataFrame, rate: float, dice: str) -> DataFrame:
+    """Keep the share ``rate`` of each point's ``copies``, rounded up or down at random by a hash of ``dice``."""
+    uniform = f"shiftrightunsigned(xxhash64({dice}), 16) / {literal(2**48)}"
+    return extend(points, copies=f"floor(copies * {literal(rate)} + {uniform})").where("copies > 0")
 
 
 def mark_outliers(rows: DataFrame, forest: TreeEnsemble, inlier_share: float = 0.995) -> DataFrame:

@@ -125,10 +125,10 @@ def join_blocks(
 ) -> DataFrame:
     """The rows of ``providers``, or else of the first block, with the ``features`` that the blocks hold.
 
-    The blocks are already partitioned by their ``KEY_HASH`` and keys, so only ``providers`` is shuffled.
+    The blocks are already partitioned by their ``KEY_HASH`` and keys, so a merge join shuffles only ``providers``.
     """
     tables = blocks if providers is None else [with_key_hash(providers, keys), *blocks]
-    joined = reduce(lambda left, right: left.join(right, [KEY_HASH, *keys], "left"), tables)
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), [KEY_HASH, *keys], "left"), tables)
     values = {own.name: f"coalesce({own.name}, 0)" if own.source == IDS else own.name for own in features}
     return project(joined, *(keys if providers is None else providers.columns), **values)
 

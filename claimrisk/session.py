@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_PARALLEL_STEPS = 8
 
 DEFAULTS = {
-    # Most jobs begin with the same feature build. Without stage numbers in their names, its generated classes are
+    # Most jobs begin with the same feature build. Without stage numbers in their names, its generated classes can be
     # compiled and warmed up once per executor instead of once per job.
     "spark.sql.codegen.useIdInClassName": "false",
     # The JVM never compiles a method that is longer than this. Stages over 30 cleaned columns can be, and then run
