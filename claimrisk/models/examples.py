@@ -61,5 +61,7 @@ def as_pipeline(preparation: Sequence[Transformer], classifier: JavaModel) -> Pi
 
 def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add a fitted pipeline's ``probability`` of fraud and its 0/1 ``prediction``."""
-    scored = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
-    return extend(project(scored, *rows.columns, "probability"), prediction="int(probability > 0.5)")
+    scored = model.transform(rows).withColumn("probability", vector_to_array("probability"))
+    # A model that has seen no fraud knows only label 0.
+    scored = project(scored, *rows.columns, probability="coalesce(get(probability, 1), 0D)")
+    return extend(scored, prediction="int(probability > 0.5)")

@@ -42,8 +42,9 @@ def investigation_worklist(
     table, model = unlabelled_with_model(spark, data_dir, table_path, model_dir)
     flagged = score(table, model).where("prediction = 1")
     reasoned = explanations.with_fraud_reasons(explain_trees(flagged, model), model.features, _REASONS)
-    ranked = investigation.with_risk_rank(investigation.published_scores(reasoned, *_REASONS))
-    worklist = investigation.with_reimbursed(ranked, Inputs.unlabelled(spark, data_dir).claims())
+    scores = investigation.published_scores(reasoned, *_REASONS)
+    paid = investigation.with_reimbursed(scores, Inputs.unlabelled(spark, data_dir).claims())
+    worklist = investigation.with_risk_rank(paid).orderBy("risk_rank")
     return project(worklist, "Provider", "risk_rank", "Fraud_Probability", "reimbursed", *_REASONS)
 
 

@@ -1,21 +1,16 @@
-WITH cells AS (
-    SELECT 'providers' AS table_name, *
-    FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL AS '\0' FROM $providers) ON COLUMNS(*))
-    UNION ALL
-    SELECT 'inpatient', *
-    FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL AS '\0' FROM $inpatient) ON COLUMNS(*))
-    UNION ALL
-    SELECT 'outpatient', *
-    FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL AS '\0' FROM $outpatient) ON COLUMNS(*))
-    UNION ALL
-    SELECT 'beneficiaries', *
-    FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL AS '\0' FROM $beneficiaries) ON COLUMNS(*))
+WITH counts AS (
+    SELECT 'providers' AS table_name, count(*) AS row_count, count(COLUMNS(*)) AS '\0' FROM $providers
+    UNION ALL BY NAME
+    SELECT 'inpatient' AS table_name, count(*) AS row_count, count(COLUMNS(*)) AS '\0' FROM $inpatient
+    UNION ALL BY NAME
+    SELECT 'outpatient' AS table_name, count(*) AS row_count, count(COLUMNS(*)) AS '\0' FROM $outpatient
+    UNION ALL BY NAME
+    SELECT 'beneficiaries' AS table_name, count(*) AS row_count, count(COLUMNS(*)) AS '\0' FROM $beneficiaries
 )
 SELECT
     table_name,
     name AS column_name,
-    count_if(value)::BIGINT AS missing_count,
-    count(*) AS row_count,
-    (sum(count_if(value)) OVER (PARTITION BY table_name))::BIGINT AS table_missing
-FROM cells
-GROUP BY table_name, name
+    row_count - value AS missing_count,
+    row_count,
+    (sum(row_count - value) OVER (PARTITION BY table_name))::BIGINT AS table_missing
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, row_count)))
