@@ -35,8 +35,8 @@ def write_table(path: Path, schema: Schema, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, arrow_schema), path)
 
 
-def write_tables(folder: Path, seed: int = 1) -> None:
-    """All tables that a data folder can hold."""
+def write_tables(folder: Path, seed: int = 15) -> None:
+    """All tables that a data folder can hold. With the default seed, the model flags some providers of both years."""
     dice = random.Random(seed)
     labels = ["Yes", "Yes", "No", "No", "No", "yes", "No ", "NA", None]
     providers = [{"Provider": name, "PotentialFraud": dice.choice(labels)} for name in [*_PROVIDERS, "idle"]]

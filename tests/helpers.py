@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from claimrisk.functions.sql import small_table
 from claimrisk.plans import sql
@@ -65,14 +65,16 @@ def stated_result(job: str, data_dir: str) -> pd.DataFrame:
     return duckdb_over(data_dir).execute(sql.statement(job)).df()
 
 
-def assert_as_stated(result: DataFrame, job: str, data_dir: str) -> None:
-    """``result`` has the columns, types and rows that the SQL statement of ``job`` gives."""
+def assert_as_stated(result: DataFrame, job: str, data_dir: str) -> list[Row]:
+    """``result`` has the columns, types and rows that the SQL statement of ``job`` gives. Returns those rows."""
     connection = duckdb_over(data_dir)
     stated = connection.sql(sql.statement(job))
     spark_types = {"VARCHAR": "string", "INTEGER": "int"}
     types = [spark_types.get(str(kind), str(kind).lower()) for kind in stated.types]
     assert result.dtypes == list(zip(stated.columns, types))
-    assert_same_rows(result.collect(), stated.fetchall())
+    rows = result.collect()
+    assert_same_rows(rows, stated.fetchall())
+    return rows
 
 
 def roc_area(labels, scores) -> float:

@@ -10,7 +10,8 @@ from tests.helpers import assert_as_stated
 
 @pytest.mark.parametrize("job", sql.stated_jobs())
 def test_job_returns_what_its_statement_says(spark, awkward_dir, job):
-    assert_as_stated(jobs()[job](spark, awkward_dir), job, awkward_dir)
+    rows = assert_as_stated(jobs()[job](spark, awkward_dir), job, awkward_dir)
+    assert rows, "The data must give the job something to return."
 
 
 @pytest.mark.parametrize("job", ["prepare_model_input", "feature_null_counts", "quarterly_score_history"])
