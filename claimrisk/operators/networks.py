@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, literal, project, small_table
+from claimrisk.functions.sql import aggregate, extend, literal, project
+from claimrisk.operators.components import connected_components
 from claimrisk.operators.joins import lookup, sliced_join, spread_join
 from claimrisk.sources.workspace import checkpoint, stage
 
 # A patient of more providers than this is a hub, and is kept from pairing them all with each other.
 HUB_REACH = 32
-# Once contraction has left at most this many edges, further passes would be nothing but overhead.
-MAX_FINAL_EDGES = 50_000
 # Spreading risk stores its state this often, which bounds both the plan and the work lost with an executor.
 _STEPS_PER_CHECKPOINT = 5
 
@@ -68,48 +67,6 @@ def _add_held_back(candidates: DataFrame, held_back: DataFrame, hub_links: DataF
     return totals.where(f"shared_patients >= {min_shared}")
 
 
-def connected_components(edges: DataFrame, max_final_edges: int = MAX_FINAL_EDGES) -> DataFrame:
-    """Map each ``node`` of the undirected edges ``(node, neighbour)`` to a ``component``, named after some member.
-
-    Nodes are numbers. This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the first
-    of itself and its neighbours in a fresh random order, which shrinks the graph by a constant factor. So even a long
-    chain takes a logarithmic number of ever smaller passes.
-    """
-    edges = stage(edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct())
-    passes: list[DataFrame] = []
-    while not passes or edges.count() > max_final_edges:
-        own_lot, other_lot = (f"xxhash64({len(passes)}, {end})" for end in ("node", "neighbour"))
-        first = f"min_by(if({own_lot} < {other_lot}, node, neighbour), least({own_lot}, {other_lot}))"
-        moves = stage(aggregate(edges, ["node"], component=first))
-        passes.append(moves)
-        # Moving one end and turning the edge around, done twice, moves both ends.
-        for _ in range(2):
-            edges = project(edges.join(moves, "node"), node="neighbour", neighbour="component")
-        edges = stage(edges.where("node != neighbour").distinct())
-
-    components = _merge_final_edges(edges)
-    for moves in reversed(passes):
-        onward = project(components, moved_to="node", final="component")
-        joined = project(moves, "node", moved_to="component").join(onward, "moved_to", "left")
-        components = project(joined, "node", component="coalesce(final, moved_to)")
-    return components
-
-
-def _merge_final_edges(edges: DataFrame) -> DataFrame:
-    """``connected_components`` of the few edges that contraction has left, by union-find."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for node, neighbour in edges.where("node < neighbour").collect():
-        parents[root(node)] = root(neighbour)
-    return small_table(edges.sparkSession, [(node, root(node)) for node in parents], "node bigint, component bigint")
-
-
 def _numbered(rows: DataFrame, column: str) -> DataFrame:
     """Add a unique number, which is a far cheaper key than an id. Staging fixes it against any retried task."""
     return stage(extend(rows, **{column: "monotonically_increasing_id()"}))

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +45,15 @@ def create_scratch_folder(spark: SparkSession, parent: str) -> str:
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """``create_scratch_folder`` for the length of a block."""
+    path = create_scratch_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        filesystem, location = _locate(spark, path)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)

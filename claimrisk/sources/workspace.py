@@ -1,27 +1,39 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a session on a single machine may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a session on a single machine may leave it unset. It is then given a new folder, which outlasts the session.
+    """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = filesystem.create_scratch_folder(spark, tempfile.gettempdir())
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _folder_on_this_machine(context.master))
+    return (spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()).rstrip("/")
+
+
+def _folder_on_this_machine(master: str) -> str:
+    if master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    folder = tempfile.mkdtemp(prefix="claimrisk-")
+    log.warning("%s is not set, so outputs without a folder of their own go to %s", SHARED_FOLDER_SETTING, folder)
+    return folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -45,6 +57,16 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
     Unlike a checkpoint, the table can be read by column and has a measured size for Spark to plan joins with.
     """
-    path = scratch_path(frame.sparkSession)
+    return _stage_at(scratch_path(frame.sparkSession), frame, reader)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``stage``, whose tables are removed at the end of the block."""
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda frame: _stage_at(f"{folder}/{uuid.uuid4().hex}", frame)
+
+
+def _stage_at(path: str, frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     frame.write.parquet(path)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)

@@ -5,6 +5,7 @@ import random
 
 from claimrisk.functions.sql import aggregate, small_table
 from claimrisk.operators import joins, networks
+from claimrisk.operators.components import connected_components
 from tests.helpers import assert_same_rows, final_plan, rows_of
 
 
@@ -25,9 +26,9 @@ def test_a_long_chain_is_one_network(spark):
     ]
 
 
-def test_contraction_alone_finds_the_components_of_long_chains(spark):
+def test_contraction_finds_the_components_of_long_chains(spark):
     edges = spark.range(300).where("id != 99").selectExpr("id AS node", "id + 1 AS neighbour")
-    components = networks.connected_components(edges, max_final_edges=0)
+    components = connected_components(edges)
     extents = aggregate(components, ["component"], first="min(node)", last="max(node)", size="count(*)")
     assert rows_of(extents.drop("component")) == [(0, 99, 100), (100, 300, 201)]
 
