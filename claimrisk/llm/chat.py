@@ -109,15 +109,16 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 
 
 def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
-    """Format the rows ``conv_id``, ``turn``, ``role``, ``text``, with built-in functions only. Other columns are ignored.
+    """Format the rows ``conv_id``, ``turn``, ``role``, ``text``, with built-in functions only.
 
     Returns one row per turn: ``conv_id``, its ``position`` from 0, and ``segments``, a list of ``text`` and ``loss``.
-    Each row also has its conversation's verdict: ``valid``, and ``first_error``, which is the position of the first turn
-    that the machine refuses, or the number of turns if the conversation ends too early. Invalid ones are formatted too.
+    Each row also has its conversation's verdict: ``valid``, and ``first_error``, which is the position of the first
+    turn that the machine refuses, or the number of turns if the conversation ends too early. Invalid ones are formatted
+    too.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Null turn numbers come last.
     Ties go by role and then text, and a repeated row is one more turn. Texts of any length stay whole, and no
-    conversation is gathered in memory. An empty table stays empty.
+    conversation is gathered in memory. Other columns are ignored. An empty table stays empty.
     """
     rows = project(
         turns,
@@ -150,7 +151,9 @@ def _checked_stretches(roles: DataFrame, template: ChatTemplate) -> DataFrame:
     )
     whole = "PARTITION BY stretch.conv_id ORDER BY stretch.number NULLS LAST"
     everywhere = f"OVER ({whole} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    placed = extend(stretches, turns_before=f"sum(n_turns) OVER ({whole}) - n_turns", state=f"lag(last_role) OVER ({whole})")
+    placed = extend(
+        stretches, turns_before=f"sum(n_turns) OVER ({whole}) - n_turns", state=f"lag(last_role) OVER ({whole})"
+    )
     refused = f"min(turns_before + if({_allowed(template, 'first_role')}, refused, 0)) {everywhere}"
     ends_well = f"last(last_role) {everywhere} IN ({literals(template.final_roles)})"
     first_error = f"coalesce({refused}, if({ends_well}, NULL, sum(n_turns) {everywhere}))"
@@ -177,7 +180,8 @@ def _segments(template: ChatTemplate) -> str:
         for role, marks in template.marks.items()
     ]
     before_name, after_name, closing = map(literal, template.other_marks)
-    other = listed((f"{before_name} || {template.escaped('role')} || {after_name}", False), (text, False), (closing, False))
+    opening = f"{before_name} || {template.escaped('role')} || {after_name}"
+    other = listed((opening, False), (text, False), (closing, False))
     return f"CASE role {' '.join(cases)} ELSE {other} END"
 
 

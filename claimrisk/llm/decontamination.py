@@ -34,11 +34,12 @@ def find_contamination(
     """Find the passages of ``benchmark`` (``item_id``, ``text``) in ``docs``, which are not shuffled.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A window is ``window_words``
-    consecutive words of an item, or a whole shorter item. A word in any occurrence of a window is hit. Adds ``n_words``,
-    ``n_hit``, ``contaminated``, the sorted ``item_ids`` that occur, and the merged ``spans`` of hit words, as word and
-    byte offsets.
+    consecutive words of an item, or a whole shorter item. A word in any occurrence of a window is hit. Adds
+    ``n_words``, ``n_hit``, ``contaminated``, the sorted ``item_ids`` that occur, and the merged ``spans`` of hit words,
+    as word and byte offsets.
 
-    The benchmark goes to the executors in blocks of about ``block_bytes`` of text, with one pass over ``docs`` for each.
+    The benchmark goes to the executors in blocks of about ``block_bytes`` of text, with one pass over ``docs`` for
+    each.
 
     Null or empty texts have no words: such a document is clean, and such an item matches nothing. Items that share an
     id count as one, and a null id reads as ''. Repeated documents get equal results. With an empty benchmark all
@@ -57,7 +58,9 @@ def find_contamination(
     return attach(searched, holder).drop(holder)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, text_column: str = "text") -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, text_column: str = "text"
+) -> DataFrame:
     """``find_contamination``, and ``clean_text``: the text without its spans. A text without any stays as it is."""
     holder = unused_name(docs, "_text")
     found = find_contamination(extend(docs, **{holder: text_of(text_column)}), benchmark, window_words, holder)

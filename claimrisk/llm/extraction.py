@@ -18,7 +18,7 @@ IN_ARTICLE, OUTSIDE, UNDECLARED = "in article", "outside", "undeclared"
 # What a tag costs that never stands in an article, in words that always do.
 TAG_COST = 3.25
 
-# The share of each kind of token that is taken to be content before any page is seen, and how many tokens that is worth.
+# The share of each kind of token that counts as content before any page is seen, and how many tokens that is worth.
 _WORD_PRIORS = {"prose word": 0.9, "word of a long block": 0.8, "loose word": 0.2, "link word": 0.1}
 _TAG_PRIORS = {
     "paragraph": 0.9,
@@ -50,14 +50,15 @@ def fit_weights(
 ) -> Weights:
     """Learn weights from at most ``max_pages`` distinct labelled pages, drawn by hash.
 
-    ``label_column`` holds a page's true main text. Without one, the pages that have an article element label themselves.
-    Each token also counts as undeclared, so that what is learnt carries over to pages without such markup. Rows with a
-    null page or label are ignored, and with no rows the priors stand.
+    ``label_column`` holds a page's true main text. Without one, the pages that have an article element label
+    themselves. Each token also counts as undeclared, so that what is learnt carries over to pages without such markup.
+    Rows with a null page or label are ignored, and with no rows the priors stand.
     """
     if label_column:
         examples = project(pages, html=text_of(html_column), label=text_of(label_column)).dropna()
     else:
-        examples = project(pages, html=text_of(html_column), label="string(NULL)").where(r"html RLIKE r'(?i)<article\b'")
+        unlabelled = project(pages, html=text_of(html_column), label="string(NULL)")
+        examples = unlabelled.where(r"html RLIKE r'(?i)<article\b'")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
@@ -68,7 +69,8 @@ def fit_weights(
             rows = [dict(zone=zone, kind=kind, content=content, n=n) for (zone, kind, content), n in seen.items()]
             yield pa.RecordBatch.from_pylist(rows)
 
-    counts = bounded_sample(examples, max_pages).mapInArrow(count, "zone string, kind string, content boolean, n bigint")
+    sample = bounded_sample(examples, max_pages)
+    counts = sample.mapInArrow(count, "zone string, kind string, content boolean, n bigint")
     totals = aggregate(counts, ["zone", "kind"], in_content="sum(if(content, n, 0))", seen="sum(n)")
     return weights_from({(zone, kind): (in_content, seen) for zone, kind, in_content, seen in totals.collect()})
 
@@ -102,7 +104,7 @@ def main_text(page: str, weights: Weights) -> str:
 
 
 def best_region(scores: Iterable[float]) -> slice:
-    """The contiguous run with the highest sum, by Kadane's scan. The first wins a tie; it is empty if none is positive."""
+    """The first contiguous run with the highest sum, by Kadane's scan. It is empty if no score is positive."""
     best, best_sum, first, running = slice(0, 0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if running <= 0:

@@ -1,4 +1,4 @@
-"""An FM-index (Ferragina and Manzini, 2000) over a sequence of word numbers. Every operation takes many queries at once."""
+"""An FM-index (Ferragina and Manzini, 2000) over word numbers. Every operation takes many queries at once."""
 
 import numpy as np
 

@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 # HTML elements by the part they play. Any other element is a container.
 _ELEMENTS = {
-    "inline": "abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp small span "
-    "strike strong sub sup time tt u var wbr",
+    "inline": "abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp small "
+    "span strike strong sub sup time tt u var wbr",
     "link": "a",
     "paragraph": "blockquote br caption figcaption hr p pre",
     "heading": "h1 h2 h3 h4 h5 h6",
@@ -28,9 +28,9 @@ _FURNITURE_ELEMENTS = frozenset(
 _FURNITURE_WORDS = frozenset(
     """
     ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu menubar modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget
+    complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu menubar modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
 # A name such as 'has-sidebar' or 'tag-social' describes the article, and not the thing that it mentions.
@@ -77,8 +77,8 @@ class _Open(NamedTuple):
 def read_units(page: str) -> list[Unit]:
     """The units of a page, in linear time.
 
-    Scripts, styles and comments vanish. An element that declares itself a menu, advert, form, reader comment or the like
-    counts as a single tag of the kind 'furniture'.
+    Scripts, styles and comments vanish. An element that declares itself a menu, advert, form, reader comment or the
+    like counts as a single tag of the kind 'furniture'.
     """
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(page):

@@ -7,8 +7,8 @@ Work is shared at three levels, so that many copies of a text never turn into ro
 - Groups that crowd on the same tokens enter that join together, as one *cell*. Any other group is a cell by itself.
 
 Pairs of cells that pass the filters are expanded into bounded blocks of members, and each pair of blocks is verified in
-one place. Members that are similar to the most typical one of their cell are its *core*. They are connected already, and
-are never compared with each other.
+one place. Members that are similar to the most typical one of their cell are its *core*. They are connected already,
+and are never compared with each other.
 """
 
 import math
@@ -49,9 +49,9 @@ def similarity_classes(
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``component_size``.
 
     Words are what stands between ASCII white space, with A-Z lower-cased. A document's set is its distinct shingles,
-    compared by hash; a text of fewer words is one shingle. Two documents link if the Jaccard similarity of their sets is
-    ``threshold`` or more, ties included. ``component_id`` is the smallest id that links lead to, and no link is missed.
-    ``counters`` is the size in bytes of the broadcast table of shingle frequencies, which changes speed only.
+    compared by hash; a text of fewer words is one shingle. Two documents link if the Jaccard similarity of their sets
+    is ``threshold`` or more, ties included. ``component_id`` is the smallest id that links lead to, and no link is
+    missed. ``counters`` is the size in bytes of the broadcast table of shingle frequencies, which changes speed only.
 
     A text that is null or has no word links with nothing. A very long one is compared whole. Every row gives one row,
     also where ids repeat. A null id counts as the smallest. Other columns are ignored; an empty table stays empty.
@@ -153,8 +153,8 @@ def _sizes_fit(threshold: Fraction) -> str:
 def _cell_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different cells that pass the size filter and have enough prefix tokens in common.
 
-    Similar sets of sizes x <= y share at least t (x + y) / (1 + t) tokens. Fewer than t y of these lie beyond the prefix
-    that ends first, so more than t (x - t y) / (1 + t) are in both prefixes.
+    Similar sets of sizes x <= y share at least t (x + y) / (1 + t) tokens. Fewer than t y of these lie beyond the
+    prefix that ends first, so more than t (x - t y) / (1 + t) are in both prefixes.
     """
     ranges = aggregate(entries, ["token", "cell"], smallest="min(size)", largest="max(size)")
     sides = [project(ranges, "token", **{side: "struct(cell, smallest, largest)"}) for side in "ab"]
@@ -167,7 +167,8 @@ def _cell_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
         y="max(greatest(a.largest, b.largest))",
     )
     above, below = threshold.numerator, threshold.denominator
-    return pairs.where(f"common * {below * (above + below)} > {above} * ({below} * x - {above} * y)").drop("common", "x", "y")
+    enough = f"common * {below * (above + below)} > {above} * ({below} * x - {above} * y)"
+    return pairs.where(enough).select("cell_a", "cell_b")
 
 
 def _members(profiles: DataFrame, crowded: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def _members(profiles: DataFrame, crowded: DataFrame, pairs: DataFrame) -> DataF
 
 
 def _with_cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add ``anchor``, the digest of the cell's most typical member, and ``in_core``: whether a set is similar to that."""
+    """Add ``anchor``, the digest of the cell's most typical member, and ``in_core``: whether a set is like it."""
     anchors = aggregate(sets, ["cell"], anchor="max_by(struct(digest, size, tokens), struct(typicality, digest))")
     above, below = threshold.numerator, threshold.denominator
     similar = f"{above + below}L * size(array_intersect(tokens, anchor.tokens)) >= {above} * (size + anchor.size)"
@@ -210,12 +211,14 @@ def _verified_links(blocks: DataFrame, cell_pairs: DataFrame, threshold: Fractio
     for side in "ab":
         outline = {f"cell_{side}": "block.cell", side: "struct(block, smallest, largest, n_members)"}
         pairs = pairs.join(project(blocks, **outline), f"cell_{side}")
-    within_cell = "(a.block < b.block OR a.block = b.block AND a.n_members > 1) AND NOT (a.block.in_core AND b.block.in_core)"
-    pairs = project(pairs.where(_sizes_fit(threshold)).where(f"cell_a != cell_b OR {within_cell}"), a="a.block", b="b.block")
+    once = "(a.block < b.block OR a.block = b.block AND a.n_members > 1)"
+    is_open = f"cell_a != cell_b OR {once} AND NOT (a.block.in_core AND b.block.in_core)"
+    pairs = project(pairs.where(_sizes_fit(threshold)).where(is_open), a="a.block", b="b.block")
     # These joins are small going in and large coming out, so adaptive execution must not merge their partitions.
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for side in "ab":
-        pairs = pairs.repartition(partitions, side).join(project(blocks, **{side: "block", f"in_{side}": "members"}), side)
+        contents = project(blocks, **{side: "block", f"in_{side}": "members"})
+        pairs = pairs.repartition(partitions, side).join(contents, side)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -84,7 +84,9 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str, window_words: int =
     return found.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated", "spans")
 
 
-def find_near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9) -> DataFrame:
+def find_near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
+) -> DataFrame:
     """Put every document in a class with those that a chain of very similar documents leads to."""
     return jaccard.similarity_classes(_texts(spark, data_dir), shingle_words, threshold)
 

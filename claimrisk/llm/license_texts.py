@@ -19,7 +19,12 @@ BASE_PHRASES = (
 
 _NAMES = {
     "agpl-3": ["GNU Affero General Public License", "SPDX-License-Identifier: AGPL-3.0"],
-    "all-rights-reserved": ["All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés", "Todos los derechos reservados"],
+    "all-rights-reserved": [
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ],
     "apache-2": ["under the Apache 2.0 License", "SPDX-License-Identifier: Apache-2.0"],
     "bsd-2-clause": ["BSD 2-Clause"],
     "bsd-3-clause": ["BSD 3-Clause"],
@@ -28,19 +33,31 @@ _NAMES = {
     "cc-by-nd": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
     "cc-by-sa": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
     "cc0": ["CC0 1.0"],
-    "gpl-2": ["GNU General Public License, version 2", "GNU General Public License v2", "SPDX-License-Identifier: GPL-2.0"],
-    "gpl-3": ["GNU General Public License, version 3", "GNU General Public License v3", "SPDX-License-Identifier: GPL-3.0"],
+    "gpl-2": [
+        "GNU General Public License, version 2",
+        "GNU General Public License v2",
+        "SPDX-License-Identifier: GPL-2.0",
+    ],
+    "gpl-3": [
+        "GNU General Public License, version 3",
+        "GNU General Public License v3",
+        "SPDX-License-Identifier: GPL-3.0",
+    ],
     "lgpl": ["GNU Lesser General Public License", "SPDX-License-Identifier: LGPL"],
     "mit": ["SPDX-License-Identifier: MIT"],
-    "mpl-2": ["Mozilla Public License Version 2.0", "Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "mpl-2": [
+        "Mozilla Public License Version 2.0",
+        "Mozilla Public License, v. 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
 }
 
 _GPL_NOTICE = """
     This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-    License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
-    version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-    implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
-    details.
+    License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
+    later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+    even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License
+    for more details.
 """
 
 _BSD_TERMS = """

@@ -1,4 +1,4 @@
-"""Licence scans: texts stream through a suffix automaton of licence wordings, and long matches are chained into spans."""
+"""Licence scans: texts stream through a suffix automaton of wordings, and long matches are chained into spans."""
 
 from collections import defaultdict
 from collections.abc import Sequence
@@ -20,7 +20,7 @@ _FINDINGS = (
 
 
 class _Match(NamedTuple):
-    """Words ``first`` up to ``stop`` of a text, which hold ``covered`` words of a template up to its ``template_stop``."""
+    """Words ``first`` up to ``stop`` of a text, with ``covered`` words of a template up to ``template_stop``."""
 
     first: int
     stop: int
@@ -69,11 +69,12 @@ class LicenseScanner:
         ]
 
     def scan(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Scan every text, without a shuffle. Words are runs of letters, digits and non-ASCII characters, counted from 0.
+        """Scan every text, without a shuffle. Words are runs of letters, digits and non-ASCII characters.
 
-        Adds ``n_words``; ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` of the places where a base template
-        starts; the ``spans`` found; ``labels``, theirs and the base ones, sorted and comma-joined; and ``score``, the
-        best coverage. Of spans that mostly overlap, the one with more words wins, then the fuller, then the first label.
+        Adds ``n_words``; ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` of the places where a base
+        template starts, counted from 0; the ``spans`` found; ``labels``, theirs and the base ones, sorted and
+        comma-joined; and ``score``, the best coverage. Of spans that mostly overlap, the one with more words wins, then
+        the fuller, then the first label.
 
         A null or empty text has no words, no labels, a score of 0, and null for the first and last word. Time is linear
         in the length of a text. Repeated rows get equal results, and an empty table stays empty.
@@ -107,7 +108,9 @@ class LicenseScanner:
             "spans": spans,
         }
 
-    def _matches(self, places: list[int], symbols: list[int]) -> tuple[list[tuple[int, _Match]], dict[int, list[_Match]]]:
+    def _matches(
+        self, places: list[int], symbols: list[int]
+    ) -> tuple[list[tuple[int, _Match]], dict[int, list[_Match]]]:
         """The templates that stand whole, and by template the long matches that the next word does not extend."""
         whole, partial = [], defaultdict(list)
         statistics = [*self._automaton.matching_statistics(symbols), (0, 0)]
@@ -123,7 +126,7 @@ class LicenseScanner:
         return whole, partial
 
     def _chains(self, matches: list[_Match]) -> list[_Match]:
-        """For each match, the chain ending in it that covers most of the template. Matches come ordered by their end."""
+        """For each match, the chain ending in it that covers most. Matches come ordered by their end."""
         chains: list[_Match] = []
         for match in matches:
             best, template_first = match, match.template_stop - match.covered
@@ -138,7 +141,9 @@ class LicenseScanner:
         return chains
 
     def _winners(self, chains: list[tuple[int, _Match]]) -> list[tuple[str, int, int, float]]:
-        rated = [(chain, chain.covered / self._lengths[number], self._templates[number].label) for number, chain in chains]
+        rated = [
+            (chain, chain.covered / self._lengths[number], self._templates[number].label) for number, chain in chains
+        ]
         taken, spans = bytearray(max((chain.stop for _, chain in chains), default=0)), []
         for (first, stop, _, _), coverage, label in sorted(rated, key=lambda one: (-one[0].covered, -one[1], one[2])):
             if coverage >= self._min_coverage and 2 * taken.count(1, first, stop) <= stop - first:

@@ -58,7 +58,9 @@ def fit(features: SparseRows, levels: np.ndarray, penalty: float) -> tuple[np.nd
     return unpack(_minimise(loss, np.concatenate([np.zeros(n_weights), marginal[:1], np.log(np.diff(marginal))])))
 
 
-def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int = 300) -> np.ndarray:
+def _minimise(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int = 300
+) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     value, gradient = loss(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)

@@ -108,13 +108,15 @@ def _struct(**fields: str) -> str:
 def _broken(rule: Rule) -> str:
     count, per = MEASURES[rule.measure]
     value = f"_counts.{count} / greatest(_counts.{per}, 1)" if per else f"_counts.{count}"
-    bounds = (("<", rule.least), (">", rule.most))
-    return "(" + (" OR ".join(f"{value} {sign} {literal(at)}" for sign, at in bounds if at is not None) or "false") + ")"
+    bounds = {"<": rule.least, ">": rule.most}
+    breaches = [f"{value} {sign} {literal(bound)}" for sign, bound in bounds.items() if bound is not None]
+    return f"({' OR '.join(breaches) or 'false'})"
 
 
 def _counts(stop_words: Iterable[str]) -> dict[str, str]:
     # Listing the usual forms of a stop word is cheaper than normalising every word of every text.
-    forms = {form + mark for word in stop_words for form in (word, word.title(), word.upper()) for mark in ("", ",", ".")}
+    cased = {form for word in stop_words for form in (word, word.title(), word.upper())}
+    forms = {form + mark for form in cased for mark in ("", ",", ".")}
     return {
         "n_words": "size(_words)",
         "word_chars": "length(concat_ws('', _words))",

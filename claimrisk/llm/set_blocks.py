@@ -22,7 +22,9 @@ class Block(NamedTuple):
     def of(cls, members: pa.StructArray) -> "Block":
         digests, groups, tokens = members.flatten()
         offsets = tokens.offsets.to_numpy()
-        return cls(digests.to_pylist(), groups.to_numpy(), np.split(tokens.flatten().to_numpy(), offsets[1:-1] - offsets[0]))
+        return cls(
+            digests.to_pylist(), groups.to_numpy(), np.split(tokens.flatten().to_numpy(), offsets[1:-1] - offsets[0])
+        )
 
 
 def prefix_of(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:

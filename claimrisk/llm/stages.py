@@ -1,4 +1,4 @@
-"""The steps from raw documents to tokens. Each takes what the one before kept, and all but the last keep its columns."""
+"""The steps from documents to tokens. Each takes what the one before kept; all but the last keep its columns."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,7 +48,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and text, with all other columns in the struct ``others``, where no operator's result can replace them."""
     others = [quoted(name) for name in docs.columns if name not in ("doc_id", "text")]
-    return project(spread_if_small(docs, "doc_id"), "doc_id", "text", others=f"struct({', '.join(['doc_id', *others])})")
+    packed = f"struct({', '.join(['doc_id', *others])})"
+    return project(spread_if_small(docs, "doc_id"), "doc_id", "text", others=packed)
 
 
 def _unwrapped(rows: DataFrame, docs: DataFrame, **changed: str) -> DataFrame:

@@ -28,7 +28,8 @@ def remove_repeats(
     to hold one: 28 words by default. No shorter repeat is touched. The chunks that straddle a passage's ends stay.
     White space and the case of A-Z make no difference. Earlier means a smaller id, then a smaller offset.
 
-    Adds ``clean_text``, ``n_removed_spans``, ``n_removed_chars`` and ``has_repeat``, which is also true of a first copy.
+    Adds ``clean_text``, ``n_removed_spans``, ``n_removed_chars`` and ``has_repeat``, which is also true of a first
+    copy.
 
     A null, empty or short text stays as it is, and a very long one is chunked whole. A null id comes first. Rows that
     share an id are told apart by their texts; rows equal in both are one document, and get equal results. An empty

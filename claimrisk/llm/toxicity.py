@@ -30,7 +30,7 @@ class SeverityModel:
     thresholds: np.ndarray
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``expected_severity``, ``toxic_probability`` (of a grade above 0), the median ``severity_grade`` and ``toxic``.
+        """Add ``expected_severity``, the median ``severity_grade``, ``toxic`` (above 0) and ``toxic_probability``.
 
         Counts are not divided by length, so a toxic passage is not drowned by a very long text around it. A null or
         empty text scores like one without any known word. Rows are scored one by one, without a shuffle: repeated rows
@@ -63,8 +63,8 @@ def fit_severity(
 ) -> SeverityModel:
     """Learn from the documents to whose id ``grades`` gives a whole-number ``grade``.
 
-    At most ``max_examples`` of them are drawn, by hash. Spark picks the ``max_features`` features that go with the grade
-    most clearly, and the fit runs on that bounded matrix.
+    At most ``max_examples`` of them are drawn, by hash. Spark picks the ``max_features`` features that go with the
+    grade most clearly, and the fit runs on that bounded matrix.
 
     Null ids and grades are ignored. An id with several grades has the highest, and one with several texts counts once.
     If fewer than two grades occur, the model gives every text that grade, or 0.
@@ -105,11 +105,12 @@ def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
             for rows in shards(batch["text"]):
                 vocabulary, cells = _sparse_features(batch["text"][rows])
                 grades = batch["grade"][rows].to_numpy()[cells.rows]
-                texts, grade_sum = (np.bincount(cells.columns, by, len(vocabulary)).astype(float) for by in (None, grades))
+                texts = np.bincount(cells.columns, minlength=len(vocabulary))
+                grade_sum = np.bincount(cells.columns, grades, len(vocabulary)).astype(float)
                 yield pa.record_batch({"feature": vocabulary.cast(pa.string()), "texts": texts, "grade_sum": grade_sum})
 
     n_examples, mean = examples.selectExpr("count(*)", "coalesce(avg(grade), 0)").first()
-    counts = examples.select("text", "grade").mapInArrow(count, "feature string, texts double, grade_sum double")
+    counts = examples.select("text", "grade").mapInArrow(count, "feature string, texts bigint, grade_sum double")
     totals = aggregate(counts, ["feature"], texts="sum(texts)", grade_sum="sum(grade_sum)").where("texts > 1")
     evidence = f"pow(grade_sum - texts * {literal(mean)}, 2) / (texts * (1 - texts / {n_examples + 1}) + 1)"
     best = extend(totals, evidence=evidence).orderBy(F.desc("evidence"), "feature").limit(max_features)
@@ -128,4 +129,5 @@ def _training_matrix(examples: DataFrame, features: list[str]) -> tuple[ordinal.
     table = attach(examples, cells).drop("text").toArrow().sort_by("id")
     rows = pc.list_parent_indices(table["columns"].combine_chunks()).to_numpy()
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return ordinal.SparseRows((len(table), len(features)), rows, columns.astype(np.int64), values), table["grade"].to_numpy()
+    matrix = ordinal.SparseRows((len(table), len(features)), rows, columns.astype(np.int64), values)
+    return matrix, table["grade"].to_numpy()

@@ -1,4 +1,4 @@
-"""URL filters: rules that a person wrote decide first, and association rules mined from labelled URLs decide the rest."""
+"""URL filters: written rules decide first, and association rules mined from labelled URLs decide the rest."""
 
 import math
 import string
@@ -91,7 +91,7 @@ def mine_rules(
 def judge_urls(
     pages: DataFrame, token_rules: Sequence[TokenRule], site_rules: Sequence[SiteRule] = (), url_column: str = "url"
 ) -> DataFrame:
-    """Give every URL a ``verdict``, without a shuffle: that of the longest fitting site rule, else block if a token rule fits.
+    """Give every URL a ``verdict``: that of the longest fitting site rule, else block if a token rule fits.
 
     Also adds ``host`` (with A-Z lower-cased) and ``path``, the site ``rule`` as host and path, and the first fitting
     ``token_rule`` with its ``confidence``. Of equally long site rules the longer host wins, and then the first.
@@ -130,7 +130,8 @@ def _part(url: str, name: str) -> str:
 
 def _tokens(url: str) -> str:
     words = {name: rf"regexp_extract_all(lower({_part(url, name)}), r'\p{{L}}+', 0)" for name in _PARTS}
-    return f"array_distinct(concat({', '.join(f"transform({sql}, _w -> '{name}:' || _w)" for name, sql in words.items())}))"
+    tokens = [f"transform({sql}, _w -> '{name}:' || _w)" for name, sql in words.items()]
+    return f"array_distinct(concat({', '.join(tokens)}))"
 
 
 def _inverted_index(rules: Sequence[TokenRule]) -> tuple[dict[str, list[int]], list[tuple]]:
@@ -139,12 +140,14 @@ def _inverted_index(rules: Sequence[TokenRule]) -> tuple[dict[str, list[int]], l
     for number, rule in enumerate(rules):
         for token in rule.tokens:
             postings[token].append(number)
-    return dict(postings), [*((len(rule.tokens), " ".join(rule.tokens), rule.confidence) for rule in rules), (0, None, None)]
+    described = [(len(rule.tokens), " ".join(rule.tokens), rule.confidence) for rule in rules]
+    return dict(postings), [*described, (0, None, None)]
 
 
 def _longest_fitting(rules: Sequence[SiteRule], host: str, path: str) -> str:
     cases = [
-        f"WHEN endswith('.' || {host}, {literal('.' + rule.host.lower())}) AND startswith({path}, {literal(rule.path)}) "
+        f"WHEN endswith('.' || {host}, {literal('.' + rule.host.lower())}) "
+        f"AND startswith({path}, {literal(rule.path)}) "
         f"THEN named_struct('rule', {literal(rule.host + rule.path)}, 'verdict', {literal(rule.verdict)})"
         for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))
     ]

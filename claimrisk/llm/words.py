@@ -15,8 +15,8 @@ ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 class Words(NamedTuple):
     """The words of several texts, in order and with A-Z lower-cased.
 
-    Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``. ``starts`` and ``stops`` are the byte offsets of
-    each word in its own text, whose number is in ``text_nos``.
+    Text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``. ``starts`` and ``stops`` are the byte offsets
+    of each word in its own text, whose number is in ``text_nos``.
     """
 
     words: pa.Array
