@@ -5,6 +5,12 @@ advance, so deliveries are cut up with built-in regular expressions instead. Eve
 takes linear time and no stack, however long a field is.
 """
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from claimrisk.functions.sql import literal, project, quoted
+
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_CONTENT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
@@ -16,6 +22,11 @@ def lines(text: str) -> str:
     return f"regexp_extract_all({text}, r'{_LINE}', 0)"
 
 
+def ends_within_quotes(line: str) -> str:
+    """Whether the last field of a line is quoted and not closed, so that its record goes on in the next line."""
+    return rf"""{line} RLIKE r'\A(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{_QUOTED_CONTENT}\z'"""
+
+
 def fields(line: str) -> str:
     """The fields of one line, without their enclosing quotes and with doubled quotes made single."""
     contents = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
@@ -27,3 +38,32 @@ def header(text: str) -> str:
     """The column names of a file, or an empty array if it has no header."""
     first_line = f"array_remove(array(regexp_extract({text}, r'{_LINE}', 0)), '')"
     return f"flatten(transform({first_line}, line -> {fields('line')}))"
+
+
+def bind_records(
+    files: DataFrame, text: str, names: Sequence[str], row_limit: int | None = None, keep_empty: bool = False
+) -> DataFrame:
+    """One row per record: the file's columns without its ``text``, ``record_no`` from 1, and the fields ``names``.
+
+    Fields bind by exact header name, file by file, and are null where the header lacks them or the record ends early.
+    ``row_limit`` keeps the first records of each file. With ``keep_empty``, a file without records gives one row whose
+    ``record_no`` is null.
+    """
+    carried = [name for name in files.columns if name != text]
+    split = project(files, *carried, header=header(text), lines=lines(text))
+    positions = ", ".join(f"int(array_position(header, {literal(name)}) - 1)" for name in names)
+    bound = project(split, *carried, "lines", positions=f"array({positions})")
+
+    body = f"slice(lines, 2, {'size(lines)' if row_limit is None else int(row_limit)})"
+    explode = "posexplode_outer" if keep_empty else "posexplode"
+    # The positions go through the generator, or Spark would work them out again for every record.
+    entries = f"{explode}(transform({body}, line -> struct(line, positions))) AS (line_no, entry)"
+    records = project(
+        bound.selectExpr(*map(quoted, carried), entries),
+        *carried,
+        record_no="line_no + 1L",
+        positions="entry.positions",
+        fields=fields("entry.line"),
+    )
+    picked = {name: f"get(fields, positions[{index}])" for index, name in enumerate(names)}
+    return project(records, *carried, "record_no", **picked)

@@ -1,6 +1,7 @@
 """What counts as a missing value, a date and an amount."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from claimrisk.functions.sql import literal, literals
 
@@ -13,6 +14,8 @@ MISSING_MARKERS = (
 # Days outside this range are placeholders, such as 9999-12-31.
 FIRST_DAY = "1678-01-01"
 LAST_DAY = "2261-12-31"
+ISO_DATES = ("yyyy-MM-dd",)
+_DAY_SECONDS = 86_400
 
 # Enough decimal places to write the smallest double without an exponent.
 _DOUBLE_PLACES = 340
@@ -43,14 +46,34 @@ def valid_date(text: str) -> str:
     return f"if({' AND '.join(checks)}, try_cast({text} AS date), NULL)"
 
 
-def as_iso_date(text: str, pattern: str) -> str:
-    """``text`` rewritten as yyyy-MM-dd if it follows the Spark datetime ``pattern``, and else left as it is."""
-    return f"coalesce(string(try_to_date({text}, {literal(pattern)})), {text})"
+def moment(text: str, formats: Sequence[str] = ISO_DATES) -> str:
+    """The seconds since 1970 that ``text`` names in the first Spark datetime format that it fits, else null.
+
+    The whole text must fit, with numbers in ASCII digits and as long as the format has them. There are no time zones.
+    """
+    patterns = [formats] if isinstance(formats, str) else formats
+    return f"coalesce({', '.join(_moment_in(text, pattern) for pattern in patterns)})"
+
+
+def _moment_in(text: str, pattern: str) -> str:
+    if pattern in ISO_DATES:
+        return f"unix_date({valid_date(text)}) * {_DAY_SECONDS}L"
+    shape = re.sub(r"'[^']*'|(.)\1*", _shape_of_field, pattern)
+    fitting = f"if({text} RLIKE {literal(rf'\A{shape}\z')}, {text} || ' Z', NULL)"
+    instant = f"try_to_timestamp({fitting}, {literal(pattern + ' X')})"
+    in_range = f"{instant} BETWEEN TIMESTAMP_LTZ '{FIRST_DAY} 00:00:00Z' AND TIMESTAMP_LTZ '{LAST_DAY} 23:59:59Z'"
+    return f"if({in_range}, unix_seconds({instant}), NULL)"
+
+
+def _shape_of_field(field: re.Match) -> str:
+    if field[0] in ("yyyy", "yy", "MM", "dd", "HH", "mm", "ss"):
+        return rf"\d{{{len(field[0])}}}"
+    return ".+?" if field[0].isalpha() else re.escape(field[0].strip("'"))
 
 
-def days_between(start_text: str, end_text: str) -> str:
-    """Whole days from one date to another: negative if the end comes first, null unless both are valid."""
-    return f"bigint(datediff({valid_date(end_text)}, {valid_date(start_text)}))"
+def days_between(start_text: str, end_text: str, formats: Sequence[str] = ISO_DATES) -> str:
+    """Elapsed days, rounded down: negative if the end comes first, null unless both dates are valid."""
+    return f"floor(({moment(end_text, formats)} - {moment(start_text, formats)}) / {_DAY_SECONDS})"
 
 
 def quarter_end(day: str) -> str:

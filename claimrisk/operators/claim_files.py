@@ -3,41 +3,18 @@
 from pyspark.sql import DataFrame
 
 from claimrisk.functions import csv_text
-from claimrisk.functions.sql import extend, literal, literals, project, quoted
+from claimrisk.functions.sql import extend, literals, project
 from claimrisk.functions.values import null_if_missing, readable_amount
 from claimrisk.schemas import CLAIM_SCHEMAS, INPATIENT_SCHEMA
 
 
 def parse_records(files: DataFrame, row_limit: int | None = None, keep_empty: bool = False) -> DataFrame:
-    """One row per record: the file's columns without its text, ``record_no`` from 1, and the 30 raw claim columns.
-
-    Fields bind by exact header name, file by file. A column is null where the header lacks it, the record ends early
-    or the value is missing or no readable amount. ``row_limit`` keeps the first records of each file. With
-    ``keep_empty``, a file without records gives one row whose ``record_no`` is null.
-    """
-    carried = [name for name in files.columns if name != "csv_text"]
-    split = project(files, *carried, header=csv_text.header("csv_text"), lines=csv_text.lines("csv_text"))
-    positions = ", ".join(f"int(array_position(header, {literal(name)}) - 1)" for name in INPATIENT_SCHEMA)
-    bound = project(split, *carried, "lines", positions=f"array({positions})")
-
-    body = f"slice(lines, 2, {'size(lines)' if row_limit is None else int(row_limit)})"
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    # The positions go through the generator, or Spark would work them out again for every record.
-    entries = f"{explode}(transform({body}, line -> struct(line, positions))) AS (line_no, entry)"
-    records = project(
-        bound.selectExpr(*map(quoted, carried), entries),
-        *carried,
-        record_no="line_no + 1L",
-        positions="entry.positions",
-        fields=csv_text.fields("entry.line"),
-    )
-
-    picked = {name: f"get(fields, positions[{index}])" for index, name in enumerate(INPATIENT_SCHEMA)}
+    """``csv_text.bind_records`` for the 30 raw claim columns. Missing values and unreadable amounts are null."""
     typed = {
         name: readable_amount(name) if kind == "double" else null_if_missing(name)
         for name, kind in INPATIENT_SCHEMA.items()
     }
-    return extend(project(records, *carried, "record_no", **picked), **typed)
+    return extend(csv_text.bind_records(files, "csv_text", list(typed), row_limit, keep_empty), **typed)
 
 
 def check_files(files: DataFrame) -> DataFrame:

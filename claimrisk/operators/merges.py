@@ -1,13 +1,14 @@
 """Rules for which rows of a ``StoredTable`` are current."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import aggregate, project, quoted
 from claimrisk.operators.joins import KEY_HASH, spread_join, with_key_hash
-from claimrisk.sources.versions import LOAD_NO
+
+LOAD_NO = "_load_no"
 
 
 def latest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (LOAD_NO,)) -> DataFrame:
@@ -27,6 +28,27 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.drop(LOAD_NO).distinct()
 
 
+class MergeRule:
+    """One of the rules above with its lists of columns, in a form that can be written as a file name and read again."""
+
+    _BY_NAME = {rule.__name__: rule for rule in (latest_row, latest_load, distinct_rows)}
+
+    def __init__(self, rule: Callable[..., DataFrame], *column_lists: Sequence[str]):
+        self._rule, self._column_lists = rule, column_lists
+
+    @classmethod
+    def parse(cls, text: str) -> "MergeRule":
+        """The rule that prints as ``text``."""
+        name, *column_lists = text.split("--")
+        return cls(cls._BY_NAME[name], *(columns.split("-") for columns in column_lists))
+
+    def __str__(self) -> str:
+        return "--".join([self._rule.__name__, *map("-".join, self._column_lists)])
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self._rule(rows, *self._column_lists)
+
+
 def fingerprint(*columns: str) -> str:
     """An aggregate that names a set of rows, whatever their order. It tells a new delivery from one seen before."""
     # A hash skips nulls, so it also has to be told where they are.

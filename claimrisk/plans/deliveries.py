@@ -31,7 +31,7 @@ def preview_claim_files(spark: SparkSession, data_dir: str, row_limit: int = 10)
 
 def prepare_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared claims from the delivered files. Absent columns and unreadable dates give a warning and null."""
-    files = delivered_files(spark, data_dir)
+    files = delivered_files(spark, data_dir, with_zero_bytes=True)
     lacking = aggregate(claim_files.absent_columns(files), ["column_name"], files="count(*)")
     for column, file_count in sorted(lacking.collect()):
         log.warning("%d delivered files lack the expected column %s", file_count, column)
@@ -43,9 +43,9 @@ def prepare_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each delivered file, and whether it is accepted. A file without any record is not."""
-    return claim_files.check_files(delivered_files(spark, data_dir))
+    return claim_files.check_files(delivered_files(spark, data_dir, with_zero_bytes=True))
 
 
 def validate_claim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected columns that each delivered file lacks."""
-    return claim_files.absent_columns(delivered_files(spark, data_dir))
+    return claim_files.absent_columns(delivered_files(spark, data_dir, with_zero_bytes=True))

@@ -4,12 +4,15 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import claimrisk
+
 MAX_PARALLEL_STEPS = 8
 
-DEFAULTS = {
+# The command line uses these. The library leaves them to whoever owns the session.
+RECOMMENDED_SETTINGS = {
     # Most jobs begin with the same feature build. Without stage numbers in their names, its generated classes can be
     # compiled and warmed up once per executor instead of once per job.
     "spark.sql.codegen.useIdInClassName": "false",
@@ -19,22 +22,21 @@ DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = DEFAULTS) -> list[str]:
-    """Set those of ``settings`` that the session leaves unset, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def send_code_with_tasks() -> None:
+    """Let tasks carry the little code they need, so that executors work without this package installed."""
+    cloudpickle.register_pickle_by_value(claimrisk)
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """``apply_defaults`` for the length of a block."""
-    applied = apply_defaults(spark, settings)
+    """For the length of a block, set those of ``settings`` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in applied:
+        for name in unset:
             spark.conf.unset(name)
 
 

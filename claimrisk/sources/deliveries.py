@@ -10,37 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import project, small_table, union_all
 from claimrisk.schemas import INPATIENT, OUTPATIENT, STAY_DATES
-from claimrisk.session import apply_defaults, spread_if_small
+from claimrisk.session import spread_if_small
 from claimrisk.sources.tables import file_format, stream_reader, watched_path
 
-DELIVERY_DDL = "file_name string, claim_type string, received_at timestamp_ntz, csv_text string"
-_BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_COLUMNS = {"file_name": "string", "claim_type": "string", "received_at": "timestamp_ntz", "csv_text": "string"}
+DELIVERY_DDL = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+_LANDING = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file."""
-    apply_defaults(spark)
+    """One row per delivered file, except for the ``zero_byte_files``."""
     if file_format(spark, path) == "parquet":
-        return spread_if_small(spark.read.schema(DELIVERY_DDL).parquet(path), "file_name")
-    files = spark.read.format("binaryFile").load(path)
-    # Spark lists files of zero bytes but gives them no row, and those are the ones that a check must reject.
-    listed = _as_deliveries(union_all([files.limit(0), _listing(files)]))
-    delivered = _as_deliveries(files)
-    return delivered.unionByName(listed.join(delivered, "file_name", "left_anti"))
+        return spread_if_small(spark.read.schema(DELIVERY_DDL).parquet(path).select(*_COLUMNS), "file_name")
+    return _as_deliveries(spark.read.load(path, **_LANDING))
 
 
 def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of ``read_deliveries`` as a stream. It does not see files of zero bytes in a landing folder."""
-    apply_defaults(spark)
+    """The rows of ``read_deliveries`` as a stream."""
     reader = stream_reader(spark, files_per_batch)
     if file_format(spark, path) == "parquet":
-        stream = reader.schema(DELIVERY_DDL).parquet(watched_path(spark, path))
+        stream = reader.schema(DELIVERY_DDL).parquet(watched_path(spark, path)).select(*_COLUMNS)
         return spread_if_small(stream, "file_name", sized_like=spark.read.schema(DELIVERY_DDL).parquet(path))
-    return _as_deliveries(reader.format("binaryFile").schema(_BINARY_FILE_DDL).load(watched_path(spark, path)))
+    return _as_deliveries(reader.load(watched_path(spark, path), **_LANDING))
 
 
-def _listing(files: DataFrame) -> DataFrame:
-    return small_table(files.sparkSession, [(unquote(uri),) for uri in files.inputFiles()], "path string")
+def zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
+    """Rows for the files of a landing folder that have no bytes, which Spark lists but does not read.
+
+    The folder's listing passes through Python here, so only the jobs that report such files ask for them.
+    """
+    if file_format(spark, path) == "parquet":
+        return small_table(spark, [], DELIVERY_DDL)
+    files = spark.read.load(path, **_LANDING)
+    listed = small_table(spark, [(unquote(uri),) for uri in files.inputFiles()], "path string")
+    return _as_deliveries(union_all([files.limit(0), listed])).join(_as_deliveries(files), "file_name", "left_anti")
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def first_file(spark: SparkSession, path: str) -> str | None:
+    """Some file that Spark would read at ``path``, at any depth. Stops listing as soon as it has one."""
+    filesystem, location = _locate(spark, path)
+
+    def files(entry) -> Iterator[str]:
+        if entry.isFile():
+            yield entry.getPath().toString()
+            return
+        children = filesystem.listStatusIterator(entry.getPath())
+        while children.hasNext():
+            child = children.next()
+            if not child.getPath().getName().startswith(("_", ".")):
+                yield from files(child)
+
+    return next((file for entry in filesystem.globStatus(location) or () for file in files(entry)), None)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not yet in use, creating the folders above it."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file and its folders. Fails if the file exists."""
     filesystem, location = _locate(spark, path)

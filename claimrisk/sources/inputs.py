@@ -5,12 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.functions.sql import extend, stack_named
-from claimrisk.functions.values import as_iso_date
-from claimrisk.schemas import CLAIM_DATES, CLAIM_SCHEMAS, INPUT_SCHEMAS, STAY_DATES
+from claimrisk.functions.sql import project, stack_named
+from claimrisk.schemas import CLAIM_SCHEMAS, INPUT_SCHEMAS
 from claimrisk.session import side_by_side
 from claimrisk.sources import filesystem
-from claimrisk.sources.tables import complete, file_format, read_table, stream_table
+from claimrisk.sources.tables import complete, read_table, stream_table
 from claimrisk.sources.workspace import stage
 
 
@@ -24,20 +23,12 @@ class Inputs:
     """The raw tables by name, opened on first use, with every expected column typed and missing values null.
 
     ``row_limit`` cuts each table on its own for a trial run, so claims may then name unknown providers and patients.
-    ``date_format`` is a Spark datetime pattern, for claims whose dates are not written as yyyy-MM-dd.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        paths: Mapping[str, str],
-        row_limit: int | None = None,
-        date_format: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], row_limit: int | None = None):
         self.spark = spark
         self.paths = paths
         self._row_limit = row_limit
-        self._date_format = date_format
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -64,8 +55,8 @@ class Inputs:
         return {name: self[name] for name in names}
 
     def claims(self, *claim_types: str) -> DataFrame:
-        """The named claim tables, or both, stacked and marked with their ``claim_type``."""
-        return stack_named(self.tables(*(claim_types or CLAIM_SCHEMAS)), "claim_type")
+        """The expected columns of the named claim tables, or of both, stacked and marked with their ``claim_type``."""
+        return _stacked(self.tables(*(claim_types or CLAIM_SCHEMAS)))
 
     def year(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Providers, ``claims`` and beneficiaries: what a feature table is built from."""
@@ -78,7 +69,7 @@ class Inputs:
         for name in claim_types or CLAIM_SCHEMAS:
             path, schema = self.paths[name], CLAIM_SCHEMAS[name]
             streams[name] = complete(stream_table(self.spark, path, schema, files_per_batch), schema, path)
-        return stack_named(streams, "claim_type")
+        return _stacked(streams)
 
     def _open(self, name: str) -> DataFrame:
         path, schema = self.paths[name], INPUT_SCHEMAS[name]
@@ -86,10 +77,13 @@ class Inputs:
         if not set(schema) & set(table.columns):
             raise ValueError(f"The {name} input at {path} is empty or has none of the expected columns.")
         table = complete(table, schema, path)
-        if self._date_format:
-            dates = [column for column in CLAIM_DATES + STAY_DATES if column in schema]
-            table = extend(table, **{column: as_iso_date(column, self._date_format) for column in dates})
-        # Jobs scan a table several times. Staging parses CSV once, and lets all scans of a limit see the same rows.
-        if self._row_limit is not None:
-            return stage(table.limit(self._row_limit))
-        return stage(table) if file_format(self.spark, path) == "csv" else table
+        # Jobs scan a table several times, and staging lets all scans of a limit see the same rows.
+        return table if self._row_limit is None else stage(table.limit(self._row_limit))
+
+
+def _stacked(claims: Mapping[str, DataFrame]) -> DataFrame:
+    expected = {
+        name: table if table.columns == list(CLAIM_SCHEMAS[name]) else project(table, *CLAIM_SCHEMAS[name])
+        for name, table in claims.items()
+    }
+    return stack_named(expected, "claim_type")

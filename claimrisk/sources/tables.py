@@ -1,34 +1,39 @@
 """Tables in Parquet or CSV, bound to a schema by column name."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from claimrisk.functions.sql import extend, project, quoted
-from claimrisk.functions.values import null_if_missing, plain_decimal
+from claimrisk.functions.sql import project, quoted
+from claimrisk.functions.values import null_if_missing
 from claimrisk.schemas import Schema
-from claimrisk.session import apply_defaults
 from claimrisk.sources import filesystem
-from claimrisk.sources.versions import current_path, new_version
+from claimrisk.sources.csv_files import read_csv, stream_csv
+from claimrisk.sources.outputs import DATA, has_output
+from claimrisk.sources.versions import TABLE, StoredTable
 
 log = logging.getLogger(__name__)
 
-# Quotes are escaped by doubling, a backslash is plain text and white space is data.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# Spark binds all parts of a table to the first header. Without `enforceSchema` it fails on a part that differs.
-_CSV_READING = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
-
 # Unless told otherwise, a stream works off a backlog in micro-batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
 
+_CSV_NAME = re.compile(r"([^.]*|.*\.(csv|txt|dat))(\.(gz|bz2|zst))?", re.IGNORECASE)
+
 
 def file_format(spark: SparkSession, path: str) -> str:
-    """'parquet' for a Parquet file or a folder of them, else 'csv'. Fails if nothing is at ``path``."""
+    """'parquet' or 'csv', going by a file at any depth of ``path``. Fails if it is neither, or if nothing is there."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No input at {path}.")
-    is_parquet = path.rstrip("/").endswith(".parquet") or filesystem.exists(spark, f"{path}/*.parquet")
-    return "parquet" if is_parquet else "csv"
+    file = filesystem.first_file(spark, path)
+    if file is None:
+        return "parquet" if path.rstrip("/").endswith(".parquet") else "csv"
+    if file.endswith(".parquet") or filesystem.first_bytes(spark, file, 4) == b"PAR1":
+        return "parquet"
+    if _CSV_NAME.fullmatch(file.rpartition("/")[2]):
+        return "csv"
+    raise ValueError(f"{file} is neither Parquet nor CSV.")
 
 
 def conform(frame: DataFrame, schema: Schema) -> DataFrame:
@@ -61,33 +66,23 @@ def complete(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
     return project(frame, **expected, **{name: quoted(name) for name in frame.columns if name.lower() not in taken})
 
 
-def _scan(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    apply_defaults(spark)
-    return spark.read.parquet(path) if kind == "parquet" else _scan_csv(spark, path)
-
-
-def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A file can be cut up between tasks only if no field holds a line break, so large files are searched for one."""
-    by_file, lines = spark.read.options(**_CSV_READING).csv(path), spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= by_file.rdd.getNumPartitions():
-        return by_file
-    unclosed = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-    return spark.read.options(**_CSV_READING).csv(path, multiLine=False) if unclosed.isEmpty() else by_file
-
-
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a Parquet table, CSV with a header or the current version of a written output; see ``conform``."""
-    path = current_path(spark, path)
-    return conform(_scan(spark, path, file_format(spark, path)), schema)
+    """Read Parquet, CSV with a header, or the whole table that a job keeps in its output folder; see ``conform``."""
+    if has_output(spark, path):
+        path = f"{path}/{DATA}"
+    elif filesystem.exists(spark, f"{path}/{TABLE}/_*"):
+        path = f"{path}/{TABLE}"
+    if stored := StoredTable.open(spark, path):
+        return conform(stored.read(), schema)
+    return conform(spark.read.parquet(path) if file_format(spark, path) == "parquet" else read_csv(spark, path), schema)
 
 
 def stream_table(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of ``read_table`` as a stream that picks up new files. ``path`` must hold a first file."""
-    kind = file_format(spark, path)
-    reader = stream_reader(spark, files_per_batch).format(kind).schema(_scan(spark, path, kind).schema)
-    if kind == "csv":
-        reader = reader.options(**_CSV_READING)
-    return conform(reader.load(watched_path(spark, path)), schema)
+    """Parquet or CSV files as a stream that picks up new ones. ``path`` must hold a first file."""
+    reader = stream_reader(spark, files_per_batch)
+    if file_format(spark, path) == "parquet":
+        return conform(reader.schema(spark.read.parquet(path).schema).parquet(watched_path(spark, path)), schema)
+    return conform(stream_csv(spark, reader, watched_path(spark, path)), schema)
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -100,23 +95,3 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStrea
 def watched_path(spark: SparkSession, path: str) -> str:
     """``path`` in a form that the file source takes. It refuses a single file, but not a glob that matches one."""
     return f"{path[:-1]}[{path[-1]}]" if filesystem.is_file(spark, path) else path
-
-
-def write_csv(frame: DataFrame, folder: str) -> str:
-    """Write CSV parts with a header as the new version of ``folder``, replacing earlier output for every reader.
-
-    Returns the subfolder with the parts, which is the thing to hand to other tools.
-    """
-    amounts = {name: plain_decimal(quoted(name)) for name, kind in frame.dtypes if kind == "double"}
-    with new_version(frame.sparkSession, folder, "csv") as version:
-        extend(frame, **amounts).write.options(**_CSV_DIALECT, lineSep="\n").csv(version.path)
-    log.info("Wrote %s", version.path)
-    return version.path
-
-
-def write_parquet(frame: DataFrame, folder: str) -> str:
-    """Like ``write_csv``, in Parquet."""
-    with new_version(frame.sparkSession, folder, "parquet") as version:
-        frame.write.parquet(version.path)
-    log.info("Wrote %s", version.path)
-    return version.path

@@ -1,4 +1,4 @@
-"""Outputs that change all at once or not at all.
+"""Models and growing tables, which change all at once or not at all.
 
 Every write goes to a new subfolder and counts only once an empty marker of the same name stands in ``_committed``.
 Nothing is overwritten or deleted, so a stop at any point leaves the last committed state readable. A folder takes one
@@ -7,16 +7,19 @@ writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import extend
+from claimrisk.operators.merges import LOAD_NO, MergeRule
 from claimrisk.sources import filesystem
 
-LOAD_NO = "_load_no"
+# The subfolder of its output folder in which a job keeps its growing table.
+TABLE = "table"
+_RULE = "_merge_rule"
 _MARKERS = "_committed"
 _COMPACTED = "_compacted"
 
@@ -37,11 +40,11 @@ def committed_versions(spark: SparkSession, folder: str) -> list[Version]:
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str, name: str) -> Iterator[Version]:
-    """A place to write the next version of ``folder``, committed if the block ends without an error."""
+def new_version(spark: SparkSession, folder: str, name: str, earlier: Sequence[Version]) -> Iterator[Version]:
+    """A place to write the version after the ``earlier`` ones, committed if the block ends without an error."""
     if not re.fullmatch(r"[\w.-]+", name):
         raise ValueError(f"A version name takes letters, digits, '_', '.' and '-' only, not {name!r}.")
-    number = max((version.number for version in committed_versions(spark, folder)), default=0) + 1
+    number = max((version.number for version in earlier), default=0) + 1
     marker = f"{number:06d}-{uuid.uuid4().hex[:8]}-{name}"
     yield Version(number, name, f"{folder}/{marker}")
     filesystem.create_marker(spark, f"{folder}/{_MARKERS}/{marker}")
@@ -58,7 +61,7 @@ class StoredTable:
 
     A load only adds files. ``merge`` turns the rows of all loads, each marked with its ``_load_no``, into the current
     rows when the table is read; a load by itself must not need it. Once more than ``max_loads`` have piled up they are
-    merged into one.
+    merged into one. A ``MergeRule`` is stored with the table, so that ``open`` needs nothing but the folder.
     """
 
     def __init__(
@@ -72,10 +75,19 @@ class StoredTable:
         self.folder = folder
         self._merge = merge
         self._max_loads = max_loads
+        self._versions = committed_versions(spark, folder)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "StoredTable | None":
+        """The table in ``folder`` with the rule that it was stored with; None if the folder holds no loads."""
+        if not filesystem.exists(spark, f"{folder}/{_MARKERS}"):
+            return None
+        rules = filesystem.list_names(spark, f"{folder}/{_RULE}")
+        return cls(spark, folder, MergeRule.parse(rules[0]) if rules else None)
 
     def loads(self) -> list[str]:
         """The names of the loads applied so far, oldest first."""
-        return [version.name for version in committed_versions(self.spark, self.folder) if version.name != _COMPACTED]
+        return [version.name for version in self._versions if version.name != _COMPACTED]
 
     def apply(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` as the load ``name``, unless a load of that name has been applied."""
@@ -95,19 +107,16 @@ class StoredTable:
         """The current rows together with those that they have replaced and that are still stored. Needs no shuffle."""
         return self._scan(self._live_versions()).drop(LOAD_NO)
 
-    def read_loads(self, *names: str) -> DataFrame:
-        """The rows of some loads, as they were applied."""
-        versions = committed_versions(self.spark, self.folder)
-        return self._scan([version for version in versions if version.name in names]).drop(LOAD_NO)
-
     def _write(self, name: str, rows: DataFrame) -> None:
-        with new_version(self.spark, self.folder, name) as version:
+        if isinstance(self._merge, MergeRule) and not filesystem.exists(self.spark, f"{self.folder}/{_RULE}/*"):
+            filesystem.create_marker(self.spark, f"{self.folder}/{_RULE}/{self._merge}")
+        with new_version(self.spark, self.folder, name, self._versions) as version:
             extend(rows, **{LOAD_NO: str(version.number)}).write.parquet(version.path)
+        self._versions.append(version)
 
     def _live_versions(self) -> list[Version]:
-        versions = committed_versions(self.spark, self.folder)
-        first = max((version.number for version in versions if version.name == _COMPACTED), default=0)
-        return [version for version in versions if version.number >= first]
+        first = max((version.number for version in self._versions if version.name == _COMPACTED), default=0)
+        return [version for version in self._versions if version.number >= first]
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:

@@ -38,6 +38,22 @@ def test_no_date_with_one_or_two_wrong_characters_passes(spark):
     assert evaluate(spark, values.valid_date("x"), texts) == [calendar.get(text) for text in texts]
 
 
+def test_dates_fit_a_format_in_full_and_elapsed_days_round_down_in_any_zone(spark, settings):
+    settings({"spark.sql.session.timeZone": "America/New_York"})
+    days = {"03/12/2023": -1, "20230313": 0, "2023-03-13 02:30:00": 1, "2023-03-13 02:29:59": 0}
+    bad = [
+        "3/12/2023",
+        "03/12/+02023",
+        " 20230313",
+        "20230230",
+        "99991231",
+        "2023-03-13 24:00:00",
+        "2023-03-13 23:59:60",
+    ]
+    length = values.days_between("'2023-03-12 02:30:00'", "x", ["MM/dd/yyyy", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss"])
+    assert evaluate(spark, length, [*days, *bad]) == [*days.values(), *[None] * len(bad)]
+
+
 def test_days_between_keeps_negative_lengths(spark):
     ends = ["2023-03-01", "2023-02-27", "2023-02-20", "junk"]
     assert evaluate(spark, values.days_between("'2023-02-27'", "x"), ends) == [2, 0, -7, None]

@@ -10,8 +10,9 @@ from claimrisk.operators import merges
 from claimrisk.plans.preparation import export_claims_csv
 from claimrisk.schemas import OUTPATIENT_SCHEMA
 from claimrisk.session import temporary_defaults
-from claimrisk.sources import workspace
-from claimrisk.sources.tables import read_table, write_parquet
+from claimrisk.sources import filesystem, workspace
+from claimrisk.sources.outputs import write_parquet
+from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import StoredTable
 from tests.helpers import assert_as_stated, rows_of
 
@@ -27,22 +28,22 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), {})) == [(0,), (1,)]
 
 
-def test_exporting_twice_gives_the_rows_once_and_spares_other_files(spark, awkward_dir, tmp_path):
+def test_exporting_twice_gives_any_reader_the_rows_once_and_spares_other_files(spark, awkward_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for _ in range(2):
         export_claims_csv(spark, awkward_dir, str(tmp_path))
-    assert_as_stated(read_table(spark, str(tmp_path), OUTPATIENT_SCHEMA), "export_claims_csv", awkward_dir)
+    rows = assert_as_stated(read_table(spark, str(tmp_path), OUTPATIENT_SCHEMA), "export_claims_csv", awkward_dir)
+    plain = partial(
+        spark.read.csv, header=True, escape='"', multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
+    )
+    assert plain(f"{tmp_path}/data").count() == plain(str(tmp_path)).count() == len(rows)
     assert (tmp_path / "notes.txt").exists()
 
 
-@pytest.mark.parametrize(("note", "is_cut"), [('a, ""b""', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_csv_file_is_cut_up_unless_a_field_holds_a_line_break(spark, settings, tmp_path, note, is_cut):
-    settings({"spark.sql.files.maxPartitionBytes": "1kb"})
-    path = tmp_path / "notes.csv"
-    path.write_bytes(("\ufeffid,note\n" + "".join(f'{number},"{note}"\n' for number in range(500))).encode())
-    table = read_table(spark, str(path), {"id": "int"})
-    assert rows_of(table) == [(number, note.replace('""', '"')) for number in range(500)]
-    assert (table.rdd.getNumPartitions() > 1) == is_cut
+def test_a_data_folder_of_someone_else_is_never_replaced(spark, tmp_path):
+    (tmp_path / "data").mkdir()
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        write_parquet(spark.range(2), str(tmp_path))
 
 
 def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
@@ -56,11 +57,12 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (5,)]
 
 
-def test_compaction_changes_no_row(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), partial(merges.latest_row, keys=["key"]), max_loads=2)
+def test_compaction_changes_no_row_for_any_reader(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), merges.MergeRule(merges.latest_row, ["key"]), max_loads=2)
     for load in range(5):
         rows = [("shared", load), (f"own {load}", load)]
         table.apply(f"load-{load}", small_table(spark, rows, "key string, value int"))
+        assert rows_of(read_table(spark, str(tmp_path), {})) == rows_of(table.read())
     assert rows_of(table.read()) == [*((f"own {load}", load) for load in range(5)), ("shared", 4)]
     assert not any("load-0" in path for path in table.read().inputFiles())
     assert len(table.loads()) == 5
@@ -73,6 +75,13 @@ def test_staged_results_go_to_the_configured_folder(spark, tmp_path):
     assert workspace.shared_folder(spark).removeprefix("file:") in workspace.stage(spark.range(1)).inputFiles()[0]
 
 
+def test_temporary_tables_go_at_the_end_of_their_block(spark):
+    with workspace.temporary_tables(spark) as store:
+        file = store(spark.range(1)).inputFiles()[0]
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = mock.Mock()
