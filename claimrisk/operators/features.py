@@ -6,7 +6,6 @@ are found under keys that include the id, so a provider with a third of all clai
 
 from collections.abc import Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,48 +13,10 @@ from claimrisk.functions.recodes import known_label
 from claimrisk.functions.sql import aggregate, extend, literals, project, quoted, union_all
 from claimrisk.functions.values import quarter_end, valid_date
 from claimrisk.operators import tallies
-from claimrisk.operators.joins import KEY_HASH, spread_join, with_key_hash
+from claimrisk.operators.joins import KEY_HASH, with_key_hash
 from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries
 from claimrisk.operators.tallies import BY_PROVIDER
-from claimrisk.schemas import (
-    BENEFICIARY_FEATURES,
-    BENEFICIARY_SCHEMA,
-    CLAIM_SCHEMAS,
-    FEATURES,
-    IDS,
-    INPATIENT,
-    LABEL,
-    PATIENTS,
-    Feature,
-    Statistic,
-    by_source,
-)
-
-# Up to this many beneficiary rows of one person may multiply in the join with that person's providers.
-MAX_ROWS_PER_PERSON = 32
-
-_AGGREGATES = {
-    Statistic.TOTAL: "coalesce(sum({}), 0)",
-    Statistic.MEAN: "avg({})",
-    # The second argument makes the smallest value win a tie.
-    Statistic.MODE: "bigint(mode({}, true))",
-}
-
-
-class _Timeline(NamedTuple):
-    """The moments at which features are taken, as two SQL expressions.
-
-    ``day`` dates a claim row, and ``as_of`` gives the moment or generates several. The defaults put all claims and one
-    moment at the same time, so that everything counts. With several moments, ``as_of`` belongs among the ``keys``.
-    """
-
-    day: str = "0"
-    as_of: str = "0"
-    keys: Sequence[str] = BY_PROVIDER
-
-    def counted(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every moment that is not before its ``day``."""
-        return extend(rows, as_of=self.as_of).where("day <= as_of")
+from claimrisk.schemas import CLAIM_SCHEMAS, FEATURES, IDS, INPATIENT, LABEL, PATIENTS, Feature, by_source
 
 
 def provider_features(
@@ -68,67 +29,65 @@ def provider_features(
 
     A provider without claims has distinct counts of 0. Any other feature with nothing to go on is null.
     """
-    return join_blocks(providers, _blocks(claims, features, beneficiaries, _Timeline()), features)
+    return feature_table(providers, blocks(prepare_claims(claims), features, beneficiaries), features)
 
 
-def _blocks(
-    claims: DataFrame, features: Sequence[Feature], beneficiaries: DataFrame | None, timeline: _Timeline
-) -> list[DataFrame]:
-    """One table per source of ``features``, keyed by the timeline's keys and their hash."""
-    prepared = prepare_claims(extend(claims, day=timeline.day)).where("Provider IS NOT NULL")
-    # The distinct ids and the patients both start from these visits, and Spark reuses their shuffle.
-    first_days = {kind: f"min(day) FILTER (WHERE claim_type = '{kind}')" for kind in CLAIM_SCHEMAS}
-    visits = extend(aggregate(prepared, ["Provider", "BeneID"], **first_days), day=f"least({', '.join(first_days)})")
+def blocks(prepared: DataFrame, features: Sequence[Feature], beneficiaries: DataFrame | None) -> list[DataFrame]:
+    """One table per source of ``features``, keyed by ``Provider`` and its hash."""
+    tallied = _tallies(extend(prepared, period="0"), features, beneficiaries, BY_PROVIDER)
+    return [tallies.read_off(tallied[source], own) for source, own in by_source(features).items()]
 
-    blocks = []
+
+def _tallies(
+    prepared: DataFrame, features: Sequence[Feature], beneficiaries: DataFrame | None, keys: Sequence[str]
+) -> dict[str, DataFrame]:
+    """The tallies of each source. A claim id or a patient counts in the first ``period`` in which the provider has it.
+
+    Claim ids, patients and the other measures are three scans that have no column in common but the provider.
+    """
+    prepared = prepared.where("Provider IS NOT NULL")
+    first_periods = {kind: f"min(period) FILTER (WHERE claim_type = '{kind}')" for kind in CLAIM_SCHEMAS}
+    visits = aggregate(prepared, ["Provider", "BeneID"], **first_periods)
+    visits = extend(visits, period=f"least({', '.join(first_periods)})", patients="int(BeneID IS NOT NULL)")
+    # The ids and the patients both start here. This filter makes them need the same columns, and so share one shuffle.
+    visits = visits.where("period IS NOT NULL")
+
+    tallied = {}
     for source, own in by_source(features).items():
         if source == IDS:
-            blocks.append(_block(_distinct_ids(prepared, visits, timeline), own, timeline.keys))
+            tallied[source] = tallies.tally(_distinct_ids(prepared, visits), own, keys)
         elif source == PATIENTS:
-            blocks.append(_patient_block(visits, beneficiaries, timeline))
+            tallied[source] = tallies.tally_patients(visits, beneficiaries, keys)
         else:
-            blocks.append(_block(timeline.counted(prepared.where(f"claim_type = '{source}'")), own, timeline.keys))
-    return blocks
+            tallied[source] = tallies.tally(prepared.where(f"claim_type = '{source}'"), own, keys)
+    return tallied
 
 
-def _block(rows: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
-    statistics = {feature.name: _AGGREGATES[feature.statistic].format(feature.measure) for feature in features}
-    return aggregate(with_key_hash(rows, keys), [KEY_HASH, *keys], **statistics)
-
-
-def _distinct_ids(prepared: DataFrame, visits: DataFrame, timeline: _Timeline) -> DataFrame:
-    """One row per provider and distinct claim id or patient, with a 1 in each measure that it adds to."""
+def _distinct_ids(prepared: DataFrame, visits: DataFrame) -> DataFrame:
+    """Rows for each provider's distinct claim ids and patients, with a 1 in each measure that they add to."""
     typed = extend(prepared.where("ClaimID IS NOT NULL"), inpatient_claims=f"int(claim_type = '{INPATIENT}')")
-    claims = aggregate(typed, ["Provider", "ClaimID", "inpatient_claims"], day="min(day)")
-    claims = extend(timeline.counted(claims), outpatient_claims="1 - inpatient_claims")
-    seen_as = {f"{kind}_patients": f"int({kind} <= as_of AND BeneID IS NOT NULL)" for kind in CLAIM_SCHEMAS}
-    return union_all([claims, extend(timeline.counted(visits), **seen_as)])
+    claims = aggregate(typed, ["Provider", "ClaimID", "inpatient_claims"], period="min(period)")
+    # A patient may come for the two types of claim in different periods.
+    kinds = ", ".join(CLAIM_SCHEMAS)
+    dated = extend(visits, first="period", period=f"explode(array_union(array(period), array(greatest({kinds}))))")
+    seen_as = {f"{kind}_patients": f"if({kind} = period, patients, 0)" for kind in CLAIM_SCHEMAS}
+    patients = extend(dated, pairs="int(period = first)", **seen_as)
+    return union_all([extend(claims, outpatient_claims="1 - inpatient_claims"), patients])
 
 
-def _patient_block(visits: DataFrame, beneficiaries: DataFrame, timeline: _Timeline) -> DataFrame:
-    """A patient counts once per beneficiary row, or once if unknown."""
-    visits = project(visits, "Provider", "BeneID", "day", patients="int(BeneID IS NOT NULL)")
-    beneficiaries = beneficiaries.drop(*(name for name in beneficiaries.columns if name not in BENEFICIARY_SCHEMA))
-    rows_per_person = aggregate(beneficiaries, ["BeneID"], rows="count(BeneID)")
-    if aggregate(rows_per_person, crowded=f"max(rows) > {MAX_ROWS_PER_PERSON}").first().crowded:
-        patients = tallies.tally_patients(timeline.counted(visits), beneficiaries, timeline.keys)
-        return tallies.read_off(patients, BENEFICIARY_FEATURES, timeline.keys)
-    patients = spread_join(visits, beneficiaries, ["BeneID"], "left")
-    return _block(timeline.counted(patients), BENEFICIARY_FEATURES, timeline.keys)
+def joined_blocks(tables: Sequence[DataFrame], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """The rows of the first table with the columns of all. Blocks are partitioned by their hash and keys already."""
+    return reduce(lambda left, right: left.join(right.hint("merge"), [KEY_HASH, *keys], "left"), tables)
 
 
-def join_blocks(
+def feature_table(
     providers: DataFrame | None,
-    blocks: Sequence[DataFrame],
+    tables: Sequence[DataFrame],
     features: Sequence[Feature],
     keys: Sequence[str] = BY_PROVIDER,
 ) -> DataFrame:
-    """The rows of ``providers``, or else of the first block, with the ``features`` that the blocks hold.
-
-    The blocks are already partitioned by their ``KEY_HASH`` and keys, so a merge join shuffles only ``providers``.
-    """
-    tables = blocks if providers is None else [with_key_hash(providers, keys), *blocks]
-    joined = reduce(lambda left, right: left.join(right.hint("merge"), [KEY_HASH, *keys], "left"), tables)
+    """The rows of ``providers``, or else of the first of some blocks, with the ``features`` that the blocks hold."""
+    joined = joined_blocks(tables if providers is None else [with_key_hash(providers, keys), *tables], keys)
     values = {own.name: f"coalesce({own.name}, 0)" if own.source == IDS else own.name for own in features}
     return project(joined, *(keys if providers is None else providers.columns), **values)
 
@@ -145,24 +104,32 @@ def model_input(providers: DataFrame, claims: DataFrame, beneficiaries: DataFram
 
 def training_input_with_gaps(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """The table that a model learns from, before ``fill_gaps``: a 0/1 label, and only known disease codes count."""
-    labelled = project(providers, "Provider", **{LABEL: known_label()})
-    return provider_features(claims, FEATURES, recode_beneficiaries(beneficiaries, strict=True), labelled)
+    return provider_features(claims, FEATURES, recode_beneficiaries(beneficiaries, strict=True), coded_list(providers))
+
+
+def coded_list(providers: DataFrame) -> DataFrame:
+    """``Provider`` and its label as 0, 1 or null."""
+    return project(providers, "Provider", **{LABEL: known_label()})
 
 
 def model_input_by_quarter(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """``model_input`` as it stood at the ``quarter_end`` of every quarter in which a claim starts.
 
-    All quarters come from one build. A distinct id is dated by its first claim, and a row is repeated for the quarters
-    that it counts in only after all joins, right where a task folds it into sums and histograms.
+    Claims are tallied once, by provider and quarter. Only the tallies are then repeated for the later quarters.
     """
     quarter = quarter_end(valid_date("ClaimStartDt"))
     # The range of valid dates bounds this list.
     found = project(claims.select("ClaimStartDt").distinct(), day=quarter).dropna().distinct().collect()
     each_quarter = f"explode(cast(array({literals(sorted(str(row.day) for row in found))}) AS array<date>))"
-    timeline = _Timeline(day=valid_date("ClaimStartDt"), as_of=each_quarter, keys=("Provider", "as_of"))
-    blocks = _blocks(claims, FEATURES, recode_beneficiaries(beneficiaries), timeline)
-    history = join_blocks(project(providers, "Provider", as_of=each_quarter), blocks, FEATURES, timeline.keys)
-    return fill_gaps(history).withColumnRenamed("as_of", "quarter_end")
+    prepared = prepare_claims(extend(claims, period=quarter)).where("period IS NOT NULL")
+    tallied = _tallies(prepared, FEATURES, recode_beneficiaries(beneficiaries), ("Provider", "period"))
+
+    keys = ("Provider", "quarter_end")
+    so_far = [
+        tallies.read_off(extend(tallied[source], quarter_end=each_quarter).where("period <= quarter_end"), own, keys)
+        for source, own in by_source(FEATURES).items()
+    ]
+    return fill_gaps(feature_table(project(providers, "Provider", quarter_end=each_quarter), so_far, FEATURES, keys))
 
 
 def align(table: DataFrame, features: Sequence[str], kept: Sequence[str] = BY_PROVIDER) -> DataFrame:

@@ -1,10 +1,12 @@
 """Row-by-row preparation of the raw inputs. Nothing here shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.recodes import condition_flag, fraud_label, renal_flag
-from claimrisk.functions.sql import extend, project
-from claimrisk.functions.values import days_between, filled_slots
+from claimrisk.functions.sql import extend, project, quoted
+from claimrisk.functions.values import ISO_DATES, days_between, filled_slots
 from claimrisk.schemas import (
     CLAIM_DATES,
     CONDITIONS,
@@ -40,28 +42,38 @@ _PUBLISHED_NAMES = {
 }
 
 
-def prepare_claims(claims: DataFrame) -> DataFrame:
+def prepare_claims(claims: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
     """Reduce raw claims, marked with ``claim_type``, to ids, amounts, lengths in days and numbers of codes.
 
     Columns that are no part of a raw claim pass through after ``PREPARED_COLUMNS``.
     """
-    stay = days_between(*STAY_DATES) if set(STAY_DATES) <= set(claims.columns) else "bigint(NULL)"
-    measured = extend(
-        claims,
-        hospital_days=f"if(claim_type = '{INPATIENT}', {stay}, NULL)",
-        claim_days=days_between(*CLAIM_DATES),
-        disease_count=filled_slots(slot for slot in DIAGNOSIS_SLOTS if slot in claims.columns),
-        treatment_count=filled_slots(slot for slot in PROCEDURE_SLOTS if slot in claims.columns),
-    )
-    extras = [name for name in claims.columns if name not in (*INPATIENT_SCHEMA, *PREPARED_COLUMNS)]
-    return project(measured, *PREPARED_COLUMNS, *extras)
-
-
-def with_type_prefix(prepared: DataFrame, claim_type: str) -> DataFrame:
-    """Prepared claims of one type under their ``IP_`` or ``OP_`` column names."""
-    unused = ["claim_type"] if claim_type == INPATIENT else ["claim_type", "hospital_days"]
-    prefix = _PREFIXES[claim_type]
-    return prepared.drop(*unused).withColumnsRenamed({old: prefix + new for old, new in _PUBLISHED_NAMES.items()})
+    measures = _measures(claims.columns, date_formats)
+    measures["hospital_days"] = f"if(claim_type = '{INPATIENT}', {measures['hospital_days']}, NULL)"
+    extras = {name: quoted(name) for name in claims.columns if name not in (*INPATIENT_SCHEMA, *PREPARED_COLUMNS)}
+    return project(claims, "claim_type", *CLAIM_IDS, *CLAIM_AMOUNTS, **measures, **extras)
+
+
+def published_claims(claims: DataFrame, claim_type: str, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
+    """Raw claims of one type, prepared and under their ``IP_`` or ``OP_`` column names.
+
+    All other columns follow, whatever they are called, except for one that has a name of the result.
+    """
+    values = {name: name for name in ("ClaimID", *CLAIM_AMOUNTS)} | _measures(claims.columns, date_formats)
+    if claim_type != INPATIENT:
+        del values["hospital_days"]
+    published = {_PREFIXES[claim_type] + _PUBLISHED_NAMES[name]: value for name, value in values.items()}
+    taken = {name.lower() for name in (*INPATIENT_SCHEMA, *published)}
+    extras = {name: quoted(name) for name in claims.columns if name.lower() not in taken}
+    return project(claims, "Provider", "BeneID", **published, **extras)
+
+
+def _measures(columns: Sequence[str], date_formats: Sequence[str]) -> dict[str, str]:
+    return {
+        "hospital_days": days_between(*STAY_DATES, date_formats) if set(STAY_DATES) <= set(columns) else "bigint(NULL)",
+        "claim_days": days_between(*CLAIM_DATES, date_formats),
+        "disease_count": filled_slots(slot for slot in DIAGNOSIS_SLOTS if slot in columns),
+        "treatment_count": filled_slots(slot for slot in PROCEDURE_SLOTS if slot in columns),
+    }
 
 
 def recode_beneficiaries(beneficiaries: DataFrame, strict: bool = False) -> DataFrame:

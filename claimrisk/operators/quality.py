@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import aggregate, extend, literal, literals, project, quoted, stack_named, union_all
-from claimrisk.functions.values import valid_date
+from claimrisk.functions.values import ISO_DATES, moment
 from claimrisk.operators.joins import possible_repeats, spread_join
 from claimrisk.schemas import CLAIM_DATES, CLAIM_SCHEMAS, REIMBURSED, STAY_DATES
 
@@ -35,9 +35,9 @@ def gap_and_zero_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return count_by_column(table, columns, null_count="<column> IS NULL", zero_count="<column> = 0").drop("row_count")
 
 
-def date_failures(claims: Mapping[str, DataFrame]) -> DataFrame:
+def date_failures(claims: Mapping[str, DataFrame], formats: Sequence[str] = ISO_DATES) -> DataFrame:
     """Per named table of raw claims and date column: the values that are missing, dates, and present but no dates."""
-    conditions = {"missing_count": "<column> IS NULL", "parsed_count": f"{valid_date('<column>')} IS NOT NULL"}
+    conditions = {"missing_count": "<column> IS NULL", "parsed_count": f"{moment('<column>', formats)} IS NOT NULL"}
     counts = {
         name: count_by_column(table, [day for day in CLAIM_DATES + STAY_DATES if day in table.columns], **conditions)
         for name, table in claims.items()

@@ -16,7 +16,6 @@ from claimrisk.operators.prepare import CLAIM_MEASURE_BITS
 from claimrisk.schemas import BENEFICIARY_FEATURES, CLAIM_SCHEMAS, IDS, PATIENTS, Feature, Statistic, by_source
 
 BY_PROVIDER = ("Provider",)
-SIGHTING = ("Provider", "measure", "id")
 
 
 def _ballots(features: Sequence[Feature]) -> list[str]:
@@ -47,18 +46,22 @@ def add_up(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str]
     return aggregate(tallies, [*keys, *_ballots(features)], **_added_counters(features))
 
 
-def read_off(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
-    """One row of ``features`` per key, with its ``KEY_HASH``. A mean or mode with nothing to go on is null.
+def _votes(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> tuple[DataFrame, str]:
+    """One *ballot* per mode, in which each tally votes for its ``choice`` with its number of rows.
 
-    There is one *ballot* per mode, in which each tally votes for its value with its number of rows. Counts and sums
-    travel with the votes and are read off the first ballot, so that one shuffle serves all features.
+    Counts and sums travel with the votes, so that one shuffle serves all features. The filter clause that comes with
+    the rows lets an aggregate see them once.
     """
-    rows, keys = with_key_hash(tallies, keys), [KEY_HASH, *keys]
     ballots = _ballots(features)
-    if ballots:
-        votes = rows.repartition(*keys).selectExpr("*", f"posexplode(array({', '.join(ballots)})) AS (ballot, choice)")
-        rows = aggregate(votes, [*keys, "ballot", "choice"], **_added_counters(features))
-    once = "FILTER (WHERE ballot = 0)" if ballots else ""
+    if not ballots:
+        return tallies, ""
+    votes = tallies.repartition(*keys).selectExpr("*", f"posexplode(array({', '.join(ballots)})) AS (ballot, choice)")
+    return aggregate(votes, [*keys, "ballot", "choice"], **_added_counters(features)), "FILTER (WHERE ballot = 0)"
+
+
+def read_off(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """One row of ``features`` per key, with its ``KEY_HASH``. A mean or mode with nothing to go on is null."""
+    votes, once = _votes(with_key_hash(tallies, keys), features, [KEY_HASH, *keys])
 
     def value(feature: Feature) -> str:
         if feature.statistic is Statistic.TOTAL:
@@ -66,9 +69,19 @@ def read_off(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str
         if feature.statistic is Statistic.MEAN:
             return f"try_divide(sum({feature.measure}_sum) {once}, sum({feature.measure}_count) {once})"
         winner = most_frequent("choice", "row_count", CLAIM_MEASURE_BITS if feature.source in CLAIM_SCHEMAS else 32)
-        return f"bigint({winner} FILTER (WHERE ballot = {ballots.index(feature.measure)}))"
+        return f"bigint({winner} FILTER (WHERE ballot = {_ballots(features).index(feature.measure)}))"
+
+    return aggregate(votes, [KEY_HASH, *keys], **{feature.name: value(feature) for feature in features})
+
 
-    return aggregate(rows, keys, **{feature.name: value(feature) for feature in features})
+def summed(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
+    """One row per key with its counts and sums, and for each mode the map ``<measure>_votes`` from values to rows."""
+    votes, once = _votes(tallies, features, keys)
+    entries = "collect_list(struct(choice, row_count)) FILTER (WHERE choice IS NOT NULL AND ballot = {})"
+    histograms = {
+        f"{name}_votes": f"map_from_entries({entries.format(n)})" for n, name in enumerate(_ballots(features))
+    }
+    return aggregate(votes, keys, **{name: f"sum({name}) {once}" for name in _counters(features)}, **histograms)
 
 
 def tally_patients(visits: DataFrame, beneficiaries: DataFrame, keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
@@ -82,29 +95,33 @@ def tally_patients(visits: DataFrame, beneficiaries: DataFrame, keys: Sequence[s
     return add_up(extend(joined, patients_sum="coalesce(patients_sum, patients)"), BENEFICIARY_FEATURES, keys)
 
 
-def sightings(prepared: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """The ids on prepared claims that ``features`` count once per provider, as rows of ``SIGHTING``.
+def sightings(prepared: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """The ids on prepared claims that ``features`` count once per provider, as ``keys``, ``measure`` and ``id``.
 
     A claim row has up to three: its claim id and its patient within its claim type, and its patient across both types.
     """
     ids = "stack(3, claim_type || '_claims', ClaimID, claim_type || '_patients', BeneID, 'patients', BeneID)"
     counted = f"measure IN ({literals(feature.measure for feature in features)})"
-    stacked = prepared.selectExpr("Provider", f"{ids} AS (measure, id)")
+    stacked = prepared.selectExpr(*keys, f"{ids} AS (measure, id)")
     return stacked.where(f"Provider IS NOT NULL AND id IS NOT NULL AND {counted}")
 
 
 def tally_increment(
-    prepared: DataFrame, first_sightings: DataFrame, beneficiaries: DataFrame | None, features: Sequence[Feature]
+    prepared: DataFrame,
+    first_sightings: DataFrame,
+    beneficiaries: DataFrame | None,
+    features: Sequence[Feature],
+    keys: Sequence[str] = BY_PROVIDER,
 ) -> dict[str, DataFrame]:
     """Per source of ``features``: what further claims add to earlier tallies, given their new ``sightings``."""
     added = {}
     for source, own in by_source(features).items():
         if source == IDS:
             marks = {feature.measure: f"int(measure = '{feature.measure}')" for feature in own}
-            added[source] = tally(project(first_sightings, "Provider", **marks), own)
+            added[source] = tally(project(first_sightings, *keys, **marks), own, keys)
         elif source == PATIENTS:
-            visits = project(first_sightings.where("measure = 'patients'"), "Provider", BeneID="id", patients="1")
-            added[source] = tally_patients(visits, beneficiaries)
+            visits = project(first_sightings.where("measure = 'patients'"), *keys, BeneID="id", patients="1")
+            added[source] = tally_patients(visits, beneficiaries, keys)
         else:
-            added[source] = tally(prepared.where(f"claim_type = '{source}' AND Provider IS NOT NULL"), own)
+            added[source] = tally(prepared.where(f"claim_type = '{source}' AND Provider IS NOT NULL"), own, keys)
     return added

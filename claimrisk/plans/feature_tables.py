@@ -1,59 +1,80 @@
-"""From raw claims to one row of features per provider."""
+"""From raw claims to one row of features per provider.
+
+The jobs that store a table check their inputs first, and write nothing if one is missing or empty. ``date_formats`` are
+the Spark datetime patterns in which claims may write their dates.
+"""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.functions.sql import aggregate, by_feature, doubles, quoted, stack_named
+from claimrisk.functions.sql import aggregate, by_feature, doubles, extend, quoted, stack_named
+from claimrisk.functions.values import ISO_DATES
 from claimrisk.models.scaling import RangeScaler
 from claimrisk.models.storage import load_feature_names
 from claimrisk.operators import features
+from claimrisk.operators.accounting import DATE_COLUMNS, accounted_features
 from claimrisk.operators.prepare import recode_beneficiaries
 from claimrisk.plans.datasets import scoring_table, training_table
-from claimrisk.plans.input_checks import check_inputs
+from claimrisk.plans.input_checks import report_size, report_unreadable_dates, require_rows
 from claimrisk.schemas import (
     BENEFICIARY_FEATURES,
+    CLAIM_SCHEMAS,
     FEATURE_NAMES,
     INPATIENT,
     INPATIENT_FEATURES,
+    INPUT_SCHEMAS,
     OUTPATIENT,
     OUTPATIENT_FEATURES,
 )
 from claimrisk.session import side_by_side
 from claimrisk.sources.inputs import Inputs
-from claimrisk.sources.tables import write_csv
+from claimrisk.sources.outputs import write_csv
 from claimrisk.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
+EXTRACT_DATES = (*ISO_DATES, "MM/dd/yyyy", "dd.MM.yyyy", "yyyyMMdd", "yyyy-MM-dd HH:mm:ss")
+
 
-def build_training_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_training_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = ISO_DATES
+) -> DataFrame:
     """Store the table that models learn from as CSV: a 0/1 label and 34 features per labelled provider."""
-    inputs = Inputs.labelled(spark, data_dir)
-    check_inputs(inputs)
-    table = features.fill_gaps(features.training_input_with_gaps(*inputs.year()))
-    write = partial(_check_and_write, table, output_folder(spark, output_dir, "training-table"))
-    written, _ = side_by_side(spark, [write, partial(_report_providers_and_pairs, inputs)])
-    return written
+    folder = output_folder(spark, output_dir, "training-table")
+    return _build(Inputs.labelled(spark, data_dir), folder, date_formats, for_training=True).drop("_account")
 
 
-def _check_and_write(table: DataFrame, folder: str) -> DataFrame:
-    table = checkpoint(table)
-    any_gap = " OR ".join(f"{quoted(name)} IS NULL" for name in FEATURE_NAMES)
-    rows, incomplete = aggregate(table, rows="count(*)", incomplete=f"count_if({any_gap})").first()
-    if incomplete:
-        raise ValueError(f"Missing values remain in {incomplete} rows of the feature table.")
-    write_csv(table, folder)
-    log.info("The feature table has %d rows, %d columns", rows, len(table.columns))
-    return table
+def training_table_from_paths(
+    spark: SparkSession,
+    providers: str,
+    inpatient: str,
+    outpatient: str,
+    beneficiaries: str,
+    output_dir: str,
+    date_formats: Sequence[str] = EXTRACT_DATES,
+) -> DataFrame:
+    """Store the training table of another system's extracts, given by their paths, and account for their dates.
+
+    The returned table also counts each provider's ``converted_dates``, which were in any format but the first, and its
+    ``unreadable_dates``. Where dates have a time, a length is the whole days that have elapsed.
+    """
+    inputs = Inputs(spark, dict(zip(INPUT_SCHEMAS, (providers, inpatient, outpatient, beneficiaries))))
+    return extend(
+        _build(inputs, output_dir, date_formats, for_training=True),
+        converted_dates=" + ".join(f"_account.{kind}_converted" for kind in CLAIM_SCHEMAS),
+        unreadable_dates=" + ".join(f"_account.{kind}_unreadable_{day}" for kind, day in DATE_COLUMNS),
+    ).drop("_account")
 
 
-def _report_providers_and_pairs(inputs: Inputs) -> None:
-    log.info("Distinct providers: %d", inputs["providers"].select("Provider").distinct().count())
-    pairs = aggregate(inputs.claims(), ["Provider", "BeneID"], copies="count(*)")
-    before, after = aggregate(pairs, before="sum(copies)", after="count(*)").first()
-    log.info("Provider-patient pairs: %d before and %d after removing repeats", before, after)
+def onboard_claim_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, date_formats: Sequence[str] = EXTRACT_DATES
+) -> DataFrame:
+    """``training_table_from_paths`` for extracts that lie in a data folder under the usual names."""
+    paths, folder = Inputs.labelled(spark, data_dir).paths, output_folder(spark, output_dir, "training-table")
+    return training_table_from_paths(spark, **paths, output_dir=folder, date_formats=date_formats)
 
 
 def model_input_from_paths(
@@ -64,35 +85,69 @@ def model_input_from_paths(
     beneficiaries: str,
     output_dir: str,
     row_limit: int | None = None,
-    date_format: str | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
 ) -> DataFrame:
-    """Check four raw inputs, given by their paths, and store the provider list with its 34 features as CSV.
-
-    A label, if the list has one, stays text. Nothing is written if an input is missing or empty.
-    """
-    paths = {"providers": providers, INPATIENT: inpatient, OUTPATIENT: outpatient, "beneficiaries": beneficiaries}
-    return _write_model_input(Inputs(spark, paths, row_limit, date_format), output_dir)
-
-
-def _write_model_input(inputs: Inputs, folder: str) -> DataFrame:
-    check_inputs(inputs)
-    return _check_and_write(features.model_input(*inputs.year()), folder)
+    """Store a provider list with its 34 features as CSV, from four inputs given by their paths. A label stays text."""
+    inputs = Inputs(spark, dict(zip(INPUT_SCHEMAS, (providers, inpatient, outpatient, beneficiaries))), row_limit)
+    return _build(inputs, output_dir, date_formats).drop("_account")
 
 
 def prepare_model_input(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_limit: int | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
 ) -> DataFrame:
     """Store the features of the labelled providers as CSV, computed as for scoring and with the label left as text."""
     inputs = Inputs.labelled(spark, data_dir, row_limit)
-    return _write_model_input(inputs, output_folder(spark, output_dir, "model-input"))
+    return _build(inputs, output_folder(spark, output_dir, "model-input"), date_formats).drop("_account")
 
 
 def build_scoring_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, row_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_limit: int | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
 ) -> DataFrame:
     """Store the features of the unlabelled providers as CSV, ready to be scored."""
     inputs = Inputs.unlabelled(spark, data_dir, row_limit)
-    return _write_model_input(inputs, output_folder(spark, output_dir, "scoring-table"))
+    return _build(inputs, output_folder(spark, output_dir, "scoring-table"), date_formats).drop("_account")
+
+
+def _build(inputs: Inputs, folder: str, date_formats: Sequence[str], for_training: bool = False) -> DataFrame:
+    """Check, build, report and write. Returns the written table with the ``_account`` of each provider."""
+    require_rows(inputs)
+    providers, claims, beneficiaries = inputs.year()
+    listed = features.coded_list(providers) if for_training else providers
+    accounted = accounted_features(listed, claims, recode_beneficiaries(beneficiaries, for_training), date_formats)
+    steps = [partial(checkpoint, features.fill_gaps(accounted)), partial(report_size, inputs, "beneficiaries")]
+    everyone, _ = side_by_side(inputs.spark, steps)
+
+    rows = _report(inputs, everyone)
+    table = everyone.where("_account.listed = 1")
+    write_csv(table.drop("_account"), folder)
+    log.info("The feature table has %d rows, %d columns", rows, len(table.columns) - 1)
+    return table
+
+
+def _report(inputs: Inputs, everyone: DataFrame) -> int:
+    """Log what the accounts of all providers add up to, and return the number of listed rows. Fails on a gap."""
+    any_gap = " OR ".join(f"{quoted(name)} IS NULL" for name in FEATURE_NAMES)
+    sums = {name: f"sum(_account.{name})" for name in everyone.schema["_account"].dataType.names}
+    totals = aggregate(everyone, incomplete=f"count_if({any_gap})", **sums).first()
+
+    records = {kind: totals[f"{kind}_records"] for kind in CLAIM_SCHEMAS}
+    for name, rows in ({"providers": totals.listed} | records).items():
+        report_size(inputs, name, rows)
+    for kind, day in DATE_COLUMNS:
+        report_unreadable_dates(kind, day, totals[f"{kind}_unreadable_{day}"])
+    log.info("Distinct providers: %d", totals.listed_first)
+    log.info("Provider-patient pairs: %d before and %d after removing repeats", sum(records.values()), totals.ids_pairs)
+    if totals.incomplete:
+        raise ValueError(f"Missing values remain in {totals.incomplete} rows of the feature table.")
+    return totals.listed
 
 
 def inpatient_features(spark: SparkSession, data_dir: str) -> DataFrame:

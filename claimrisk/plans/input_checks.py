@@ -1,38 +1,39 @@
 """The checks that a job makes on raw inputs before it relies on them."""
 
 import logging
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from claimrisk.functions.values import ISO_DATES
 from claimrisk.operators import quality
-from claimrisk.schemas import CLAIM_SCHEMAS
 from claimrisk.session import side_by_side
 from claimrisk.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
 
-def check_inputs(inputs: Inputs, *names: str) -> None:
-    """Report the size of the named inputs, or of all four. Fail if one is empty, and warn of unreadable dates."""
+def require_rows(inputs: Inputs, *names: str) -> None:
+    """Fail if one of the named inputs, or of all four, is missing or empty. Reads one row of each."""
     tables = inputs.tables(*names)
-    claims = {name: table for name, table in tables.items() if name in CLAIM_SCHEMAS}
-    steps = [table.count for table in tables.values()]
-    if claims:
-        steps.append(partial(warn_of_unreadable_dates, claims))
-    for (name, table), rows in zip(tables.items(), side_by_side(inputs.spark, steps)):
-        if rows == 0:
+    for name, is_empty in zip(tables, side_by_side(inputs.spark, [table.isEmpty for table in tables.values()])):
+        if is_empty:
             raise ValueError(f"The {name} input at {inputs.paths[name]} is empty.")
-        log.info("Loaded %s: %d rows, %d columns", name, rows, len(table.columns))
-
-
-def warn_of_unreadable_dates(claims: Mapping[str, DataFrame]) -> None:
-    """Warn once for each date column of the named raw claim tables that holds values which are no dates."""
-    for failure in quality.date_failures(claims).where("failed_count > 0").collect():
-        log.warning(
-            "%s: %d unreadable dates in %s count as missing",
-            failure.table_name,
-            failure.failed_count,
-            failure.column_name,
-        )
+
+
+def report_size(inputs: Inputs, name: str, rows: int | None = None) -> None:
+    """Log the size of an input. Unless ``rows`` is known, it is read off the footers of the table's files."""
+    table = inputs[name]
+    log.info("Loaded %s: %d rows, %d columns", name, table.count() if rows is None else rows, len(table.columns))
+
+
+def report_unreadable_dates(table: str, column: str, count: int) -> None:
+    """Warn if a date column holds values which are no dates."""
+    if count:
+        log.warning("%s: %d unreadable dates in %s count as missing", table, count, column)
+
+
+def warn_of_unreadable_dates(claims: Mapping[str, DataFrame], date_formats: Sequence[str] = ISO_DATES) -> None:
+    """``report_unreadable_dates`` for each date column of the named raw claim tables."""
+    for failure in quality.date_failures(claims, date_formats).collect():
+        report_unreadable_dates(failure.table_name, failure.column_name, failure.failed_count)

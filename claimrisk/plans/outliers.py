@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.models.isolation import INLIER, fit_isolation_forest, mark_outliers
-from claimrisk.operators.prepare import prepare_claims, with_type_prefix
+from claimrisk.operators.prepare import published_claims
 from claimrisk.plans.datasets import training_table
 from claimrisk.schemas import FEATURE_NAMES, INPATIENT, LABEL
 from claimrisk.session import spread_if_small
 from claimrisk.sources.inputs import Inputs
-from claimrisk.sources.tables import write_parquet
+from claimrisk.sources.outputs import write_parquet
 from claimrisk.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
@@ -45,6 +45,6 @@ def remove_outliers(
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared inpatient claim with its anomaly score. The most unusual half percent has ``verdict`` -1."""
-    prepared = prepare_claims(Inputs.labelled(spark, data_dir).claims(INPATIENT))
-    claims = checkpoint(spread_if_small(with_type_prefix(prepared, INPATIENT)))
+    prepared = published_claims(Inputs.labelled(spark, data_dir)[INPATIENT], INPATIENT)
+    claims = checkpoint(spread_if_small(prepared))
     return mark_outliers(claims, fit_isolation_forest(claims, CLAIM_NUMBERS))

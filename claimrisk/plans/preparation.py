@@ -1,44 +1,59 @@
-"""Load and clean one raw input at a time."""
+"""Load and clean one raw input at a time.
+
+A job finds its input by name in ``data_dir``, or else takes it from any ``path``. ``date_formats`` are the Spark
+datetime patterns in which claims may write their dates.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.recodes import known_label
 from claimrisk.functions.sql import extend
-from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries, with_type_prefix
-from claimrisk.plans.input_checks import check_inputs
+from claimrisk.functions.values import ISO_DATES
+from claimrisk.operators.prepare import published_claims, recode_beneficiaries
+from claimrisk.plans.input_checks import report_size, require_rows, warn_of_unreadable_dates
 from claimrisk.schemas import INPATIENT, OUTPATIENT, OUTPATIENT_SCHEMA
-from claimrisk.sources.inputs import Inputs
-from claimrisk.sources.tables import read_table, write_csv
+from claimrisk.sources.inputs import Inputs, find_table
+from claimrisk.sources.outputs import write_csv
+from claimrisk.sources.tables import read_table
 from claimrisk.sources.workspace import output_folder
 
 
-def load_providers(spark: SparkSession, data_dir: str, row_limit: int | None = None) -> DataFrame:
+def load_providers(
+    spark: SparkSession, data_dir: str | None = None, row_limit: int | None = None, path: str | None = None
+) -> DataFrame:
     """The provider list with its ``label``: 1 for 'Yes', 0 for 'No' and null for anything else."""
-    inputs = Inputs.labelled(spark, data_dir, row_limit)
-    check_inputs(inputs, "providers")
-    return extend(inputs["providers"], label=known_label())
+    return extend(_checked_input(spark, "providers", data_dir, path, row_limit), label=known_label())
 
 
-def prepare_inpatient(spark: SparkSession, data_dir: str, row_limit: int | None = None) -> DataFrame:
+def prepare_inpatient(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    row_limit: int | None = None,
+    path: str | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> DataFrame:
     """Each inpatient claim reduced to its ids, amounts, length of stay, length of claim and numbers of codes."""
-    return _prepare_claim_table(Inputs.labelled(spark, data_dir, row_limit), INPATIENT)
+    return _prepared(_checked_input(spark, INPATIENT, data_dir, path, row_limit), INPATIENT, date_formats)
 
 
-def prepare_outpatient(spark: SparkSession, data_dir: str, row_limit: int | None = None) -> DataFrame:
+def prepare_outpatient(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    row_limit: int | None = None,
+    path: str | None = None,
+    date_formats: Sequence[str] = ISO_DATES,
+) -> DataFrame:
     """Each outpatient claim reduced to its ids, amounts, length of claim and numbers of codes."""
-    return _prepare_claim_table(Inputs.labelled(spark, data_dir, row_limit), OUTPATIENT)
-
-
-def _prepare_claim_table(inputs: Inputs, claim_type: str) -> DataFrame:
-    check_inputs(inputs, claim_type)
-    return with_type_prefix(prepare_claims(inputs.claims(claim_type)), claim_type)
+    return _prepared(_checked_input(spark, OUTPATIENT, data_dir, path, row_limit), OUTPATIENT, date_formats)
 
 
-def prepare_beneficiaries(spark: SparkSession, data_dir: str, row_limit: int | None = None) -> DataFrame:
+def prepare_beneficiaries(
+    spark: SparkSession, data_dir: str | None = None, row_limit: int | None = None, path: str | None = None
+) -> DataFrame:
     """The beneficiaries without their demographic columns, and with their twelve disease flags as 0 or 1."""
-    inputs = Inputs.labelled(spark, data_dir, row_limit)
-    check_inputs(inputs, "beneficiaries")
-    return recode_beneficiaries(inputs["beneficiaries"])
+    return recode_beneficiaries(_checked_input(spark, "beneficiaries", data_dir, path, row_limit))
 
 
 def export_claims_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,3 +61,19 @@ def export_claims_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     claims = Inputs.labelled(spark, data_dir)[OUTPATIENT]
     written = write_csv(claims, output_folder(spark, output_dir, "outpatient-export"))
     return read_table(spark, written, OUTPATIENT_SCHEMA)
+
+
+def _checked_input(
+    spark: SparkSession, name: str, data_dir: str | None, path: str | None, row_limit: int | None
+) -> DataFrame:
+    if not (path or data_dir):
+        raise ValueError(f"Give the path of the {name} input, or the data folder that holds it.")
+    inputs = Inputs(spark, {name: path or find_table(spark, data_dir, name)}, row_limit)
+    require_rows(inputs, name)
+    report_size(inputs, name)
+    return inputs[name]
+
+
+def _prepared(claims: DataFrame, claim_type: str, date_formats: Sequence[str]) -> DataFrame:
+    warn_of_unreadable_dates({claim_type: claims}, date_formats)
+    return published_claims(claims, claim_type, date_formats)

@@ -2,7 +2,6 @@
 
 import csv
 import re
-from pathlib import Path
 
 import pytest
 
@@ -12,7 +11,6 @@ from claimrisk.plans import feature_tables, preparation
 from claimrisk.plans.datasets import training_table
 from claimrisk.schemas import CONDITIONS, FEATURE_NAMES, LABEL, SCORING_TABLE_SCHEMA
 from claimrisk.sources.tables import read_table
-from claimrisk.sources.versions import current_path
 from tests.helpers import rows_of
 
 # Made up for the test. It has tied modes, a repeated claim id and code, a bad date, a negative length, absent columns,
@@ -76,7 +74,7 @@ def test_command_line_builds_model_input_and_replaces_earlier_output(spark, csv_
     command = ["model_input_from_paths", *paths, f"--output-dir={output}"]
 
     cli.main([*command, "--row-limit=1"])
-    (part,) = Path(current_path(spark, output)).glob("*.csv")
+    (part,) = (csv_dir / "out" / "data").glob("*.csv")
     (row,) = csv.DictReader(part.read_text().splitlines())
     assert (row["Provider"], row["IP_Claim_Count"], row["Avg_OP_InscClaimAmtReimbursed"]) == ("P1", "1", "40.0")
 
@@ -90,9 +88,31 @@ def test_dates_in_another_format(spark, csv_dir):
         day_first = re.sub(r"2009-(..)-(..)", r"\2/\1/2009", INPUTS[name])
         (csv_dir / f"{name}.csv").write_text(day_first.replace("junk", "1/2/9"))
     paths = [f"{csv_dir}/{name}.csv" for name in INPUTS]
-    table = feature_tables.model_input_from_paths(spark, *paths, str(csv_dir / "out"), date_format="dd/MM/yyyy")
+    table = feature_tables.model_input_from_paths(spark, *paths, str(csv_dir / "out"), date_formats=["dd/MM/yyyy"])
     assert rows_of(table) == expected_rows("Yes", "No", "0")
 
+    cli.main(
+        ["build_training_table", f"--data-dir={csv_dir}", f"--output-dir={csv_dir}/out", "--date-formats", "dd/MM/yyyy"]
+    )
+    assert rows_of(training_table(spark, str(csv_dir), f"{csv_dir}/out")) == expected_rows(1, 0, 0)
+    alone = preparation.prepare_outpatient(spark, path=paths[2], date_formats=["dd/MM/yyyy"])
+    assert rows_of(alone.select("OP_Claim_Days")) == [(-2,), (0,), (2,)]
+
+
+def test_extracts_in_mixed_formats_give_the_same_features_and_an_account_of_their_dates(spark, csv_dir):
+    spellings = {
+        "2009-01-06": "01/06/2009",
+        "2009-04-08": "08.04.2009",
+        "2009-05-01": "20090501",
+        "2009-05-03": "2009-05-03 23:59:59",
+    }
+    for number, text in enumerate(INPUTS.values()):
+        (csv_dir / f"extract {number}.txt").write_text(re.sub("|".join(spellings), lambda day: spellings[day[0]], text))
+    paths = [f"{csv_dir}/extract {number}.txt" for number in range(4)]
+    table = feature_tables.training_table_from_paths(spark, *paths, f"{csv_dir}/out")
+    assert rows_of(table) == [(*row, *dates) for row, dates in zip(expected_rows(1, 0, 0), [(3, 1), (2, 0), (0, 0)])]
+    assert rows_of(training_table(spark, "nowhere", f"{csv_dir}/out")) == expected_rows(1, 0, 0)
+
 
 @pytest.mark.parametrize("text", ["", f"{_CLAIM}\n"])
 def test_an_empty_input_fails_before_anything_is_written(spark, csv_dir, text):
@@ -113,6 +133,13 @@ def test_unknown_claim_columns_pass_through(spark, csv_dir):
     assert rows_of(prepared.where("IP_ClaimID = 'C1'")) == [("P1", "B1", "C1", 1000, 100, 5, 5, 2, 0, "east")]
 
 
+def test_unknown_claim_columns_may_have_any_name(spark, csv_dir):
+    names = ["claim_type", "claim_days", "hospital_days", "disease_count", "treatment_count", "period"]
+    (csv_dir / "outpatient.csv").write_text(f"Provider,{','.join(names)}\nP1{',mine' * len(names)}\n")
+    assert preparation.prepare_outpatient(spark, str(csv_dir)).select(*names).first() == ("mine",) * len(names)
+    assert feature_tables.outpatient_features(spark, str(csv_dir)).count() == 1
+
+
 def test_beneficiaries_may_lack_demographics_and_flags(spark, csv_dir):
     (csv_dir / "beneficiaries.csv").write_text("BeneID,ChronicCond_Cancer\nB1,2\n")
     row = preparation.prepare_beneficiaries(spark, str(csv_dir)).first()

@@ -16,7 +16,9 @@ def nothing_is_small(settings):
 
 def test_the_feature_build_stays_in_the_jvm_and_spread_out(spark, small_dir):
     plan = final_plan(scoring_table(spark, small_dir))
-    assert not re.search("Python|Broadcast|Cartesian|SinglePartition|Window|Expand", plan)
+    assert not re.search(
+        "Python|Broadcast|Cartesian|SinglePartition|Window|Expand|ObjectHashAggregate|SortAggregate", plan
+    )
     assert "Physician" not in plan
     assert "ReusedExchange" in plan
 

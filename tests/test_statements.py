@@ -3,7 +3,6 @@
 import pytest
 
 from claimrisk.cli import jobs
-from claimrisk.operators import features
 from claimrisk.plans import sql
 from tests.helpers import assert_as_stated
 
@@ -14,12 +13,6 @@ def test_job_returns_what_its_statement_says(spark, awkward_dir, job):
     assert rows, "The data must give the job something to return."
 
 
-@pytest.mark.parametrize("job", ["prepare_model_input", "feature_null_counts", "quarterly_score_history"])
-def test_features_are_the_same_when_a_person_has_too_many_rows_to_join(spark, awkward_dir, job, monkeypatch):
-    monkeypatch.setattr(features, "MAX_ROWS_PER_PERSON", 1)
-    assert_as_stated(jobs()[job](spark, awkward_dir), job, awkward_dir)
-
-
 @pytest.mark.parametrize("job", ["build_training_table", "quarterly_score_history", "shared_patient_pairs"])
 def test_job_returns_what_its_statement_says_on_the_sample(spark, sample_dir, job):
     assert_as_stated(jobs()[job](spark, sample_dir), job, sample_dir)
