@@ -6,10 +6,8 @@ repeating a row. ``files_per_batch`` bounds the size of a micro-batch.
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import project
 from claimrisk.models.storage import load_model
@@ -19,13 +17,13 @@ from claimrisk.operators.claim_files import parse_records
 from claimrisk.operators.features import fill_gaps
 from claimrisk.operators.investigation import flagged_providers, published_scores
 from claimrisk.operators.joins import spread_join
-from claimrisk.operators.merges import latest_row
+from claimrisk.operators.merges import MergeRule, latest_row
 from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims, recode_beneficiaries
 from claimrisk.plans.scoring import score_providers
 from claimrisk.schemas import FEATURES, OUTPATIENT, OUTPATIENT_FEATURES, REIMBURSED
-from claimrisk.sources.deliveries import stream_deliveries
+from claimrisk.sources.deliveries import stream_deliveries, zero_byte_files
 from claimrisk.sources.inputs import Inputs, find_table
-from claimrisk.sources.versions import StoredTable
+from claimrisk.sources.versions import TABLE, StoredTable
 from claimrisk.sources.workspace import output_folder
 from claimrisk.streaming import sinks
 from claimrisk.streaming.features import StreamedFeatures
@@ -37,23 +35,37 @@ log = logging.getLogger(__name__)
 def stream_claim_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append the prepared claims of delivered files to a stored table. A repeat adds nothing, however late it comes."""
-    files = stream_deliveries(spark, find_table(spark, data_dir, "claim_files"), files_per_batch)
-    records = parse_records(files, keep_empty=True).observe(
-        "empty_files",
-        F.expr("count_if(record_no IS NULL) AS file_count"),
-        F.expr("min(if(record_no IS NULL, file_name, NULL)) AS example"),
-    )
-    claims = project(prepare_claims(records.where("record_no IS NOT NULL")), *PREPARED_COLUMNS)
-    folder = output_folder(spark, output_dir, "claims")
-    table = StoredTable(spark, f"{folder}/table")
-    for progress in sinks.load_into(table, first_arrivals(claims), folder).recentProgress:
-        empty = progress.observedMetrics.get("empty_files")
-        if empty and empty.file_count:
-            log.warning("%d delivered files hold no records, among them %s", empty.file_count, empty.example)
+    """Append the prepared claims of delivered files to a stored table. A repeat adds nothing, however late it comes.
+
+    Files without any record are reported once, and their names are kept in the table ``empty_files``.
+    """
+    path, folder = find_table(spark, data_dir, "claim_files"), output_folder(spark, output_dir, "claims")
+    table, empty_files = StoredTable(spark, f"{folder}/{TABLE}"), StoredTable(spark, f"{folder}/empty_files")
+    records = prepare_claims(parse_records(stream_deliveries(spark, path, files_per_batch), keep_empty=True))
+    arrivals = project(records, *PREPARED_COLUMNS, file_name="if(record_no IS NULL, file_name, NULL)")
+
+    def apply(name: str, batch: DataFrame) -> None:
+        try:
+            # This comes first and reads the whole batch even on a rerun, or its state would never be committed.
+            _note_empty_files(empty_files, name, batch.persist().select("file_name").dropna())
+            table.apply(name, batch.where("file_name IS NULL").drop("file_name"))
+        finally:
+            batch.unpersist()
+
+    sinks.apply_batches(first_arrivals(arrivals), apply, folder)
+    unread = zero_byte_files(spark, path).select("file_name")
+    unreported = unread.exceptAll(empty_files.read()) if empty_files.loads() else unread
+    _note_empty_files(empty_files, f"listing-{len(empty_files.loads())}", unreported)
     return table.read()
 
 
+def _note_empty_files(empty_files: StoredTable, load: str, names: DataFrame) -> None:
+    count, example = names.selectExpr("count(*)", "min(file_name)").first()
+    if count:
+        log.warning("%d delivered files hold no records, among them %s", count, example)
+        empty_files.apply(load, names)
+
+
 def stream_flagged_claims(
     spark: SparkSession,
     data_dir: str,
@@ -86,7 +98,7 @@ def stream_monthly_billing(
     """Keep each provider's outpatient billing per month of service. A late claim counts in its own month."""
     claims = Inputs.labelled(spark, data_dir).claim_stream(OUTPATIENT, files_per_batch=files_per_batch)
     folder = output_folder(spark, output_dir, "monthly-billing")
-    table = StoredTable(spark, f"{folder}/table", partial(latest_row, keys=["Provider", "month_start"]))
+    table = StoredTable(spark, f"{folder}/{TABLE}", MergeRule(latest_row, ["Provider", "month_start"]))
     sinks.load_into(table, monthly_totals(claims), folder)
     return table.read()
 

@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from claimrisk.functions.sql import aggregate, extend, project, union_all
 from claimrisk.operators import merges
 from claimrisk.operators.claim_files import parse_records
-from claimrisk.operators.features import model_input
+from claimrisk.operators.features import fill_gaps
 from claimrisk.operators.joins import spread_join
+from claimrisk.operators.prepare import recode_beneficiaries
 from claimrisk.plans.datasets import delivered_files
-from claimrisk.schemas import DEDUCTIBLE, FEATURE_NAMES, INPATIENT_SCHEMA, REIMBURSED
+from claimrisk.schemas import CLAIM_SCHEMAS, DEDUCTIBLE, FEATURE_NAMES, FEATURES, REIMBURSED, Feature, Statistic
 from claimrisk.session import side_by_side
+from claimrisk.sources import filesystem
 from claimrisk.sources.inputs import Inputs
-from claimrisk.sources.versions import StoredTable
-from claimrisk.sources.workspace import checkpoint, output_folder, stage
+from claimrisk.sources.tables import stream_reader
+from claimrisk.sources.versions import TABLE, StoredTable
+from claimrisk.sources.workspace import checkpoint, output_folder, scratch_path
+from claimrisk.streaming.features import StreamedFeatures
 
 log = logging.getLogger(__name__)
 
 _CLAIM_KEY = ("claim_type", "ClaimID")
 _CLAIM_RECENCY = ("received_at", "file_name", "record_no")
 _CLAIM_DETAILS = ("Provider", "BeneID", "ClaimStartDt", REIMBURSED, DEDUCTIBLE)
+_DELIVERED_ROWS = tuple(Feature(f"{kind}_delivered", kind, Statistic.TOTAL, "delivered") for kind in CLAIM_SCHEMAS)
 
 
 def upsert_claim_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,8 +39,8 @@ def upsert_claim_corrections(spark: SparkSession, data_dir: str, output_dir: str
     A month is loaded again if its files have changed since. Records without a claim id go to the table ``set_aside``.
     """
     folder = output_folder(spark, output_dir, "current-claims")
-    table = StoredTable(spark, f"{folder}/table", partial(merges.latest_row, keys=_CLAIM_KEY, order=_CLAIM_RECENCY))
-    set_aside = StoredTable(spark, f"{folder}/set_aside", merges.distinct_rows)
+    table = StoredTable(spark, f"{folder}/{TABLE}", merges.MergeRule(merges.latest_row, _CLAIM_KEY, _CLAIM_RECENCY))
+    set_aside = StoredTable(spark, f"{folder}/set_aside", merges.MergeRule(merges.distinct_rows))
     files = extend(delivered_files(spark, data_dir), month="date_format(received_at, 'yyyy-MM')")
     months = aggregate(files, ["month"], files=merges.fingerprint("file_name", "received_at")).collect()
     applied = set(table.loads())
@@ -45,7 +50,7 @@ def upsert_claim_corrections(spark: SparkSession, data_dir: str, output_dir: str
     records = checkpoint(project(records, "month", *_CLAIM_KEY, *_CLAIM_DETAILS, *_CLAIM_RECENCY))
     if pending:
         set_aside.apply(f"load-{len(set_aside.loads())}", records.where("ClaimID IS NULL").drop("month"))
-    claims = stage(merges.latest_row(records.where("ClaimID IS NOT NULL"), ["month", *_CLAIM_KEY], _CLAIM_RECENCY))
+    claims = _by_month(merges.latest_row(records.where("ClaimID IS NOT NULL"), ["month", *_CLAIM_KEY], _CLAIM_RECENCY))
     for month, load in pending.items():
         table.apply(load, claims.where(f"month = '{month}'").drop("month"))
         log.info("Merged the claim files of %s", month)
@@ -54,13 +59,20 @@ def upsert_claim_corrections(spark: SparkSession, data_dir: str, output_dir: str
     return table.read().drop("received_at")
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Stage rows in one folder per month, so that each load reads only its own."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.partitionBy("month").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def upsert_beneficiaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the newer beneficiaries into the stored ones: a delivered id brings all of its rows and displaces the old.
 
     ``origin`` says whether an id was 'kept', 'updated' or 'inserted'. Rows without one go to the table ``set_aside``.
     """
     folder = output_folder(spark, output_dir, "beneficiaries")
-    table = StoredTable(spark, f"{folder}/table", partial(merges.latest_load, keys=["BeneID"]))
+    table = StoredTable(spark, f"{folder}/{TABLE}", merges.MergeRule(merges.latest_load, ["BeneID"]))
     set_aside = StoredTable(spark, f"{folder}/set_aside")
 
     older = Inputs.labelled(spark, data_dir)["beneficiaries"]
@@ -83,32 +95,31 @@ def upsert_beneficiaries(spark: SparkSession, data_dir: str, output_dir: str | N
 def refresh_scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add newly delivered claims to the stored scoring table, replacing only the rows of the providers they touch.
 
-    The table ``delivered`` keeps the records of every file that has been taken in, and so also says which files are
-    new. The features follow in a load of the same name; one that a stop has cut off is made up for by the next run.
+    The first run builds the table, with the state of ``StreamedFeatures``; later runs cost what their delivery does.
+    The folder ``delivered`` keeps the records of every file that has been taken in, and so also says which files are
+    new.
     """
     folder = output_folder(spark, output_dir, "scoring-table")
-    table = StoredTable(spark, f"{folder}/table", partial(merges.latest_row, keys=["Provider"]))
-    delivered = StoredTable(spark, f"{folder}/delivered")
-    providers, claims, beneficiaries = Inputs.unlabelled(spark, data_dir).year()
-
-    def features(providers: DataFrame, claims: DataFrame, refreshed: bool) -> DataFrame:
-        rows = model_input(providers, claims, beneficiaries)
-        return rows.selectExpr("Provider", f"{refreshed} AS refreshed", *FEATURE_NAMES)
-
-    if not table.loads():
-        table.apply("initial", features(providers, claims, refreshed=False))
-
-    files = delivered_files(spark, data_dir)
-    if delivered.loads():
-        files = checkpoint(files.join(delivered.read().select("file_name").distinct(), "file_name", "left_anti"))
-    if not files.isEmpty():
-        delivered.apply(f"files-{len(delivered.loads())}", parse_records(files, keep_empty=True))
-
-    applied = set(table.loads())
-    pending = [name for name in delivered.loads() if name not in applied]
-    for name in pending:
-        touched = stage(providers.join(delivered.read_loads(name).select("Provider").distinct(), "Provider"))
-        all_claims = union_all([claims, delivered.read().select("claim_type", *INPATIENT_SCHEMA)])
-        their_claims = spread_join(all_claims, touched, ["Provider"], "left_semi")
-        table.apply(name, features(touched, their_claims, refreshed=True))
-    return table.read()
+    inputs = Inputs.unlabelled(spark, data_dir)
+    refreshed = f"{' + '.join(count.name for count in _DELIVERED_ROWS)} > 0 AS refreshed"
+    features = StreamedFeatures(
+        folder,
+        inputs["providers"].select("Provider"),
+        FEATURES + _DELIVERED_ROWS,
+        recode_beneficiaries(inputs["beneficiaries"]),
+        publish=lambda table: fill_gaps(table).selectExpr("Provider", refreshed, *FEATURE_NAMES),
+    )
+    files, journal = delivered_files(spark, data_dir).drop("received_at"), f"{folder}/delivered"
+    schema = parse_records(files).schema
+    filesystem.create_folder(spark, journal)
+    delivered = extend(stream_reader(spark, None).schema(schema).parquet(journal), delivered="1")
+    claims = union_all([inputs.claim_stream(), delivered.drop("file_name", "record_no")])
+    if not features.table.loads():
+        features.catch_up(claims)
+
+    taken_in = spark.read.schema(schema).parquet(journal).where("record_no IS NULL OR record_no = 1")
+    new_files = files.join(taken_in, "file_name", "left_anti")
+    if not new_files.isEmpty():
+        # A file's records stay in one part, so a stop can leave out a whole file, but never some of its records.
+        parse_records(new_files, keep_empty=True).write.option("maxRecordsPerFile", 0).parquet(journal, "append")
+    return features.catch_up(claims)

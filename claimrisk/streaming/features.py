@@ -5,27 +5,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import project
+from claimrisk.functions.sql import union_all
 from claimrisk.operators import tallies
-from claimrisk.operators.features import join_blocks
+from claimrisk.operators.features import feature_table
 from claimrisk.operators.joins import spread_join
-from claimrisk.operators.merges import latest_row
-from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims
+from claimrisk.operators.merges import MergeRule, latest_row
+from claimrisk.operators.prepare import prepare_claims
 from claimrisk.schemas import Feature, by_source
 from claimrisk.session import side_by_side
-from claimrisk.sources.versions import StoredTable
-from claimrisk.sources.workspace import stage
+from claimrisk.sources.versions import TABLE, StoredTable
+from claimrisk.sources.workspace import temporary_tables
+from claimrisk.streaming.repeats import first_arrivals
 from claimrisk.streaming.sinks import apply_batches
 
 
 class StreamedFeatures:
     """A stored table with one row per listed provider, kept up to date from a stream of raw claims.
 
-    Its state is two kinds of stored tables: the claim ids and patients that each provider has been seen with, and the
-    tallies of its features. A micro-batch adds to both, reads the features of the providers that it touches off their
-    tallies, passes them through ``publish`` and replaces those providers' rows. Old claims are never read again.
+    The claim ids and patients that each provider has been seen with are in the stream's state store, where a
+    micro-batch looks up only its own. What the batch adds goes into stored tallies, of which a provider has a few
+    however much it bills. The features of the providers that it touches are read off those, pass through ``publish``
+    and replace their rows. Neither old claims nor old ids are ever scanned.
 
-    Each of these writes is a load named after the batch, so a batch that was stopped goes on with its next write.
+    Each write is a load named after the batch, so a batch that was stopped goes on with its next write.
     """
 
     def __init__(
@@ -42,36 +44,35 @@ class StreamedFeatures:
         self._features = features
         self._beneficiaries = beneficiaries
         self._publish = publish
-        self._seen = StoredTable(self._spark, f"{folder}/seen")
         self._tallies = {
             source: StoredTable(self._spark, f"{folder}/tallies/{source}", partial(tallies.add_up, features=own))
             for source, own in by_source(features).items()
         }
-        self._table = StoredTable(self._spark, f"{folder}/table", partial(latest_row, keys=["Provider"]))
+        self.table = StoredTable(self._spark, f"{folder}/{TABLE}", MergeRule(latest_row, ["Provider"]))
 
     def catch_up(self, claims: DataFrame) -> DataFrame:
         """Take in the claims that have arrived since the last call, and return the table."""
-        apply_batches(project(prepare_claims(claims), *PREPARED_COLUMNS), self._apply, self._folder)
-        return self._table.read()
+        prepared = prepare_claims(claims)
+        new_ids = first_arrivals(tallies.sightings(prepared, self._features))
+        apply_batches(union_all([prepared, new_ids]), self._apply, self._folder)
+        return self.table.read()
 
     def _apply(self, name: str, batch: DataFrame) -> None:
-        claims = stage(batch, self._spark)
-        # The first load lists everyone, so that providers without claims have a row too.
-        touched = stage(claims.select("Provider").distinct()) if self._table.loads() else None
+        with temporary_tables(self._spark) as store:
+            rows = store(batch)
+            claims, new_ids = rows.where("measure IS NULL"), rows.where("measure IS NOT NULL")
+            added = tallies.tally_increment(claims, new_ids, self._beneficiaries, self._features)
+            writes = [partial(self._tallies[source].apply, name, own) for source, own in added.items()]
+            side_by_side(self._spark, writes)
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows if touched is None else spread_join(rows, touched, ["Provider"], "left_semi")
+            # The first load lists everyone, so that providers without claims have a row too.
+            touched = store(claims.select("Provider").distinct()) if self.table.loads() else None
 
-        new_ids = tallies.sightings(claims, self._features).distinct()
-        if self._seen.loads():
-            new_ids = spread_join(new_ids, of_touched(self._seen.read()), tallies.SIGHTING, "left_anti")
-        self._seen.apply(name, new_ids)
+            def of_touched(table: DataFrame) -> DataFrame:
+                return table if touched is None else spread_join(table, touched, ["Provider"], "left_semi")
 
-        added = tallies.tally_increment(claims, self._seen.read_loads(name), self._beneficiaries, self._features)
-        side_by_side(self._spark, [partial(self._tallies[source].apply, name, rows) for source, rows in added.items()])
-
-        blocks = [
-            tallies.read_off(of_touched(self._tallies[source].read_unmerged()), own)
-            for source, own in by_source(self._features).items()
-        ]
-        self._table.apply(name, self._publish(join_blocks(of_touched(self._providers), blocks, self._features)))
+            blocks = [
+                tallies.read_off(of_touched(self._tallies[source].read_unmerged()), own)
+                for source, own in by_source(self._features).items()
+            ]
+            self.table.apply(name, self._publish(feature_table(of_touched(self._providers), blocks, self._features)))

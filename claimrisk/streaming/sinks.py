@@ -3,10 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from claimrisk.session import temporary_defaults
-from claimrisk.sources.versions import StoredTable
+from claimrisk.sources.versions import TABLE, StoredTable
 
 _STATE = "spark.sql.streaming.stateStore"
 STATE_ON_DISK = {
@@ -19,18 +19,18 @@ STATE_ON_DISK = {
 
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
     """Append each row exactly once to a Parquet table in ``folder``, and return that table."""
-    path = f"{folder}/table"
+    path = f"{folder}/{TABLE}"
     _catch_up(stream, stream.writeStream.format("parquet").option("path", path), folder)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def apply_batches(stream: DataFrame, apply: Callable[[str, DataFrame], None], folder: str) -> StreamingQuery:
+def apply_batches(stream: DataFrame, apply: Callable[[str, DataFrame], None], folder: str) -> None:
     """Pass the new or changed rows of each micro-batch to ``apply``, under a name that survives a stop and a rerun."""
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
-    return _catch_up(stream, writer, folder)
+    _catch_up(stream, writer, folder)
 
 
-def load_into(table: StoredTable, stream: DataFrame, folder: str) -> StreamingQuery:
+def load_into(table: StoredTable, stream: DataFrame, folder: str) -> None:
     """Apply each micro-batch of a stateful stream to ``table`` as one load."""
 
     def apply(name: str, rows: DataFrame) -> None:
@@ -40,14 +40,13 @@ def load_into(table: StoredTable, stream: DataFrame, folder: str) -> StreamingQu
         else:
             table.apply(name, rows)
 
-    return apply_batches(stream, apply, folder)
+    apply_batches(stream, apply, folder)
 
 
-def _catch_up(stream: DataFrame, writer: DataStreamWriter, folder: str) -> StreamingQuery:
+def _catch_up(stream: DataFrame, writer: DataStreamWriter, folder: str) -> None:
     with temporary_defaults(stream.sparkSession, STATE_ON_DISK):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return query

@@ -11,8 +11,9 @@ import pytest
 from claimrisk.cli import jobs
 from claimrisk.plans import streams, updates
 from claimrisk.sources import filesystem
+from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import StoredTable
-from tests.helpers import assert_as_stated
+from tests.helpers import assert_as_stated, assert_same_rows, rows_of
 
 PARTS = 3
 ARRIVING = {
@@ -79,8 +80,28 @@ def test_arrivals_and_stops_do_not_change_the_result(spark, awkward_dir, tmp_pat
     assert_as_stated(run(), job, awkward_dir)
 
     written = sorted(output.rglob("*.parquet"))
-    assert_as_stated(run(), job, awkward_dir)
+    result = run()
+    rows = assert_as_stated(result, job, awkward_dir)
     assert sorted(output.rglob("*.parquet")) == written
+    assert_same_rows(read_table(spark, str(output), {}).select(*result.columns).collect(), rows)
+
+
+@pytest.mark.parametrize("job", ["refresh_scoring_table", "stream_provider_scores"])
+def test_a_later_delivery_reads_neither_old_claims_nor_a_table_of_old_ids(spark, awkward_dir, tmp_path, job):
+    landing, output = Landing(awkward_dir, tmp_path / "data", ARRIVING[job]), tmp_path / "out"
+    landing.deliver(0, 1)
+    jobs()[job](spark, str(landing.folder), str(output))
+    # Corrupted on purpose: the rows of the old claims are wiped out, and only the footers with their schemas stay.
+    for path in landing.folder.rglob("*.parquet"):
+        if path.is_file() and "patient" in str(path.relative_to(landing.folder)):
+            content = path.read_bytes()
+            footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+            path.write_bytes(content[:4].ljust(len(content) - len(footer), b"\xff") + footer)
+
+    landing.deliver(2)
+    assert_as_stated(jobs()[job](spark, str(landing.folder), str(output)), job, awkward_dir)
+    state = [path for path in output.rglob("*.parquet") if "delivered" not in path.parts]
+    assert {"id", "ClaimID", "BeneID"}.isdisjoint(name for path in state for name in pq.read_schema(path).names)
 
 
 def test_ingest_reports_files_without_records(spark, awkward_dir, report):
@@ -88,6 +109,16 @@ def test_ingest_reports_files_without_records(spark, awkward_dir, report):
     assert "4 delivered files hold no records" in report.text
 
 
+def test_ingest_reports_each_empty_file_of_a_landing_folder_once(spark, tmp_path, report):
+    (tmp_path / "claim_files").mkdir()
+    for name, text in {"full.csv": "ClaimID\nC1", "header.csv": "ClaimID\n", "zero.csv": ""}.items():
+        (tmp_path / "claim_files" / name).write_text(text)
+    for _ in range(2):
+        assert streams.stream_claim_ingest(spark, str(tmp_path), f"{tmp_path}/out", files_per_batch=1).count() == 1
+    assert report.text.count("among them header.csv") == report.text.count("among them zero.csv") == 1
+    assert rows_of(read_table(spark, f"{tmp_path}/out/empty_files", {})) == [("header.csv",), ("zero.csv",)]
+
+
 def test_beneficiaries_are_merged_once_and_rows_without_id_are_set_aside(spark, awkward_dir, tmp_path):
     with stopped_before_commit():
         updates.upsert_beneficiaries(spark, awkward_dir, str(tmp_path))
