@@ -125,12 +125,21 @@ def billing_against_peers(inpatient: DataFrame) -> DataFrame:
     group = "DiagnosisGroupCode"
     paid = inpatient.dropna(subset=["Provider", group, REIMBURSED])
     own = checkpoint(aggregate(paid, ["Provider", group], own_rows="count(*)", own_paid=f"sum({REIMBURSED})"))
-    everyone = aggregate(own, [group], all_rows="sum(own_rows)", all_paid="sum(own_paid)")
+    # Taking the best-paid provider out of a total could round away all the others, so these are also added up alone.
+    best_paid = aggregate(own, [group], best_paid="max(struct(abs(own_paid), Provider)).Provider")
+    everyone = aggregate(
+        spread_join(own, best_paid, [group]),
+        [group, "best_paid"],
+        all_rows="sum(own_rows)",
+        all_paid="sum(own_paid)",
+        rest_paid="sum(own_paid) FILTER (WHERE Provider != best_paid)",
+    )
+    peers_paid = "if(Provider = best_paid, rest_paid, all_paid - own_paid)"
     compared = aggregate(
         spread_join(own, everyone, [group]).where("all_rows > own_rows"),
         ["Provider"],
         compared_rows="sum(own_rows)",
         reimbursed="sum(own_paid)",
-        peer_reimbursed="sum(own_rows * ((all_paid - own_paid) / (all_rows - own_rows)))",
+        peer_reimbursed=f"sum(own_rows * ({peers_paid} / (all_rows - own_rows)))",
     )
     return extend(compared, billing_ratio="if(peer_reimbursed > 0, reimbursed / peer_reimbursed, NULL)")

@@ -86,12 +86,19 @@ def drift(training: DataFrame, scoring: DataFrame, features: Sequence[str], bins
 
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two columns; null if either is constant. ``table`` is read several times."""
-    # Scaling changes no correlation, and makes a constant column exactly 0 instead of leaving rounding noise in it.
-    scaled = RangeScaler(inputCols=list(columns)).fit(table).transform(table)
-    vectors = scaled.select(array_to_vector(F.expr(doubles(columns))).alias("values"))
-    matrix = Correlation.corr(vectors, "values").first()[0].toArray().clip(-1, 1).tolist()
+    matrix = _correlation_matrix(table, columns)
     pairs = [
         (columns[a], columns[b], None if math.isnan(matrix[a][b]) else matrix[a][b])
         for a, b in itertools.combinations(range(len(columns)), 2)
     ]
     return small_table(table.sparkSession, pairs, "column_a string, column_b string, correlation double")
+
+
+def _correlation_matrix(table: DataFrame, columns: Sequence[str]) -> list[list[float]]:
+    # MLlib refuses fewer than two rows, in which every column is constant.
+    if table.limit(2).count() < 2:
+        return [[math.nan] * len(columns)] * len(columns)
+    # Scaling changes no correlation, and makes a constant column exactly 0 instead of leaving rounding noise in it.
+    scaled = RangeScaler(inputCols=list(columns)).fit(table).transform(table)
+    vectors = scaled.select(array_to_vector(F.expr(doubles(columns))).alias("values"))
+    return Correlation.corr(vectors, "values").first()[0].toArray().clip(-1, 1).tolist()

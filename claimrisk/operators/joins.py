@@ -10,7 +10,6 @@ from claimrisk.sources.workspace import stage
 
 KEY_HASH = "_key_hash"
 ROWS_PER_SLICE = 256
-MAX_SLICED_KEYS = 10_000
 
 
 def with_key_hash(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,14 +51,14 @@ def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], busy: Da
     """An inner join with many rows per key on both sides, where no task produces all matches of a busy key.
 
     Adaptive execution goes by the size of a join's input, and misses a key that is small going in and large coming out.
-    Here the left rows of the busiest keys are dealt into slices, and their right rows are copied to every slice. All
+    Here the left rows of every busy key are dealt into slices, and its right rows are copied to every slice. All
     other keys join unsliced, so the result is that of a plain join.
 
     ``busy`` is the part of ``left`` in which to look for such keys. Without it, ``left`` is read twice.
     """
     sizes = with_key_hash(left if busy is None else busy, keys).groupBy(KEY_HASH).count()
-    busiest = sizes.where(f"count > {ROWS_PER_SLICE}").orderBy(F.desc("count"), KEY_HASH).limit(MAX_SLICED_KEYS)
-    slices = F.broadcast(busiest.selectExpr(KEY_HASH, f"int(ceil(count / {ROWS_PER_SLICE})) AS _slices"))
+    # Staging gives Spark the true size of this table, so it is broadcast only if it is small.
+    slices = stage(sizes.selectExpr(KEY_HASH, f"int(ceil(count / {ROWS_PER_SLICE})) AS _slices").where("_slices > 1"))
     # A fixed number of partitions keeps adaptive execution from merging the slices again.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_keys = [KEY_HASH, *keys, "_slice"]
