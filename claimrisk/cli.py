@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.plans import (
+    casework,
     deliveries,
     evaluation,
     explanation,
@@ -24,7 +25,8 @@ from claimrisk.plans import (
     training,
     updates,
 )
-from claimrisk.sources.tables import write_csv, write_parquet
+from claimrisk.session import RECOMMENDED_SETTINGS, temporary_defaults
+from claimrisk.sources.outputs import write_csv, write_parquet
 
 # In the order in which a project uses them, which is the order of the help text.
 _JOB_MODULES = (
@@ -38,6 +40,7 @@ _JOB_MODULES = (
     evaluation,
     scoring,
     explanation,
+    casework,
     patterns,
     deliveries,
     streams,
@@ -83,7 +86,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(option, type=kind, required=True)
     else:
         shown = None if parameter.default is None else "default: %(default)s"
-        command.add_argument(option, type=kind, default=parameter.default, help=shown)
+        count = "+" if typing.get_origin(parameter.annotation) is Sequence else None
+        command.add_argument(option, type=kind, nargs=count, default=parameter.default, help=shown)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -93,8 +97,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimrisk").setLevel(logging.INFO)
 
-    result = jobs()[name](SparkSession.builder.appName(f"claimrisk {name}").getOrCreate(), **options)
-    if result_dir:
-        _WRITERS[result_format](result, result_dir)
-    else:
-        result.show(truncate=False)
+    spark = SparkSession.builder.appName(f"claimrisk {name}").getOrCreate()
+    with temporary_defaults(spark, RECOMMENDED_SETTINGS):
+        result = jobs()[name](spark, **options)
+        if result_dir:
+            _WRITERS[result_format](result, result_dir)
+        else:
+            result.show(truncate=False)

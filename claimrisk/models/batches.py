@@ -4,18 +4,16 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-import claimrisk
 from claimrisk.functions.sql import doubles
+from claimrisk.session import send_code_with_tasks
 
 # Takes a matrix with one row per feature and one column per DataFrame row; a null arrives as NaN.
 BatchFunction = Callable[[np.ndarray], np.ndarray]
 
-# Tasks carry the little code they need, so executors work without this package installed.
-cloudpickle.register_pickle_by_value(claimrisk)
+send_code_with_tasks()
 
 
 def number_per_row(function: BatchFunction, features: Sequence[str]) -> Column:
@@ -23,12 +21,13 @@ def number_per_row(function: BatchFunction, features: Sequence[str]) -> Column:
     return _column(lambda values: pa.array(function(values), pa.float64()), features, "double")
 
 
-def number_per_feature(function: BatchFunction, features: Sequence[str]) -> Column:
-    """An ``array<double>`` column, in feature order, from a function that returns a matrix shaped like its input."""
+def numbers_per_row(function: BatchFunction, features: Sequence[str]) -> Column:
+    """An ``array<double>`` column from a function that returns a matrix with one column per DataFrame row."""
 
     def as_lists(values: np.ndarray) -> pa.Array:
-        offsets = np.arange(0, values.size + 1, len(values), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, function(values).T.ravel())
+        numbers = function(values)
+        offsets = np.arange(0, numbers.size + 1, len(numbers), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, numbers.T.ravel())
 
     return _column(as_lists, features, "array<double>")
 

@@ -1,6 +1,5 @@
 """Gradient-boosted trees for log loss, fitted by MLlib and returned in the library's own model form."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,10 +7,9 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from claimrisk.models import SEED
-from claimrisk.models.examples import UNWEIGHTED, lay_out
-from claimrisk.models.trees import Node, TreeEnsemble
+from claimrisk.models.examples import UNWEIGHTED, Examples, lay_out, read_trees
+from claimrisk.models.trees import TreeEnsemble
 from claimrisk.schemas import FEATURE_NAMES
-from claimrisk.sources.workspace import scratch_path
 
 # Leaves are multiples of this, so a margin is the same in any order of adding.
 _LEAF_STEP = 2.0**-20
@@ -38,7 +36,11 @@ REGULARIZED = BoostingSettings(min_split_gain=0.05)
 
 def fit_boosting(rows: DataFrame, settings: BoostingSettings, features: Sequence[str] = FEATURE_NAMES) -> TreeEnsemble:
     """Fit trees whose margin is the log-odds of fraud."""
-    examples = lay_out(rows, features, settings.class_weights)
+    return boost(lay_out(rows, features), settings, features)
+
+
+def boost(examples: Examples, settings: BoostingSettings, features: Sequence[str]) -> TreeEnsemble:
+    """``fit_boosting`` on rows that are laid out already, as they are when several settings are tried."""
     classifier = GBTClassifier(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -50,30 +52,18 @@ def fit_boosting(rows: DataFrame, settings: BoostingSettings, features: Sequence
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    fitted = classifier.fit(examples.rows)
-    return convert_boosted_model(rows.sparkSession, fitted, features, settings.min_split_gain)
+    fitted = classifier.fit(examples.weighted(settings.class_weights))
+    return convert_boosted_model(examples.rows.sparkSession, fitted, features, settings.min_split_gain)
 
 
 def convert_boosted_model(
     spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[str], min_split_gain: float = 0.0
 ) -> TreeEnsemble:
-    """The trees of an MLlib model. Its Python API does not show nodes, so they are read from its saved form."""
-    folder = scratch_path(spark)
-    fitted.save(folder)
-    nodes: dict[int, dict[int, Row]] = defaultdict(dict)
-    for node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():
-        nodes[node.treeID][node.id] = node
-    # MLlib's margin is half the log-odds.
-    trees = [
-        _convert_tree(nodes[tree_id], 0, 2 * weight, min_split_gain)
-        for tree_id, weight in enumerate(fitted.treeWeights)
-    ]
-    return TreeEnsemble(tuple(features), tuple(trees))
-
-
-def _convert_tree(nodes: dict[int, Row], node_id: int, scale: float, min_split_gain: float) -> Node:
-    node = nodes[node_id]
-    if node.leftChild < 0 or node.gain * node.rawCount < min_split_gain:
-        return Node(node.rawCount, round(scale * node.prediction / _LEAF_STEP) * _LEAF_STEP)
-    left, right = (_convert_tree(nodes, child, scale, min_split_gain) for child in (node.leftChild, node.rightChild))
-    return Node(node.rawCount, None, node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], left, right)
+    """The trees of an MLlib model."""
+    weights = fitted.treeWeights
+
+    def log_odds(tree_id: int, leaf: Row) -> float:
+        # MLlib's margin is half the log-odds.
+        return round(2 * weights[tree_id] * leaf.prediction / _LEAF_STEP) * _LEAF_STEP
+
+    return TreeEnsemble(tuple(features), read_trees(spark, fitted, log_odds, min_split_gain))

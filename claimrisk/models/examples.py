@@ -1,67 +1,77 @@
-"""Training rows on their way into MLlib, and predictions on their way out."""
+"""Training rows on their way into MLlib, and fitted trees on their way out."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.wrapper import JavaModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from claimrisk.functions.recodes import class_weight
-from claimrisk.functions.sql import extend, project
+from claimrisk.functions.sql import extend
+from claimrisk.models.trees import Node
 from claimrisk.operators.splits import count_labels
-from claimrisk.sources.workspace import checkpoint
+from claimrisk.sources.workspace import checkpoint, scratch_path
 
 UNWEIGHTED = (1.0, 1.0)
 
-# A fit makes hundreds of passes, so a partition should be worth a task, and small enough to be cached.
-_MIN_PARTITION_ROWS = 20_000
+# A fit makes hundreds of passes, so a partition should be worth a task, and small enough to be cached. Between these
+# two sizes, partitions grow as fast as their number.
+_MIN_PARTITION_ROWS = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 
 class Examples(NamedTuple):
-    """Rows of ``label``, ``weight`` and the vector ``features``, and how many there are of labels 0 and 1."""
+    """Rows of ``label`` and the vector ``features``, and how many there are of labels 0 and 1."""
 
     rows: DataFrame
     counts: tuple[int, int]
 
+    def weighted(self, class_weights: tuple[float, float]) -> DataFrame:
+        """The rows with the ``weight`` of their label."""
+        return extend(self.rows, weight=class_weight(class_weights))
+
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
     """The stage that packs the feature columns into the vector column ``features``."""
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def lay_out(rows: DataFrame, features: Sequence[str], class_weights: tuple[float, float] = UNWEIGHTED) -> Examples:
-    """Store training rows in an order that depends on their keys alone. ``rows`` is read twice.
+def lay_out(rows: DataFrame, features: Sequence[str]) -> Examples:
+    """Store training rows in partitions and an order that depend on their keys alone. ``rows`` is read twice.
 
-    MLlib seeds its sampling per partition, so this is what makes a seeded fit repeatable.
+    MLlib seeds its sampling per partition, so this is what makes a seeded fit the same on a cluster of any size.
     """
     counts = count_labels(rows)
     total = sum(counts)
     if total == 0:
         raise ValueError("There are no rows to train on.")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
+    partitions = math.ceil(max(2, math.sqrt(total / _MIN_PARTITION_ROWS), total / _MAX_PARTITION_ROWS))
     ordered = assembler(features).transform(rows.repartition(partitions, "Provider").sortWithinPartitions("Provider"))
-    return Examples(checkpoint(project(ordered, "label", "features", weight=class_weight(class_weights))), counts)
+    return Examples(checkpoint(ordered.select("label", "features")), counts)
 
 
-def as_pipeline(preparation: Sequence[Transformer], classifier: JavaModel) -> PipelineModel:
-    """A fitted classifier behind the stages that prepare its input, and without its training summary.
+def read_trees(
+    spark: SparkSession, fitted: MLWritable, leaf_value: Callable[[int, Row], float], min_split_gain: float = 0.0
+) -> tuple[Node, ...]:
+    """The trees of an MLlib model. Its Python API does not show nodes, so they are read from its saved form.
 
-    The summary holds the Spark session and would travel with every task, which fails once the session has been used
-    with an ``Observation``. The Python API has no call to drop it.
+    ``leaf_value`` takes a tree's number and a saved node. A split that gains less than ``min_split_gain``, summed over
+    its rows, becomes a leaf.
     """
-    classifier._java_obj.setSummary(SparkSession.active()._jvm.scala.Option.empty())
-    return PipelineModel([*preparation, classifier])
-
-
-def predict(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add a fitted pipeline's ``probability`` of fraud and its 0/1 ``prediction``."""
-    scored = model.transform(rows).withColumn("probability", vector_to_array("probability"))
-    # A model that has seen no fraud knows only label 0.
-    scored = project(scored, *rows.columns, probability="coalesce(get(probability, 1), 0D)")
-    return extend(scored, prediction="int(probability > 0.5)")
+    folder = scratch_path(spark)
+    fitted.save(folder)
+    nodes: dict[int, dict[int, Row]] = defaultdict(dict)
+    for row in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect():
+        nodes[row.treeID][row.id] = row
+
+    def convert(tree_id: int, node_id: int) -> Node:
+        node = nodes[tree_id][node_id]
+        if node.leftChild < 0 or node.gain * node.rawCount < min_split_gain:
+            return Node(node.rawCount, leaf_value(tree_id, node))
+        left, right = convert(tree_id, node.leftChild), convert(tree_id, node.rightChild)
+        return Node(node.rawCount, None, node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], left, right)
+
+    return tuple(convert(tree_id, 0) for tree_id in sorted(nodes))

@@ -1,19 +1,49 @@
-"""Random forest on unscaled features."""
+"""Random forest on unscaled features, fitted by MLlib and returned in the library's own model form."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from claimrisk.models import SEED
-from claimrisk.models.examples import as_pipeline, assembler, lay_out
+from claimrisk.models.examples import lay_out, read_trees
+from claimrisk.models.trees import Node, TreeEnsemble
 from claimrisk.schemas import FEATURE_NAMES
 
 
+class Forest(NamedTuple):
+    """Trees over named features. The leaves that a row reaches add up to its probability, and not to its log-odds."""
+
+    features: tuple[str, ...]
+    trees: tuple[Node, ...]
+
+    def probabilities(self, values: np.ndarray) -> np.ndarray:
+        """The probability of fraud for every column of a features-by-rows matrix."""
+        return TreeEnsemble(self.features, self.trees).margins(values).clip(0, 1)
+
+    def margins(self, values: np.ndarray) -> np.ndarray:
+        """``probabilities`` as log-odds, which are infinite where all trees are certain."""
+        chances = self.probabilities(values)
+        with np.errstate(divide="ignore"):
+            return np.log(chances / (1 - chances))
+
+
 def fit_random_forest(
     rows: DataFrame, features: Sequence[str] = FEATURE_NAMES, trees: int = 60, depth: int = 8, seed: int = SEED
-) -> PipelineModel:
+) -> Forest:
     """Fit ``trees`` unweighted trees, each on a bootstrap sample of ``rows``."""
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    return as_pipeline([assembler(features)], forest.fit(lay_out(rows, features).rows))
+    fitted = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed).fit(lay_out(rows, features).rows)
+    return convert_forest(rows.sparkSession, fitted, features)
+
+
+def convert_forest(spark: SparkSession, fitted: RandomForestClassificationModel, features: Sequence[str]) -> Forest:
+    """The trees of an MLlib forest."""
+    n_trees = fitted.getNumTrees
+
+    def share_of_fraud(_: int, leaf: Row) -> float:
+        # A forest that has seen no fraud has a count for label 0 only.
+        return sum(leaf.impurityStats[1:]) / max(sum(leaf.impurityStats), 1) / n_trees
+
+    return Forest(tuple(features), read_trees(spark, fitted, share_of_fraud))

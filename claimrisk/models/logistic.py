@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import aggregate, extend, literal, quoted, small_table
-from claimrisk.models.examples import UNWEIGHTED, as_pipeline, assembler, lay_out
-from claimrisk.models.scaling import RangeScaler
+from claimrisk.models.examples import UNWEIGHTED, lay_out
+from claimrisk.models.scaling import RangeScaler, RangeScalerModel
 from claimrisk.schemas import FEATURE_NAMES
 
 log = logging.getLogger(__name__)
@@ -34,12 +35,33 @@ RIDGE = LogisticSettings()
 SPARSE = LogisticSettings(loss_weight=1.8, sparse=True, class_weights=(0.35, 0.65), tolerance=1e-7)
 
 
+class LogisticModel(NamedTuple):
+    """One weight per feature, which applies after the feature is scaled by its training range, without clipping."""
+
+    features: tuple[str, ...]
+    minima: tuple[float, ...]
+    maxima: tuple[float, ...]
+    weights: tuple[float, ...]
+    intercept: float
+
+    def margins(self, values: np.ndarray) -> np.ndarray:
+        """The log-odds of fraud for every column of a features-by-rows matrix. NaN counts as 0, as a gap does."""
+        margins = np.full(values.shape[1], self.intercept)
+        for own, low, high, weight in zip(np.nan_to_num(values), self.minima, self.maxima, self.weights):
+            margins += weight * ((own - low) / (high - low or 1))
+        return margins
+
+    def probabilities(self, values: np.ndarray) -> np.ndarray:
+        """``margins`` as probabilities."""
+        return np.exp(-np.logaddexp(0, -self.margins(values)))
+
+
 def fit_logistic(
     rows: DataFrame, settings: LogisticSettings = RIDGE, features: Sequence[str] = FEATURE_NAMES
-) -> PipelineModel:
+) -> LogisticModel:
     """Learn the scaling and the regression from ``rows``, in several passes. Fails unless both labels occur."""
     scaler = RangeScaler(inputCols=list(features)).fit(rows)
-    examples = lay_out(scaler.transform(rows), features, settings.class_weights)
+    examples = lay_out(scaler.transform(rows), features)
     if 0 in examples.counts:
         raise ValueError("Logistic regression needs providers of both labels.")
     # MLlib averages the loss over the total weight, so the penalty has to shrink by the same factor.
@@ -52,37 +74,32 @@ def fit_logistic(
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
     )
-    fitted = regression.fit(examples.rows)
+    fitted = regression.fit(examples.weighted(settings.class_weights))
     iterations = fitted.summary.totalIterations
     level = logging.INFO if iterations < settings.max_iterations else logging.WARNING
     log.log(level, "Logistic regression used %d of at most %d iterations", iterations, settings.max_iterations)
-    return as_pipeline([scaler, assembler(features)], fitted)
+    per_feature = (features, *map(scaler.getOrDefault, ("minima", "maxima")), fitted.coefficients.toArray().tolist())
+    return LogisticModel(*map(tuple, per_feature), fitted.intercept)
 
 
-def coefficients(model: PipelineModel) -> dict[str, float]:
+def coefficients(model: LogisticModel) -> dict[str, float]:
     """The coefficient of each scaled feature, in feature order."""
-    scaler, _, regression = model.stages
-    return dict(zip(scaler.getInputCols(), regression.coefficients.toArray().tolist()))
-
-
-def intercept(model: PipelineModel) -> float:
-    """The log-odds of a provider with every feature at its training minimum."""
-    return model.stages[-1].intercept
+    return dict(zip(model.features, model.weights))
 
 
-def ranked_coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def ranked_coefficients(spark: SparkSession, model: LogisticModel) -> DataFrame:
     """The features by the size of their coefficient, largest first and in feature order on ties."""
     ranking = sorted(coefficients(model).items(), key=lambda item: -abs(item[1]))
     rows = [(name, value, abs(value), rank) for rank, (name, value) in enumerate(ranking, 1)]
     return small_table(spark, rows, "Feature string, Coefficient double, abs_Coefficients double, importance_rank int")
 
 
-def explain_logistic(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def explain_logistic(rows: DataFrame, model: LogisticModel) -> DataFrame:
     """Scale the features and add ``contributions`` to the log-odds, and ``base_value``, the mean log-odds of ``rows``.
 
     A contribution is the coefficient times the distance of the scaled value from its mean. ``rows`` is read twice.
     """
-    scaled = model.stages[0].transform(rows)
+    scaled = RangeScalerModel(inputCols=model.features, minima=model.minima, maxima=model.maxima).transform(rows)
     weights = coefficients(model)
     means = aggregate(scaled, **{name: f"avg({quoted(name)})" for name in weights}).first()
     terms = [f"{literal(weight)} * ({quoted(name)} - {literal(means[name])})" for name, weight in weights.items()]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import union_all
 from claimrisk.models.batches import number_per_row
-from claimrisk.models.boosting import BoostingSettings, fit_boosting
+from claimrisk.models.boosting import BoostingSettings, boost, fit_boosting
+from claimrisk.models.examples import lay_out
 from claimrisk.models.trees import score
 from claimrisk.operators import metrics
 from claimrisk.operators.splits import assign_folds
@@ -43,7 +44,8 @@ def try_settings(
     most_trees = max(settings.trees for settings in candidates)
     longest = [replace(settings, trees=most_trees) for settings in candidates]
     distinct = list(dict.fromkeys(longest))
-    fits = [partial(fit_boosting, training, settings, features) for settings in distinct]
+    examples = lay_out(training, features)
+    fits = [partial(boost, examples, settings, features) for settings in distinct]
     fitted = dict(zip(distinct, side_by_side(training.sparkSession, fits)))
 
     models = [fitted[full]._replace(trees=fitted[full].trees[: own.trees]) for own, full in zip(candidates, longest)]

@@ -1,62 +1,72 @@
-"""Saved models. A tree model is the Parquet tables ``model_trees``, one tree per row, and ``model_features``.
+"""Saved models: the Parquet table ``model_features``, and either ``model_trees``, one tree per row, or ``model_terms``.
 
 Their size is set by the number and depth of the trees, and does not grow with the data.
 """
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from claimrisk.functions.sql import small_table
+from claimrisk.models.forest import Forest
+from claimrisk.models.logistic import LogisticModel
 from claimrisk.models.trees import NODE_DDL, TreeEnsemble, tree_from_rows, tree_to_rows
-from claimrisk.sources.versions import current_path, new_version
+from claimrisk.sources.versions import committed_versions, current_path, new_version
 
 log = logging.getLogger(__name__)
 
-_TREES = "model_trees.parquet"
-_TREES_DDL = f"tree_id bigint, nodes array<struct<{NODE_DDL}>>"
-_FEATURES = "model_features.parquet"
-_FEATURES_DDL = "feature string, feature_pos int"
+# Every model has its ordered ``features``, and gives ``margins`` and ``probabilities`` for a features-by-rows matrix.
+Model = TreeEnsemble | Forest | LogisticModel
+
+# A saved version is named after its kind. Trees that nothing names are boosted ones.
+_KINDS = {"boosting": TreeEnsemble, "forest": Forest, "logistic": LogisticModel}
+_DDL = {
+    "model_features": "feature string, feature_pos int",
+    "model_trees": f"tree_id bigint, nodes array<struct<{NODE_DDL}>>",
+    "model_terms": "minima array<double>, maxima array<double>, weights array<double>, intercept double",
+}
 
 
 def load_feature_names(spark: SparkSession, folder: str) -> tuple[str, ...]:
     """The inputs of the model that ``load_model`` finds in ``folder``, in order."""
-    positions = dict(spark.read.schema(_FEATURES_DDL).parquet(f"{current_path(spark, folder)}/{_FEATURES}").collect())
+    positions = dict(_read(spark, current_path(spark, _model_folder(spark, folder)), "model_features"))
     return tuple(sorted(positions, key=positions.get))
 
 
-def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
-    """The model whose tables lie in ``folder``, or the one last saved there by ``save_model``."""
-    folder = current_path(spark, folder)
-    features = load_feature_names(spark, folder)
-    nodes = dict(spark.read.schema(_TREES_DDL).parquet(f"{folder}/{_TREES}").collect())
-    log.info("Loaded a model of %d trees over %d features from %s", len(nodes), len(features), folder)
-    return TreeEnsemble(features, tuple(tree_from_rows(nodes[tree_id], features) for tree_id in sorted(nodes)))
-
-
-def save_model(spark: SparkSession, model: TreeEnsemble, folder: str) -> None:
-    """Save the trees and the ordered feature names as the new version of ``folder``, replacing an earlier model."""
-    fields = StructType.fromDDL(NODE_DDL).names
-    trees = [
-        (tree_id, [dict(zip(fields, node)) for node in tree_to_rows(tree, model.features)])
-        for tree_id, tree in enumerate(model.trees)
-    ]
-    features = [(name, position) for position, name in enumerate(model.features, 1)]
-    with new_version(spark, folder, "model") as version:
-        small_table(spark, trees, _TREES_DDL).coalesce(1).write.parquet(f"{version.path}/{_TREES}")
-        small_table(spark, features, _FEATURES_DDL).coalesce(1).write.parquet(f"{version.path}/{_FEATURES}")
+def load_model(spark: SparkSession, folder: str) -> Model:
+    """The model whose tables lie in ``folder``, or the one last saved there or by the job whose output folder it is."""
+    versions = committed_versions(spark, _model_folder(spark, folder))
+    _, name, path = versions[-1] if versions else (0, None, folder)
+    kind = _KINDS.get(name, TreeEnsemble)
+    features = load_feature_names(spark, path)
+    log.info("Loading a model over %d features from %s", len(features), path)
+    if kind is LogisticModel:
+        ((*per_feature, intercept),) = _read(spark, path, "model_terms")
+        return LogisticModel(features, *map(tuple, per_feature), intercept)
+    nodes = dict(_read(spark, path, "model_trees"))
+    return kind(features, tuple(tree_from_rows(nodes[tree_id], features) for tree_id in sorted(nodes)))
+
+
+def save_model(spark: SparkSession, model: Model, folder: str) -> None:
+    """Save a model with its ordered feature names as the new version of ``folder``, replacing an earlier one."""
+    tables = {"model_features": [(name, position) for position, name in enumerate(model.features, 1)]}
+    if isinstance(model, LogisticModel):
+        tables["model_terms"] = [(model.minima, model.maxima, model.weights, model.intercept)]
+    else:
+        fields = StructType.fromDDL(NODE_DDL).names
+        nodes = [[dict(zip(fields, node)) for node in tree_to_rows(tree, model.features)] for tree in model.trees]
+        tables["model_trees"] = list(enumerate(nodes))
+    kind = next(name for name, own in _KINDS.items() if isinstance(model, own))
+    with new_version(spark, folder, kind, committed_versions(spark, folder)) as version:
+        for name, rows in tables.items():
+            small_table(spark, rows, _DDL[name]).coalesce(1).write.parquet(f"{version.path}/{name}.parquet")
     log.info("Saved the model to %s", version.path)
 
 
-def save_pipeline(spark: SparkSession, model: PipelineModel, folder: str) -> None:
-    """Save a fitted ``pyspark.ml`` pipeline, which knows its feature names, as the new version of ``folder``."""
-    with new_version(spark, folder, "pipeline") as version:
-        model.save(version.path)
-    log.info("Saved the model to %s", version.path)
+def _model_folder(spark: SparkSession, folder: str) -> str:
+    return f"{folder}/model" if committed_versions(spark, f"{folder}/model") else folder
 
 
-def load_pipeline(spark: SparkSession, folder: str) -> PipelineModel:
-    """The pipeline last saved in ``folder``."""
-    return PipelineModel.load(current_path(spark, folder))
+def _read(spark: SparkSession, path: str, table: str) -> list:
+    return spark.read.schema(_DDL[table]).parquet(f"{path}/{table}.parquet").collect()

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -94,7 +94,16 @@ def tree_to_rows(node: Node, features: Sequence[str], number: int = 0) -> list[t
     return [split, *left, *right]
 
 
-def with_model_inputs(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
+class Classifier(Protocol):
+    """What scoring needs of a model, whether or not it is made of trees."""
+
+    features: tuple[str, ...]
+
+    def margins(self, values: np.ndarray) -> np.ndarray:
+        """The log-odds of fraud for every column of a features-by-rows matrix."""
+
+
+def with_model_inputs(rows: DataFrame, model: Classifier) -> DataFrame:
     """``rows`` aligned to the model's features, after all columns that are none of them."""
     taken = {name.lower() for name in model.features}
     if set(model.features) <= set(rows.columns):
@@ -102,8 +111,8 @@ def with_model_inputs(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
     return align(rows, model.features, [name for name in rows.columns if name.lower() not in taken])
 
 
-def score(rows: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Add a boosted model's ``margin``, its ``probability`` of fraud and its 0/1 ``prediction``.
+def score(rows: DataFrame, model: Classifier) -> DataFrame:
+    """Add a model's ``margin``, its ``probability`` of fraud and its 0/1 ``prediction``.
 
     Features are matched by name, and one that ``rows`` lacks counts as 0.
     """

@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.models import SEED
-from claimrisk.models.storage import load_model
-from claimrisk.models.trees import TreeEnsemble
+from claimrisk.models.storage import Model, load_model
 from claimrisk.operators import features
 from claimrisk.operators.splits import assign_split
 from claimrisk.schemas import LABEL, SCORING_TABLE_SCHEMA
 from claimrisk.session import side_by_side
-from claimrisk.sources.deliveries import read_deliveries
+from claimrisk.sources.deliveries import read_deliveries, zero_byte_files
 from claimrisk.sources.inputs import Inputs, find_table
 from claimrisk.sources.tables import read_table
 from claimrisk.sources.workspace import checkpoint
@@ -39,7 +38,7 @@ def scoring_table(spark: SparkSession, data_dir: str, table_path: str | None = N
 
 def labelled_with_model(
     spark: SparkSession, data_dir: str, table_path: str | None, model_dir: str | None
-) -> tuple[DataFrame, TreeEnsemble]:
+) -> tuple[DataFrame, Model]:
     """The ``training_table``, and the saved model in ``model_dir`` or else in ``data_dir``."""
     steps = [partial(training_table, spark, data_dir, table_path), partial(load_model, spark, model_dir or data_dir)]
     return tuple(side_by_side(spark, steps))
@@ -47,7 +46,7 @@ def labelled_with_model(
 
 def unlabelled_with_model(
     spark: SparkSession, data_dir: str, table_path: str | None, model_dir: str | None
-) -> tuple[DataFrame, TreeEnsemble]:
+) -> tuple[DataFrame, Model]:
     """The ``scoring_table``, and the saved model in ``model_dir`` or else in ``data_dir``."""
     steps = [partial(scoring_table, spark, data_dir, table_path), partial(load_model, spark, model_dir or data_dir)]
     return tuple(side_by_side(spark, steps))
@@ -58,6 +57,8 @@ def split_table(spark: SparkSession, data_dir: str, table_path: str | None = Non
     return assign_split(checkpoint(training_table(spark, data_dir, table_path)), SEED)
 
 
-def delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per claim file that has been delivered to ``data_dir``."""
-    return read_deliveries(spark, find_table(spark, data_dir, "claim_files"))
+def delivered_files(spark: SparkSession, data_dir: str, with_zero_bytes: bool = False) -> DataFrame:
+    """One row per claim file delivered to ``data_dir``. Files without any byte take extra work to find."""
+    path = find_table(spark, data_dir, "claim_files")
+    files = read_deliveries(spark, path)
+    return files.unionByName(zero_byte_files(spark, path)) if with_zero_bytes else files

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import aggregate, project
-from claimrisk.models import shapley
+from claimrisk.models import permutation, shapley
 from claimrisk.models.logistic import explain_logistic, fit_logistic
 from claimrisk.models.trees import score
 from claimrisk.operators import explanations
@@ -40,6 +40,13 @@ def shap_importance(
     return explanations.importance(explained, model.features, count)
 
 
+def permutation_importance(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None, shuffles: int = 5
+) -> DataFrame:
+    """How much ROC area any kind of model loses on the labelled providers when each feature is shuffled among them."""
+    return permutation.area_drops(*labelled_with_model(spark, data_dir, table_path, model_dir), shuffles)
+
+
 def shap_summary(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None, count: int = 15
 ) -> DataFrame:
@@ -110,7 +117,7 @@ def model_agnostic_contributions(
     model_dir: str | None = None,
     background_size: int = 100,
 ) -> DataFrame:
-    """Each feature's estimated contribution to each labelled provider's *probability*, from predictions alone.
+    """Each feature's estimated contribution to each labelled provider's *probability*, for any kind of model.
 
     One row per provider and feature. ``base_value`` is the mean probability of the background providers, and with a
     provider's contributions it adds up to its ``probability``.

@@ -21,7 +21,7 @@ from claimrisk.operators.splits import assign_split
 from claimrisk.plans.datasets import scoring_table, split_table, training_table
 from claimrisk.schemas import LABEL
 from claimrisk.session import side_by_side
-from claimrisk.sources.tables import write_parquet
+from claimrisk.sources.outputs import has_output, write_parquet
 from claimrisk.sources.versions import committed_versions
 from claimrisk.sources.workspace import checkpoint, output_folder
 
@@ -96,10 +96,10 @@ def retrain_and_score(spark: SparkSession, data_dir: str, output_dir: str | None
                 raise RuntimeError(f"The model in {model_dir} differs from the one that was just saved there.")
 
     def prepare_scoring() -> None:
-        if not committed_versions(spark, scoring_path):
+        if not has_output(spark, scoring_path):
             write_parquet(scoring_table(spark, data_dir), scoring_path)
 
-    if not committed_versions(spark, training_path):
+    if not has_output(spark, training_path):
         write_parquet(training_table(spark, data_dir).withColumnRenamed("label", LABEL), training_path)
     side_by_side(spark, [train, prepare_scoring])
 

@@ -6,16 +6,20 @@ scoring table instead of being computed from the raw claims.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.functions.sql import project
+from claimrisk.functions.sql import project, stack_named
+from claimrisk.models.calibration import CURVE_SCHEMA, calibrate, fit_curve
 from claimrisk.models.shapley import explain_trees
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
 from claimrisk.operators import explanations, investigation
 from claimrisk.operators.features import fill_gaps, model_input_by_quarter, provider_features
 from claimrisk.operators.prepare import recode_beneficiaries
-from claimrisk.plans.datasets import unlabelled_with_model
+from claimrisk.plans.datasets import labelled_with_model, scoring_table, unlabelled_with_model
 from claimrisk.schemas import FEATURES
 from claimrisk.sources.inputs import Inputs
+from claimrisk.sources.outputs import write_parquet
+from claimrisk.sources.tables import read_table
+from claimrisk.sources.workspace import output_folder, stage
 
 _REASONS = ("reason_1", "reason_2", "reason_3")
 
@@ -35,6 +39,32 @@ def top_suspicious_providers(
     return investigation.most_suspicious(score_providers(spark, data_dir, table_path, model_dir), count)
 
 
+def score_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    model_dir: str | None = None,
+    training_path: str | None = None,
+    output_dir: str | None = None,
+    curve_path: str | None = None,
+) -> DataFrame:
+    """Map the model's inflated probabilities to the fraud rates among the labelled providers, for both populations.
+
+    The map is stored in ``output_dir``. Given as ``curve_path``, it calibrates the unlabelled providers without any
+    label.
+    """
+    if curve_path:
+        table, model = unlabelled_with_model(spark, data_dir, table_path, model_dir)
+        populations = {}
+    else:
+        labelled, model = labelled_with_model(spark, data_dir, training_path, model_dir)
+        table = scoring_table(spark, data_dir, table_path)
+        populations = {"labelled": stage(score(labelled, model).select("Provider", "label", "probability"))}
+        curve_path = write_parquet(fit_curve(populations["labelled"]), output_folder(spark, output_dir, "calibration"))
+    populations["scoring"] = project(score(table, model), "Provider", label="int(NULL)", probability="probability")
+    return calibrate(stack_named(populations, "population"), read_table(spark, curve_path, CURVE_SCHEMA))
+
+
 def investigation_worklist(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

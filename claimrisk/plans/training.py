@@ -6,28 +6,29 @@ subfolders of ``output_dir``.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import extend, project, small_table, stack_named
 from claimrisk.models import logistic
+from claimrisk.models.batches import number_per_row
 from claimrisk.models.boosting import REGULARIZED, WEIGHTED, BoostingSettings, fit_boosting
-from claimrisk.models.examples import predict
-from claimrisk.models.forest import fit_random_forest
+from claimrisk.models.forest import Forest, fit_random_forest
 from claimrisk.models.isolation import OUTLIER
-from claimrisk.models.storage import save_model, save_pipeline
-from claimrisk.models.trees import score
+from claimrisk.models.shapley import explain_trees
+from claimrisk.models.storage import Model, load_model, save_model
+from claimrisk.models.trees import score, with_model_inputs
 from claimrisk.operators import metrics, splits
+from claimrisk.operators.explanations import with_top_reason
 from claimrisk.operators.prepare import provider_labels
-from claimrisk.plans.datasets import split_table, training_table
+from claimrisk.plans.datasets import scoring_table, split_table, training_table
 from claimrisk.plans.outliers import mark_provider_outliers
 from claimrisk.schemas import FEATURE_NAMES, LABEL
 from claimrisk.session import side_by_side
 from claimrisk.sources.inputs import Inputs
-from claimrisk.sources.tables import write_parquet
+from claimrisk.sources.outputs import write_parquet
 from claimrisk.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
@@ -64,16 +65,16 @@ def train_logistic_model(
     folder = output_folder(spark, output_dir, "logistic")
     model, scored = _fit_logistic_without_outliers(split_table(spark, data_dir, table_path))
     predictions = checkpoint(scored.select("Provider", "label", "split", "outlier", "probability", "prediction"))
-    save_pipeline(spark, model, f"{folder}/model")
+    save_model(spark, model, f"{folder}/model")
     coefficients = logistic.ranked_coefficients(spark, model)
     deliver_evaluation(predictions.where("NOT outlier"), folder, coefficients=coefficients)
     return predictions
 
 
-def _fit_logistic_without_outliers(table: DataFrame) -> tuple[PipelineModel, DataFrame]:
+def _fit_logistic_without_outliers(table: DataFrame) -> tuple[logistic.LogisticModel, DataFrame]:
     training = project(mark_provider_outliers(table.where(_TRAIN)), *table.columns, outlier=f"verdict = {OUTLIER}")
     model = logistic.fit_logistic(training.where("NOT outlier"))
-    return model, predict(training.unionByName(extend(table.where(_TEST), outlier="false")), model)
+    return model, score(training.unionByName(extend(table.where(_TEST), outlier="false")), model)
 
 
 def train_weighted_boosting(
@@ -115,12 +116,69 @@ def train_random_forest(
     folder = output_folder(spark, output_dir, "random-forest")
     table = split_table(spark, data_dir, table_path)
     model = fit_random_forest(table.where(_TRAIN))
-    save_pipeline(spark, model, f"{folder}/model")
-    predictions = checkpoint(predict(table, model).select(*_PREDICTIONS))
+    save_model(spark, model, f"{folder}/model")
+    predictions = checkpoint(score(table, model).select(*_PREDICTIONS))
     deliver_evaluation(predictions, folder)
     return predictions
 
 
+def explain_saved_forest(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Audit a saved forest: each feature's exact contribution to each labelled provider's *probability*.
+
+    Without ``model_dir``, the forest of ``train_random_forest`` is first fitted and saved in ``output_dir``.
+    """
+    table = split_table(spark, data_dir, table_path)
+    if not model_dir:
+        model_dir = f"{output_folder(spark, output_dir, 'random-forest')}/model"
+        save_model(spark, fit_random_forest(table.where(_TRAIN)), model_dir)
+    forest = load_model(spark, model_dir)
+    if not isinstance(forest, Forest):
+        raise ValueError(f"The model in {model_dir} is no random forest.")
+    explained = with_top_reason(explain_trees(score(table, forest), forest), forest.features)
+    return explained.select("Provider", "label", "split", "probability", "base_value", "contributions", "top_reason")
+
+
+def model_consensus(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    scoring_path: str | None = None,
+    logistic_dir: str | None = None,
+    forest_dir: str | None = None,
+    boosting_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Score the unlabelled providers with saved logistic, forest and boosted models, and count the votes for fraud.
+
+    A model whose folder is not given is first fitted as by its own job, and saved in ``output_dir``.
+    """
+    fits: dict[str, Callable[[DataFrame], Model]] = {
+        "logistic": lambda table: _fit_logistic_without_outliers(table)[0],
+        "forest": lambda table: fit_random_forest(table.where(_TRAIN)),
+        "boosting": lambda table: fit_boosting(table.where(_TRAIN), WEIGHTED),
+    }
+    folders = dict(zip(fits, (logistic_dir, forest_dir, boosting_dir)))
+    if unfitted := [name for name, folder in folders.items() if not folder]:
+        labelled, parent = split_table(spark, data_dir, table_path), output_folder(spark, output_dir, "consensus")
+        for name, model in zip(unfitted, side_by_side(spark, [partial(fits[name], labelled) for name in unfitted])):
+            folders[name] = f"{parent}/{name}"
+            save_model(spark, model, folders[name])
+
+    scored, columns = scoring_table(spark, data_dir, scoring_path), [f"{name}_probability" for name in folders]
+    for column, folder in zip(columns, folders.values()):
+        model = load_model(spark, folder)
+        probability = number_per_row(model.probabilities, model.features)
+        scored = with_model_inputs(scored, model).withColumn(column, probability)
+    voted = project(scored, "Provider", *columns, votes=" + ".join(f"int({column} > 0.5)" for column in columns))
+    return extend(voted, disputed=f"votes NOT IN (0, {len(columns)})")
+
+
 def compare_models(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The logistic and both boosted models on one split: test errors, accuracy, overfitting gap and curve areas."""
     table = split_table(spark, data_dir, table_path)
@@ -149,7 +207,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, table_path: str |
 def sparse_logistic_coefficients(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Select features with a class-weighted, L1-penalised logistic model, which gives the others exactly 0."""
     model = logistic.fit_logistic(checkpoint(training_table(spark, data_dir, table_path)), logistic.SPARSE)
-    terms = logistic.coefficients(model) | {"intercept": logistic.intercept(model)}
+    terms = logistic.coefficients(model) | {"intercept": model.intercept}
     rows = [(term, coefficient, coefficient != 0) for term, coefficient in terms.items()]
     return small_table(spark, rows, "term string, coefficient double, selected boolean")
 

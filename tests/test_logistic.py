@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from claimrisk.models.examples import predict
 from claimrisk.models.logistic import coefficients, fit_logistic
 from claimrisk.models.scaling import RangeScaler
-from claimrisk.models.storage import load_pipeline
+from claimrisk.models.storage import load_model
+from claimrisk.models.trees import score
 from claimrisk.plans import explanation, training
 from claimrisk.plans.datasets import training_table
 from claimrisk.schemas import FEATURE_NAMES
@@ -93,7 +93,7 @@ def test_the_logistic_job_learns_from_training_inliers_alone(spark, sample_dir,
     optimum = ridge_optimum(design(inliers, inliers), inliers.label.to_numpy())
     np.testing.assert_allclose(found.probability, sigmoid(design(table, inliers) @ optimum), atol=0.001)
 
-    reloaded = predict(training_table(spark, sample_dir, training_path), load_pipeline(spark, f"{tmp_path}/model"))
+    reloaded = score(training_table(spark, sample_dir, training_path), load_model(spark, f"{tmp_path}/model"))
     assert dict(reloaded.select("Provider", "probability").collect()) == found.probability.to_dict()
     assert read_table(spark, f"{tmp_path}/coefficients", {}).count() == len(NAMES)
     assert "iterations" in report.text and "overfit_gap" in report.text
@@ -109,4 +109,4 @@ def test_a_fit_needs_both_labels_and_gives_a_constant_feature_zero(spark):
 def test_a_model_predicts_in_a_session_that_observes_metrics(spark):
     rows = spark.range(20).selectExpr("string(id) AS Provider", "int(id > 12) AS label", "id AS a")
     rows.observe(Observation(), F.count("a")).collect()
-    assert len(predict(rows, fit_logistic(rows, features=["a"])).collect()) == 20
+    assert len(score(rows, fit_logistic(rows, features=["a"])).collect()) == 20

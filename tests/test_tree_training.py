@@ -5,13 +5,15 @@ from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from claimrisk.models.boosting import REGULARIZED, WEIGHTED, convert_boosted_model, fit_boosting
 from claimrisk.models.examples import assembler
+from claimrisk.models.forest import convert_forest
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score, tree_to_rows
-from claimrisk.plans import model_selection, training
+from claimrisk.plans import explanation, model_selection, scoring, training
 from claimrisk.plans.datasets import training_table
 from claimrisk.schemas import FEATURE_NAMES
 from claimrisk.sources.tables import read_table
@@ -31,10 +33,11 @@ def depth_of(node):
     return 0 if node.is_leaf else 1 + max(depth_of(node.left), depth_of(node.right))
 
 
-def test_converted_trees_predict_what_mllib_predicts(spark):
+@pytest.mark.parametrize("convert", [convert_boosted_model, convert_forest])
+def test_converted_trees_predict_what_mllib_predicts(spark, convert):
     rows = assembler(["a", "b"]).transform(toy_rows(spark))
-    fitted = GBTClassifier(maxIter=4, maxDepth=3).fit(rows)
-    converted = score(rows.drop("features"), convert_boosted_model(spark, fitted, ["a", "b"]))
+    fitted = (RandomForestClassifier() if convert is convert_forest else GBTClassifier(maxIter=4, maxDepth=3)).fit(rows)
+    converted = score(rows.drop("features"), convert(spark, fitted, ["a", "b"]))
     expected = [row.probability[1] for row in fitted.transform(rows).collect()]
     assert [row.probability for row in converted.collect()] == pytest.approx(expected, abs=1e-5)
 
@@ -49,6 +52,17 @@ def test_a_fit_repeats_and_a_higher_minimum_gain_gives_smaller_trees(spark):
     assert 0 < depth_of(strict.trees[0]) < depth_of(lax.trees[0])
 
 
+def test_a_large_fit_is_the_same_on_any_number_of_cores(spark):
+    rows = spark.range(80_000).selectExpr(
+        "string(id) AS Provider", "int(hash(id) > hash(-id)) AS label", "hash(id) AS a"
+    )
+    models = []
+    for cores in (2, 4):
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            models.append(fit_boosting(rows.repartition(cores), replace(REGULARIZED, trees=2), ["a"]))
+    assert models[0] == models[1]
+
+
 def test_both_sets_of_the_split_are_stored(spark, sample_dir, training_path, tmp_path):
     split = training.split_training_table(spark, sample_dir, training_path, str(tmp_path))
     planned = training.class_counts(spark, sample_dir).where("split != 'all'")
@@ -73,11 +87,50 @@ def test_weighted_boosting_favours_fraud_and_saves_what_it_scored_with(spark, sa
     assert rows_of(rescored.select("Provider", "probability")) == rows_of(result.select("Provider", "probability"))
 
 
-def test_random_forest_finds_held_out_fraud(spark, sample_dir, training_path):
-    test = held_out(training.train_random_forest(spark, sample_dir, training_path))
+def test_regularized_boosting_predicts_about_the_share_of_fraud(spark, sample_dir, training_path):
+    test = held_out(training.train_regularized_boosting(spark, sample_dir, training_path))
+    assert roc_area(test.label, test.probability) > 0.7 and abs(test.probability.mean() - test.label.mean()) <= 0.05
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, training_path, tmp_path_factory):
+    """The output folder and the predictions of the logistic and the forest job."""
+    jobs = {"logistic": training.train_logistic_model, "forest": training.train_random_forest}
+    folders = {kind: str(tmp_path_factory.mktemp(kind)) for kind in jobs}
+    return {kind: (folders[kind], job(spark, sample_dir, training_path, folders[kind])) for kind, job in jobs.items()}
+
+
+def test_random_forest_finds_held_out_fraud(trained):
+    test = held_out(trained["forest"][1])
     assert roc_area(test.label, test.probability) > 0.8
 
 
+@pytest.mark.parametrize("kind", ["logistic", "forest"])
+def test_any_saved_model_scores_and_is_explained(spark, sample_dir, training_path, trained, kind):
+    folder, predictions = trained[kind]
+    expected = dict(predictions.select("Provider", "probability").collect())
+    scores = scoring.score_providers(spark, sample_dir, training_path, f"{folder}/model")
+    assert dict(scores.drop("predictions").collect()) == pytest.approx(expected, abs=0.000501)
+    explained = explanation.model_agnostic_contributions(spark, sample_dir, training_path, folder, 5).toPandas()
+    totals = explained.groupby("Provider").contribution.sum() + explained.base_value[0]
+    assert totals.to_dict() == pytest.approx(expected, abs=1e-9)
+
+
+def test_the_contributions_of_a_saved_forest_add_up_to_its_probability(spark, sample_dir, training_path, trained):
+    folder, predictions = trained["forest"]
+    audit = training.explain_saved_forest(spark, sample_dir, training_path, folder).toPandas().set_index("Provider")
+    assert audit.probability.to_dict() == dict(predictions.select("Provider", "probability").collect())
+    np.testing.assert_allclose(audit.base_value + audit.contributions.map(sum), audit.probability, atol=1e-9)
+
+
+def test_saved_models_vote_without_another_fit(spark, sample_dir, scoring_path, trained):
+    folders = [trained["logistic"][0], trained["forest"][0], sample_dir]
+    found = training.model_consensus(spark, "nowhere", None, scoring_path, *folders).toPandas().set_index("Provider")
+    chances, flags = found.iloc[:, :3], stated_result("score_providers", sample_dir).set_index("Provider").predictions
+    assert (found.votes == (chances > 0.5).sum(axis=1)).all() and (found.disputed == found.votes.isin([1, 2])).all()
+    assert min(roc_area(flags[found.index], chances[name]) for name in chances) > 0.75
+
+
 def test_all_compared_models_find_held_out_fraud(spark, sample_dir, training_path):
     models = training.compare_models(spark, sample_dir, training_path).collect()
     assert sorted(row.model_name for row in models) == ["logistic", "regularized_boosting", "weighted_boosting"]
