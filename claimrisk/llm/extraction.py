@@ -95,10 +95,7 @@ def main_text(page: str, weights: Weights) -> str:
     A block is never cut, and a region of nothing but links is no article.
     """
     units = read_units(page)
-    scores = (
-        sum([weights[zone, kind] * count for kind, count in unit.tokens.items()])
-        for unit, zone in zip(units, _zones(units))
-    )
+    scores = (_score(unit, zone, weights) for unit, zone in zip(units, _zones(units)))
     blocks = [unit for unit in units[best_region(scores)] if unit.text]
     return " ".join(block.text for block in blocks) if any(map(_plain_words, blocks)) else ""
 
@@ -115,6 +112,12 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
+def _score(unit: Unit, zone: str, weights: Weights) -> float:
+    """The tags within a block take away half of what its words bring at most, so that a short text is not lost."""
+    parts = [weights[zone, kind] * count for kind, count in unit.tokens.items()]
+    return max(sum(parts), max(parts) / 2) if unit.text else sum(parts)
+
+
 def _plain_words(unit: Unit) -> int:
     return max(unit.text.count(" ") + 1 - unit.tokens["link word"], 0) if unit.text else 0
 

@@ -7,19 +7,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import claimrisk
 from claimrisk.functions.sql import quoted
-from claimrisk.session import temporary_defaults
+from claimrisk.session import send_code_with_tasks, temporary_defaults
 from claimrisk.sources.workspace import Store, temporary_tables
 
-# Tasks carry the code they need, so executors work without this package installed.
-cloudpickle.register_pickle_by_value(claimrisk)
+send_code_with_tasks()
 
 # Python sees about this much text at a time, which bounds its memory whatever the size of an Arrow batch.
 SHARD_BYTES = 2**20
@@ -90,11 +87,12 @@ def without_spans(text: str, spans: str) -> str:
     """SQL for ``text`` without ``spans``: ordered, disjoint byte ranges, each a struct with ``start`` and ``stop``."""
     first, stop = f"coalesce(get({spans}, _i - 1).stop, 0)", f"coalesce(get({spans}, _i).start, length(_bytes))"
     gaps = f"transform(sequence(0, size({spans})), _i -> string(substring(_bytes, {first} + 1, {stop} - {first})))"
-    return f"if(size({spans}) > 0, {let('_bytes', f'binary({text})', f"concat_ws('', {gaps})")}, {text})"
+    rest = let("_bytes", f"binary({text})", f"concat_ws('', {gaps})")
+    return f"if(size({spans}) > 0 AND {text} IS NOT NULL, {rest}, {text})"
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, chosen by their hashes and so the same in any layout. Reads ``rows`` twice."""
+    """At most ``max_rows`` distinct rows, chosen by hash and so the same in any layout. Reads ``rows`` twice."""
     lot = f"xxhash64({', '.join(map(quoted, rows.columns))})"
     distinct_rows = rows.selectExpr(f"approx_count_distinct({lot}, 0.02)").first()[0]
     # Thinning first keeps each task from sending ``max_rows`` rows of its own to the final cut.
@@ -105,6 +103,6 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
 
 @contextmanager
 def staged_steps(spark: SparkSession) -> Iterator[Store]:
-    """``temporary_tables`` for a chain of large steps. The shuffle files of a step go as soon as its table is written."""
+    """``temporary_tables`` for a chain of large steps. A step's shuffle files go once its table is written."""
     with temporary_defaults(spark, _DROP_SHUFFLE_FILES), temporary_tables(spark) as store:
         yield store
