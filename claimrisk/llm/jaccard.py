@@ -25,6 +25,7 @@ from claimrisk.functions.sql import aggregate, extend, literal, project
 from claimrisk.llm.frames import attach, per_text, row_key, staged_steps, text_of, unused_name
 from claimrisk.llm.set_blocks import Block, prefix_of, spanning_links
 from claimrisk.llm.shingles import HASH_BITS, commonness, token_sets
+from claimrisk.llm.sieve import may_be_in
 from claimrisk.operators.components import connected_components
 from claimrisk.operators.joins import spread_join
 from claimrisk.sources.workspace import Store, stage
@@ -75,9 +76,10 @@ def drop_near_duplicates(
     """
     key = unused_name(docs, "_key")
     classes = _classes(docs, shingle_words, threshold, id_column, text_column, counters)
-    losers = project(classes.where("doc != first"), **{key: "doc"})
-    keyed = extend(docs, **{key: row_key(id_column, text_column)})
-    return keyed.join(losers, key, "left_anti").dropDuplicates([key]).drop(key)
+    doubtful = project(classes.where("documents > 1 OR size = 0"), "first", **{key: "doc"})
+    keyed, in_doubt = extend(docs, **{key: row_key(id_column, text_column)}), may_be_in(doubtful, key)
+    winners = keyed.where(in_doubt).join(doubtful.where(f"{key} != first"), key, "left_anti").dropDuplicates([key])
+    return keyed.where(~in_doubt).unionByName(winners).drop(key)
 
 
 def _classes(
@@ -98,7 +100,8 @@ def _classes(
         pairs = store(_cell_pairs(_in_cells(entries, crowded), exact))
         members = store(_members(profiles, crowded, pairs))
         # Sets are larger than their texts, so they are not stored but made again for the few members that need them.
-        sets = attach(members.join(texts, "doc").dropDuplicates(["doc"]), _profile(shingle_words, exact, levels, True))
+        fetched = members.join(texts.where(may_be_in(members, "doc")), "doc").dropDuplicates(["doc"])
+        sets = attach(fetched, _profile(shingle_words, exact, levels, with_tokens=True))
         sets = store(_with_cores(store(sets.drop("doc", "text", "prefix")), exact))
         core_links = project(sets.where("in_core AND digest != anchor"), node="digest", neighbour="anchor")
         links = _verified_links(store(_blocks(sets, exact)), pairs, exact).unionByName(core_links)
