@@ -7,7 +7,7 @@ Work is shared at three levels, so that many copies of a text never turn into ro
 - Groups that crowd on the same tokens enter that join together, as one *cell*. Any other group is a cell by itself.
 
 Pairs of cells that pass the filters are expanded into bounded blocks of members, and each pair of blocks is verified in
-one place. Members that are similar to the most typical one of their cell are its *core*. They are connected already,
+one place. Members that are close to the most typical one of their cell are its *core*. They are connected already,
 and are never compared with each other.
 """
 
@@ -21,7 +21,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, literal, project
+from claimrisk.functions.sql import aggregate, extend, literal, project, union_all
 from claimrisk.llm.frames import attach, per_text, row_key, staged_steps, text_of, unused_name
 from claimrisk.llm.set_blocks import Block, prefix_of, spanning_links
 from claimrisk.llm.shingles import HASH_BITS, commonness, token_sets
@@ -47,7 +47,7 @@ def similarity_classes(
     text_column: str = "text",
     counters: int = 2**22,
 ) -> DataFrame:
-    """One row per document: its id, ``n_shingles``, ``component_id`` and ``component_size``.
+    """One row per document: its id, ``n_shingles``, ``component_id``, ``component_size`` and ``n_links``.
 
     Words are what stands between ASCII white space, with A-Z lower-cased. A document's set is its distinct shingles,
     compared by hash; a text of fewer words is one shingle. Two documents link if the Jaccard similarity of their sets
@@ -57,9 +57,10 @@ def similarity_classes(
     A text that is null or has no word links with nothing. A very long one is compared whole. Every row gives one row,
     also where ids repeat. A null id counts as the smallest. Other columns are ignored; an empty table stays empty.
     """
-    classes = _classes(docs, shingle_words, threshold, id_column, text_column, counters)
+    # Jaccard distance is a metric, so two sets within half the allowed distance of a third are certain to link.
+    classes = _classes(docs, shingle_words, threshold, id_column, text_column, counters, core_radius=Fraction(1, 2))
     columns = {id_column: "doc.id", "n_shingles": "size", "component_id": "first.id", "component_size": "documents"}
-    return project(classes, **columns)
+    return project(classes, **columns, n_links="n_links")
 
 
 def drop_near_duplicates(
@@ -75,7 +76,7 @@ def drop_near_duplicates(
     Of rows that are equal in id and text, one stays.
     """
     key = unused_name(docs, "_key")
-    classes = _classes(docs, shingle_words, threshold, id_column, text_column, counters)
+    classes = _classes(docs, shingle_words, threshold, id_column, text_column, counters, core_radius=Fraction(1))
     doubtful = project(classes.where("documents > 1 OR size = 0"), "first", **{key: "doc"})
     keyed, in_doubt = extend(docs, **{key: row_key(id_column, text_column)}), may_be_in(doubtful, key)
     winners = keyed.where(in_doubt).join(doubtful.where(f"{key} != first"), key, "left_anti").dropDuplicates([key])
@@ -83,9 +84,19 @@ def drop_near_duplicates(
 
 
 def _classes(
-    docs: DataFrame, shingle_words: int, threshold: float, id_column: str, text_column: str, counters: int
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    id_column: str,
+    text_column: str,
+    counters: int,
+    core_radius: Fraction,
 ) -> DataFrame:
-    """For each ``doc``: the ``size`` of its set, the ``first`` of its class and the number of ``documents`` in that."""
+    """For each ``doc``: the ``size`` of its set, the ``first`` of its class, the ``documents`` in that, ``n_links``.
+
+    A core reaches as far as ``core_radius`` times the distance that the threshold allows. All pairs within a core count
+    as links, so ``n_links`` is exact up to a radius of one half. The classes are exact up to a radius of 1.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
     exact = Fraction(threshold).limit_denominator(10_000)
@@ -102,10 +113,9 @@ def _classes(
         # Sets are larger than their texts, so they are not stored but made again for the few members that need them.
         fetched = members.join(texts.where(may_be_in(members, "doc")), "doc").dropDuplicates(["doc"])
         sets = attach(fetched, _profile(shingle_words, exact, levels, with_tokens=True))
-        sets = store(_with_cores(store(sets.drop("doc", "text", "prefix")), exact))
-        core_links = project(sets.where("in_core AND digest != anchor"), node="digest", neighbour="anchor")
-        links = _verified_links(store(_blocks(sets, exact)), pairs, exact).unionByName(core_links)
-        return stage(_named_classes(profiles, connected_components(links, store), store))
+        sets = store(_with_cores(store(sets.drop("doc", "text", "prefix")), 1 - core_radius * (1 - exact)))
+        links = store(_verified_links(store(_blocks(sets, exact)), pairs, exact).unionByName(_core_links(sets)))
+        return stage(_named_classes(profiles, links, store))
 
 
 def _profile(shingle_words: int, threshold: Fraction, levels: Broadcast, with_tokens: bool = False) -> Column:
@@ -176,11 +186,12 @@ def _cell_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _members(profiles: DataFrame, crowded: DataFrame, pairs: DataFrame) -> DataFrame:
     """One ``doc`` for each distinct set that has to be compared with another, in its own ``cell`` or a paired one."""
-    members = _in_cells(aggregate(profiles.where("size > 0"), ["digest", "group_id"], doc="min(doc)"), crowded)
+    distinct = aggregate(profiles.where("size > 0"), ["digest", "group_id"], doc="min(doc)", copies="count(*)")
+    members = _in_cells(distinct, crowded)
     paired = pairs.selectExpr("stack(2, cell_a, cell_b) AS cell")
     # A cell is named once for each of its members and once for each of its pairs.
     wanted = aggregate(members.select("cell").unionByName(paired), ["cell"], mentions="count(*)").where("mentions > 1")
-    return spread_join(members, wanted, ["cell"], "left_semi").select("doc", "cell")
+    return spread_join(members, wanted, ["cell"], "left_semi").select("doc", "cell", "copies")
 
 
 def _with_cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -191,6 +202,14 @@ def _with_cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return extend(spread_join(sets, anchors, ["cell"]), anchor="anchor.digest", in_core=similar)
 
 
+def _core_links(sets: DataFrame) -> DataFrame:
+    """The rows that ``spanning_links`` would give for the pairs within each core."""
+    cores = project(sets.where("in_core"), "copies", node="digest", neighbour="anchor")
+    sizes = aggregate(cores, ["neighbour"], documents="sum(copies)")
+    linked = spread_join(cores, sizes, ["neighbour"]).where("documents > copies")
+    return project(linked, "node", "neighbour", n_links="documents - copies")
+
+
 def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Deal each cell into blocks. Keeping cores and sizes apart lets whole pairs of blocks be skipped."""
     band_ratio = literal(math.log(1.1 / threshold**2))
@@ -204,12 +223,12 @@ def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
         smallest="min(size)",
         largest="max(size)",
         n_members="count(*)",
-        members="collect_list(struct(digest, group_id, tokens))",
+        members="collect_list(struct(digest, group_id, copies, tokens))",
     )
 
 
 def _verified_links(blocks: DataFrame, cell_pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges between digests that connect all similar members of paired cells, and of each cell with itself."""
+    """The ``spanning_links`` between the blocks of paired cells, and between those of each cell."""
     pairs = cell_pairs.unionByName(project(blocks, cell_a="block.cell", cell_b="block.cell").distinct())
     for side in "ab":
         outline = {f"cell_{side}": "block.cell", side: "struct(block, smallest, largest, n_members)"}
@@ -229,15 +248,19 @@ def _verified_links(blocks: DataFrame, cell_pairs: DataFrame, threshold: Fractio
             for left, right in zip(*batch.columns):
                 links += spanning_links(Block.of(left.values), Block.of(right.values), threshold)
             if links:
-                yield pa.record_batch(dict(zip(["node", "neighbour"], map(list, zip(*links)))))
-
-    return pairs.select("in_a", "in_b").mapInArrow(verify, "node binary, neighbour binary")
-
-
-def _named_classes(profiles: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    docs = profiles.select("doc", "size", "digest")
-    linked = docs.where("size > 0").join(project(store(components), "component", digest="node"), "digest", "left")
-    linked = store(project(linked, "doc", "size", component="coalesce(component, digest)"))
-    totals = aggregate(linked, ["component"], first="min(doc)", documents="count(*)")
-    alone = project(docs.where("size = 0"), "doc", "size", first="doc", documents="1L")
-    return spread_join(linked, totals, ["component"]).drop("component").unionByName(alone)
+                yield pa.record_batch(dict(zip(["node", "neighbour", "n_links"], map(list, zip(*links)))))
+
+    return pairs.select("in_a", "in_b").mapInArrow(verify, "node binary, neighbour binary, n_links bigint")
+
+
+def _named_classes(profiles: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    docs = project(profiles.where("size > 0"), "doc", "size", node="digest")
+    components = connected_components(links.where("node != neighbour"), store)
+    # Documents with equal sets link to each other, so each adds one link to its set.
+    facts = union_all([project(docs, "node", "doc", n_links="1L"), links.drop("neighbour"), components])
+    own = {"first": "min(doc)", "documents": "count(doc)", "component": "coalesce(min(component), node)"}
+    sets = store(aggregate(facts, ["node"], n_links="sum(n_links) - 1", **own))
+    totals = aggregate(sets, ["component"], first="min(first)", documents="sum(documents)")
+    named = spread_join(sets.drop("first", "documents"), totals, ["component"])
+    alone = project(profiles.where("size = 0"), "doc", "size", first="doc", documents="1L", n_links="0L")
+    return docs.join(named, "node").drop("node", "component").unionByName(alone)

@@ -12,19 +12,20 @@ _TOKENS_PER_PRODUCT = 4096
 
 
 class Block(NamedTuple):
-    """For each set: its digest, its group (the sets of one prefix and size) and its sorted tokens."""
+    """For each set: its digest, its group (the sets of one prefix and size), its documents and its sorted tokens."""
 
     digests: list[bytes]
     groups: np.ndarray
+    copies: np.ndarray
     sets: list[np.ndarray]
 
     @classmethod
     def of(cls, members: pa.StructArray) -> "Block":
-        digests, groups, tokens = members.flatten()
+        """The block whose members have the four fields in this order."""
+        digests, groups, copies, tokens = members.flatten()
         offsets = tokens.offsets.to_numpy()
-        return cls(
-            digests.to_pylist(), groups.to_numpy(), np.split(tokens.flatten().to_numpy(), offsets[1:-1] - offsets[0])
-        )
+        sets = np.split(tokens.flatten().to_numpy(), offsets[1:-1] - offsets[0])
+        return cls(digests.to_pylist(), groups.to_numpy(), copies.to_numpy(), sets)
 
 
 def prefix_of(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -32,9 +33,15 @@ def prefix_of(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
     return tokens[: len(tokens) * (threshold.denominator - threshold.numerator) // threshold.denominator + 1]
 
 
-def spanning_links(left: Block, right: Block, threshold: Fraction) -> list[tuple[bytes, bytes]]:
-    """At most one pair of digests per set, which connect exactly what all similar pairs across the blocks connect."""
-    candidates = _candidates(left, right, threshold)
+def spanning_links(left: Block, right: Block, threshold: Fraction) -> list[tuple[bytes, bytes, int]]:
+    """All similar pairs across two blocks, or within one that is given twice, in at most one row per set.
+
+    A row has the set's digest, the smallest digest that those pairs connect it to, and the number of documents in the
+    other sets that are similar to it.
+    """
+    candidates, is_one_block = _candidates(left, right, threshold), left.digests[0] == right.digests[0]
+    if is_one_block:
+        np.fill_diagonal(candidates, False)
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
     if not len(rows):
         return []
@@ -43,11 +50,15 @@ def spanning_links(left: Block, right: Block, threshold: Fraction) -> list[tuple
     union = _sizes(left_sets)[:, None] + _sizes(right_sets) - common
     similar = candidates[np.ix_(rows, columns)] & (threshold.denominator * common >= threshold.numerator * union)
 
-    links = []
+    links, by_row, by_column = [], (similar @ right.copies[columns]).tolist(), (left.copies[rows] @ similar).tolist()
+    if is_one_block:
+        # A set is both a row and a column here, which must not end up in two components.
+        np.fill_diagonal(similar, similar.any(axis=1))
     for own_rows, own_columns in _connected(similar):
-        members = {left.digests[row] for row in rows[own_rows]} | {right.digests[at] for at in columns[own_columns]}
-        first, *others = sorted(members)
-        links += [(other, first) for other in others]
+        members = {left.digests[rows[place]]: by_row[place] for place in own_rows}
+        members |= {right.digests[columns[place]]: by_column[place] for place in own_columns}
+        first = min(members)
+        links += [(digest, first, n_links) for digest, n_links in members.items()]
     return links
 
 
@@ -88,7 +99,7 @@ def _incidence(sets: list[np.ndarray], tokens: np.ndarray) -> np.ndarray:
 
 
 def _connected(similar: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The components of a bipartite graph, each as a mask of rows and a mask of columns."""
+    """The components of a bipartite graph, each as its rows and its columns."""
     components, unseen = [], similar.any(axis=1)
     while unseen.any():
         new_rows = np.arange(len(similar)) == unseen.argmax()
@@ -98,5 +109,5 @@ def _connected(similar: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
             rows, columns = rows | new_rows, columns | new_columns
             new_rows = similar[:, new_columns].any(axis=1) & ~rows
         unseen &= ~rows
-        components.append((rows, columns))
+        components.append((np.flatnonzero(rows), np.flatnonzero(columns)))
     return components
