@@ -47,7 +47,7 @@ def boost(examples: Examples, settings: BoostingSettings, features: Sequence[str
         stepSize=settings.learning_rate,
         weightCol="weight",
         minInstancesPerNode=settings.min_leaf_rows,
-        # MLlib's bound is per row, which is exact only at the root. `_convert_tree` applies the bound further down.
+        # MLlib's bound is per row, which is exact only at the root. `read_trees` applies the bound further down.
         minInfoGain=settings.min_split_gain / sum(examples.counts),
         maxBins=settings.bins,
         seed=settings.seed,

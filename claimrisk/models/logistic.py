@@ -103,5 +103,5 @@ def explain_logistic(rows: DataFrame, model: LogisticModel) -> DataFrame:
     weights = coefficients(model)
     means = aggregate(scaled, **{name: f"avg({quoted(name)})" for name in weights}).first()
     terms = [f"{literal(weight)} * ({quoted(name)} - {literal(means[name])})" for name, weight in weights.items()]
-    base = intercept(model) + sum(weight * means[name] for name, weight in weights.items())
+    base = model.intercept + sum(weight * means[name] for name, weight in weights.items())
     return extend(scaled, base_value=literal(base), contributions=f"array({', '.join(terms)})")
