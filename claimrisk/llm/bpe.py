@@ -131,7 +131,7 @@ class _Codec:
         masked, n_masked = self._too_new.subn(_NON_CHARACTER, text)
         if n_masked or self._pattern.groups:
             return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
-        return self._pattern.findall(text)
+        return self._pattern.findall(text, concurrent=False)
 
     def _stream(self, ids: np.ndarray) -> Iterator[str]:
         stream = Utf8Stream()

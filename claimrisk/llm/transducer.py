@@ -5,6 +5,7 @@ A row of tokens is the encoding of its bytes exactly if every two neighbours sta
 The transducer follows all guesses at once, and emits the tokens on which they have come to agree.
 """
 
+import marshal
 import math
 from collections.abc import Mapping
 from os.path import commonprefix
@@ -41,7 +42,7 @@ class Transducer(dict):
     result. How far a token's emission lags behind its last byte is bounded by the vocabulary, not by the text.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], capacity: int = 300_000):
+    def __init__(self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], capacity: int = 400_000):
         super().__init__()
         self._ranks = ranks
         self._parts = merges
@@ -67,21 +68,23 @@ class Transducer(dict):
 
     def _forget_states(self) -> None:
         self._transitions.clear()
-        self._states: dict[tuple[Guess, ...], int] = {}
-        self._guesses: list[tuple[Guess, ...]] = []
+        self._states: dict[bytes, int] = {}
+        self._guesses: list[bytes] = []
         self._final_outputs: list[bytes] = []
         self._state_of((((), b""),))
 
     def _state_of(self, guesses: tuple[Guess, ...]) -> int:
         """The last guess is the one with no open token, which is right if the piece ends here."""
-        state = self._states.setdefault(guesses, len(self._guesses))
+        # As bytes, a state takes a fifth of the memory. This version of the format writes equal values alike.
+        compact = marshal.dumps(guesses, 2)
+        state = self._states.setdefault(compact, len(self._guesses))
         if state == len(self._guesses):
-            self._guesses.append(guesses)
+            self._guesses.append(compact)
             self._final_outputs.append(_packed(guesses[-1][0]))
         return state
 
     def _add_transition(self, state: int, byte: int) -> tuple[int, bytes]:
-        guesses = self._guesses[state]
+        guesses = marshal.loads(self._guesses[state])
         if len(self._transitions) >= self._capacity:
             self._forget_states()
             state = self._state_of(guesses)
