@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, project
+from claimrisk.functions.sql import aggregate, extend, project, union_all
 from claimrisk.llm.chunking import certain_words, chunk_runs
 from claimrisk.llm.frames import attach, let, row_key, shards, staged_steps, text_of, unused_name, without_spans
+from claimrisk.llm.sieve import may_be_in
 from claimrisk.sources.workspace import stage
 
 _DIGEST = ["digest_high", "digest_low"]
@@ -61,7 +62,9 @@ def remove_repeats(
         f"named_struct('has_repeat', {found} IS NOT NULL, 'n_removed_spans', bigint(coalesce(array_size({found}), 0)), "
         f"'n_removed_chars', bigint(if(size({found}) > 0, length({text}) - length(_clean), 0)), 'clean_text', _clean)"
     )
-    return attach(keyed.join(spans, key, "left"), let("_clean", without_spans(text, found), summary)).drop(key, found)
+    in_doubt = may_be_in(spans, key)
+    joined = union_all([keyed.where(in_doubt).join(spans, key, "left"), keyed.where(~in_doubt)])
+    return attach(joined, let("_clean", without_spans(text, found), summary)).drop(key, found)
 
 
 def _runs(docs: DataFrame, run_words: int, max_chunk_words: int) -> DataFrame:
