@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimrisk.functions.sql import aggregate, extend, project, quoted, small_table, union_all
 from claimrisk.functions.values import ratio_or_zero
 from claimrisk.operators.ordering import running_totals
+from claimrisk.sources.workspace import checkpoint
 
 # The cells of the confusion matrix, by label and prediction.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -109,6 +110,7 @@ def estimate_curve_areas(
     The order within a bin is unknown, and that bounds the error. If the bound is too wide, as it is when the margins
     crowd into a few bins, the areas are computed exactly instead.
     """
+    scored = checkpoint(scored.select("label", "margin"))
     best_precision = "try_divide(tp, tp + fp - others)"
     worst_precision = "coalesce(try_divide(tp - frauds, tp - frauds + fp), 1D)"
     pairs_in_doubt = "sum(double(frauds) * others) FILTER (WHERE is_mixed)"
