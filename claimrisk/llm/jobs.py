@@ -41,11 +41,10 @@ def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:
     """Learn severity from the labelled documents, and score all documents.
 
-    The grades are 0 for a text that is not toxic, 1 for a toxic one, and 2 for a toxic one that is also of low quality.
+    The grades are 0 for a text that is not toxic, and 1 and 2 for the milder and the worse half of the toxic ones.
     """
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    grades = project(labels, "doc_id", grade="toxic * if(quality = 0, 2, 1)")
-    model = toxicity.fit_severity(spark.read.parquet(f"{data_dir}/documents.parquet"), grades, max_examples)
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = toxicity.fit_severity(docs, project(labels, "doc_id", grade="toxic"), max_examples, split_highest=True)
     return model.score(_texts(spark, data_dir)).drop("text")
 
 

@@ -16,6 +16,8 @@ from claimrisk.llm.words import ALPHANUMERIC, places_in, split_words, tally
 
 # Stems let one weight serve all inflections of a word, including those that no labelled text has.
 STEM_LENGTHS = (4, 5)
+# The least chi-square statistic of a feature. One in ten thousand reaches it by chance.
+MIN_EVIDENCE = 15
 
 _SCORES = "expected_severity double, toxic_probability double, severity_grade int, toxic boolean"
 
@@ -58,6 +60,7 @@ def fit_severity(
     max_examples: int = 20_000,
     max_features: int = 2_000,
     penalty: float = 1.0,
+    split_highest: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> SeverityModel:
@@ -66,6 +69,9 @@ def fit_severity(
     At most ``max_examples`` of them are drawn, by hash. Spark picks the ``max_features`` features that go with the
     grade most clearly, and the fit runs on that bounded matrix.
 
+    ``split_highest`` is for labels that only say whether a text is toxic. A first fit ranks the texts of the highest
+    grade by how abusive they are, and the worse half gets a grade of its own for the final fit.
+
     Null ids and grades are ignored. An id with several grades has the highest, and one with several texts counts once.
     If fewer than two grades occur, the model gives every text that grade, or 0.
     """
@@ -82,6 +88,11 @@ def fit_severity(
     if len(seen) < 2:
         return SeverityModel([], np.zeros(0), np.append(seen, 0)[:1], np.zeros(0))
     weights, thresholds = ordinal.fit(matrix, levels, penalty)
+    if split_highest:
+        scores, is_highest = matrix.times(weights), given == seen[-1]
+        is_worse = is_highest & (scores > np.median(scores[is_highest]))
+        seen, levels = np.unique(given + is_worse, return_inverse=True)
+        weights, thresholds = ordinal.fit(matrix, levels, penalty)
     return SeverityModel(features, weights, seen, thresholds)
 
 
@@ -109,12 +120,12 @@ def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
                 grade_sum = np.bincount(cells.columns, grades, len(vocabulary)).astype(float)
                 yield pa.record_batch({"feature": vocabulary.cast(pa.string()), "texts": texts, "grade_sum": grade_sum})
 
-    n_examples, mean = examples.selectExpr("count(*)", "coalesce(avg(grade), 0)").first()
+    n_examples, mean, variance = examples.selectExpr("count(*)", "avg(grade)", "var_pop(grade)").fillna(0).first()
     counts = examples.select("text", "grade").mapInArrow(count, "feature string, texts bigint, grade_sum double")
     totals = aggregate(counts, ["feature"], texts="sum(texts)", grade_sum="sum(grade_sum)").where("texts > 1")
     evidence = f"pow(grade_sum - texts * {literal(mean)}, 2) / (texts * (1 - texts / {n_examples + 1}) + 1)"
-    best = extend(totals, evidence=evidence).orderBy(F.desc("evidence"), "feature").limit(max_features)
-    return [row.feature for row in best.collect()]
+    telling = extend(totals, evidence=evidence).where(f"evidence > {literal(MIN_EVIDENCE * variance)}")
+    return [row.feature for row in telling.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()]
 
 
 def _training_matrix(examples: DataFrame, features: list[str]) -> tuple[ordinal.SparseRows, np.ndarray]:

@@ -47,6 +47,14 @@ def test_held_out_texts_get_their_grade(spark, model):
     assert np.mean([abs(row.expected_severity - grade) for row, grade in zip(scored, grades)]) < 0.15
 
 
+def test_labels_without_degrees_are_graded_by_the_amount_of_abuse(spark):
+    amounts = [0, 0, 2, 30] * 50
+    docs = documents(spark, [prose(seed, 40) + " snarf" * amount for seed, amount in enumerate(amounts)])
+    flags = grades_of(spark, [(number, int(amount > 0)) for number, amount in enumerate(amounts[:160])])
+    held_out = in_order(fit_severity(docs, flags, split_highest=True).score(docs))[160:]
+    assert [row.severity_grade for row in held_out] == [0, 0, 1, 2] * 10
+
+
 def test_odd_texts_are_harmless_and_abuse_is_found_at_the_end_of_a_very_long_one(spark, model):
     scored = in_order(model.score(documents(spark, [*ODD_TEXTS, "calm " * 300_000 + "GROBBLES!"])))
     assert [row.toxic for row in scored] == [False] * len(ODD_TEXTS) + [True]
