@@ -4,8 +4,8 @@ import base64
 import hashlib
 import re
 import sys
-from collections.abc import Callable, Iterator, Mapping
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from claimrisk.llm.utf8 import Utf8Stream
 # The pieces that byte-level vocabularies are trained on: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_IDS_PER_CHUNK = 4096
+# Pieces are encoded, and ids decoded, this many at a time. A text beyond the second length is also split lazily.
+_CHUNK_LENGTH = 4096
+_LONG_TEXT_CHARS = 2**18
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 _NON_CHARACTER = chr(0xFFFF)
 
@@ -110,7 +112,8 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         packed, offsets = bytearray(), [0]
         for text in texts:
-            packed += b"".join(map(self._transducer.__getitem__, self._pieces(text.as_py() or "")))
+            for pieces in batched(self._pieces(text.as_py() or ""), _CHUNK_LENGTH):
+                packed += b"".join(map(self._transducer.__getitem__, pieces))
             offsets.append(len(packed) // 4)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(packed, "<i4"))
 
@@ -127,17 +130,17 @@ class _Codec:
         fields = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
         return pa.array(rows, pa.struct(fields))
 
-    def _pieces(self, text: str) -> list[str]:
+    def _pieces(self, text: str) -> Iterable[str]:
         masked, n_masked = self._too_new.subn(_NON_CHARACTER, text)
-        if n_masked or self._pattern.groups:
-            return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+        if n_masked or self._pattern.groups or len(text) > _LONG_TEXT_CHARS:
+            return (text[match.start() : match.end()] for match in self._pattern.finditer(masked))
         return self._pattern.findall(text, concurrent=False)
 
     def _stream(self, ids: np.ndarray) -> Iterator[str]:
         stream = Utf8Stream()
-        for first in range(0, len(ids), _IDS_PER_CHUNK):
+        for first in range(0, len(ids), _CHUNK_LENGTH):
             # Both ends of this range point at the last entry, which is the unknown token.
-            chunk = np.clip(ids[first : first + _IDS_PER_CHUNK], -1, len(self._tokens) - 1)
+            chunk = np.clip(ids[first : first + _CHUNK_LENGTH], -1, len(self._tokens) - 1)
             yield stream.feed(b"".join(self._tokens[chunk].tolist()))
         yield stream.finish()
 
