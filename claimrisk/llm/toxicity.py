@@ -16,8 +16,6 @@ from claimrisk.llm.words import ALPHANUMERIC, places_in, split_words, tally
 
 # Stems let one weight serve all inflections of a word, including those that no labelled text has.
 STEM_LENGTHS = (4, 5)
-# The least chi-square statistic of a feature. One in ten thousand reaches it by chance.
-MIN_EVIDENCE = 15
 
 _SCORES = "expected_severity double, toxic_probability double, severity_grade int, toxic boolean"
 
@@ -109,23 +107,31 @@ def _sparse_features(texts: pa.Array, vocabulary: pa.Array | None = None) -> tup
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
-    """The features whose texts differ most from the others in their mean grade, by a score test."""
+    """The features whose texts differ most from the others in their grades, by a chi-square statistic."""
+    sizes = dict(sorted(examples.groupBy("grade").count().collect()))
+    if len(sizes) < 2:
+        return []
+    n_examples, columns = sum(sizes.values()), {grade: f"texts_{level}" for level, grade in enumerate(sizes)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in shards(batch["text"]):
                 vocabulary, cells = _sparse_features(batch["text"][rows])
                 grades = batch["grade"][rows].to_numpy()[cells.rows]
-                texts = np.bincount(cells.columns, minlength=len(vocabulary))
-                grade_sum = np.bincount(cells.columns, grades, len(vocabulary)).astype(float)
-                yield pa.record_batch({"feature": vocabulary.cast(pa.string()), "texts": texts, "grade_sum": grade_sum})
-
-    n_examples, mean, variance = examples.selectExpr("count(*)", "avg(grade)", "var_pop(grade)").fillna(0).first()
-    counts = examples.select("text", "grade").mapInArrow(count, "feature string, texts bigint, grade_sum double")
-    totals = aggregate(counts, ["feature"], texts="sum(texts)", grade_sum="sum(grade_sum)").where("texts > 1")
-    evidence = f"pow(grade_sum - texts * {literal(mean)}, 2) / (texts * (1 - texts / {n_examples + 1}) + 1)"
-    telling = extend(totals, evidence=evidence).where(f"evidence > {literal(MIN_EVIDENCE * variance)}")
-    return [row.feature for row in telling.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()]
+                texts = {
+                    name: np.bincount(cells.columns[grades == grade], minlength=len(vocabulary))
+                    for grade, name in columns.items()
+                }
+                yield pa.record_batch({"feature": vocabulary.cast(pa.string()), **texts})
+
+    schema = ", ".join(["feature string", *(f"{name} bigint" for name in columns.values())])
+    counts = examples.select("text", "grade").mapInArrow(count, schema)
+    totals = aggregate(counts, ["feature"], **{name: f"sum({name})" for name in columns.values()})
+    totals = extend(totals, texts=" + ".join(columns.values())).where("texts > 1")
+    shares = {name: literal(sizes[grade] / n_examples) for grade, name in columns.items()}
+    surprise = " + ".join(f"pow({name} - texts * {share}, 2) / {share}" for name, share in shares.items())
+    rated = extend(totals, evidence=f"({surprise}) / (texts * (1 - texts / {n_examples + 1}) + 1)")
+    return [row.feature for row in rated.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()]
 
 
 def _training_matrix(examples: DataFrame, features: list[str]) -> tuple[ordinal.SparseRows, np.ndarray]:
