@@ -38,8 +38,9 @@ class Transducer(dict):
     """Maps a piece of text to its token ids, packed as little-endian unsigned 32-bit integers.
 
     A state is a set of live guesses. States and transitions are made when the input first needs them, and finished
-    pieces are remembered. Both are forgotten once there are ``capacity`` of them, which bounds memory and changes no
-    result. How far a token's emission lags behind its last byte is bounded by the vocabulary, not by the text.
+    pieces are remembered. They are forgotten once there are ``capacity`` transitions, or half as many pieces, which
+    bounds memory and changes no result. How far a token's emission lags behind its last byte is bounded by the
+    vocabulary, not by the text.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], merges: Mapping[int, tuple[int, int]], capacity: int = 400_000):
@@ -59,7 +60,7 @@ class Transducer(dict):
             emitted.append(tokens)
         emitted.append(self._final_outputs[state])
         ids = b"".join(emitted)
-        if len(self) >= self._capacity:
+        if len(self) >= self._capacity // 2:
             self.clear()
         # Long pieces seldom come again, and would make the memory of an entry unbounded.
         if len(piece) <= 32:
