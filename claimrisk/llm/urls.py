@@ -2,24 +2,19 @@
 
 import math
 import string
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import aggregate, extend, literal, literals, project
+from claimrisk.llm.associations import contained_sets, postings_of, smallest_rules
 from claimrisk.llm.frames import attach, per_text, staged_steps, text_of, unused_name
-from claimrisk.operators.joins import spread_join
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = {"host": "://([^/?#]*)", "path": "://[^/?#]*([^?#]*)", "query": r"://[^?#]*\??([^#]*)"}
-# The item that stands for the label in a basket. Tokens all have a colon, so it is none of them.
-_BLOCKED = "blocked"
 
 
 class SiteRule(NamedTuple):
@@ -41,7 +36,7 @@ class TokenRule(NamedTuple):
 def label_by_host_words(pages: DataFrame, words: Iterable[str], url_column: str = "url") -> DataFrame:
     """Weak labels to start from, as ``url`` and ``blocked``: whether one of ``words`` stands in the host."""
     url = text_of(url_column)
-    seeds = literals([_BLOCKED, *(f"host:{word}" for word in words)])
+    seeds = literals(["", *(f"host:{word}" for word in words)])
     return project(pages, url=url, blocked=f"arrays_overlap({_tokens(url)}, array({seeds}))")
 
 
@@ -51,40 +46,26 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_urls: int = 3,
     max_rule_tokens: int = 3,
-    basket_tokens: int = 8,
 ) -> list[TokenRule]:
     """Find by FP-growth which combinations of tokens in ``url`` foretell that it is ``blocked``. Best rules come first.
 
     A token is a run of letters in the host, path or query. A rule needs ``min_support`` of the distinct URLs, and
-    ``min_urls`` of them, and is pruned if a part of it is a rule already. FP-growth lists every subset of a frequent
-    basket, so a URL's basket is its ``basket_tokens`` most suspicious frequent tokens. That also bounds the number of
-    rules, whatever the number of URLs: with the defaults, by 92 / ``min_support``.
+    ``min_urls`` of them, and is pruned if a part of it is a rule already. Support and confidence are exact: they
+    count every token of every URL, however long.
 
     Null URLs and labels are ignored. A repeated URL counts once, as blocked if any row says so. No rows give no rules.
     """
+    if max_rule_tokens < 1:
+        raise ValueError("A rule needs at least one token.")
     known = project(labelled, url=text_of("url"), blocked="boolean(blocked)").dropna()
     with staged_steps(labelled.sparkSession) as store:
-        urls = store(aggregate(known, ["url"], blocked="max(blocked)"))
+        urls = aggregate(known, ["url"], positive="max(blocked)")
+        urls = store(project(urls, "positive", row_hash="xxhash64(url)", tokens=_tokens("url")))
         n_urls = urls.count()
         least = max(min_urls, math.ceil(min_support * n_urls), 1)
-        items = project(urls, "blocked", url_hash="xxhash64(url)", token=f"explode({_tokens('url')})")
-        tokens = aggregate(items, ["token"], n_blocked="count_if(blocked)", innocence="avg(int(NOT blocked))")
-        items = spread_join(items, tokens.where(f"n_blocked >= {least}"), ["token"])
-        basket = f"slice(sort_array(collect_list(struct(innocence, token))).token, 1, {basket_tokens})"
-        label = f"if(blocked, array({literal(_BLOCKED)}), array())"
-        baskets = store(aggregate(items, ["url_hash", "blocked"], items=f"concat({basket}, {label})").select("items"))
-        n_baskets = baskets.count()
-        if not n_baskets:
-            return []
-        model = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=min_confidence).fit(baskets)
-        wanted = f"consequent = array({literal(_BLOCKED)}) AND size(antecedent) <= {max_rule_tokens}"
-        found = {tuple(sorted(row.antecedent)): row for row in model.associationRules.where(wanted).collect()}
-
-    rules = [
-        TokenRule(tokens, row.confidence, round(row.support * n_baskets) / n_urls)
-        for tokens, row in found.items()
-        if not any(part in found for size in range(1, len(tokens)) for part in combinations(tokens, size))
-    ]
+        found = smallest_rules(urls, least, min_confidence, max_rule_tokens, store)
+
+    rules = [TokenRule(tokens, blocked / total, blocked / n_urls) for tokens, (blocked, total) in found.items()]
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
@@ -102,15 +83,14 @@ def judge_urls(
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in site_rules):
         raise ValueError(f"A site rule's verdict is {ALLOW!r} or {BLOCK!r}.")
     url, site, mined = text_of(url_column), unused_name(pages, "_site"), unused_name(pages, "_mined")
-    index = pages.sparkSession.sparkContext.broadcast(_inverted_index(token_rules))
+    described = [(" ".join(rule.tokens), rule.confidence) for rule in token_rules]
+    shared = pages.sparkSession.sparkContext.broadcast((postings_of([rule.tokens for rule in token_rules]), described))
 
     def on_shard(token_lines: pa.Array) -> dict:
-        postings, rules = index.value
-        best = []
-        for line in token_lines.to_pylist():
-            hits = Counter(number for token in line.split() for number in postings.get(token, ()))
-            best.append(rules[min((number for number, count in hits.items() if count == rules[number][0]), default=-1)])
-        return {"token_rule": [rule[1] for rule in best], "confidence": [rule[2] for rule in best]}
+        postings, rules = shared.value
+        fitting = (contained_sets(postings, line.split()) for line in token_lines.to_pylist())
+        best = [rules[min(numbers)] if numbers else (None, None) for numbers in fitting]
+        return dict(zip(["token_rule", "confidence"], zip(*best)))
 
     matches = per_text(on_shard, "token_rule string, confidence double", f"array_join({_tokens(url)}, ' ')")
     parsed = extend(pages, **{site: f"named_struct('host', {_part(url, 'host')}, 'path', {_part(url, 'path')})"})
@@ -134,16 +114,6 @@ def _tokens(url: str) -> str:
     return f"array_distinct(concat({', '.join(tokens)}))"
 
 
-def _inverted_index(rules: Sequence[TokenRule]) -> tuple[dict[str, list[int]], list[tuple]]:
-    """The numbers of the rules that have each token, and each rule's size, name and confidence. The last is no rule."""
-    postings = defaultdict(list)
-    for number, rule in enumerate(rules):
-        for token in rule.tokens:
-            postings[token].append(number)
-    described = [(len(rule.tokens), " ".join(rule.tokens), rule.confidence) for rule in rules]
-    return dict(postings), [*described, (0, None, None)]
-
-
 def _longest_fitting(rules: Sequence[SiteRule], host: str, path: str) -> str:
     cases = [
         f"WHEN endswith('.' || {host}, {literal('.' + rule.host.lower())}) "

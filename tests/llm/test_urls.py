@@ -19,6 +19,16 @@ def labelled(spark, rows):
     return small_table(spark, rows, "url string, blocked boolean")
 
 
+def mined_by_hand(baskets, labels, least):
+    """The confidence and support of every smallest rule of up to three tokens."""
+    rules = {}
+    for tokens in (some for size in (1, 2, 3) for some in combinations(sorted(set.union(*baskets)), size)):
+        own = [blocked for basket, blocked in zip(baskets, labels) if basket.issuperset(tokens)]
+        if sum(own) >= max(least, 0.9 * len(own)) and not any(set(known) < set(tokens) for known in rules):
+            rules[tokens] = pytest.approx((sum(own) / len(own), sum(own) / len(labels)))
+    return rules
+
+
 def test_the_longest_site_rule_wins_and_overrules_mined_rules(spark):
     expected = {
         "HTTP://Bets.Example.NET/en/A?x#y": ("bets.example.net", "/en/A", "example.net/en/", "allow"),
@@ -46,15 +56,33 @@ def test_mined_rules_equal_brute_force_and_judge_held_out_urls(spark):
     rules = mine_rules(labelled(spark, list(zip(urls, noisy))), min_support=0.05)
 
     baskets = [{*(f"host:{word}" for word in host), f"path:{path}"} for host, path in drawn]
-    expected = {}
-    for tokens in (some for size in (1, 2, 3) for some in combinations(sorted(set.union(*baskets)), size)):
-        labels = [blocked for basket, blocked in zip(baskets, noisy) if basket.issuperset(tokens)]
-        if sum(labels) >= max(30, 0.9 * len(labels)) and not any(set(known) < set(tokens) for known in expected):
-            expected[tokens] = pytest.approx((sum(labels) / len(labels), sum(labels) / 600))
+    expected = mined_by_hand(baskets, noisy, 30)
     assert {rule.tokens: rule[1:] for rule in rules} == expected and ("host:free", "path:play") in expected
     assert [row.verdict == "block" for row in in_order(judge_urls(pages_of(spark, urls[600:]), rules))] == truth[600:]
 
 
+@pytest.mark.parametrize("block_candidates", [700, 100_000])
+def test_rules_from_urls_of_many_frequent_tokens_equal_brute_force(spark, monkeypatch, block_candidates):
+    monkeypatch.setattr("claimrisk.llm.associations.BLOCK_CANDIDATES", block_candidates)
+    draw = random.Random(2)
+    paths = [set(draw.sample("abcdefghijklmnopqrstuv", draw.randint(1, 16))) for _ in range(400)]
+    # Each of these three tokens looks harmless by itself.
+    paths += [set(draw.sample("akv", 2)) for _ in range(400)]
+    # One token never stands without another, so each rule of the one has a twin.
+    paths = [path | {"twin"} if "a" in path else path for path in paths]
+    labels = [path >= {"a", "k", "v"} or path >= {"b", "u"} or draw.random() < 0.2 for path in paths]
+    urls = [f"http://{number}/{'/'.join(sorted(path))}" for number, path in enumerate(paths)]
+    rules = mine_rules(labelled(spark, list(zip(urls, labels))), min_support=0.025)
+    expected = mined_by_hand([{f"path:{word}" for word in path} for path in paths], labels, 20)
+    assert {rule.tokens: rule[1:] for rule in rules} == expected and ("path:k", "path:twin", "path:v") in expected
+
+
+def test_more_rules_than_can_be_broadcast_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("claimrisk.llm.associations.MAX_RULES", 2)
+    with pytest.raises(ValueError, match="more than 2 rules"):
+        mine_rules(labelled(spark, [(f"http://a.b.c/{number}", True) for number in range(3)]))
+
+
 def test_very_long_urls_neither_explode_the_mining_nor_hide_a_token(spark):
     path = prose(1, 500).replace(" ", "/")
     rows = [*((f"http://bad/{path}/{number}", True) for number in range(5)), (f"http://good/{path}", False)]
