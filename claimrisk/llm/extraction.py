@@ -123,16 +123,28 @@ def _plain_words(unit: Unit) -> int:
 
 
 def _zones(units: list[Unit]) -> list[str]:
-    """The page's article is the article element with the most words. A main element only rules out what is outside."""
-    words = Counter()
-    for unit in units:
-        if unit.text and unit.article:
-            words[unit.article] += _plain_words(unit)
-    if words.total():
-        article = words.most_common(1)[0][0]
+    """On a page without an article element of its own, teasers and a main element only rule out where it is not."""
+    article = _own_article(units)
+    if article:
         return [IN_ARTICLE if unit.article == article else OUTSIDE for unit in units]
     has_main = any(unit.in_main for unit in units)
-    return [OUTSIDE if has_main and not unit.in_main else UNDECLARED for unit in units]
+    return [OUTSIDE if unit.article or (has_main and not unit.in_main) else UNDECLARED for unit in units]
+
+
+def _own_article(units: list[Unit]) -> int:
+    """The longest article element among those with a title, or else among all; 0 if there is none.
+
+    Several without a title, beside a longer text that has one, are teasers or replies.
+    """
+    words, titled = Counter(), set()
+    for unit in units:
+        if n_words := _plain_words(unit):
+            words[unit.article] += n_words
+            if unit.is_title:
+                titled.add(unit.article)
+    articles = [number for number in words if number]
+    best = max(articles, key=lambda number: (number in titled, words[number]), default=0)
+    return 0 if len(articles) > 1 and titled == {0} and words[0] > words[best] else best
 
 
 def _labelled_tokens(units: list[Unit], label: str | None) -> Counter:

@@ -36,6 +36,8 @@ _FURNITURE_WORDS = frozenset(
 # A name such as 'has-sidebar' or 'tag-social' describes the article, and not the thing that it mentions.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _NEVER_FURNITURE = ("html", "body", "main")
+# The elements that tell where a page's own matter begins.
+_TITLES = ("h1", "main")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -48,19 +50,22 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _OVERLONG_NUMBER = re.compile(r"&#0*+(\d{9})\d+|&#0{9,}(\d*)")
 
 
 class Unit(NamedTuple):
     """A block of ``text``, or a tag, whose text is empty. ``tokens`` counts its words and tags by kind.
 
-    ``article`` numbers the article element that it stands in, or is 0. ``in_main`` tells if it is in the main element.
+    ``article`` numbers the article element that it stands in, or is 0. ``in_main`` tells if it is in the main element,
+    and ``is_title`` if it is the text of a top-level heading.
     """
 
     text: str
     tokens: dict[str, int]
     article: int
     in_main: bool
+    is_title: bool = False
 
 
 class _Open(NamedTuple):
@@ -74,91 +79,127 @@ class _Open(NamedTuple):
     hidden_by: str | None = None
 
 
+class _Start(NamedTuple):
+    """How many elements, titles and characters of running text the page has before some place."""
+
+    elements: int
+    titles: int
+    running_chars: int
+
+
 def read_units(page: str) -> list[Unit]:
     """The units of a page, in linear time.
 
     Scripts, styles and comments vanish. An element that declares itself a menu, advert, form, reader comment or the
-    like counts as a single tag of the kind 'furniture'.
+    like counts as a single tag of the kind 'furniture'. Of an article's own header, the headings stay.
+
+    A form, or a name like 'content-sidebar-wrap', may also stand around the whole page. So it hides nothing if it holds
+    the title and most of the page's text, in which case the page is read a second time.
     """
-    reader, position = _Reader(), 0
-    for markup in _MARKUP.finditer(page):
-        if markup.start() > position:
-            reader.add_text(page[position : markup.start()])
-        position = markup.end()
-        closing, name, attributes = markup.group("closing", "name", "attributes")
-        if closing:
-            reader.close(name.lower())
-        elif name:
-            reader.open(name.lower(), attributes)
-    reader.add_text(page[position:])
-    reader.end_block()
-    return reader.units
+    first = _Reader(page, wrappers=set())
+    wrappers = first.wrappers()
+    return first.units if wrappers.isdisjoint(first.hidden) else _Reader(page, wrappers).units
 
 
 class _Reader:
-    def __init__(self) -> None:
+    """Reads a page into ``units``. Elements are known by their number; ``hidden`` are those taken for furniture."""
+
+    def __init__(self, page: str, wrappers: set[int]) -> None:
         self.units: list[Unit] = []
-        self._stack = [_Open()]
+        self.hidden: list[int] = []
+        self._wrappers = wrappers
+        self._stack, self._starts = [_Open()], []
         self._depths: dict[str, list[int]] = defaultdict(list)
-        self._n_articles = 0
+        self._n_articles = self._n_elements = self._n_titles = self._n_chars = self._running_chars = 0
+        self._running_chars_around_title: dict[int, int] = {}
         self._texts: list[str] = []
         self._tokens: dict[str, int] = defaultdict(int)
 
-    def add_text(self, text: str) -> None:
-        here = self._stack[-1]
+        position = 0
+        for markup in _MARKUP.finditer(page):
+            if markup.start() > position:
+                self._add_text(page[position : markup.start()])
+            position = markup.end()
+            closing, name, attributes = markup.group("closing", "name", "attributes")
+            if closing:
+                self._close(name.lower())
+            elif name:
+                self._open(name.lower(), attributes)
+        self._add_text(page[position:])
+        self._end_block()
+        self._close_from(1)
+
+    def wrappers(self) -> set[int]:
+        """The elements that hold a title, and running text that is more than half of all text."""
+        return {number for number, chars in self._running_chars_around_title.items() if 2 * chars > self._n_chars}
+
+    def _add_text(self, text: str) -> None:
+        here, n_chars = self._stack[-1], len(text.strip())
+        self._n_chars += n_chars
+        if not here.in_link and _KIND_OF.get(self._stack[here.block].name) != "heading":
+            self._running_chars += n_chars
         if not here.hidden_by:
             # Python refuses to read a number of thousands of digits, and nine are beyond Unicode already.
             self._texts.append(html.unescape(_OVERLONG_NUMBER.sub(r"&#0\1\2", text)) if "&" in text else text)
             if here.in_link:
                 self._tokens["link word"] += len(text.split())
 
-    def open(self, name: str, attributes: str) -> None:
+    def _open(self, name: str, attributes: str) -> None:
         kind = _KIND_OF.get(name, "container")
         if kind not in _IN_LINE:
-            self.end_block()
+            self._end_block()
             innermost = self._stack[self._stack[-1].block].name
             if (innermost == "p" and name not in _VOID) or (innermost == name and name in _ENDED_BY_SIBLING):
                 self._close_from(self._stack[-1].block)
 
+        element = self._entered(name, kind, attributes)
+        if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
+            self._depths[name].append(len(self._stack))
+            self._stack.append(element)
+            self._starts.append(_Start(self._n_elements, self._n_titles, self._running_chars))
+        self._n_elements += 1
+        self._n_titles += name in _TITLES
+
+    def _entered(self, name: str, kind: str, attributes: str) -> _Open:
+        """Add the opening tag of an element, and work out what holds inside it."""
         _, block, article, in_main, in_link, hidden_by = self._stack[-1]
-        role = _declared_role(name, attributes) if hidden_by in (None, "form") else None
+        is_wrapper = self._n_elements in self._wrappers
+        role = _declared_role(name, attributes, is_wrapper) if hidden_by in (None, "form") else None
         # An article within an article is a comment on it.
-        if role == "furniture" or (name == "article" and article and self._depths[name]):
+        if role == "furniture" or (name == "article" and article and self._depths[name] and not is_wrapper):
             self._add_tag(kind if kind in _IN_LINE else "furniture")
-            hidden_by = name
+            self.hidden.append(self._n_elements)
+            hidden_by = "header" if _is_header(name, attributes) else name
         else:
             self._add_tag(kind)
-            if role:
-                # Some sites wrap the whole page in a form.
+            if role or (kind == "heading" and hidden_by == "header" and article):
                 hidden_by, in_main = None, in_main or role == "main"
             if role == "article" and not article:
                 article = self._n_articles = self._n_articles + 1
-        if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-            depth = len(self._stack)
-            self._depths[name].append(depth)
-            in_link = kind == "link" or in_link
-            self._stack.append(_Open(name, block if kind in _IN_LINE else depth, article, in_main, in_link, hidden_by))
+        block = block if kind in _IN_LINE else len(self._stack)
+        return _Open(name, block, article, in_main, in_link or kind == "link", hidden_by)
 
-    def close(self, name: str) -> None:
+    def _close(self, name: str) -> None:
         kind, depths = _KIND_OF.get(name, "container"), self._depths[name]
         was_hidden = self._stack[-1].hidden_by
         if kind not in _IN_LINE:
-            self.end_block()
+            self._end_block()
         if depths and (kind not in _IN_LINE or depths[-1] > self._stack[-1].block):
             self._close_from(depths[-1])
         if not was_hidden:
             self._add_tag(kind)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if not self._texts:
             return
         here, words, tokens = self._stack[-1], "".join(self._texts).split(), self._tokens
         self._texts, self._tokens = [], defaultdict(int)
         if words:
-            in_prose = _KIND_OF.get(self._stack[here.block].name) in _PROSE
+            element = self._stack[here.block].name
+            in_prose = _KIND_OF.get(element) in _PROSE
             kind = "prose word" if in_prose else "loose word" if len(words) < 20 else "word of a long block"
             tokens[kind] = max(len(words) - tokens["link word"], 0)
-            self.units.append(Unit(" ".join(words), tokens, here.article, here.in_main))
+            self.units.append(Unit(" ".join(words), tokens, here.article, here.in_main, element == "h1"))
 
     def _add_tag(self, kind: str) -> None:
         here = self._stack[-1]
@@ -171,26 +212,42 @@ class _Reader:
 
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
-            self._depths[self._stack.pop().name].pop()
+            name, start = self._stack.pop().name, self._starts.pop()
+            self._depths[name].pop()
+            if self._n_titles > start.titles and (name == "form" or name not in _FURNITURE_ELEMENTS):
+                self._running_chars_around_title[start.elements] = self._running_chars - start.running_chars
 
 
-def _declared_role(name: str, attributes: str) -> str | None:
-    """'furniture', 'article' or 'main', if the element says that it is one."""
-    if name in _FURNITURE_ELEMENTS:
+def _declared_role(name: str, attributes: str, is_wrapper: bool) -> str | None:
+    """'furniture', 'article' or 'main', if the element says that it is one. A wrapper is never furniture."""
+    values = _values_of(attributes)
+    if not is_wrapper and (name in _FURNITURE_ELEMENTS or (values and _is_furniture(name, values))):
         return "furniture"
-    if attributes:
-        values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-        if name not in _NEVER_FURNITURE and _is_furniture(name, values):
-            return "furniture"
-        if values.get("role") in ("article", "main"):
-            return values["role"]
-    return name if name in ("article", "main") else None
+    return next((role for role in (values.get("role", "").lower(), name) if role in ("article", "main")), None)
 
 
 def _is_furniture(name: str, values: dict[str, str]) -> bool:
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
+    if name in _NEVER_FURNITURE:
+        return False
+    is_invisible = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    return is_invisible or bool(_furniture_words(name, values))
+
+
+def _is_header(name: str, attributes: str) -> bool:
+    return name == "header" or _furniture_words(name, _values_of(attributes)) == {"header"}
+
+
+def _values_of(attributes: str) -> dict[str, str]:
+    return {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+
+
+def _furniture_words(name: str, values: dict[str, str]) -> set[str]:
     # The id of a heading is usually made from its words.
     keys = ("class", "role") if _KIND_OF.get(name) == "heading" else ("class", "role", "id")
-    names = [re.findall("[a-z]+", label) for key in keys for label in values.get(key, "").split()]
-    return any(_DESCRIBING_WORDS.isdisjoint(words) and not _FURNITURE_WORDS.isdisjoint(words) for words in names)
+    found = set()
+    for label in (label for key in keys for label in values.get(key, "").split()):
+        # 'sideBar' is one word, and 'commentList' is two.
+        words = {*re.findall("[a-z]+", label.lower()), *map(str.lower, _NAME_PART.findall(label))}
+        if _DESCRIBING_WORDS.isdisjoint(words):
+            found |= words & _FURNITURE_WORDS
+    return found

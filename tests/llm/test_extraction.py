@@ -22,6 +22,13 @@ LAYOUTS = {
     '<div class="ad">{noise}</div>{end}</div><div class=comments><p>{noise} {noise} {noise}</p></div>',
     "article only": "<div><p>{noise}</p>{menu}</div><article>{start}{end}</article><div><p>{noise} {noise}</p></div>",
     "no hints": "<div>{menu}</div><div>{noise}</div><div>{start}{end}</div><div>{menu}</div><div>{noise}</div>",
+    "camel case": '<div id="siteHeader"><p>{noise}</p></div><div class="postBody">{start}<div class="inlineAd">{noise}'
+    '</div>{end}</div><div class="commentList"><p>{noise} {noise} {noise}</p></div>',
+    "named wrappers": '<div class="page fixed-header"><nav>{menu}</nav><div class="content-sidebar-wrap"><div>{start}'
+    '{end}</div><div class="sidebar"><p>{noise}</p></div></div></div><footer>{noise}</footer>',
+    "page in a form": "<form><div>{menu}</div><div>{start}{end}</div><footer>{noise}</footer></form>",
+    "teasers": "<div>{start}{end}</div><div><article><p>{noise}</p></article><article><p>{noise}</p></article></div>",
+    "long reply": "<article>{start}{end}</article><article><p>" + "{noise} " * 30 + "</p></article>",
     "tables": "<table><tr><td>{menu}<td>{start}{end}</table><div><div>{noise}</div></div>",
 }
 
@@ -74,6 +81,10 @@ def test_labelled_pages_teach_a_layout_that_the_priors_get_wrong(spark):
         ("<article><p class=ad>buy<p>text<span hidden>x</span><style>p{}</style>", "text"),
         ("<form><article>in a form</article></form>", "in a form"),
         ("<b><article>one</b> two</article>three", "one two"),
+        ("<article><header><h1>A <i>title</i></h1>By me</header><p>text</article>", "A title text"),
+        ("<header><h1>Site</h1></header><article><aside><header><h2>More</h2></header></aside>text", "text"),
+        ("<header><h1>Site</h1><p>A page with nothing but its motto</p></header>", ""),
+        ("<div class=header><h1>The name of the site</h1></div><p>text", "text"),
         ("<p>text<script>never closed", "text"),
         ("<p>text<a href='never closed", "text"),
         ("&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", "A\N{REPLACEMENT CHARACTER}"),
