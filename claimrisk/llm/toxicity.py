@@ -1,7 +1,9 @@
 """Toxicity: ordinal regression from the words and word stems of a text to its expected severity."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -59,13 +61,15 @@ def fit_severity(
     max_features: int = 2_000,
     penalty: float = 1.0,
     split_highest: bool = False,
+    significance: float = 0.001,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> SeverityModel:
     """Learn from the documents to whose id ``grades`` gives a whole-number ``grade``.
 
     At most ``max_examples`` of them are drawn, by hash. Spark picks the ``max_features`` features that go with the
-    grade most clearly, and the fit runs on that bounded matrix.
+    grade most clearly, and the fit runs on that bounded matrix. Features that fail a chi-square test at the level
+    ``significance`` are left out, unless all do: with few labels, they would take the weight from the abusive words.
 
     ``split_highest`` is for labels that only say whether a text is toxic. A first fit ranks the texts of the highest
     grade by how abusive they are, and the worse half gets a grade of its own for the final fit.
@@ -79,7 +83,7 @@ def fit_severity(
     with staged_steps(docs.sparkSession) as store:
         examples = texts.join(F.broadcast(bounded_sample(graded, max_examples)), "id")
         examples = store(aggregate(examples, ["id", "grade"], text="max(text)"))
-        features = _telling_features(examples, max_features)
+        features = _telling_features(examples, max_features, significance)
         matrix, given = _training_matrix(examples, features)
 
     seen, levels = np.unique(given, return_inverse=True)
@@ -106,7 +110,7 @@ def _sparse_features(texts: pa.Array, vocabulary: pa.Array | None = None) -> tup
     return vocabulary, ordinal.SparseRows((len(texts), len(vocabulary)), *np.divmod(cells, width), np.log2(1 + counts))
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
+def _telling_features(examples: DataFrame, max_features: int, significance: float) -> list[str]:
     """The features whose texts differ most from the others in their grades, by a chi-square statistic."""
     sizes = dict(sorted(examples.groupBy("grade").count().collect()))
     if len(sizes) < 2:
@@ -131,7 +135,15 @@ def _telling_features(examples: DataFrame, max_features: int) -> list[str]:
     shares = {name: literal(sizes[grade] / n_examples) for grade, name in columns.items()}
     surprise = " + ".join(f"pow({name} - texts * {share}, 2) / {share}" for name, share in shares.items())
     rated = extend(totals, evidence=f"({surprise}) / (texts * (1 - texts / {n_examples + 1}) + 1)")
-    return [row.feature for row in rated.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()]
+    best = rated.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()
+    least = _chi_square_bound(significance, len(sizes) - 1)
+    return [row.feature for row in best if row.evidence >= least] or [row.feature for row in best]
+
+
+def _chi_square_bound(significance: float, degrees: int) -> float:
+    """The value that chance exceeds with this probability, by the approximation of Wilson and Hilferty (1931)."""
+    variance = 2 / (9 * degrees)
+    return degrees * NormalDist(1 - variance, math.sqrt(variance)).inv_cdf(1 - significance) ** 3
 
 
 def _training_matrix(examples: DataFrame, features: list[str]) -> tuple[ordinal.SparseRows, np.ndarray]:

@@ -55,6 +55,15 @@ def test_labels_without_degrees_are_graded_by_the_amount_of_abuse(spark):
     assert [row.severity_grade for row in held_out] == [0, 0, 1, 2] * 10
 
 
+def test_with_few_labels_words_that_go_with_abuse_by_chance_get_no_weight(spark):
+    draw, words, insults = random.Random(1), prose(1, 3000).split(), ["snarf", "grobble", "vexnit"]
+    flags = [int(number % 5 == 0) for number in range(600)]
+    texts = [" ".join(draw.sample(words, 300) + [draw.choice(insults)] * flag) for flag in flags]
+    docs = documents(spark, texts)
+    held_out = in_order(fit_severity(docs, grades_of(spark, list(enumerate(flags[:150])))).score(docs))[150:]
+    assert np.mean([row.toxic == flag for row, flag in zip(held_out, flags[150:])]) >= 0.98
+
+
 def test_odd_texts_are_harmless_and_abuse_is_found_at_the_end_of_a_very_long_one(spark, model):
     scored = in_order(model.score(documents(spark, [*ODD_TEXTS, "calm " * 300_000 + "GROBBLES!"])))
     assert [row.toxic for row in scored] == [False] * len(ODD_TEXTS) + [True]
