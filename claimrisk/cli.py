@@ -5,6 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,23 +51,24 @@ _WRITERS = {"parquet": write_parquet, "csv": write_csv}
 _OPTION_TYPES = (str, int, float)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules that start from a session."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions of the job modules that start from a session and return a table."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
         and "spark" in inspect.signature(member).parameters
+        and inspect.signature(member).return_annotation is DataFrame
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="claimrisk", description="Find providers whose claims look fraudulent.")
+def _parser(modules: Sequence[ModuleType], program: str, purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -90,16 +92,21 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(option, type=kind, nargs=count, default=parameter.default, help=shown)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job in the current Spark session, or in a new one."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    program: str = "claimrisk",
+    purpose: str = "Find providers whose claims look fraudulent.",
+) -> None:
+    """Run one job of ``modules`` in the current Spark session, or in a new one."""
+    options = vars(_parser(modules, program, purpose).parse_args(arguments))
     name, result_dir, result_format = (options.pop(key) for key in ("job", "result_dir", "result_format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimrisk").setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName(f"claimrisk {name}").getOrCreate()
     with temporary_defaults(spark, RECOMMENDED_SETTINGS):
-        result = jobs()[name](spark, **options)
+        result = jobs(modules)[name](spark, **options)
         if result_dir:
             _WRITERS[result_format](result, result_dir)
         else:
