@@ -22,12 +22,6 @@ SITE_RULES = (
 UNWANTED_HOST_WORDS = "bets betting casino poker adult porn xxx pills viagra ads adserver spam".split()
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, dealt out by its first column if it has too few files to busy every core."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return spread_if_small(table, table.columns[0])
-
-
 def load_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> Tokenizer:
     """The vocabulary ``RANKS_FILE`` in the given folder, or in the one that the variable TOKENIZER_DIR names."""
     return Tokenizer.from_file(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
@@ -66,7 +60,7 @@ def filter_urls(spark: SparkSession, data_dir: str, labels_path: str | None = No
 
 def extract_articles(spark: SparkSession, data_dir: str, max_pages: int = 2_000) -> DataFrame:
     """Learn from the pages that mark their article what content looks like, and extract the main text of all pages."""
-    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = _read_spread(spark, data_dir, "pages").select("page_id", "url", "html")
     return extraction.extract_main_text(pages, extraction.fit_weights(pages, max_pages=max_pages)).drop("html")
 
 
@@ -100,5 +94,11 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return LicenseScanner().scan(_texts(spark, data_dir)).drop("text")
 
 
+def _read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name``, dealt out by its first column if it has too few files to busy every core."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread_if_small(table, table.columns[0])
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _read_spread(spark, data_dir, "documents").select("doc_id", "text")
