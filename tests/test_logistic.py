@@ -107,6 +107,7 @@ def test_a_fit_needs_both_labels_and_gives_a_constant_feature_zero(spark):
 
 
 def test_a_model_predicts_in_a_session_that_observes_metrics(spark):
-    rows = spark.range(20).selectExpr("string(id) AS Provider", "int(id > 12) AS label", "id AS a")
+    # Observing leaves a session with a listener that MLlib's own models cannot serialise, so this one is not shared.
+    rows = spark.newSession().range(20).selectExpr("string(id) AS Provider", "int(id > 12) AS label", "id AS a")
     rows.observe(Observation(), F.count("a")).collect()
     assert len(score(rows, fit_logistic(rows, features=["a"])).collect()) == 20
