@@ -1,8 +1,13 @@
-"""Tables that are handed over whole. Any tool finds the current one at ``<folder>/data``."""
+"""Tables that are handed over whole. Any tool finds the current one at ``<folder>/data``.
+
+A new table is written aside and then swapped in, which takes two moves. On an object store even one move is a copy,
+file by file. So a journal of empty markers notes each step, and whoever next reads or writes the folder finishes a
+swap that a stop has cut short. Once a table is written completely, it is the current one.
+"""
 
 import logging
 import uuid
-from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -14,26 +19,44 @@ log = logging.getLogger(__name__)
 
 DATA = "data"
 # Readers skip names that begin with an underscore.
-REPLACED, _INCOMING, _OWN_MARKER = "_replaced", "_incoming", "_claimrisk"
+REPLACED, _INCOMING, _JOURNAL, _OWN_MARKER = "_replaced", "_incoming", "_journal", "_claimrisk"
+
+# The steps of a swap: the new table is complete, the old one is out of the way, and the new one is in its place.
+_WRITTEN, _CLEARED, _DONE = "1-written", "2-cleared", "3-done"
 
 # Quotes are escaped by doubling, a backslash is plain text and white space is data.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+class _Swap(NamedTuple):
+    """An entry of the journal. Entries sort by the ``number`` of their swap and then by ``step``."""
+
+    number: int
+    edition: str
+    step: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:06d}.{self.edition}"
+
+
 def has_output(spark: SparkSession, folder: str) -> bool:
-    """Whether a table has been written to ``folder`` completely."""
-    return filesystem.exists(spark, f"{folder}/{DATA}/{_OWN_MARKER}")
+    """Whether a table has been written to ``folder`` completely. If so, it now lies in ``<folder>/data``."""
+    _settle(spark, folder)
+    return _holds_own_table(spark, folder)
 
 
-def write_csv(frame: DataFrame, folder: str) -> str:
+def write_csv(frame: DataFrame, folder: str, edition: str | None = None) -> str:
     """Write CSV parts with a header to ``<folder>/data``, and return that path.
 
     The new table takes the place of an earlier one only once it is complete. The earlier one is not deleted, but kept
     under ``<folder>/_replaced`` for the storage's retention rules. Nothing else in the folder is touched.
+
+    ``edition`` names the content, in letters, digits and hyphens. Nothing is written if it is the current one's.
     """
     amounts = {name: plain_decimal(quoted(name)) for name, kind in frame.dtypes if kind == "double"}
     writer = extend(frame, **amounts).write.format("csv").options(**_CSV_DIALECT, lineSep="\n")
-    return _replace(frame.sparkSession, writer, folder)
+    return _replace(frame.sparkSession, writer, folder, edition)
 
 
 def write_parquet(frame: DataFrame, folder: str) -> str:
@@ -41,15 +64,50 @@ def write_parquet(frame: DataFrame, folder: str) -> str:
     return _replace(frame.sparkSession, frame.write.format("parquet"), folder)
 
 
-def _replace(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
-    path, replaces = f"{folder}/{DATA}", has_output(spark, folder)
-    if not replaces and filesystem.exists(spark, path):
-        raise FileExistsError(f"{path} was not written by this library; choose another output folder.")
-    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    writer.save(f"{folder}/{_INCOMING}/{name}")
-    filesystem.create_marker(spark, f"{folder}/{_INCOMING}/{name}/{_OWN_MARKER}")
-    if replaces:
-        filesystem.move(spark, path, f"{folder}/{REPLACED}/{name}")
-    filesystem.move(spark, f"{folder}/{_INCOMING}/{name}", path)
+def _holds_own_table(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/{DATA}/{_OWN_MARKER}")
+
+
+def _replace(spark: SparkSession, writer: DataFrameWriter, folder: str, edition: str | None = None) -> str:
+    path, last = f"{folder}/{DATA}", _settle(spark, folder)
+    if filesystem.exists(spark, path):
+        if not _holds_own_table(spark, folder):
+            raise FileExistsError(f"{path} was not written by this library; choose another output folder.")
+        if edition and last and last.edition.partition("-")[2] == edition:
+            return path
+    swap = _Swap(last.number + 1 if last else 1, f"{uuid.uuid4().hex[:8]}-{edition or DATA}", _WRITTEN)
+    writer.save(f"{folder}/{_INCOMING}/{swap.name}")
+    filesystem.create_marker(spark, f"{folder}/{_INCOMING}/{swap.name}/{_OWN_MARKER}")
+    _finish(spark, folder, _note(spark, folder, swap))
     log.info("Wrote %s", path)
     return path
+
+
+def _settle(spark: SparkSession, folder: str) -> _Swap | None:
+    """The last swap in ``folder``, which is first finished if need be."""
+    entries = (name.split(".") for name in filesystem.list_names(spark, f"{folder}/{_JOURNAL}"))
+    last = max((_Swap(int(number), edition, step) for number, edition, step in entries), default=None)
+    if last and last.step != _DONE:
+        log.warning("Finishing the replacement of %s/%s, which was cut short", folder, DATA)
+        _finish(spark, folder, last)
+    return last
+
+
+def _finish(spark: SparkSession, folder: str, swap: _Swap) -> None:
+    """Take the steps that follow ``swap``. Each can be repeated, however far an earlier try got."""
+    path, incoming = f"{folder}/{DATA}", f"{folder}/{_INCOMING}/{swap.name}"
+    if swap.step == _WRITTEN:
+        if filesystem.exists(spark, path):
+            filesystem.move(spark, path, f"{folder}/{REPLACED}/{swap.number - 1:06d}-{uuid.uuid4().hex[:8]}")
+        _note(spark, folder, swap._replace(step=_CLEARED))
+    if filesystem.exists(spark, path):
+        for name in sorted(set(filesystem.list_names(spark, incoming)) - set(filesystem.list_names(spark, path))):
+            filesystem.move(spark, f"{incoming}/{name}", f"{path}/{name}")
+    else:
+        filesystem.move(spark, incoming, path)
+    _note(spark, folder, swap._replace(step=_DONE))
+
+
+def _note(spark: SparkSession, folder: str, swap: _Swap) -> _Swap:
+    filesystem.create_marker(spark, f"{folder}/{_JOURNAL}/{swap.name}.{swap.step}")
+    return swap

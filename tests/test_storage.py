@@ -1,6 +1,8 @@
 """Outputs change all at once or not at all, and intermediate results go to the shared folder."""
 
+import itertools
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -28,6 +30,28 @@ def test_a_failed_write_leaves_the_earlier_output(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), {})) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("next_step", ["read", "write"])
+@pytest.mark.parametrize(("move_no", "files_copied"), [(0, 0), (0, 3), (1, 0), (1, 3), (1, 99)])
+def test_a_swap_that_was_stopped_is_finished_by_the_next_job(spark, tmp_path, move_no, files_copied, next_step):
+    write_parquet(spark.range(2), str(tmp_path))
+    move, moves = filesystem.move, itertools.count()
+
+    def move_like_an_object_store(session, source, target):
+        if next(moves) != move_no:
+            return move(session, source, target)
+        for file in sorted(Path(source).glob("[!.]*"))[:files_copied]:
+            move(session, str(file), f"{target}/{file.name}")
+        raise OSError("stopped")
+
+    with mock.patch.object(filesystem, "move", move_like_an_object_store), pytest.raises(OSError, match="stopped"):
+        write_parquet(spark.range(10, 20, numPartitions=5), str(tmp_path))
+    expected = range(10, 20) if next_step == "read" else range(30, 33)
+    if next_step == "write":
+        write_parquet(spark.range(30, 33), str(tmp_path))
+    assert rows_of(read_table(spark, str(tmp_path), {})) == [(number,) for number in expected]
+    assert spark.read.parquet(f"{tmp_path}/data").count() == len(expected)
+
+
 def test_exporting_twice_gives_any_reader_the_rows_once_and_spares_other_files(spark, awkward_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for _ in range(2):
