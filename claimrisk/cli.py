@@ -27,6 +27,7 @@ from claimrisk.plans import (
     updates,
 )
 from claimrisk.session import RECOMMENDED_SETTINGS, temporary_defaults
+from claimrisk.sources.csv_files import LINE_BREAKS_SETTING
 from claimrisk.sources.outputs import write_csv, write_parquet
 
 # In the order in which a project uses them, which is the order of the help text.
@@ -48,7 +49,7 @@ _JOB_MODULES = (
     updates,
 )
 _WRITERS = {"parquet": write_parquet, "csv": write_csv}
-_OPTION_TYPES = (str, int, float)
+_OPTION_TYPES = (str, int, float, bool)
 
 
 def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
@@ -76,6 +77,7 @@ def _parser(modules: Sequence[ModuleType], program: str, purpose: str) -> argpar
             _add_option(command, parameter)
         command.add_argument("--result-dir", help="store the returned table here instead of showing its first rows")
         command.add_argument("--result-format", choices=_WRITERS, default="parquet")
+        command.add_argument("--quoted-line-breaks", choices=("true", "false"), help="whether CSV inputs have any")
     return parser
 
 
@@ -84,7 +86,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if kind not in _OPTION_TYPES:
         return
     option = "--" + parameter.name.replace("_", "-")
-    if parameter.default is inspect.Parameter.empty:
+    if kind is bool:
+        command.add_argument(option, action="store_true")
+    elif parameter.default is inspect.Parameter.empty:
         command.add_argument(option, type=kind, required=True)
     else:
         shown = None if parameter.default is None else "default: %(default)s"
@@ -101,11 +105,12 @@ def main(
     """Run one job of ``modules`` in the current Spark session, or in a new one."""
     options = vars(_parser(modules, program, purpose).parse_args(arguments))
     name, result_dir, result_format = (options.pop(key) for key in ("job", "result_dir", "result_format"))
+    stated = {LINE_BREAKS_SETTING: breaks} if (breaks := options.pop("quoted_line_breaks")) else {}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimrisk").setLevel(logging.INFO)
 
     spark = SparkSession.builder.appName(f"claimrisk {name}").getOrCreate()
-    with temporary_defaults(spark, RECOMMENDED_SETTINGS):
+    with temporary_defaults(spark, RECOMMENDED_SETTINGS | stated):
         result = jobs(modules)[name](spark, **options)
         if result_dir:
             _WRITERS[result_format](result, result_dir)

@@ -12,36 +12,78 @@ from pyspark.sql import DataFrame
 from claimrisk.functions.sql import literal, project, quoted
 
 _QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_CONTENT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_FIELD_AND_COMMA = rf'"?+((?<="){_QUOTED_CONTENT}|[^,]*+)"?+,'
+_QUOTED_FIELD = rf'(?s)"({_QUOTED_CONTENT})"?+(.*+)'
+_FIELD_AND_COMMA = rf'((?:"{_QUOTED_CONTENT}")?+[^,]*+),'
+_WELL_QUOTED_FIELD = rf'(?:"{_QUOTED_CONTENT}"|(?!")[^,\r\n]*+)'
 
 
-def lines(text: str) -> str:
+def _line_pattern(field: str, line_end: str) -> str:
+    return rf"(?!\A\x{{FEFF}}|{line_end}|\z){field}(?:,{field})*+"
+
+
+# Two notions of a header or record. The first is for well-formed files whose lines end in LF or CRLF. In the second, a
+# lone CR ends a line too, and a quote that never closes takes the rest of the file with it.
+LF_LINE = _line_pattern(rf'(?:"{_QUOTED_CONTENT}")?+(?:[^,\r\n]++|\r(?!\n))*+', r"\r?\n")
+ANY_LINE = _line_pattern(rf'(?:"{_QUOTED_CONTENT}"?+)?+[^,\r\n]*+', r"[\r\n]")
+
+
+def lines(text: str, line: str = LF_LINE) -> str:
     """The header and records of a file. A quoted line break ends none; empty lines and a byte-order mark go."""
-    return f"regexp_extract_all({text}, r'{_LINE}', 0)"
+    return f"regexp_extract_all({text}, r'{line}', 0)"
+
+
+def first_lines(text: str, count: int) -> str:
+    """A file up to the end of its first ``count`` lines by ``ANY_LINE``. What follows them is not looked at."""
+    return rf"regexp_extract({text}, r'\A\x{{FEFF}}?+(?:[\r\n]*+{ANY_LINE}){{0,{int(count)}}}+', 0)"
+
+
+def without_byte_order_mark(text: str) -> str:
+    """``text`` without the mark that some tools put in front of a file."""
+    return rf"if(startswith({text}, '\uFEFF'), substr({text}, 2), {text})"
 
 
 def ends_within_quotes(line: str) -> str:
-    """Whether the last field of a line is quoted and not closed, so that its record goes on in the next line."""
-    return rf"""{line} RLIKE r'\A(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{_QUOTED_CONTENT}\z'"""
+    """Whether the last field of a line is quoted and not closed."""
+    pattern = rf'\A(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{_QUOTED_CONTENT}\z'
+    return f"""(contains({line}, '"') AND {line} RLIKE r'{pattern}')"""
+
+
+def is_well_quoted(line: str) -> str:
+    """Whether every field that begins with a quote ends with its closing one, and no other field has a line break."""
+    is_plain = rf"""NOT (contains({line}, '"') OR contains({line}, '\r') OR contains({line}, '\n'))"""
+    return rf"({is_plain} OR {line} RLIKE r'\A{_WELL_QUOTED_FIELD}(?:,{_WELL_QUOTED_FIELD})*+\z')"
+
+
+def has_more_fields(line: str, width: str) -> str:
+    """Whether a line has more than ``width`` fields, empty ones included. They are counted only if it has the commas."""
+    count = f"regexp_count({line} || ',', r'{_FIELD_AND_COMMA}')"
+    return f"(substring_index({line}, ',', {width}) != {line} AND {count} > {width})"
 
 
 def fields(line: str) -> str:
-    """The fields of one line, without their enclosing quotes and with doubled quotes made single."""
-    contents = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
-    unescaped = f"""transform({contents}, field -> replace(field, '""', '"'))"""
-    return f"""if(contains({line}, '"'), {unescaped}, split({line}, ','))"""
+    """The fields of one line, without their enclosing quotes and with doubled quotes made single.
+
+    Text after a closing quote stays part of its field.
+    """
+    content, rest = (f"regexp_extract(field, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(field, '"'), replace({content}, '""', '"') || {rest}, field)"""
+    cut_up = f"transform(regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1), field -> {unquoted})"
+    return f"""if(contains({line}, '"'), {cut_up}, split({line}, ','))"""
 
 
-def header(text: str) -> str:
+def header(text: str, line: str = LF_LINE) -> str:
     """The column names of a file, or an empty array if it has no header."""
-    first_line = f"array_remove(array(regexp_extract({text}, r'{_LINE}', 0)), '')"
+    first_line = f"array_remove(array(regexp_extract({text}, r'{line}', 0)), '')"
     return f"flatten(transform({first_line}, line -> {fields('line')}))"
 
 
 def bind_records(
-    files: DataFrame, text: str, names: Sequence[str], row_limit: int | None = None, keep_empty: bool = False
+    files: DataFrame,
+    text: str,
+    names: Sequence[str],
+    row_limit: int | None = None,
+    keep_empty: bool = False,
+    line: str = LF_LINE,
 ) -> DataFrame:
     """One row per record: the file's columns without its ``text``, ``record_no`` from 1, and the fields ``names``.
 
@@ -50,7 +92,7 @@ def bind_records(
     ``record_no`` is null.
     """
     carried = [name for name in files.columns if name != text]
-    split = project(files, *carried, header=header(text), lines=lines(text))
+    split = project(files, *carried, header=header(text, line), lines=lines(text, line))
     positions = ", ".join(f"int(array_position(header, {literal(name)}) - 1)" for name in names)
     bound = project(split, *carried, "lines", positions=f"array({positions})")
 

@@ -58,9 +58,9 @@ def prepare_beneficiaries(
 
 def export_claims_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the outpatient claims as CSV for hand-over, and return what the recipient will read from the files."""
-    claims = Inputs.labelled(spark, data_dir)[OUTPATIENT]
-    written = write_csv(claims, output_folder(spark, output_dir, "outpatient-export"))
-    return read_table(spark, written, OUTPATIENT_SCHEMA)
+    folder = output_folder(spark, output_dir, "outpatient-export")
+    write_csv(Inputs.labelled(spark, data_dir)[OUTPATIENT], folder)
+    return read_table(spark, folder, OUTPATIENT_SCHEMA)
 
 
 def _checked_input(

@@ -40,6 +40,14 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session in which ``settings`` hold, so that they reach no other work that is under way."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def spread_if_small(frame: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal out rows that are much work each by ``keys``, if they may be too few files to busy every core.
 
@@ -50,6 +58,13 @@ def spread_if_small(frame: DataFrame, *keys: str, sized_like: DataFrame | None =
     return frame.repartition(cores, *keys) if partitions <= cores else frame
 
 
+def spread_over_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are much work for their size by ``keys``, so that adaptive execution cannot merge them."""
+    spark = frame.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(partitions, *keys)
+
+
 def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at once. Fits and small writes are chains of short Spark jobs that leave cores idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:

@@ -1,129 +1,190 @@
-"""CSV files with a header, as tables of text columns.
+"""CSV files with a header, as tables of text columns: Spark's own reader, made to fail on a malformed record.
 
-A record ends in LF or CRLF, which may be mixed, and a quoted field may hold either. Spark's CSV reader can have only
-one of the two, and reads a file in a single task to have the second. So files are read as lines, split between tasks
-like any text, and the few lines that belong together are joined. The rows are the same wherever a file is split.
+Left to itself, that reader closes an open quote silently and cannot tell a record that ends early, which is harmless,
+from one with too many fields. It does hand over the text of any record that misses its schema, though. So the schema
+gets one column more than the header, and the text of each record is checked in the same scan that parses it.
 """
 
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
-from itertools import accumulate, pairwise
+import csv
+import io
+import logging
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from claimrisk.functions import csv_text
-from claimrisk.functions.sql import aggregate, extend, literals, project
-from claimrisk.session import send_code_with_tasks
-from claimrisk.sources.workspace import stage
+from claimrisk.functions.sql import extend, literal, literals, project
+from claimrisk.session import side_session
+from claimrisk.sources import filesystem
+from claimrisk.sources.workspace import stage, stage_first_rows
 
-send_code_with_tasks()
+log = logging.getLogger(__name__)
 
-# A piece is a record, or the part of one that lies in one batch of lines. It says whether it `begins` and `ends` it.
-_PIECE = "file string, split bigint, line_no bigint, text string, begins boolean, ends boolean, is_header boolean"
+# A session that sets this to true or false spares the search for quoted line breaks.
+LINE_BREAKS_SETTING = "spark.claimrisk.csv.quotedLineBreaks"
 
+# A field of this length is taken for a quote that never closes, before the rest of the file can fill the memory.
+MAX_FIELD_CHARS = 2**23
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Parse the files at ``path`` once, into a staged table. All that are not empty must have the same header."""
-    lines = _lines(spark, path)
-    names = _header(lines)
-    if not names:
-        return spark.range(0).select()
-    pieces = lines.mapInArrow(partial(_join_lines, _quote_changes(lines)), _PIECE)
-    is_whole = "begins AND ends AND NOT is_header"
-    pieces = project(pieces, fields=f"if({is_whole}, {_fields('text')}, NULL)", rest=f"if({is_whole}, NULL, struct(*))")
-    values = {f"_{place}": f"get(fields, {place})" for place in range(len(names))}
-    staged = stage(project(pieces, "rest", **values))
-
-    rejoined = _join_pieces(staged.where("rest IS NOT NULL").select("rest.*"))
-    if other := rejoined.where(f"is_header AND fields != array({literals(names)})").first():
-        raise ValueError(f"The header of {other.file} differs from that of other files at {path}.")
-    records = staged.where("rest IS NULL").drop("rest").union(project(rejoined.where("NOT is_header"), **values))
-    return records.toDF(*(name or f"_c{place}" for place, name in enumerate(names)))
-
-
-def stream_csv(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
-    """The columns of ``read_csv`` from a stream of files, each of which is read whole and bound by its own header."""
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return csv_text.bind_records(files, "value", _header(_lines(spark, path))).drop("record_no")
+_BUFFER_SIZE = 2**14
+_DIALECT = {
+    "escape": '"',
+    "recursiveFileLookup": True,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "record",
+    # The parser has to see all fields to count them. Spark still converts only those that a query uses.
+    "columnPruning": False,
+    "inputBufferSize": _BUFFER_SIZE,
+}
+# If opening a file is said to cost as much as a whole task, no file is split and none shares its task.
+_TASK_PER_FILE = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "64t")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, and whether it ends within quotes if it begins outside them (``opens``) or within them (``stays``)."""
-    has_quote = """contains(value, '"')"""
-    return project(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True),
-        file="_metadata.file_path",
-        split="_metadata.file_block_start",
-        line_no="monotonically_increasing_id()",
-        text="value",
-        opens=f"{has_quote} AND {csv_text.ends_within_quotes('value')}",
-        stays=f"""NOT {has_quote} OR {csv_text.ends_within_quotes("concat(chr(34), value)")}""",
-    )
+class _Layout(NamedTuple):
+    """The column ``names`` of some files, and the reader's ``options`` for telling their records apart."""
 
+    names: list[str]
+    options: dict[str, object]
 
-def _fields(record: str) -> str:
-    return csv_text.fields(rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})")
 
+def read_csv(
+    spark: SparkSession, path: str, row_limit: int | None = None, quoted_line_breaks: bool | None = None
+) -> DataFrame:
+    """The records of the files at ``path``. All files that are not empty must have the same header.
 
-def _header(lines: DataFrame) -> list[str]:
-    first = lines.where(r"text NOT IN ('', '\r')").selectExpr(_fields("text")).first()
-    return first[0] if first else []
+    Lines end in LF, CRLF or CR. Blank ones and repeats of the header are skipped, and a record that ends early has
+    nulls. An unclosed quote, text after a closing quote or a field too many fails the job that reads the record, with
+    the name of its file.
 
+    Files are split between tasks unless they have ``quoted_line_breaks``. Then each takes one task, and lone CRs cannot
+    be mixed with other line ends. If neither the caller nor ``LINE_BREAKS_SETTING`` says which, a text search finds
+    out. With ``row_limit`` there is no search, and reading stops after that many records.
+    """
+    multi_line = _stated_line_breaks(spark) if quoted_line_breaks is None else quoted_line_breaks
+    if multi_line is None:
+        multi_line = row_limit is not None or _has_quoted_line_breaks(spark, path)
+    layout = _layout(spark, path, multi_line)
+    if not layout.names:
+        return spark.range(0).select()
+    records, files = _checked_records(spark.read, path, layout), None
+    if row_limit is not None:
+        records = stage_first_rows(records, row_limit)
+        files = [row.file for row in records.select("file").distinct().collect()]
+    _require_header(spark, path, layout, files)
+    return _named(records, layout.names)
 
-def _quote_changes(lines: DataFrame) -> dict[str, list[int]]:
-    """For each file, the splits that begin outside quotes and end within them, or the other way round.
 
-    This collects one row per split at most, as Spark itself does to plan the scan.
-    """
-    changes = "sort_array(collect_list(struct(line_no, opens, stays)))"
-    follow = f"aggregate({changes}, {{}}, (within, line) -> if(within, line.stays, line.opens))"
-    marked = lines.where("opens OR NOT stays")
-    splits = aggregate(marked, ["file", "split"], opens=follow.format(False), stays=follow.format(True))
-    found = defaultdict(list)
-    for file, split, opens, stays in sorted(splits.collect()):
-        within = len(found[file]) % 2 == 1
-        if (stays if within else opens) != within:
-            found[file].append(split)
-    return {file: own for file, own in found.items() if own}
-
-
-def _join_lines(changes: Mapping[str, Sequence[int]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, within, wants_header = None, False, False
-    for lines in _by_split(batches):
-        if (place := (lines["file"][0].as_py(), lines["split"][0].as_py())) != current:
-            file, split = current = place
-            within, wants_header = bisect_left(changes.get(file, ()), split) % 2 == 1, split == 0
-        opens, stays = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays"))
-        marked = np.flatnonzero(opens | ~stays)
-        states = list(accumulate(marked, lambda state, line: stays[line] if state else opens[line], initial=within))
-        within_before = np.repeat(states, np.diff(marked, prepend=-1, append=len(lines)))
-        edges = np.concatenate([[0], np.flatnonzero(~within_before[1:-1]) + 1, [len(lines)]])
-
-        texts = pc.binary_join(pa.ListArray.from_arrays(edges, lines["text"]), "\n")
-        begins, ends = ~within_before[edges[:-1]], ~within_before[edges[1:]]
-        is_blank = begins & pc.is_in(texts, pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
-        is_header = wants_header & (np.cumsum(~is_blank) == 1)
-        places = {name: lines[name].take(edges[:-1]) for name in ("file", "split", "line_no")}
-        pieces = places | {"text": texts, "begins": begins, "ends": ends, "is_header": is_header}
-        yield pa.record_batch(pieces).filter(~is_blank)
-        within, wants_header = states[-1], wants_header and is_blank.all()
-
-
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lines in filter(len, batches):
-        differs = pc.or_(*(pc.not_equal(lines[name][1:], lines[name][:-1]) for name in ("file", "split")))
-        for last_before, last in pairwise([-1, *pc.indices_nonzero(differs).to_pylist(), len(lines) - 1]):
-            yield lines[last_before + 1 : last + 1]
-
-
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    numbered = extend(pieces, record_no="count_if(begins) OVER (PARTITION BY file ORDER BY split, line_no)")
-    text = r"concat_ws('\n', sort_array(collect_list(struct(split, line_no, text))).text)"
-    records = aggregate(numbered, ["file", "record_no"], text=text, is_header="any(is_header)")
-    return project(records, "file", "is_header", fields=_fields("text"))
+def stream_csv(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
+    """``read_csv`` as a stream. Later files may have quoted line breaks, unless ``LINE_BREAKS_SETTING`` denies it."""
+    layout = _layout(spark, path, multi_line=_stated_line_breaks(spark) is not False)
+    if not layout.names:
+        raise ValueError(f"No file at {path} has a header yet.")
+    _require_header(spark, path, layout)
+    return _named(_checked_records(reader, path, layout), layout.names)
+
+
+def _stated_line_breaks(spark: SparkSession) -> bool | None:
+    stated = spark.conf.get(LINE_BREAKS_SETTING, None)
+    if stated is not None and stated.lower() not in ("true", "false"):
+        raise ValueError(f"{LINE_BREAKS_SETTING} is true or false, not {stated!r}.")
+    return None if stated is None else stated.lower() == "true"
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    found = lines.where(csv_text.ends_within_quotes("value")).select("_metadata.file_path").first()
+    if found:
+        log.info("A line of %s ends within quotes, so each file at %s is read by one task", found.file_path, path)
+    return found is not None
+
+
+def _layout(spark: SparkSession, path: str, multi_line: bool) -> _Layout:
+    for file in filesystem.data_files(spark, path):
+        names, line_end = _header(spark, file)
+        if names:
+            across_lines = {"multiLine": True, "lineSep": line_end, "maxCharsPerColumn": MAX_FIELD_CHARS}
+            return _Layout(names, across_lines if multi_line else {})
+    return _Layout([], {})
+
+
+def _header(spark: SparkSession, file: str, n_bytes: int = _BUFFER_SIZE) -> tuple[list[str], str]:
+    """The names in a file's header, and the character that ends it. Reads on while the header fills ``n_bytes``."""
+    start = filesystem.first_bytes(spark, file, n_bytes)
+    text = start.decode("utf-8-sig", "replace")
+    lines, names, fault = io.StringIO(text, newline=""), [], None
+    try:
+        names = next((row for row in csv.reader(lines, strict=True) if ",".join(row).strip()), [])
+    except csv.Error as error:
+        fault = error
+    if len(start) == n_bytes and lines.tell() == len(text):
+        return _header(spark, file, 4 * n_bytes)
+    if fault:
+        raise ValueError(f"Malformed CSV: {file} has an unclosed quote in its header.") from fault
+    return names, "\r" if text[: lines.tell()].endswith("\r") else "\n"
+
+
+def _scan(reader: DataFrameReader | DataStreamReader, path: str, fields: str, options: dict) -> DataFrame:
+    """The columns that ``fields`` declares and, unless it fits them exactly, the text of the ``record``."""
+    scan = reader.options(**_DIALECT, **options).csv(path, f"{fields}, record string")
+    return extend(scan, file="_metadata.file_path")
+
+
+def _is_filled(record: str) -> str:
+    return rf"({record} >= '!' OR {record} RLIKE r'[^\x00-\x20]')"
+
+
+def _spells(names: Sequence[str], record: str) -> str:
+    """SQL for whether a record has exactly these fields. Few get past the search for one of them."""
+    longest = literal(max(names, key=len).partition('"')[0])
+    return f"(contains({record}, {longest}) AND {csv_text.fields(record)} = array({literals(names)}))"
+
+
+def _require_header(spark: SparkSession, path: str, layout: _Layout, files: Sequence[str] | None = None) -> None:
+    """Fail unless all ``files``, by default those at ``path``, have the layout's header. Reads the start of each."""
+    if filesystem.is_file(spark, path):
+        return
+    # Next to no record fits a schema of one flag, so this gives the text of each.
+    scan = _scan(side_session(spark, _TASK_PER_FILE).read, path, "flag boolean", layout.options)
+    text = csv_text.without_byte_order_mark("coalesce(record, string(flag))")
+    records = project(scan, "file", record=text).where(_is_filled("record"))
+    if files is not None:
+        records = records.where(records.file.isin(files))
+    numbered = extend(records, is_header="monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
+    differs = f"is_header AND NOT {_spells(layout.names, 'record')}"
+    complaint = f"'The header of ' || file || {literal(f' differs from that of other files at {path}.')}"
+    checked = numbered.where(f"if({differs}, raise_error({complaint}), true)").select("file")
+    try:
+        # A write runs all tasks of a limit, and each of them stops once it has its own rows.
+        checked.limit(1).write.format("noop").mode("append").save()
+    except SparkRuntimeException as error:
+        raise ValueError(error.getMessageParameters().get("errorMessage", str(error))) from None
+
+
+def _checked_records(reader: DataFrameReader | DataStreamReader, path: str, layout: _Layout) -> DataFrame:
+    """The ``file`` of each record, and its fields by their places as ``_0``, ``_1`` and so on."""
+    fields = [f"_{place}" for place in range(len(layout.names))]
+    schema = ", ".join(f"{name} string" for name in [*fields, "spare"])
+    fault = f"""CASE WHEN NOT {csv_text.is_well_quoted("record")} THEN if(
+            {csv_text.ends_within_quotes("record")},
+            'an unclosed quote',
+            'an unclosed quote, text after a closing one or a stray line end')
+        WHEN record IS NULL OR {csv_text.has_more_fields("record", str(len(fields)))} THEN 'too many fields' END"""
+    complaint = f"'Malformed CSV: ' || file || ' has ' || {fault} || ' in: ' || left(coalesce(record, _0, ''), 80)"
+    is_data = f"{_is_filled('record')} AND NOT {_spells(layout.names, 'record')}"
+    # The optimizer moves nothing past a condition on the input file, so no later filter can hide a malformed record.
+    check = f"if({fault} IS NULL, {is_data} AND input_file_block_start() >= 0, raise_error({complaint}))"
+    records = _scan(reader, path, schema, layout.options | {"header": True}).where(check)
+
+    if layout.options.get("lineSep") == "\n":
+        # The CR of a CRLF stays on the last field. Where a quoted field ends in CR, the record is parsed once more.
+        again = rf"""if(contains(record, '\r"'), from_csv(record, '{schema}', map('escape', '"')), NULL)"""
+        values = {name: rf"if(again IS NULL, trim(TRAILING '\r' FROM {name}), again.{name})" for name in fields}
+        records = project(extend(records, again=again), "file", **values)
+    return records.select("file", *fields)
+
+
+def _named(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    return records.drop("file").toDF(*(name or f"_c{place}" for place, name in enumerate(names)))

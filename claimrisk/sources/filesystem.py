@@ -26,8 +26,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
-def first_file(spark: SparkSession, path: str) -> str | None:
-    """Some file that Spark would read at ``path``, at any depth. Stops listing as soon as it has one."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files that Spark would read at ``path``, at any depth. They are listed only as far as they are asked for."""
     filesystem, location = _locate(spark, path)
 
     def files(entry) -> Iterator[str]:
@@ -40,13 +40,15 @@ def first_file(spark: SparkSession, path: str) -> str | None:
             if not child.getPath().getName().startswith(("_", ".")):
                 yield from files(child)
 
-    return next((file for entry in filesystem.globStatus(location) or () for file in files(entry)), None)
+    return (file for entry in filesystem.globStatus(location) or () for file in files(entry))
 
 
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """The start of a file."""
+    """The start of a file, which is unpacked if its name says that it is compressed."""
     filesystem, location = _locate(spark, path)
-    with closing(filesystem.open(location)) as stream:
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(filesystem.getConf())
+    codec, raw = codecs.getCodec(location), filesystem.open(location)
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
         return bytes(stream.readNBytes(count))
 
 

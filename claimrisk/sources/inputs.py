@@ -9,8 +9,7 @@ from claimrisk.functions.sql import project, stack_named
 from claimrisk.schemas import CLAIM_SCHEMAS, INPUT_SCHEMAS
 from claimrisk.session import side_by_side
 from claimrisk.sources import filesystem
-from claimrisk.sources.tables import complete, read_table, stream_table
-from claimrisk.sources.workspace import stage
+from claimrisk.sources.tables import complete, file_format, read_table, stream_table
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -71,14 +70,16 @@ class Inputs:
             streams[name] = complete(stream_table(self.spark, path, schema, files_per_batch), schema, path)
         return _stacked(streams)
 
+    def has_csv(self, *names: str) -> bool:
+        """Whether one of the named tables is parsed anew by every scan, and so is worth staging for several."""
+        return self._row_limit is None and any(file_format(self.spark, self.paths[name]) == "csv" for name in names)
+
     def _open(self, name: str) -> DataFrame:
         path, schema = self.paths[name], INPUT_SCHEMAS[name]
-        table = read_table(self.spark, path, schema)
+        table = read_table(self.spark, path, schema, self._row_limit)
         if not set(schema) & set(table.columns):
             raise ValueError(f"The {name} input at {path} is empty or has none of the expected columns.")
-        table = complete(table, schema, path)
-        # Jobs scan a table several times, and staging lets all scans of a limit see the same rows.
-        return table if self._row_limit is None else stage(table.limit(self._row_limit))
+        return complete(table, schema, path)
 
 
 def _stacked(claims: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from claimrisk.sources import filesystem
 from claimrisk.sources.csv_files import read_csv, stream_csv
 from claimrisk.sources.outputs import DATA, has_output
 from claimrisk.sources.versions import TABLE, StoredTable
+from claimrisk.sources.workspace import stage_first_rows
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def file_format(spark: SparkSession, path: str) -> str:
     """'parquet' or 'csv', going by a file at any depth of ``path``. Fails if it is neither, or if nothing is there."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No input at {path}.")
-    file = filesystem.first_file(spark, path)
+    file = next(filesystem.data_files(spark, path), None)
     if file is None:
         return "parquet" if path.rstrip("/").endswith(".parquet") else "csv"
     if file.endswith(".parquet") or filesystem.first_bytes(spark, file, 4) == b"PAR1":
@@ -66,15 +67,22 @@ def complete(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
     return project(frame, **expected, **{name: quoted(name) for name in frame.columns if name.lower() not in taken})
 
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read Parquet, CSV with a header, or the whole table that a job keeps in its output folder; see ``conform``."""
-    if has_output(spark, path):
+def read_table(spark: SparkSession, path: str, schema: Schema, row_limit: int | None = None) -> DataFrame:
+    """Read Parquet, CSV with a header, or the whole table that a job keeps in its output folder; see ``conform``.
+
+    With ``row_limit``, only that many rows are read. They are staged, so that every later scan sees the same ones.
+    """
+    is_output = has_output(spark, path)
+    if is_output:
         path = f"{path}/{DATA}"
     elif filesystem.exists(spark, f"{path}/{TABLE}/_*"):
         path = f"{path}/{TABLE}"
-    if stored := StoredTable.open(spark, path):
-        return conform(stored.read(), schema)
-    return conform(spark.read.parquet(path) if file_format(spark, path) == "parquet" else read_csv(spark, path), schema)
+    stored = StoredTable.open(spark, path)
+    if not stored and file_format(spark, path) == "csv":
+        # An output lies in parts that one task each has written, so there is nothing to gain from splitting them.
+        return conform(read_csv(spark, path, row_limit, quoted_line_breaks=is_output or None), schema)
+    table = stored.read() if stored else spark.read.parquet(path)
+    return conform(table if row_limit is None else stage_first_rows(table, row_limit), schema)
 
 
 def stream_table(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:

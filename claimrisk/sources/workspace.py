@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import logging
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -20,18 +19,18 @@ Store = Callable[[DataFrame], DataFrame]
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a session on a single machine may leave it unset. It is then given a new folder, which outlasts the session.
+    Only a session on a single machine may leave it unset. It then works in a subfolder of its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _folder_on_this_machine(context.master))
+        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _folder_in_warehouse(spark))
     return (spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()).rstrip("/")
 
 
-def _folder_on_this_machine(master: str) -> str:
-    if master.partition("[")[0] != "local":
+def _folder_in_warehouse(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="claimrisk-")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/claimrisk-work"
     log.warning("%s is not set, so outputs without a folder of their own go to %s", SHARED_FOLDER_SETTING, folder)
     return folder
 
@@ -60,6 +59,11 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return _stage_at(scratch_path(frame.sparkSession), frame, reader)
 
 
+def stage_first_rows(frame: DataFrame, count: int) -> DataFrame:
+    """``stage`` the first ``count`` rows. One task goes through the splits in order, and opens none beyond those."""
+    return stage(frame.coalesce(1).limit(count))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like ``stage``, whose tables are removed at the end of the block."""
