@@ -5,94 +5,45 @@ their own. The base value and a row's contributions sum to its score.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import doubles
-from claimrisk.models import SEED
+from claimrisk.models import SEED, tree_paths
 from claimrisk.models.batches import BatchFunction, numbers_per_row
 from claimrisk.models.forest import Forest
 from claimrisk.models.trees import Node, TreeEnsemble, with_model_inputs
 
-# Every leaf gets a table of 2^k rows, for k features on its path.
-MAX_PATH_FEATURES = 10
-
 # Hybrid rows per call of a model: enough to hide the cost of a call, few enough to take some tens of megabytes.
 _HYBRIDS_PER_CALL = 100_000
 
-# Gauss-Legendre points and weights: entry n integrates a polynomial of degree 2n + 1 over [-1, 1] exactly.
-_QUADRATURES = [np.polynomial.legendre.leggauss(points + 1) for points in range(MAX_PATH_FEATURES // 2)]
-
-
-class _Range(NamedTuple):
-    """What a path asks of one feature, ``low < value <= high``, and the share of the cover that those splits let by."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    share: float = 1.0
-
-
-def _leaf_paths(node: Node, path: dict[int, _Range]) -> Iterator[tuple[float, dict[int, _Range]]]:
-    if node.is_leaf:
-        yield node.value, path
-        return
-    low, high, share = path.get(node.feature, _Range())
-    left = _Range(low, min(high, node.threshold), share * node.left.cover / node.cover)
-    right = _Range(max(low, node.threshold), high, share * node.right.cover / node.cover)
-    yield from _leaf_paths(node.left, path | {node.feature: left})
-    yield from _leaf_paths(node.right, path | {node.feature: right})
-
-
-def _unit_leaf_table(shares: np.ndarray) -> np.ndarray:
-    """Shapley values of a leaf worth 1, by path feature and by the bit pattern of the ranges that a row lies in.
-
-    A known feature multiplies the leaf's weight by 0 or 1, an unknown one by its share. If each feature is known with
-    chance t, a feature's Shapley value is its expected effect integrated over t (Owen's multilinear extension).
-    """
-    points, weights = _QUADRATURES[(len(shares) - 1) // 2]
-    chance, weights = (points + 1) / 2, weights / 2
-    inside = (np.arange(2 ** len(shares)) >> np.arange(len(shares))[:, None]) & 1
-    effects = inside - shares[:, None]
-    factors = shares[:, None, None] + effects[:, :, None] * chance
-    return effects * (factors.prod(axis=0) / factors * weights).sum(axis=2)
-
 
-def _leaves(model: TreeEnsemble | Forest) -> list[tuple[float, dict[int, _Range]]]:
+def _trees(model: TreeEnsemble | Forest) -> tuple[Node, ...]:
     if not isinstance(model, TreeEnsemble | Forest):
         raise ValueError("Exact contributions need a model of trees; model_agnostic_contributions explains any model.")
-    return [leaf for tree in model.trees for leaf in _leaf_paths(tree, {})]
+    return model.trees
 
 
 def base_value(model: TreeEnsemble | Forest) -> float:
     """The expected margin, or a forest's probability, when no feature is known: all leaves, weighted by cover."""
-    return math.fsum(value * math.prod(part.share for part in path.values()) for value, path in _leaves(model))
+    return math.fsum(map(tree_paths.expected_value, _trees(model)))
 
 
 def explain_trees(rows: DataFrame, model: TreeEnsemble | Forest) -> DataFrame:
     """Exact contributions to the sum of the leaves, where a split on an unknown feature averages its children by cover.
 
-    This is the path-dependent attribution of Lundberg, Erion and Lee (2018). What a leaf contributes depends only on
-    which of its ranges a row lies in, so it is tabulated once per batch and looked up per row.
+    This is the path-dependent attribution of Lundberg, Erion and Lee (2018). Trees may have any depth, and a row costs
+    the number of nodes times the number of features on a path; see ``tree_paths``.
     """
-    paths = [(value, path) for value, path in _leaves(model) if path]
-    if any(len(path) > MAX_PATH_FEATURES for _, path in paths):
-        raise ValueError(f"A path splits on more than {MAX_PATH_FEATURES} features; use explain_predictions instead.")
+    trees = _trees(model)
 
     def contributions(values: np.ndarray) -> np.ndarray:
-        values = np.where(np.isnan(values), np.inf, values)
         result = np.zeros_like(values)
-        for value, path in paths:
-            table = value * _unit_leaf_table(np.array([part.share for part in path.values()]))
-            pattern = np.zeros(values.shape[1], np.uint16)
-            for bit, (feature, part) in enumerate(path.items()):
-                pattern += ((values[feature] > part.low) & (values[feature] <= part.high)) * np.uint16(1 << bit)
-            pattern = pattern.astype(np.intp)
-            for feature, by_pattern in zip(path, table):
-                result[feature] += by_pattern.take(pattern)
+        for tree in trees:
+            tree_paths.add_contributions(tree, values, result)
         return result
 
     return with_model_inputs(rows, model).withColumns(

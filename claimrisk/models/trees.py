@@ -1,6 +1,6 @@
 """A sum of decision trees: the form in which boosted models and isolation forests are stored and applied."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple, Protocol
 
@@ -33,6 +33,28 @@ class Node(NamedTuple):
     def is_leaf(self) -> bool:
         return self.feature is None
 
+    def walk(self) -> Iterator["Node"]:
+        """This node and all below it: each split, then its left side, then its right side."""
+        waiting = [self]
+        while waiting:
+            node = waiting.pop()
+            yield node
+            if not node.is_leaf:
+                waiting += node.right, node.left
+
+    def __reduce__(self) -> tuple:
+        # Nested tuples are pickled by recursion, which would limit the depth of a tree.
+        return assemble, ([tuple(node[:4]) for node in self.walk()],)
+
+
+def assemble(nodes: Sequence[tuple]) -> Node:
+    """A tree from the ``cover``, ``value``, ``feature`` and ``threshold`` of its nodes, in the order of ``walk``."""
+    built: list[Node] = []
+    for cover, value, feature, threshold in reversed(nodes):
+        children = () if feature is None else (built.pop(), built.pop())
+        built.append(Node(cover, value, feature, threshold, *children))
+    return built.pop()
+
 
 class TreeEnsemble(NamedTuple):
     """Trees over named features. A row's *margin* is the sum of the leaves that it reaches."""
@@ -50,9 +72,7 @@ class TreeEnsemble(NamedTuple):
 
         margins = np.zeros(values.shape[1])
         for tree in self.trees:
-            leaves: list[float] = []
-            reached = _reached_leaves(tree, goes_left, leaves)
-            margins += np.take(leaves, reached)
+            margins += _reached_values(tree, goes_left)
         return margins
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
@@ -60,38 +80,44 @@ class TreeEnsemble(NamedTuple):
         return 1 / (1 + np.exp(-self.margins(values)))
 
 
-def _reached_leaves(node: Node, goes_left: Callable[[int, float], np.ndarray], leaves: list[float]) -> np.ndarray:
-    """Append the leaves below ``node`` to ``leaves`` and return each row's position in that list."""
-    if node.is_leaf:
-        leaves.append(node.value)
-        return np.min_scalar_type(len(leaves)).type(len(leaves) - 1)
-    left = _reached_leaves(node.left, goes_left, leaves)
-    right = _reached_leaves(node.right, goes_left, leaves)
-    # Arithmetic on bytes has no branches, which makes it several times faster than np.where.
-    return right - (right - left) * goes_left(node.feature, node.threshold)
+def _reached_values(tree: Node, goes_left: Callable[[int, float], np.ndarray]) -> np.ndarray:
+    """The value of the leaf that each row reaches. From the leaves up, each split picks between two leaf numbers."""
+    leaves, reached = [], []
+    for node in reversed(list(tree.walk())):
+        if node.is_leaf:
+            reached.append(np.min_scalar_type(len(leaves)).type(len(leaves)))
+            leaves.append(node.value)
+        else:
+            left, right = reached.pop(), reached.pop()
+            # Arithmetic on bytes has no branches, which makes it several times faster than np.where.
+            reached.append(right + (left - right) * goes_left(node.feature, node.threshold))
+    return np.take(leaves, reached.pop())
 
 
 def tree_from_rows(rows: Iterable[Row], features: Sequence[str]) -> Node:
     """A tree from its stored nodes."""
-    stored = {row.node: row for row in rows}
-
-    def build(row: Row) -> Node:
+    stored, nodes, waiting = {row.node: row for row in rows}, [], [0]
+    while waiting:
+        row = stored.pop(waiting.pop())
         if row.feature is None:
-            return Node(row.cover, row.leaf_value)
-        left, right = build(stored[row.left_node]), build(stored[row.right_node])
-        return Node(row.cover, None, features.index(row.feature), row.threshold, left, right)
-
-    return build(stored[0])
-
-
-def tree_to_rows(node: Node, features: Sequence[str], number: int = 0) -> list[tuple]:
-    """The nodes of a tree as rows of ``NODE_DDL``, numbered depth first from ``number``."""
-    if node.is_leaf:
-        return [(number, None, None, None, None, node.value, node.cover)]
-    left = tree_to_rows(node.left, features, number + 1)
-    right = tree_to_rows(node.right, features, number + 1 + len(left))
-    split = (number, features[node.feature], node.threshold, number + 1, number + 1 + len(left), None, node.cover)
-    return [split, *left, *right]
+            nodes.append((row.cover, row.leaf_value, None, None))
+        else:
+            nodes.append((row.cover, None, features.index(row.feature), row.threshold))
+            waiting += row.right_node, row.left_node
+    return assemble(nodes)
+
+
+def tree_to_rows(tree: Node, features: Sequence[str]) -> list[tuple]:
+    """The nodes of a tree as rows of ``NODE_DDL``, numbered in the order of ``walk``."""
+    rows, subtrees = [], []
+    for number, node in reversed(list(enumerate(tree.walk()))):
+        if node.is_leaf:
+            rows.append((number, None, None, None, None, node.value, node.cover))
+        else:
+            children = subtrees.pop(), subtrees.pop()
+            rows.append((number, features[node.feature], node.threshold, *children, None, node.cover))
+        subtrees.append(number)
+    return rows[::-1]
 
 
 class Classifier(Protocol):

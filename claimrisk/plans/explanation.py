@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import aggregate, project
 from claimrisk.models import permutation, shapley
+from claimrisk.models.forest import Forest
 from claimrisk.models.logistic import explain_logistic, fit_logistic
-from claimrisk.models.trees import score
+from claimrisk.models.trees import TreeEnsemble, score
 from claimrisk.operators import explanations
 from claimrisk.plans.datasets import labelled_with_model, training_table, unlabelled_with_model
 from claimrisk.schemas import FEATURE_NAMES
-from claimrisk.session import spread_if_small
+from claimrisk.session import spread_if_small, spread_over_cores
 from claimrisk.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,24 @@ def explain_scores(
     return explanations.audit_table(shapley.explain_trees(scored, model), model.features)
 
 
+def tree_contributions(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Audit saved trees of any depth: one row per labelled provider and feature, with its exact contribution."""
+    return contributions_by_feature(*labelled_with_model(spark, data_dir, table_path, model_dir))
+
+
+def contributions_by_feature(table: DataFrame, model: TreeEnsemble | Forest) -> DataFrame:
+    """For each ``Provider`` and ``feature``: the ``contribution``, the ``base_value`` and the ``margin`` they sum to.
+
+    The margin is the sum of the leaves reached, which for a forest is a probability.
+    """
+    explained = shapley.explain_trees(spread_over_cores(table, "Provider"), model)
+    summed = score(explained, TreeEnsemble(model.features, model.trees))
+    rows = explanations.long_form(summed, model.features, ["Provider", "base_value", "margin"])
+    return rows.select("Provider", "feature", "contribution", "base_value", "margin")
+
+
 def shap_importance(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None, count: int = 15
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -45,8 +46,8 @@ def expected_leaf(node, point, known):
     return sum(child.cover * expected_leaf(child, point, known) for child in (node.left, node.right)) / node.cover
 
 
-def shapley_by_definition(worth):
-    players = range(len(FEATURES))
+def shapley_by_definition(worth, n_players=len(FEATURES)):
+    players = range(n_players)
     coalitions = [frozenset(some) for size in range(len(players) + 1) for some in itertools.combinations(players, size)]
     worths = {coalition: worth(coalition) for coalition in coalitions}
     return [
@@ -77,6 +78,47 @@ def test_margins_and_contributions_follow_their_definitions(model, points):
         assert row.contributions[-1] == 0
 
 
+def chain_of_splits(dice, features):
+    """A tree with one long path, on which most rows stay."""
+    tree = Node(dice.randint(20, 50), dice.uniform(-1, 1))
+    for feature in features:
+        leaf = Node(dice.randint(1, 9), dice.uniform(-1, 1))
+        threshold, *children = dice.choice([(0.05, leaf, tree), (0.95, tree, leaf)])
+        tree = Node(tree.cover + leaf.cover, None, feature, threshold + dice.uniform(-0.05, 0.05), *children)
+    return tree
+
+
+def explained_points(spark, model, dice):
+    rows = [[0.5] * len(model.features), *([dice.random() for _ in model.features] for _ in range(3))]
+    points = small_table(spark, rows, ", ".join(f"{name} double" for name in model.features))
+    return shapley.explain_trees(score(points, model), model).collect()
+
+
+def test_a_path_of_twelve_features_follows_the_definition(spark):
+    dice = random.Random(10)
+    tree = chain_of_splits(dice, [*range(12), *dice.choices(range(12), k=8)])
+    for row in explained_points(spark, TreeEnsemble(tuple("abcdefghijkl"), (tree,)), dice):
+        expected = shapley_by_definition(partial(expected_leaf, tree, tuple(row)), 12)
+        assert row.contributions == pytest.approx(expected, abs=1e-12)
+
+
+def test_forty_features_that_are_all_needed_share_a_leaf_equally(spark):
+    tree = Node(1, 1.0)
+    for feature in range(40):
+        tree = Node(2 * tree.cover, None, feature, 0.6, tree, Node(tree.cover, 0.0))
+    model = TreeEnsemble(tuple(f"x{feature}" for feature in range(40)), (tree,))
+    assert explained_points(spark, model, random.Random(0))[0].contributions == pytest.approx([(1 - 2**-40) / 40] * 40)
+
+
+def test_a_tree_thousands_of_splits_deep_is_saved_scored_and_explained(spark, tmp_path):
+    dice = random.Random(11)
+    names = tuple(f"x{feature}" for feature in range(60))
+    save_model(spark, TreeEnsemble(names, (chain_of_splits(dice, dice.choices(range(59), k=3000)),)), str(tmp_path))
+    for row in explained_points(spark, load_model(spark, str(tmp_path)), dice):
+        assert row.base_value + sum(row.contributions) == pytest.approx(row.margin, abs=1e-9)
+        assert row.contributions[-1] == 0
+
+
 def test_estimates_from_predictions_come_close_to_the_exact_values(model, points):
     background = np.random.default_rng(1).integers(0, 5, (len(FEATURES), 100)).astype(float)
     errors = []
