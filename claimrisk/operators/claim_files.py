@@ -8,13 +8,15 @@ from claimrisk.functions.values import null_if_missing, readable_amount
 from claimrisk.schemas import CLAIM_SCHEMAS, INPATIENT_SCHEMA
 
 
-def parse_records(files: DataFrame, row_limit: int | None = None, keep_empty: bool = False) -> DataFrame:
+def parse_records(
+    files: DataFrame, row_limit: int | None = None, keep_empty: bool = False, line: str = csv_text.LF_LINE
+) -> DataFrame:
     """``csv_text.bind_records`` for the 30 raw claim columns. Missing values and unreadable amounts are null."""
     typed = {
         name: readable_amount(name) if kind == "double" else null_if_missing(name)
         for name, kind in INPATIENT_SCHEMA.items()
     }
-    return extend(csv_text.bind_records(files, "csv_text", list(typed), row_limit, keep_empty), **typed)
+    return extend(csv_text.bind_records(files, "csv_text", list(typed), row_limit, keep_empty, line), **typed)
 
 
 def check_files(files: DataFrame) -> DataFrame:

@@ -57,8 +57,10 @@ def split_table(spark: SparkSession, data_dir: str, table_path: str | None = Non
     return assign_split(checkpoint(training_table(spark, data_dir, table_path)), SEED)
 
 
-def delivered_files(spark: SparkSession, data_dir: str, with_zero_bytes: bool = False) -> DataFrame:
-    """One row per claim file delivered to ``data_dir``. Files without any byte take extra work to find."""
+def delivered_files(
+    spark: SparkSession, data_dir: str, with_zero_bytes: bool = False, records_needed: int | None = None
+) -> DataFrame:
+    """``read_deliveries`` for the claim files in ``data_dir``. Files without any byte take extra work to find."""
     path = find_table(spark, data_dir, "claim_files")
-    files = read_deliveries(spark, path)
+    files = read_deliveries(spark, path, records_needed)
     return files.unionByName(zero_byte_files(spark, path)) if with_zero_bytes else files

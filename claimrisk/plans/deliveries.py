@@ -1,16 +1,19 @@
 """Read and check delivered claim files. ``claim_files`` is a table of their texts or a landing folder of CSV files."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import aggregate, extend, project
-from claimrisk.operators import claim_files
+from claimrisk.operators import claim_files, intake
 from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims
 from claimrisk.plans.datasets import delivered_files
 from claimrisk.plans.input_checks import warn_of_unreadable_dates
 from claimrisk.schemas import CLAIM_DATES, INPATIENT_SCHEMA, REIMBURSED, STAY_DATES
-from claimrisk.sources.workspace import checkpoint
+from claimrisk.session import side_by_side
+from claimrisk.sources.outputs import write_parquet
+from claimrisk.sources.workspace import checkpoint, output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -49,3 +52,48 @@ def check_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_claim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected columns that each delivered file lacks."""
     return claim_files.absent_columns(delivered_files(spark, data_dir, with_zero_bytes=True))
+
+
+def take_in_claim_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fail_on_malformed: bool = False,
+    row_limit: int | None = None,
+) -> DataFrame:
+    """Store the records of the sound delivered files, whatever their line ends, and quarantine the other files.
+
+    See ``take_in``. ``row_limit`` is for a trial run: only the first records of each file are read and checked.
+    """
+    files = delivered_files(spark, data_dir, with_zero_bytes=True, records_needed=row_limit)
+    if row_limit is not None:
+        files = stage(intake.first_records(files, row_limit))
+    return take_in(files, output_dir, fail_on_malformed)
+
+
+def take_in(files: DataFrame, output_dir: str | None = None, fail_on_malformed: bool = False) -> DataFrame:
+    """Load each delivered file whole or not at all, and return a row per loaded record and per rejected file.
+
+    The table ``claims`` in ``output_dir`` gets the records with all claim columns. ``quarantine`` gets the name, text
+    and ``status`` of each file that is malformed or empty; see ``intake.screen``. With ``fail_on_malformed``, a
+    malformed file is an error instead, and nothing is stored.
+    """
+    spark, screened = files.sparkSession, intake.screen(files)
+    tables = {"claims": intake.sound_records(screened), "quarantine": intake.rejects(screened)}
+    if fail_on_malformed:
+        _require_none_malformed(tables["quarantine"])
+    folder = output_folder(spark, output_dir, "intake")
+    paths = side_by_side(spark, [partial(write_parquet, table, f"{folder}/{name}") for name, table in tables.items()])
+    claims, quarantine = (spark.read.schema(table.schema).parquet(path) for table, path in zip(tables.values(), paths))
+
+    for status, count, example in aggregate(quarantine, ["status"], files="count(*)", one="min(file_name)").collect():
+        log.warning("%d delivered files are quarantined as %s, among them %s", count, status, example)
+    return intake.account(claims, quarantine, "ClaimID", "BeneID", "Provider", REIMBURSED, "OtherPhysician")
+
+
+def _require_none_malformed(rejected: DataFrame) -> None:
+    malformed = rejected.where(f"status != '{intake.EMPTY}'")
+    count, first = aggregate(malformed, files="count(*)", first="min(struct(file_name, record_no, status))").first()
+    if count:
+        fault = f"{first.status} in record {first.record_no}"
+        raise ValueError(f"{count} delivered files are malformed, among them {first.file_name} ({fault}).")

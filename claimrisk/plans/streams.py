@@ -21,7 +21,7 @@ from claimrisk.operators.merges import MergeRule, latest_row
 from claimrisk.operators.prepare import PREPARED_COLUMNS, prepare_claims, recode_beneficiaries
 from claimrisk.plans.scoring import score_providers
 from claimrisk.schemas import FEATURES, OUTPATIENT, OUTPATIENT_FEATURES, REIMBURSED
-from claimrisk.sources.deliveries import stream_deliveries, zero_byte_files
+from claimrisk.sources.deliveries import is_landing_folder, stream_deliveries, zero_byte_files
 from claimrisk.sources.inputs import Inputs, find_table
 from claimrisk.sources.versions import TABLE, StoredTable
 from claimrisk.sources.workspace import output_folder
@@ -53,9 +53,10 @@ def stream_claim_ingest(
             batch.unpersist()
 
     sinks.apply_batches(first_arrivals(arrivals), apply, folder)
-    unread = zero_byte_files(spark, path).select("file_name")
-    unreported = unread.exceptAll(empty_files.read()) if empty_files.loads() else unread
-    _note_empty_files(empty_files, f"listing-{len(empty_files.loads())}", unreported)
+    if is_landing_folder(spark, path):
+        unread = zero_byte_files(spark, path).select("file_name")
+        unreported = unread.exceptAll(empty_files.read()) if empty_files.loads() else unread
+        _note_empty_files(empty_files, f"listing-{len(empty_files.loads())}", unreported)
     return table.read()
 
 

@@ -4,15 +4,23 @@ They come either from a Parquet table of that shape or from a landing folder of
 whether it is 'inpatient' or 'outpatient'; failing that, it is inpatient if its first line names the admission date.
 """
 
+import csv
+import io
+from itertools import islice, tee
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import project, small_table, union_all
 from claimrisk.schemas import INPATIENT, OUTPATIENT, STAY_DATES
-from claimrisk.session import spread_if_small
+from claimrisk.session import send_code_with_tasks, spread_if_small
 from claimrisk.sources.tables import file_format, stream_reader, watched_path
 
+send_code_with_tasks()
+
 _COLUMNS = {"file_name": "string", "claim_type": "string", "received_at": "timestamp_ntz", "csv_text": "string"}
 DELIVERY_DDL = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
 _LANDING = {
@@ -22,17 +30,40 @@ _LANDING = {
 }
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file, except for the ``zero_byte_files``."""
-    if file_format(spark, path) == "parquet":
+def read_deliveries(spark: SparkSession, path: str, records_needed: int | None = None) -> DataFrame:
+    """One row per delivered file, except for the ``zero_byte_files``.
+
+    With ``records_needed``, the files of a landing folder are read only as far as that many records. Spark's readers
+    have no limit per file, so the tasks then open the files through Arrow's file systems.
+    """
+    if not is_landing_folder(spark, path):
         return spread_if_small(spark.read.schema(DELIVERY_DDL).parquet(path).select(*_COLUMNS), "file_name")
-    return _as_deliveries(spark.read.load(path, **_LANDING))
+    files = spark.read.load(path, **_LANDING)
+    if records_needed is None:
+        return _as_deliveries(files)
+
+    def starts(uris: pa.Array) -> pa.Array:
+        return pa.array([_start_of_file(uri, records_needed) for uri in uris.to_pylist()], pa.string())
+
+    # The mark keeps the optimizer from opening a file again for each use of its text.
+    start = F.arrow_udf(starts, "string").asNondeterministic()("_metadata.file_path")
+    return _as_deliveries(files.withColumn("content", start))
+
+
+def _start_of_file(uri: str, n_records: int) -> str:
+    storage, path = pyarrow.fs.FileSystem.from_uri(uri)
+    csv.field_size_limit(2**31 - 1)
+    with io.TextIOWrapper(storage.open_input_stream(path, None), "utf-8-sig", "replace", newline="") as file:
+        lines, kept = tee(file)
+        reader = csv.reader(lines)
+        next(islice(filter(None, reader), n_records, None), None)
+        return "".join(islice(kept, reader.line_num))
 
 
 def stream_deliveries(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``read_deliveries`` as a stream."""
     reader = stream_reader(spark, files_per_batch)
-    if file_format(spark, path) == "parquet":
+    if not is_landing_folder(spark, path):
         stream = reader.schema(DELIVERY_DDL).parquet(watched_path(spark, path)).select(*_COLUMNS)
         return spread_if_small(stream, "file_name", sized_like=spark.read.schema(DELIVERY_DDL).parquet(path))
     return _as_deliveries(reader.load(watched_path(spark, path), **_LANDING))
@@ -43,13 +74,18 @@ def zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
 
     The folder's listing passes through Python here, so only the jobs that report such files ask for them.
     """
-    if file_format(spark, path) == "parquet":
+    if not is_landing_folder(spark, path):
         return small_table(spark, [], DELIVERY_DDL)
     files = spark.read.load(path, **_LANDING)
     listed = small_table(spark, [(unquote(uri),) for uri in files.inputFiles()], "path string")
     return _as_deliveries(union_all([files.limit(0), listed])).join(_as_deliveries(files), "file_name", "left_anti")
 
 
+def is_landing_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the deliveries at ``path`` are CSV files, and not a table of their texts."""
+    return file_format(spark, path) == "csv"
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
     name = "substring_index(path, '/', -1)"
     text = "coalesce(string(content), '')"
