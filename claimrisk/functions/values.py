@@ -76,6 +76,11 @@ def days_between(start_text: str, end_text: str, formats: Sequence[str] = ISO_DA
     return f"floor(({moment(end_text, formats)} - {moment(start_text, formats)}) / {_DAY_SECONDS})"
 
 
+def month_end(day: str) -> str:
+    """The last day of the calendar month of ``day``."""
+    return f"last_day({day})"
+
+
 def quarter_end(day: str) -> str:
     """The last day of the calendar quarter of ``day``."""
     return f"last_day(add_months(trunc({day}, 'QUARTER'), 2))"

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from claimrisk.functions.sql import extend, project, quoted
 from claimrisk.functions.values import ISO_DATES, moment
 from claimrisk.operators import features
-from claimrisk.operators.joins import KEY_HASH, with_key_hash
 from claimrisk.operators.prepare import prepare_claims
 from claimrisk.schemas import CLAIM_DATES, CLAIM_SCHEMAS, FEATURES, IDS, STAY_DATES, Feature, Statistic
 
@@ -26,16 +25,8 @@ _COUNTS = tuple(
 )
 
 
-def accounted_features(
-    providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame, date_formats: Sequence[str] = ISO_DATES
-) -> DataFrame:
-    """For listed and other providers: the columns of ``providers``, the features with gaps, and ``_account``.
-
-    ``_account`` has 1 in ``listed`` for a row of the list, and in ``listed_first`` for the first with its id. It counts
-    the provider's distinct patients (``ids_pairs``) and, after the name of each claim type, its ``_records``, the dates
-    that were ``_converted`` from a later format, and those that are ``_unreadable_`` in each column. Claims that name
-    no provider are counted under the empty name, which no list holds.
-    """
+def counted_claims(claims: DataFrame, date_formats: Sequence[str] = ISO_DATES) -> DataFrame:
+    """Prepared claims with what each adds to the account of its provider, or of the empty name if it has none."""
     formats = [date_formats] if isinstance(date_formats, str) else date_formats
     days = CLAIM_DATES + STAY_DATES
     unreadable = {f"unreadable_{day}": f"int({day} IS NOT NULL AND {moment(day, formats)} IS NULL)" for day in days}
@@ -47,17 +38,23 @@ def accounted_features(
         converted=" + ".join(converted) if formats[1:] else "0",
         **unreadable,
     )
-    billed = features.joined_blocks(
-        features.blocks(prepare_claims(counted, formats), FEATURES + _COUNTS, beneficiaries)
-    )
+    return prepare_claims(counted, formats)
 
-    keys = [KEY_HASH, "Provider"]
-    copy_no = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY Provider)"
-    listed = extend(with_key_hash(providers, ["Provider"]), _copy_no=copy_no)
+
+def accounted_features(providers: DataFrame, counted: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """For listed and other providers: the columns of ``providers``, the features with gaps, and ``_account``.
+
+    ``counted`` are ``counted_claims``. ``_account`` has 1 in ``listed`` for a row of the list, and in ``listed_first``
+    for the first with its id. It counts the provider's distinct patients (``ids_pairs``) and, after the name of each
+    claim type, its ``_records``, the dates that were ``_converted`` from a later format, and those that are
+    ``_unreadable_`` in each column.
+    """
+    billed = features.joined_blocks(features.blocks(counted, FEATURES + _COUNTS, beneficiaries))
+    listed = extend(providers, _copy_no="row_number() OVER (PARTITION BY Provider ORDER BY Provider)")
     account = {"listed": "int(_copy_no > 0)", "listed_first": "int(_copy_no = 1)"}
     account |= {count.name: count.name for count in _COUNTS}
     return project(
-        listed.join(billed, keys, "full"),
+        listed.join(billed, "Provider", "full"),
         *providers.columns,
         *(feature.name for feature in FEATURES),
         _account=f"struct({', '.join(f'coalesce({value}, 0) AS {quoted(name)}' for name, value in account.items())})",

@@ -1,22 +1,25 @@
-"""The provider features: one block of statistics for each source of rows, joined to the provider list.
+"""The provider features: blocks of statistics, read off tallies and joined to the provider list.
 
 No claim row is shuffled by provider alone. Each task first reduces its rows to sums and histograms, and distinct ids
 are found under keys that include the id, so a provider with a third of all claims is spread over the whole cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.recodes import known_label
 from claimrisk.functions.sql import aggregate, extend, literals, project, quoted, union_all
-from claimrisk.functions.values import quarter_end, valid_date
+from claimrisk.functions.values import valid_date
 from claimrisk.operators import tallies
-from claimrisk.operators.joins import KEY_HASH, with_key_hash
 from claimrisk.operators.prepare import prepare_claims, recode_beneficiaries
-from claimrisk.operators.tallies import BY_PROVIDER
-from claimrisk.schemas import CLAIM_SCHEMAS, FEATURES, IDS, INPATIENT, LABEL, PATIENTS, Feature, by_source
+from claimrisk.operators.tallies import BY_PROVIDER, Tallies
+from claimrisk.schemas import CLAIM_SCHEMAS, FEATURES, IDS, INPATIENT, LABEL, Feature
+
+# Gives SQL for the last day of the period, such as the month, that a day lies in.
+PeriodEnd = Callable[[str], str]
 
 
 def provider_features(
@@ -33,17 +36,16 @@ def provider_features(
 
 
 def blocks(prepared: DataFrame, features: Sequence[Feature], beneficiaries: DataFrame | None) -> list[DataFrame]:
-    """One table per source of ``features``, keyed by ``Provider`` and its hash."""
-    tallied = _tallies(extend(prepared, period="0"), features, beneficiaries, BY_PROVIDER)
-    return [tallies.read_off(tallied[source], own) for source, own in by_source(features).items()]
+    """Tables keyed by ``Provider`` that together hold ``features``. The first has a row for all who billed."""
+    return tallies.read_off(_tallies(extend(prepared, period="0"), features, beneficiaries, BY_PROVIDER), features)
 
 
 def _tallies(
     prepared: DataFrame, features: Sequence[Feature], beneficiaries: DataFrame | None, keys: Sequence[str]
-) -> dict[str, DataFrame]:
-    """The tallies of each source. A claim id or a patient counts in the first ``period`` in which the provider has it.
+) -> Tallies:
+    """A claim id or a patient counts in the first ``period`` in which the provider has it.
 
-    Claim ids, patients and the other measures are three scans that have no column in common but the provider.
+    Claim ids, patients, amounts and the measures of the modes are four scans that share no column but the provider.
     """
     prepared = prepared.where("Provider IS NOT NULL")
     first_periods = {kind: f"min(period) FILTER (WHERE claim_type = '{kind}')" for kind in CLAIM_SCHEMAS}
@@ -51,16 +53,8 @@ def _tallies(
     visits = extend(visits, period=f"least({', '.join(first_periods)})", patients="int(BeneID IS NOT NULL)")
     # The ids and the patients both start here. This filter makes them need the same columns, and so share one shuffle.
     visits = visits.where("period IS NOT NULL")
-
-    tallied = {}
-    for source, own in by_source(features).items():
-        if source == IDS:
-            tallied[source] = tallies.tally(_distinct_ids(prepared, visits), own, keys)
-        elif source == PATIENTS:
-            tallied[source] = tallies.tally_patients(visits, beneficiaries, keys)
-        else:
-            tallied[source] = tallies.tally(prepared.where(f"claim_type = '{source}'"), own, keys)
-    return tallied
+    people = None if beneficiaries is None else tallies.of_people(beneficiaries)
+    return tallies.of_claims(prepared, _distinct_ids(prepared, visits), visits, people, features, keys)
 
 
 def _distinct_ids(prepared: DataFrame, visits: DataFrame) -> DataFrame:
@@ -76,8 +70,8 @@ def _distinct_ids(prepared: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def joined_blocks(tables: Sequence[DataFrame], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
-    """The rows of the first table with the columns of all. Blocks are partitioned by their hash and keys already."""
-    return reduce(lambda left, right: left.join(right.hint("merge"), [KEY_HASH, *keys], "left"), tables)
+    """The rows of the first table with the columns of all. Blocks are partitioned by their keys already."""
+    return reduce(lambda left, right: left.join(right.hint("merge"), list(keys), "left"), tables)
 
 
 def feature_table(
@@ -87,7 +81,7 @@ def feature_table(
     keys: Sequence[str] = BY_PROVIDER,
 ) -> DataFrame:
     """The rows of ``providers``, or else of the first of some blocks, with the ``features`` that the blocks hold."""
-    joined = joined_blocks(tables if providers is None else [with_key_hash(providers, keys), *tables], keys)
+    joined = joined_blocks(tables if providers is None else [providers, *tables], keys)
     values = {own.name: f"coalesce({own.name}, 0)" if own.source == IDS else own.name for own in features}
     return project(joined, *(keys if providers is None else providers.columns), **values)
 
@@ -112,24 +106,29 @@ def coded_list(providers: DataFrame) -> DataFrame:
     return project(providers, "Provider", **{LABEL: known_label()})
 
 
-def model_input_by_quarter(providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
-    """``model_input`` as it stood at the ``quarter_end`` of every quarter in which a claim starts.
+def period_ends(claims: DataFrame, period_end: PeriodEnd) -> list[date]:
+    """The last days of the periods in which some raw claim starts, in order. The range of valid dates bounds them."""
+    days = project(claims.select("ClaimStartDt").distinct(), day=period_end(valid_date("ClaimStartDt")))
+    return sorted(row.day for row in days.dropna().distinct().collect())
+
+
+def feature_history(
+    providers: DataFrame, claims: DataFrame, beneficiaries: DataFrame, period_end: PeriodEnd, days: Sequence[date]
+) -> DataFrame:
+    """The zero-filled features of every provider ``as_of`` each of ``days``, from the raw claims started by then.
 
-    Claims are tallied once, by provider and quarter. Only the tallies are then repeated for the later quarters.
+    ``days`` are ends of periods, and ``beneficiaries`` are recoded. Claims are tallied once, by provider and period.
+    Only the tallies are then repeated for the later days.
     """
-    quarter = quarter_end(valid_date("ClaimStartDt"))
-    # The range of valid dates bounds this list.
-    found = project(claims.select("ClaimStartDt").distinct(), day=quarter).dropna().distinct().collect()
-    each_quarter = f"explode(cast(array({literals(sorted(str(row.day) for row in found))}) AS array<date>))"
-    prepared = prepare_claims(extend(claims, period=quarter)).where("period IS NOT NULL")
-    tallied = _tallies(prepared, FEATURES, recode_beneficiaries(beneficiaries), ("Provider", "period"))
-
-    keys = ("Provider", "quarter_end")
-    so_far = [
-        tallies.read_off(extend(tallied[source], quarter_end=each_quarter).where("period <= quarter_end"), own, keys)
-        for source, own in by_source(FEATURES).items()
-    ]
-    return fill_gaps(feature_table(project(providers, "Provider", quarter_end=each_quarter), so_far, FEATURES, keys))
+    each_day = f"explode(cast(array({literals(map(str, days))}) AS array<date>))"
+    prepared = prepare_claims(extend(claims, period=period_end(valid_date("ClaimStartDt")))).where("period IS NOT NULL")
+    by_period, by_day = ("Provider", "period"), ("Provider", "as_of")
+    so_far = {
+        name: extend(tallies.add_up(table, by_period), as_of=each_day).where("period <= as_of")
+        for name, table in _tallies(prepared, FEATURES, beneficiaries, by_period).items()
+    }
+    listed = project(providers, "Provider", as_of=each_day)
+    return fill_gaps(feature_table(listed, tallies.read_off(so_far, FEATURES, by_day), FEATURES, by_day))
 
 
 def align(table: DataFrame, features: Sequence[str], kept: Sequence[str] = BY_PROVIDER) -> DataFrame:

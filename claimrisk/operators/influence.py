@@ -1,4 +1,4 @@
-"""What a provider's features would be without each one of its claims, by subtracting tallies instead of rebuilding."""
+"""What a provider's features would be without each one of its claims, from tallies instead of by rebuilding."""
 
 from collections.abc import Sequence
 
@@ -7,56 +7,61 @@ from pyspark.sql import DataFrame
 from claimrisk.functions.sql import aggregate, extend, project, union_all
 from claimrisk.operators import tallies
 from claimrisk.operators.joins import spread_join
+from claimrisk.operators.ordering import sums_of_others
 from claimrisk.operators.prepare import prepare_claims
-from claimrisk.schemas import CLAIM_SCHEMAS, FEATURES, Feature, Statistic, by_source
+from claimrisk.operators.tallies import BY_PROVIDER, VOTES, Tallies
+from claimrisk.schemas import CLAIM_SCHEMAS, FEATURES, Feature, Statistic
 from claimrisk.sources.workspace import stage
 
 CLAIM_KEY = ("Provider", "claim_type", "ClaimID")
 
+_TALLIED = (*FEATURES, *(Feature(f"{kind}_records", kind, Statistic.TOTAL, "records") for kind in CLAIM_SCHEMAS))
+
 
 def features_without_each_claim(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
     """Per ``CLAIM_KEY`` of raw claims: its ``row_count``, and its provider's zero-filled features without it.
 
     Rows without a claim id always stay in the features. A patient goes with a claim only if no other row names them.
+    Counts are subtracted from the provider's. Amounts are not, as that would round: those of the other claims are added.
     """
-    prepared = stage(prepare_claims(claims))
+    prepared = stage(extend(prepare_claims(claims), records="1"))
     seen = extend(tallies.sightings(prepared, FEATURES, CLAIM_KEY), claim="struct(claim_type, ClaimID)")
-    seen = stage(aggregate(seen, ["Provider", "measure", "id"], first="min(claim)", last="max(claim)"))
-    only_here = seen.where("first = last").select("Provider", "first.*", "measure", "id")
+    # An id that several claims have belongs to none of them.
+    seen = aggregate(seen, ["Provider", "measure", "id"], claim="if(min(claim) = max(claim), min(claim), NULL)")
+    owned = stage(seen.select("Provider", "claim.*", "measure", "id"))
+    tallied = tallies.of_further_claims(prepared, owned, tallies.of_people(beneficiaries), _TALLIED, CLAIM_KEY)
 
-    whole = _summary(prepared, seen, beneficiaries, tallies.BY_PROVIDER, "whole")
-    own = _summary(prepared, only_here, beneficiaries, CLAIM_KEY, "own").where("ClaimID IS NOT NULL")
+    means = [feature for feature in FEATURES if feature.statistic is Statistic.MEAN]
+    amounts = {f"others_{mean.name}": f"own_{mean.source}.{mean.measure}_sum" for mean in means}
+    own = sums_of_others(stage(_summary(tallied, CLAIM_KEY, "own")), BY_PROVIDER, CLAIM_KEY[1:], **amounts)
     return project(
-        spread_join(own, whole, ["Provider"]),
+        spread_join(own.where("ClaimID IS NOT NULL"), _summary(tallied, BY_PROVIDER, "whole"), BY_PROVIDER),
         *CLAIM_KEY,
-        row_count=f"coalesce({', '.join(f'own_{kind}.row_count' for kind in CLAIM_SCHEMAS)})",
+        row_count=f"coalesce({', '.join(f'own_{kind}.records_sum' for kind in CLAIM_SCHEMAS)})",
         **{feature.name: f"coalesce({_remainder(feature)}, 0)" for feature in FEATURES},
     )
 
 
-def _summary(
-    prepared: DataFrame, seen: DataFrame, beneficiaries: DataFrame, keys: Sequence[str], prefix: str
-) -> DataFrame:
-    """One row per key, with the ``tallies.summed`` of each source in a struct named after the prefix and the source."""
-    tallied = tallies.tally_increment(prepared, seen, beneficiaries, FEATURES, keys)
+def _summary(tallied: Tallies, keys: Sequence[str], prefix: str) -> DataFrame:
+    """One row per key, with each table of tallies in a struct that is named after the prefix and the table."""
     parts = {
-        f"{prefix}_{source}": tallies.summed(tallied[source], own, keys) for source, own in by_source(FEATURES).items()
+        f"{prefix}_{name}": (tallies.histograms if name == VOTES else tallies.add_up)(table, keys)
+        for name, table in tallied.items()
     }
     packed = [project(part, *keys, **{name: f"struct(* EXCEPT ({', '.join(keys)}))"}) for name, part in parts.items()]
     return aggregate(union_all(packed), keys, **{name: f"any_value({name}, true)" for name in parts})
 
 
 def _remainder(feature: Feature) -> str:
-    whole, own = (f"{prefix}_{feature.source}.{feature.measure}" for prefix in ("whole", "own"))
-
     def left(counter: str) -> str:
-        return f"({whole}_{counter} - coalesce({own}_{counter}, 0))"
+        whole, own = (f"{prefix}_{feature.source}.{feature.measure}_{counter}" for prefix in ("whole", "own"))
+        return f"({whole} - coalesce({own}, 0))"
 
     if feature.statistic is Statistic.TOTAL:
         return left("sum")
     if feature.statistic is Statistic.MEAN:
-        return f"try_divide({left('sum')}, {left('count')})"
-    votes = f"entry.value - coalesce(try_element_at({own}_votes, entry.key), 0)"
-    standing = f"struct({votes} AS votes, -bigint(entry.key) AS negated)"
-    standings = f"transform(map_entries({whole}_votes), entry -> {standing})"
+        return f"try_divide(others_{feature.name}, {left('count')})"
+    votes = f"entry.value - coalesce(try_element_at(own_{VOTES}.{feature.name}, entry.key), 0)"
+    standing = f"struct({votes} AS votes, -entry.key AS negated)"
+    standings = f"transform(map_entries(whole_{VOTES}.{feature.name}), entry -> {standing})"
     return f"-array_max(filter({standings}, standing -> standing.votes > 0)).negated"

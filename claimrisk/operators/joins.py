@@ -10,6 +10,7 @@ from claimrisk.sources.workspace import stage
 
 KEY_HASH = "_key_hash"
 ROWS_PER_SLICE = 256
+_TRACKED_KEYS = 4096
 
 
 def with_key_hash(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,6 +38,15 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return spread_join(rows, stage(summary), keys, how)
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` that are worth treating apart in a join, from a sketch of fixed size.
+
+    They include all that hold a thousandth of the rows and ``ROWS_PER_SLICE`` more, and none that has fewer than those.
+    """
+    frequent = aggregate(rows.dropna(subset=key), top=f"approx_top_k({quoted(key)}, {_TRACKED_KEYS}, {_TRACKED_KEYS})")
+    return sorted(frequent.selectExpr(f"filter(top, entry -> entry.count > {ROWS_PER_SLICE}).item").first()[0])
+
+
 def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows that share their ``keys`` with another row, nulls being equal, and very rarely one that does not.
 

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import aggregate, project, quoted
+from claimrisk.functions.sql import aggregate, extend, project, quoted
 from claimrisk.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+_SLICES_PER_GROUP = 1024
+
 
 def running_totals(frame: DataFrame, order: Order, groups: Sequence[str] = (), /, **addends: str) -> DataFrame:
     """Add, per named expression, its running sum in ``order`` and, as ``<name>_total``, its sum over the group.
@@ -53,6 +55,27 @@ def ranked(frame: DataFrame, order: Order, groups: Sequence[str] = ()) -> DataFr
     return running_totals(frame, order, groups, place="1")
 
 
+def sums_of_others(frame: DataFrame, groups: Sequence[str], key: Sequence[str], /, **addends: str) -> DataFrame:
+    """Add, per named expression, its sum over the other rows of the group, or 0. Reads ``frame`` twice.
+
+    ``key`` tells the rows of a group apart. Nothing is subtracted, so a huge value leaves no rounding error in the sum
+    of the rest. A large group spans many tasks: a row gets the others of its own slice, and the sums of other slices.
+    """
+
+    def around(value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+        orders = (", ".join(f"{quoted(name)} {direction}" for name in order) for direction in ("ASC", "DESC"))
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        windows = (f"PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {own} {earlier}" for own in orders)
+        return " + ".join(f"coalesce(sum({value}) OVER ({window}), 0)" for window in windows)
+
+    slices = [*groups, "_slice"]
+    sliced = extend(frame, _slice=f"pmod(hash({', '.join(map(quoted, key))}), {_SLICES_PER_GROUP})")
+    subtotals = aggregate(sliced, slices, **{name: f"sum({sql})" for name, sql in addends.items()})
+    outside = project(subtotals, *slices, **{f"_{name}": around(name, groups, ["_slice"]) for name in addends})
+    sums = {name: f"_{name} + {around(sql, slices, key)}" for name, sql in addends.items()}
+    return project(sliced.join(outside, slices), *frame.columns, **sums)
+
+
 def lower_quantile(frame: DataFrame, column: str, share: float) -> float | None:
     """The exact value at 0-based position floor(share * (n - 1)) among the n non-null values; None if n is 0.
 

@@ -1,98 +1,140 @@
 """*Tallies*: the form in which provider features can be kept and added to.
 
-A tally is a row of counts and sums for one key and one combination of the measures whose modes are wanted. Unlike
-means, modes and distinct counts themselves, tallies add up. A provider has as many as it has different lengths and code
-counts, however many claims it bills.
+Unlike means, modes and distinct counts, tallies add up. Each source of rows has a table of counts and sums, which comes
+down to one row per key. The modes of all sources share one narrow table of ``VOTES``, which comes down to one row per
+key, mode and value. Either can be reduced within each task, however many claims a provider bills.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimrisk.functions.sql import aggregate, extend, literals, project
+from claimrisk.functions.sql import aggregate, extend, literals, project, union_all
 from claimrisk.functions.values import most_frequent
-from claimrisk.operators.joins import KEY_HASH, spread_join, with_key_hash
+from claimrisk.operators.joins import hot_keys, spread_join
 from claimrisk.operators.prepare import CLAIM_MEASURE_BITS
-from claimrisk.schemas import BENEFICIARY_FEATURES, CLAIM_SCHEMAS, IDS, PATIENTS, Feature, Statistic, by_source
+from claimrisk.schemas import (
+    BENEFICIARY_FEATURES,
+    CLAIM_SCHEMAS,
+    FEATURES,
+    IDS,
+    PATIENTS,
+    Feature,
+    Statistic,
+    by_source,
+)
 
 BY_PROVIDER = ("Provider",)
+VOTES = "votes"
 
+# The table of each source by its name, and that of the votes. A key may have any number of rows in each.
+Tallies = dict[str, DataFrame]
 
-def _ballots(features: Sequence[Feature]) -> list[str]:
-    return [feature.measure for feature in features if feature.statistic is Statistic.MODE]
+# A `vote` is one number: the value that it is for, above the bits that tell which of these modes it belongs to.
+_MODES = tuple(feature for feature in FEATURES if feature.statistic is Statistic.MODE)
+_MODE_BITS = len(_MODES).bit_length()
+_VALUE = f"shiftright(vote, {_MODE_BITS})"
 
 
-def _counters(features: Sequence[Feature]) -> dict[str, str]:
-    counters = {"row_count": "count(*)"}
-    for feature in features:
-        if feature.statistic is not Statistic.MODE:
-            counters[f"{feature.measure}_sum"] = f"sum({feature.measure})"
-        if feature.statistic is Statistic.MEAN:
-            counters[f"{feature.measure}_count"] = f"count({feature.measure})"
-    return counters
+def _modes(features: Sequence[Feature]) -> list[Feature]:
+    return [feature for feature in features if feature.statistic is Statistic.MODE]
 
 
-def _added_counters(features: Sequence[Feature]) -> dict[str, str]:
-    return {name: f"sum({name})" for name in _counters(features)}
+def _votes_in(mode: Feature) -> str:
+    return f"FILTER (WHERE vote & {2**_MODE_BITS - 1} = {_MODES.index(mode)})"
 
 
-def tally(rows: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
-    """The tallies of ``rows``, which have one column for the measure of each feature."""
-    return aggregate(rows, [*keys, *_ballots(features)], **_counters(features))
-
+def addends(rows: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """What each row adds to the counts and sums of ``features``. ``rows`` has a column for each of their measures."""
+    counters = {}
+    for feature in features:
+        if feature.statistic is not Statistic.MODE:
+            counters[f"{feature.measure}_sum"] = feature.measure
+        if feature.statistic is Statistic.MEAN:
+            counters[f"{feature.measure}_count"] = f"int({feature.measure} IS NOT NULL)"
+    return project(rows, *keys, **counters)
 
-def add_up(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
-    """The same tallies in as few rows as possible."""
-    return aggregate(tallies, [*keys, *_ballots(features)], **_added_counters(features))
 
+def votes(rows: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """The ``vote`` of each row in every mode among ``features`` for which it has a value."""
+    cast = (f"shiftleft(bigint({mode.measure}), {_MODE_BITS}) + {_MODES.index(mode)}" for mode in _modes(features))
+    return project(rows, *keys, vote=f"explode(array({', '.join(cast)}))", vote_count="1").where("vote IS NOT NULL")
 
-def _votes(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> tuple[DataFrame, str]:
-    """One *ballot* per mode, in which each tally votes for its ``choice`` with its number of rows.
 
-    Counts and sums travel with the votes, so that one shuffle serves all features. The filter clause that comes with
-    the rows lets an aggregate see them once.
-    """
-    ballots = _ballots(features)
-    if not ballots:
-        return tallies, ""
-    votes = tallies.repartition(*keys).selectExpr("*", f"posexplode(array({', '.join(ballots)})) AS (ballot, choice)")
-    return aggregate(votes, [*keys, "ballot", "choice"], **_added_counters(features)), "FILTER (WHERE ballot = 0)"
+def add_up(table: DataFrame, keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
+    """One table of tallies in as few rows as possible."""
+    sums = {name: f"sum({name})" for name in table.columns if name.endswith(("_sum", "_count"))}
+    return aggregate(table, [*keys, "vote"] if "vote" in table.columns else keys, **sums)
 
 
-def read_off(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
-    """One row of ``features`` per key, with its ``KEY_HASH``. A mean or mode with nothing to go on is null."""
-    votes, once = _votes(with_key_hash(tallies, keys), features, [KEY_HASH, *keys])
+def read_off(tallies: Tallies, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> list[DataFrame]:
+    """``features`` in blocks of one row per key: one for each source, and one of the modes. Gaps are null."""
 
     def value(feature: Feature) -> str:
         if feature.statistic is Statistic.TOTAL:
-            return f"coalesce(sum({feature.measure}_sum) {once}, 0)"
+            return f"coalesce(sum({feature.measure}_sum), 0)"
         if feature.statistic is Statistic.MEAN:
-            return f"try_divide(sum({feature.measure}_sum) {once}, sum({feature.measure}_count) {once})"
-        winner = most_frequent("choice", "row_count", CLAIM_MEASURE_BITS if feature.source in CLAIM_SCHEMAS else 32)
-        return f"bigint({winner} FILTER (WHERE ballot = {_ballots(features).index(feature.measure)}))"
+            return f"try_divide(sum({feature.measure}_sum), sum({feature.measure}_count))"
+        bits = CLAIM_MEASURE_BITS if feature.source in CLAIM_SCHEMAS else 32
+        return f"{most_frequent(_VALUE, 'vote_count', bits)} {_votes_in(feature)}"
+
+    def block(table: DataFrame, own: Sequence[Feature]) -> DataFrame:
+        return aggregate(table, keys, **{feature.name: value(feature) for feature in own})
+
+    modes = _modes(features)
+    sources = by_source(feature for feature in features if feature not in modes)
+    blocks = [block(tallies[source], own) for source, own in sources.items()]
+    return [*blocks, block(add_up(tallies[VOTES], keys), modes)] if modes else blocks
+
+
+def histograms(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a table of votes, with a map from values to their votes under the name of each mode."""
+    entries = f"collect_list(struct({_VALUE}, vote_count))"
+    maps = {mode.name: f"map_from_entries({entries} {_votes_in(mode)})" for mode in _MODES}
+    return aggregate(add_up(table, keys), keys, **maps)
 
-    return aggregate(votes, [KEY_HASH, *keys], **{feature.name: value(feature) for feature in features})
 
+def of_people(beneficiaries: DataFrame) -> Tallies:
+    """What each ``BeneID`` of recoded beneficiaries adds to the features of a provider that treats it.
 
-def summed(tallies: DataFrame, features: Sequence[Feature], keys: Sequence[str]) -> DataFrame:
-    """One row per key with its counts and sums, and for each mode the map ``<measure>_votes`` from values to rows."""
-    votes, once = _votes(tallies, features, keys)
-    entries = "collect_list(struct(choice, row_count)) FILTER (WHERE choice IS NOT NULL AND ballot = {})"
-    histograms = {
-        f"{name}_votes": f"map_from_entries({entries.format(n)})" for n, name in enumerate(_ballots(features))
-    }
-    return aggregate(votes, keys, **{name: f"sum({name}) {once}" for name in _counters(features)}, **histograms)
+    The rows of a hot id are added up, or they would multiply in the join with its visits. Others need no shuffle.
+    """
+    rows, key = extend(beneficiaries, patients="1"), ["BeneID"]
+    people = {PATIENTS: addends(rows, BENEFICIARY_FEATURES, key), VOTES: votes(rows, BENEFICIARY_FEATURES, key)}
+    if hot := hot_keys(beneficiaries, "BeneID"):
+        is_hot = f"BeneID IN ({literals(hot)})"
+        return {name: own.where(f"NOT {is_hot}").union(add_up(own.where(is_hot), key)) for name, own in people.items()}
+    return people
 
 
-def tally_patients(visits: DataFrame, beneficiaries: DataFrame, keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
-    """The tallies of the patient features, from recoded beneficiaries and one visit per key and ``BeneID``.
+def of_claims(
+    prepared: DataFrame,
+    ids: DataFrame,
+    visits: DataFrame,
+    people: Tallies | None,
+    features: Sequence[Feature],
+    keys: Sequence[str] = BY_PROVIDER,
+) -> Tallies:
+    """The tallies of ``features``, not yet added up, from prepared claims and what is distinct among them.
 
-    A visit's ``patients`` is 1, or 0 if it names none. A person's rows are tallied before the join, so that an id with
-    very many of them does not multiply there.
+    ``ids`` has a 1 in each measure of ``IDS`` that a row adds to. ``visits`` has one row per key and ``BeneID``. An
+    unknown patient counts once and adds nothing else, and a null id does not count.
     """
-    people = tally(extend(beneficiaries, patients="1"), BENEFICIARY_FEATURES, ["BeneID"])
-    joined = spread_join(visits, people, ["BeneID"], "left")
-    return add_up(extend(joined, patients_sum="coalesce(patients_sum, patients)"), BENEFICIARY_FEATURES, keys)
+    tallied, cast = {}, []
+    for source, own in by_source(features).items():
+        if source == IDS:
+            tallied[source] = addends(ids, own, keys)
+        elif source == PATIENTS:
+            met = spread_join(project(visits, *keys, "BeneID"), people[PATIENTS], ["BeneID"], "left")
+            tallied[source] = extend(met, patients_sum="coalesce(patients_sum, int(BeneID IS NOT NULL))").drop("BeneID")
+            # An inner join would filter the visits, which could then not share a shuffle with those above.
+            met = spread_join(project(visits, *keys, "BeneID"), people[VOTES], ["BeneID"], "left")
+            cast.append(met.drop("BeneID"))
+        else:
+            rows = prepared.where(f"claim_type = '{source}' AND Provider IS NOT NULL")
+            tallied[source] = addends(rows, own, keys)
+            cast += [votes(rows, own, keys)] if _modes(own) else []
+    return tallied | {VOTES: union_all(cast)} if cast else tallied
 
 
 def sightings(prepared: DataFrame, features: Sequence[Feature], keys: Sequence[str] = BY_PROVIDER) -> DataFrame:
@@ -106,22 +148,14 @@ def sightings(prepared: DataFrame, features: Sequence[Feature], keys: Sequence[s
     return stacked.where(f"Provider IS NOT NULL AND id IS NOT NULL AND {counted}")
 
 
-def tally_increment(
+def of_further_claims(
     prepared: DataFrame,
     first_sightings: DataFrame,
-    beneficiaries: DataFrame | None,
+    people: Tallies | None,
     features: Sequence[Feature],
     keys: Sequence[str] = BY_PROVIDER,
-) -> dict[str, DataFrame]:
-    """Per source of ``features``: what further claims add to earlier tallies, given their new ``sightings``."""
-    added = {}
-    for source, own in by_source(features).items():
-        if source == IDS:
-            marks = {feature.measure: f"int(measure = '{feature.measure}')" for feature in own}
-            added[source] = tally(project(first_sightings, *keys, **marks), own, keys)
-        elif source == PATIENTS:
-            visits = project(first_sightings.where("measure = 'patients'"), *keys, BeneID="id", patients="1")
-            added[source] = tally_patients(visits, beneficiaries, keys)
-        else:
-            added[source] = tally(prepared.where(f"claim_type = '{source}' AND Provider IS NOT NULL"), own, keys)
-    return added
+) -> Tallies:
+    """What further claims add to earlier tallies, given those of their ``sightings`` that are new."""
+    marks = {feature.measure: f"int(measure = '{feature.measure}')" for feature in features if feature.source == IDS}
+    visits = project(first_sightings.where("measure = 'patients'"), *keys, BeneID="id")
+    return of_claims(prepared, project(first_sightings, *keys, **marks), visits, people, features, keys)

@@ -6,7 +6,6 @@ the Spark datetime patterns in which claims may write their dates.
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from claimrisk.functions.values import ISO_DATES
 from claimrisk.models.scaling import RangeScaler
 from claimrisk.models.storage import load_feature_names
 from claimrisk.operators import features
-from claimrisk.operators.accounting import DATE_COLUMNS, accounted_features
+from claimrisk.operators.accounting import DATE_COLUMNS, accounted_features, counted_claims
 from claimrisk.operators.prepare import recode_beneficiaries
 from claimrisk.plans.datasets import scoring_table, training_table
 from claimrisk.plans.input_checks import report_size, report_unreadable_dates, require_rows
@@ -32,7 +31,7 @@ from claimrisk.schemas import (
 from claimrisk.session import side_by_side
 from claimrisk.sources.inputs import Inputs
 from claimrisk.sources.outputs import write_csv
-from claimrisk.sources.workspace import checkpoint, output_folder
+from claimrisk.sources.workspace import checkpoint, output_folder, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -121,10 +120,18 @@ def _build(inputs: Inputs, folder: str, date_formats: Sequence[str], for_trainin
     require_rows(inputs)
     providers, claims, beneficiaries = inputs.year()
     listed = features.coded_list(providers) if for_training else providers
-    accounted = accounted_features(listed, claims, recode_beneficiaries(beneficiaries, for_training), date_formats)
-    steps = [partial(checkpoint, features.fill_gaps(accounted)), partial(report_size, inputs, "beneficiaries")]
-    everyone, _ = side_by_side(inputs.spark, steps)
+    counted, recoded = counted_claims(claims, date_formats), recode_beneficiaries(beneficiaries, for_training)
+    with temporary_tables(inputs.spark) as store:
+        # The build scans its inputs column by column. CSV is parsed once, and only what the features need is kept.
+        counted = store(counted) if inputs.has_csv(*CLAIM_SCHEMAS) else counted
+        recoded = store(recoded) if inputs.has_csv("beneficiaries") else recoded
 
+        def build() -> DataFrame:
+            return checkpoint(features.fill_gaps(accounted_features(listed, counted, recoded)))
+
+        everyone, n_beneficiaries = side_by_side(inputs.spark, [build, recoded.count])
+
+    report_size(inputs, "beneficiaries", n_beneficiaries)
     rows = _report(inputs, everyone)
     table = everyone.where("_account.listed = 1")
     write_csv(table.drop("_account"), folder)

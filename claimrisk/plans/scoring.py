@@ -7,12 +7,13 @@ scoring table instead of being computed from the raw claims.
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.functions.sql import project, stack_named
+from claimrisk.functions.values import quarter_end
 from claimrisk.models.calibration import CURVE_SCHEMA, calibrate, fit_curve
 from claimrisk.models.shapley import explain_trees
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
 from claimrisk.operators import explanations, investigation
-from claimrisk.operators.features import fill_gaps, model_input_by_quarter, provider_features
+from claimrisk.operators.features import feature_history, fill_gaps, period_ends, provider_features
 from claimrisk.operators.prepare import recode_beneficiaries
 from claimrisk.plans.datasets import labelled_with_model, scoring_table, unlabelled_with_model
 from claimrisk.schemas import FEATURES
@@ -114,9 +115,11 @@ def recode_sensitive_scores(spark: SparkSession, data_dir: str, model_dir: str |
 
 def quarterly_score_history(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each provider's score as it stood at every quarter's end, which shows how early it would have been flagged."""
-    history = model_input_by_quarter(*Inputs.unlabelled(spark, data_dir).year())
+    providers, claims, beneficiaries = Inputs.unlabelled(spark, data_dir).year()
+    quarters = period_ends(claims, quarter_end)
+    history = feature_history(providers, claims, recode_beneficiaries(beneficiaries), quarter_end, quarters)
     return project(
-        score(history, load_model(spark, model_dir or data_dir)),
+        score(history.withColumnRenamed("as_of", "quarter_end"), load_model(spark, model_dir or data_dir)),
         "Provider",
         "quarter_end",
         "probability",

@@ -42,11 +42,11 @@ class StreamedFeatures:
         self._folder = folder
         self._providers = providers
         self._features = features
-        self._beneficiaries = beneficiaries
+        self._people = None if beneficiaries is None else tallies.of_people(beneficiaries)
         self._publish = publish
         self._tallies = {
-            source: StoredTable(self._spark, f"{folder}/tallies/{source}", partial(tallies.add_up, features=own))
-            for source, own in by_source(features).items()
+            name: StoredTable(self._spark, f"{folder}/tallies/{name}", tallies.add_up)
+            for name in (*by_source(features), tallies.VOTES)
         }
         self.table = StoredTable(self._spark, f"{folder}/{TABLE}", MergeRule(latest_row, ["Provider"]))
 
@@ -61,8 +61,8 @@ class StreamedFeatures:
         with temporary_tables(self._spark) as store:
             rows = store(batch)
             claims, new_ids = rows.where("measure IS NULL"), rows.where("measure IS NOT NULL")
-            added = tallies.tally_increment(claims, new_ids, self._beneficiaries, self._features)
-            writes = [partial(self._tallies[source].apply, name, own) for source, own in added.items()]
+            added = tallies.of_further_claims(claims, new_ids, self._people, self._features)
+            writes = [partial(self._tallies[own].apply, name, tallies.add_up(table)) for own, table in added.items()]
             side_by_side(self._spark, writes)
 
             # The first load lists everyone, so that providers without claims have a row too.
@@ -71,8 +71,6 @@ class StreamedFeatures:
             def of_touched(table: DataFrame) -> DataFrame:
                 return table if touched is None else spread_join(table, touched, ["Provider"], "left_semi")
 
-            blocks = [
-                tallies.read_off(of_touched(self._tallies[source].read_unmerged()), own)
-                for source, own in by_source(self._features).items()
-            ]
+            stored = {own: of_touched(self._tallies[own].read_unmerged()) for own in added}
+            blocks = tallies.read_off(stored, self._features)
             self.table.apply(name, self._publish(feature_table(of_touched(self._providers), blocks, self._features)))
