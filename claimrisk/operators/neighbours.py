@@ -4,10 +4,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import doubles, extend, project
+from claimrisk.functions.sql import aggregate, doubles, extend, project
 from claimrisk.models.batches import numbers_per_row
 from claimrisk.operators.joins import sliced_join
 from claimrisk.sources.workspace import stage
@@ -15,15 +16,20 @@ from claimrisk.sources.workspace import stage
 ROWS_PER_CENTRE = 256
 MAX_CENTRES = 16_384
 _ROWS_PER_PRODUCT = 256
+# More than rounding can take from a distance.
+_SLACK = 1e-6
 
 
 def nearest_providers(
-    queries: DataFrame, known: DataFrame, features: Sequence[str], count: int, probes: int = 10
+    queries: DataFrame, known: DataFrame, features: Sequence[str], count: int, probes: int = 10, exact: bool = False
 ) -> DataFrame:
     """For each queried ``Provider``, the ``count`` nearest ``known_provider`` with ``distance`` and ``case_rank``.
 
     Distances are exact and Euclidean; ties go by name. The choice is approximate, as only the rows of the ``probes``
     nearest centres are compared. Centres are known rows drawn by hash, so dense regions get more of them.
+
+    An ``exact`` search follows that with a second one. If the first found enough rows within a distance r, the true
+    ones are filed under centres that are at most 2r further from the query than its nearest centre.
     """
     # Of any number of equal rows, only the first few can ever be chosen.
     twin_no = "row_number() OVER (PARTITION BY known_values ORDER BY known_provider)"
@@ -35,11 +41,23 @@ def nearest_providers(
     centres = np.array([row.known_values for row in drawn.collect()] or np.zeros((1, len(features))))
 
     filed = known.select("known_provider", "known_values", _cells(centres, features, 1))
-    own = F.expr(doubles(features)).alias("own")
-    visits = queries.select("Provider", own, _cells(centres, features, max(probes, count)))
-    gaps = [f"(own[{index}] - known_values[{index}])" for index in range(len(features))]
+    queries = project(queries, "Provider", *features, own=doubles(features))
+    queries = stage(queries) if exact else queries
+
+    def search(asking: DataFrame, cells: Column) -> DataFrame:
+        return _nearest_filed(stage(asking.select("Provider", "own", cells)), filed, len(features), count)
+
+    found = search(queries, _cells(centres, features, max(probes, count)))
+    if not exact:
+        return found
+    reach = aggregate(found, ["Provider"], reach=f"if(count(*) = {count}, max(distance), NULL)")
+    return search(queries.join(reach, "Provider", "left"), _cells_in_reach(centres, features))
+
+
+def _nearest_filed(visits: DataFrame, filed: DataFrame, width: int, count: int) -> DataFrame:
+    gaps = [f"(own[{index}] - known_values[{index}])" for index in range(width)]
     pairs = project(
-        sliced_join(stage(visits), filed, ["cell"]),
+        sliced_join(visits, filed, ["cell"]),
         "Provider",
         "known_provider",
         distance=f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})",
@@ -48,6 +66,21 @@ def nearest_providers(
     return ranked.where(f"case_rank <= {count}")
 
 
+def _cells_in_reach(centres: np.ndarray, features: Sequence[str]) -> Column:
+    """Generates one row per ``cell`` that can hold a row within the column ``reach``, or per cell if that is null."""
+
+    def cells(rows: pa.Array) -> pa.Array:
+        found = []
+        for *point, reach in rows.to_pylist():
+            distances = np.linalg.norm(centres - point, axis=1)
+            furthest = math.inf if reach is None else (distances.min() + 2 * reach) * (1 + _SLACK) + _SLACK
+            found.append(np.flatnonzero(distances <= furthest))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    in_reach = F.arrow_udf(cells, "array<bigint>").asNondeterministic()(F.expr(doubles([*features, "reach"])))
+    return F.explode(in_reach.cast("array<int>")).alias("cell")
+
+
 def _cells(centres: np.ndarray, features: Sequence[str], count: int) -> Column:
     """Generates one row per ``cell``: the numbers of a row's nearest centres."""
     count, lengths = min(count, len(centres)), (centres**2).sum(axis=1)[:, None]

@@ -82,12 +82,17 @@ def similar_known_cases(
     scoring_path: str | None = None,
     model_dir: str | None = None,
     count: int = 5,
+    probes: int = 10,
+    exact: bool = False,
 ) -> DataFrame:
-    """The labelled providers most like each flagged one, by features scaled to the labelled range, and their labels."""
+    """The labelled providers most like each flagged one, by features scaled to the labelled range, and their labels.
+
+    The search looks at the ``probes`` nearest groups of labelled providers, or if it is ``exact`` at all that matter.
+    """
     table, model = unlabelled_with_model(spark, data_dir, scoring_path, model_dir)
     known = stage(training_table(spark, data_dir, training_path))
     scaler = RangeScaler(inputCols=list(FEATURE_NAMES)).fit(known)
     flagged = score(table, model).where("prediction = 1")
-    cases = nearest_providers(scaler.transform(flagged), scaler.transform(known), FEATURE_NAMES, count)
+    cases = nearest_providers(scaler.transform(flagged), scaler.transform(known), FEATURE_NAMES, count, probes, exact)
     labelled = cases.join(project(known, known_provider="Provider", known_label="label"), "known_provider")
     return labelled.select("Provider", "case_rank", "known_provider", "known_label", "distance")

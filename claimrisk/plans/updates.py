@@ -20,6 +20,7 @@ from claimrisk.schemas import CLAIM_SCHEMAS, DEDUCTIBLE, FEATURE_NAMES, FEATURES
 from claimrisk.session import side_by_side
 from claimrisk.sources import filesystem
 from claimrisk.sources.inputs import Inputs
+from claimrisk.sources.outputs import has_output, write_csv
 from claimrisk.sources.tables import stream_reader
 from claimrisk.sources.versions import TABLE, StoredTable
 from claimrisk.sources.workspace import checkpoint, output_folder, scratch_path
@@ -97,7 +98,7 @@ def refresh_scoring_table(spark: SparkSession, data_dir: str, output_dir: str |
 
     The first run builds the table, with the state of ``StreamedFeatures``; later runs cost what their delivery does.
     The folder ``delivered`` keeps the records of every file that has been taken in, and so also says which files are
-    new.
+    new. If ``build_scoring_table`` has stored its table in the same folder, the refreshed one takes its place.
     """
     folder = output_folder(spark, output_dir, "scoring-table")
     inputs = Inputs.unlabelled(spark, data_dir)
@@ -122,4 +123,7 @@ def refresh_scoring_table(spark: SparkSession, data_dir: str, output_dir: str |
     if not new_files.isEmpty():
         # A file's records stay in one part, so a stop can leave out a whole file, but never some of its records.
         parse_records(new_files, keep_empty=True).write.option("maxRecordsPerFile", 0).parquet(journal, "append")
-    return features.catch_up(claims)
+    table = features.catch_up(claims)
+    if has_output(spark, folder):
+        write_csv(table.drop("refreshed"), folder, edition=features.table.loads()[-1])
+    return table

@@ -3,17 +3,19 @@
 import numpy as np
 import pytest
 
-from claimrisk.functions.sql import extend, project
+from claimrisk.functions.sql import extend, project, small_table
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
 from claimrisk.operators import neighbours
 from claimrisk.operators.features import model_input
+from claimrisk.operators.influence import features_without_each_claim
+from claimrisk.operators.prepare import recode_beneficiaries
 from claimrisk.plans import casework, explanation, feature_tables, scoring, updates
 from claimrisk.plans.datasets import scoring_table, training_table
-from claimrisk.schemas import FEATURE_NAMES
+from claimrisk.schemas import BENEFICIARY_SCHEMA, FEATURE_NAMES, INPATIENT_SCHEMA, REIMBURSED
 from claimrisk.sources.inputs import Inputs
 from claimrisk.sources.workspace import stage
-from tests.helpers import assert_same_rows, roc_area, rows_of, stated_result
+from tests.helpers import assert_same_rows, frame_of, roc_area, rows_of, stated_result
 
 NAMES = list(FEATURE_NAMES)
 
@@ -36,6 +38,27 @@ def test_a_claims_influence_equals_a_full_build_without_it(spark, awkward_dir):
     assert score(rebuilt, load_model(spark, awkward_dir)).where("margin != margin_without").isEmpty()
 
 
+@pytest.mark.parametrize("amount", [1e18, 1000.1, 0.1, -1e300])
+def test_a_claim_leaves_no_trace_in_the_means_without_it(spark, amount):
+    claims = [
+        {"claim_type": "outpatient", "Provider": "P", "ClaimID": f"C{n}", "BeneID": f"B{n}", REIMBURSED: paid}
+        for n, paid in enumerate([amount, 50.0, 50.0])
+    ]
+    people = [{"BeneID": claim["BeneID"], "IPAnnualDeductibleAmt": claim[REIMBURSED]} for claim in claims]
+    recoded = recode_beneficiaries(frame_of(spark, BENEFICIARY_SCHEMA, people))
+    without = features_without_each_claim(frame_of(spark, {"claim_type": "string"} | INPATIENT_SCHEMA, claims), recoded)
+    (row,) = without.where("ClaimID = 'C0'").collect()
+    assert (row.Avg_OP_InscClaimAmtReimbursed, row.Avg_IP_Deductible) == (50, 50)
+
+
+def test_a_refresh_replaces_the_table_that_was_built_in_its_folder(spark, small_dir, tmp_path):
+    built = feature_tables.build_scoring_table(spark, small_dir, str(tmp_path))
+    for _ in range(2):
+        refreshed = updates.refresh_scoring_table(spark, small_dir, str(tmp_path)).drop("refreshed")
+        assert rows_of(scoring_table(spark, "nowhere", str(tmp_path))) == rows_of(refreshed) != rows_of(built)
+    assert len(list((tmp_path / "_replaced").iterdir())) == 1
+
+
 def test_flag_changes_follow_from_the_tables_before_and_after(spark, small_dir, tmp_path):
     found = casework.delivery_flag_changes(spark, small_dir).orderBy("Provider").collect()
     model = load_model(spark, small_dir)
@@ -74,6 +97,24 @@ def test_similar_cases_are_nearly_the_nearest(spark, sample_dir, training_path,
     assert np.mean(is_close) >= 0.95
 
 
+def test_an_exact_search_finds_the_nearest(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_CENTRE", 4)
+    points = np.random.default_rng(2).integers(0, 9, (450, 4)).tolist()
+    rows = [(f"P{number:03d}", *point) for number, point in enumerate(points)]
+    ddl = "Provider string, a int, b int, c int, d int"
+    queries, known = small_table(spark, rows[:50], ddl), small_table(spark, rows[50:], ddl)
+    found = neighbours.nearest_providers(queries, known, list("abcd"), count=3, probes=1, exact=True)
+    assert rows_of(found.select("Provider", "case_rank", "known_provider")) == [
+        (query[0], rank, name)
+        for query in rows[:50]
+        for rank, (_, name) in enumerate(sorted((squared_distance(query, row), row[0]) for row in rows[50:])[:3], 1)
+    ]
+
+
+def squared_distance(row, other):
+    return sum((own - theirs) ** 2 for own, theirs in zip(row[1:], other[1:]))
+
+
 def test_calibration_pools_adjacent_violators_and_works_later_without_labels(
     spark, sample_dir, training_path, scoring_path, tmp_path
 ):
