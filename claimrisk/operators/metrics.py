@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import aggregate, extend, project, quoted, small_table, union_all
 from claimrisk.functions.values import ratio_or_zero
+from claimrisk.operators.joins import spread_join
 from claimrisk.operators.ordering import running_totals
 from claimrisk.sources.workspace import checkpoint
 
@@ -102,6 +103,35 @@ def curve_areas(counts: DataFrame, groups: Sequence[str] = (), **more: str) -> D
     return aggregate(counts, groups, **_AREAS, **more)
 
 
+def compare_roc_areas(scored: DataFrame, first: str, second: str) -> DataFrame:
+    """The exact ROC areas ``first_auc`` and ``second_auc`` of two score columns, and their difference's standard error.
+
+    The error is that of DeLong, DeLong and Clarke-Pearson (1988). A provider's *placement* is the share of those with
+    the other label that a score puts on the right side of it, ties counting half. An area is the mean placement, and
+    the variance of the difference adds up, over both labels, that of the mean difference of the placements. They come
+    from running counts, and never from pairs of providers.
+
+    All three values are null unless each label occurs twice. ``scored`` is read twice.
+    """
+    both = scored.selectExpr("label", f"stack(2, 'first', {quoted(first)}, 'second', {quoted(second)}) AS (side, value)")
+    counts = threshold_counts(both, "value", ["side"])
+    by_label = "array(try_divide(tp - frauds / 2, tp_total), try_divide(fp_total - fp + others / 2, fp_total))"
+    placed = project(scored, "label", first=quoted(first), second=quoted(second))
+    for side in ("first", "second"):
+        placements = project(counts.where(f"side = '{side}'"), **{side: "score", f"{side}_placements": by_label})
+        placed = spread_join(placed, placements, [side])
+    labels = aggregate(
+        placed,
+        ["label"],
+        first_auc="avg(first_placements[label])",
+        second_auc="avg(second_placements[label])",
+        variance="var_samp(second_placements[label] - first_placements[label]) / count(*)",
+    )
+    values = {name: f"max({name}) FILTER (WHERE label = 1)" for name in ("first_auc", "second_auc")}
+    values["standard_error"] = "sqrt(sum(variance))"
+    return aggregate(labels, **{name: f"if(count(variance) = 2, {value}, NULL)" for name, value in values.items()})
+
+
 def estimate_curve_areas(
     scored: DataFrame, roc_error: float = 0.005, pr_error: float = 0.01, bins_per_unit: int = 1024
 ) -> DataFrame:

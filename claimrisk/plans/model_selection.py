@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimrisk.functions.scores import shown_probability
 from claimrisk.functions.sql import project, small_table
@@ -36,6 +37,7 @@ SEARCH_SPACE = tuple(
 
 _SEARCH_DDL = """trees int, depth int, learning_rate double, other_weight double, fraud_weight double,
     validation_roc_auc double, validation_pr_auc double, chosen boolean, test_roc_auc double, test_pr_auc double"""
+_DECISION = {"saved_auc": "double", "challenger_auc": "double", "standard_error": "double", "promoted": "boolean"}
 
 
 def cross_validate_boosting(
@@ -79,6 +81,41 @@ def tune_boosting(
     return small_table(spark, rows, _SEARCH_DDL)
 
 
+def challenge_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    standard_errors: float = 1.96,
+) -> DataFrame:
+    """Retrain the weighted boosted trees, and release them only if they beat the saved model by more than chance.
+
+    Both meet the same test providers, which the saved model must not have seen either. The challenger is ``promoted``
+    if its ROC area is larger by over ``standard_errors`` of the paired difference; see ``metrics.compare_roc_areas``.
+    ``output_dir`` gets the winner as ``model``, for the scoring jobs, and the table ``decision``. Returns both margins
+    of every labelled provider, beside that decision.
+    """
+    table, saved = split_table(spark, data_dir, table_path), load_model(spark, model_dir or data_dir)
+    challenger = fit_boosting(table.where("split = 'train'"), WEIGHTED)
+    for name, model in {"saved_margin": saved, "challenger_margin": challenger}.items():
+        table = score(table, model).withColumnRenamed("margin", name)
+    margins = checkpoint(table.select("Provider", "label", "split", "saved_margin", "challenger_margin"))
+
+    test = margins.where("split = 'test'")
+    saved_auc, challenger_auc, error = metrics.compare_roc_areas(test, "saved_margin", "challenger_margin").first()
+    promoted = error is not None and challenger_auc - saved_auc > standard_errors * error
+    decision = dict(zip(_DECISION, (saved_auc, challenger_auc, error, promoted)))
+    log.info("Decision: %s", decision)
+
+    folder = output_folder(spark, output_dir, "challenge")
+    columns = {name: F.lit(value).cast(_DECISION[name]) for name, value in decision.items()}
+    # The record comes first, so that a stop never leaves a released model without one.
+    write_parquet(spark.range(1, numPartitions=1).withColumns(columns).drop("id"), f"{folder}/decision")
+    save_model(spark, challenger if promoted else saved, f"{folder}/model")
+    return margins.withColumns(columns)
+
+
 def retrain_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From raw tables to explained scores: train on all labels, save, reload, then score the unlabelled providers.
 
