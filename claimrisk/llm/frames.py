@@ -1,7 +1,7 @@
 """What the text operators share: running NumPy code shard by shard, adding its results to rows, and cutting texts."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -106,3 +106,15 @@ def staged_steps(spark: SparkSession) -> Iterator[Store]:
     """``temporary_tables`` for a chain of large steps. A step's shuffle files go once its table is written."""
     with temporary_defaults(spark, _DROP_SHUFFLE_FILES), temporary_tables(spark) as store:
         yield store
+
+
+@contextmanager
+def successive_tables(spark: SparkSession) -> Iterator[Store]:
+    """``temporary_tables`` for the rounds of an iteration. Each table goes as soon as the next one is written."""
+    with ExitStack() as tables:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with tables.pop_all():
+                return tables.enter_context(temporary_tables(spark))(frame)
+
+        yield store
