@@ -1,12 +1,17 @@
 """Each text operator applied to its whole table in a data folder."""
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import project
+from claimrisk.functions.sql import project, small_table, stack_named
 from claimrisk.llm import chat, decontamination, extraction, jaccard, quality, substrings, toxicity, urls
 from claimrisk.llm.bpe import Tokenizer
+from claimrisk.llm.classifier import fit_classifier
+from claimrisk.llm.clustering import cluster_vectors
+from claimrisk.llm.divergence import audit_sources
 from claimrisk.llm.licenses import LicenseScanner
 from claimrisk.session import spread_if_small
 
@@ -60,7 +65,7 @@ def filter_urls(spark: SparkSession, data_dir: str, labels_path: str | None = No
 
 def extract_articles(spark: SparkSession, data_dir: str, max_pages: int = 2_000) -> DataFrame:
     """Learn from the pages that mark their article what content looks like, and extract the main text of all pages."""
-    pages = _read_spread(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = _read_spread(spark, data_dir, "pages", "page_id").select("page_id", "url", "html")
     return extraction.extract_main_text(pages, extraction.fit_weights(pages, max_pages=max_pages)).drop("html")
 
 
@@ -94,11 +99,43 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return LicenseScanner().scan(_texts(spark, data_dir)).drop("text")
 
 
-def _read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name``, dealt out by its first column if it has too few files to busy every core."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return spread_if_small(table, table.columns[0])
+def cluster_embeddings(spark: SparkSession, data_dir: str, n_clusters: int = 16, rounds: int = 3) -> DataFrame:
+    """Put every well-formed embedding in a cluster, and give the summed distances and a digest of its centroid."""
+    found = cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), n_clusters, rounds)
+    rows = [
+        (number, inertia, found.inertia, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for number, (centroid, inertia) in enumerate(zip(found.centroids, found.inertias))
+    ]
+    clusters = small_table(spark, rows, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    described = found.assignments.join(F.broadcast(clusters), "cluster")
+    return described.select(*found.assignments.columns, *clusters.columns[1:])
+
+
+def classify_quality(
+    spark: SparkSession, data_dir: str, max_examples: int = 8_000, threshold: float = 0.3
+) -> DataFrame:
+    """Learn quality from the labelled documents, and score all documents.
+
+    The fifth of the documents that is ``held_out`` by a checksum of the id has no part in the learning.
+    """
+    held_out = "crc32(string(doc_id)) % 5 = 0"
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_classifier(docs, project(labels.where(f"NOT {held_out}"), "doc_id", label="quality"), max_examples)
+    scored = model.score(_texts(spark, data_dir), threshold)
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "predicted")
+
+
+def compare_sources(spark: SparkSession, data_dir: str, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
+    """Rank for each language and source how far the other sources are from it, and which terms set it apart."""
+    audit = audit_sources(_read_spread(spark, data_dir, "documents", "doc_id"), min_documents, top_terms=top_terms)
+    parts = stack_named({"pair": audit.pairs, "term": audit.terms}, "part")
+    return parts.select("lang", "source", "part", "item", "value", "rank")
+
+
+def _read_spread(spark: SparkSession, data_dir: str, name: str, id_column: str) -> DataFrame:
+    """The table ``name``, dealt out by its ids if it has too few files to busy every core."""
+    return spread_if_small(spark.read.parquet(f"{data_dir}/{name}.parquet"), id_column)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_spread(spark, data_dir, "documents").select("doc_id", "text")
+    return _read_spread(spark, data_dir, "documents", "doc_id").select("doc_id", "text")

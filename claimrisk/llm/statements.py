@@ -67,3 +67,63 @@ WITH parts AS (
 SELECT page_id, host, path, arg_max(site || prefix, length(site || prefix)) AS rule
 FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix) GROUP BY ALL
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), vocabulary AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 10
+), sources AS (SELECT DISTINCT lang, source FROM docs),
+shares AS (
+    SELECT lang, source, term, q, count(doc) AS n,
+           1 + 1000000000::HUGEINT * (count(doc) + 2) // sum(count(doc) + 2) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY lang, source, term, q
+), distances AS (
+    SELECT lang, own.source, other.source AS item, sum((own.p - other.p) * (own.p - other.p) // (own.p + other.p)) AS f
+    FROM shares AS own JOIN shares AS other USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(f, 0) AS f
+    FROM sources JOIN sources AS others(lang, item) USING (lang) LEFT JOIN distances USING (lang, source, item)
+    WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, f::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY f DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 10
+"""
+
+_ASSIGNED = """
+assigned_{0} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre)) AS distance
+    FROM points JOIN centroids_{0} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+_MOVED = """
+centroids_{1} AS MATERIALIZED (
+    SELECT cluster, place, coalesce((total - (total % n + n) % n) // n, centre) AS centre
+    FROM centroids_{0} LEFT JOIN (
+        SELECT cluster, place, sum(x) AS total, count(*) AS n FROM assigned_{0} JOIN points USING (vec_id) GROUP BY ALL
+    ) USING (cluster, place)
+)"""
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(64 * unnest(embedding)::DOUBLE)::HUGEINT AS x
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS (
+    SELECT dense_rank() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS cluster, place, x AS centre
+    FROM points QUALIFY cluster < 16
+), {"".join(f"{_ASSIGNED},{_MOVED},".format(step, step + 1) for step in range(3))} {_ASSIGNED.format(3)}
+SELECT vec_id, cluster::INT AS cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_3 JOIN (
+    SELECT cluster, sha256(string_agg(centre, ',' ORDER BY place)) AS centroid_sha256 FROM centroids_3 GROUP BY ALL
+) USING (cluster)
+"""

@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The two notions of a word, as the class of its characters. Both count every character beyond ASCII in.
+# The notions of a word, as the class of its characters. All count every character beyond ASCII in.
 NON_SPACE = r"[^\x20\x09-\x0D]"
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+LETTERS = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]"
 
 
 class Words(NamedTuple):
