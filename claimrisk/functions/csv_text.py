@@ -55,7 +55,7 @@ def is_well_quoted(line: str) -> str:
 
 
 def has_more_fields(line: str, width: str) -> str:
-    """Whether a line has more than ``width`` fields, empty ones included. They are counted only if it has the commas."""
+    """Whether a line has more than ``width`` fields, empty ones included. Few have the commas to be counted."""
     count = f"regexp_count({line} || ',', r'{_FIELD_AND_COMMA}')"
     return f"(substring_index({line}, ',', {width}) != {line} AND {count} > {width})"
 

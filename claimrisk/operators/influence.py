@@ -22,7 +22,8 @@ def features_without_each_claim(claims: DataFrame, beneficiaries: DataFrame) ->
     """Per ``CLAIM_KEY`` of raw claims: its ``row_count``, and its provider's zero-filled features without it.
 
     Rows without a claim id always stay in the features. A patient goes with a claim only if no other row names them.
-    Counts are subtracted from the provider's. Amounts are not, as that would round: those of the other claims are added.
+    Counts are subtracted from the provider's. Amounts are not, as that would round: those of the other claims are
+    added.
     """
     prepared = stage(extend(prepare_claims(claims), records="1"))
     seen = extend(tallies.sightings(prepared, FEATURES, CLAIM_KEY), claim="struct(claim_type, ClaimID)")

@@ -113,10 +113,10 @@ def compare_roc_areas(scored: DataFrame, first: str, second: str) -> DataFrame:
 
     All three values are null unless each label occurs twice. ``scored`` is read twice.
     """
-    both = scored.selectExpr("label", f"stack(2, 'first', {quoted(first)}, 'second', {quoted(second)}) AS (side, value)")
+    placed = project(scored, "label", first=quoted(first), second=quoted(second))
+    both = placed.selectExpr("label", "stack(2, 'first', first, 'second', second) AS (side, value)")
     counts = threshold_counts(both, "value", ["side"])
     by_label = "array(try_divide(tp - frauds / 2, tp_total), try_divide(fp_total - fp + others / 2, fp_total))"
-    placed = project(scored, "label", first=quoted(first), second=quoted(second))
     for side in ("first", "second"):
         placements = project(counts.where(f"side = '{side}'"), **{side: "score", f"{side}_placements": by_label})
         placed = spread_join(placed, placements, [side])

@@ -31,7 +31,8 @@ def test_a_hot_beneficiary_enters_the_join_as_one_row_and_weighs_as_all(spark):
     recoded = recode_beneficiaries(frame_of(spark, BENEFICIARY_SCHEMA, [dict(zip(columns, row)) for row in amounts]))
     assert tallies.of_people(recoded)[PATIENTS].count() == 3
 
-    visits = [{"claim_type": "inpatient", "Provider": "P", "BeneID": name} for name in ("hot", "twice", "unknown", None)]
+    patients = ("hot", "twice", "unknown", None)
+    visits = [{"claim_type": "inpatient", "Provider": "P", "BeneID": patient} for patient in patients]
     claims = frame_of(spark, {"claim_type": "string"} | INPATIENT_SCHEMA, visits)
     (row,) = provider_features(claims, BENEFICIARY_FEATURES, recoded).collect()
     assert (row.Total_Beneficiaries, row.Avg_PartA_Months) == (1003, 4)
