@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,38 +11,43 @@ from claimrisk.functions.sql import aggregate, project
 from claimrisk.llm.frames import attach, bounded_sample, per_text, text_of
 from claimrisk.llm.html_units import Unit, read_units
 
-# A weight for each zone and kind of token. The zone tells what the page's own markup says about the token's place.
-Weights = Mapping[tuple[str, str], float]
-
-IN_ARTICLE, OUTSIDE, UNDECLARED = "in article", "outside", "undeclared"
-
-# What a tag costs that never stands in an article, in words that always do.
-TAG_COST = 3.25
-
-# The share of each kind of token that counts as content before any page is seen, and how many tokens that is worth.
-_WORD_PRIORS = {"prose word": 0.9, "word of a long block": 0.8, "loose word": 0.2, "link word": 0.1}
-_TAG_PRIORS = {
-    "paragraph": 0.9,
-    "inline": 0.9,
-    "heading": 0.8,
-    "list": 0.6,
-    "table": 0.6,
-    "link": 0.4,
-    "furniture": 0.3,
-    "container": 0.2,
+# A weight for each kind of token: positive for words, and negative for tags.
+Weights = Mapping[str, float]
+
+
+class _Kind(NamedTuple):
+    """The share of such tokens that counts as content before any page is seen, and the most that one can weigh."""
+
+    prior: float
+    scale: float = 1.0
+
+
+_WORDS = {
+    "headline word": _Kind(0.99, scale=50),
+    "prose word": _Kind(0.9),
+    "word of a long block": _Kind(0.8),
+    "loose word": _Kind(0.1),
+    "menu word": _Kind(0.02),
+}
+_TAGS = {
+    **dict.fromkeys(("paragraph", "heading", "inline", "link", "container"), _Kind(0.99)),
+    **dict.fromkeys(("list", "table"), _Kind(0.9)),
+    **dict.fromkeys(("hinted container", "furniture"), _Kind(0.5)),
+    "page division": _Kind(0.1, scale=0.8),
+    "menu link": _Kind(0.02),
+    "landmark": _Kind(0.01, scale=100_000),
 }
-_ZONE_PRIORS = {IN_ARTICLE: 0.9999, OUTSIDE: 0.0001}
+# How many tokens a prior is worth.
 _PRIOR_TOKENS = 20
 
 
-def weights_from(counts: Mapping[tuple[str, str], tuple[int, int]]) -> Weights:
+def weights_from(counts: Mapping[str, tuple[int, int]]) -> Weights:
     """From the tokens seen in content and in all: a word gains its chance of being content, a tag loses that of not."""
     weights = {}
-    for zone in (IN_ARTICLE, OUTSIDE, UNDECLARED):
-        for kind, prior in (_WORD_PRIORS | _TAG_PRIORS).items():
-            in_content, seen = counts.get((zone, kind), (0, 0))
-            share = (in_content + _PRIOR_TOKENS * _ZONE_PRIORS.get(zone, prior)) / (seen + _PRIOR_TOKENS)
-            weights[zone, kind] = share if kind in _WORD_PRIORS else -TAG_COST * (1 - share)
+    for name, kind in (_WORDS | _TAGS).items():
+        in_content, seen = counts.get(name, (0, 0))
+        share = (in_content + _PRIOR_TOKENS * kind.prior) / (seen + _PRIOR_TOKENS)
+        weights[name] = kind.scale * (share if name in _WORDS else share - 1)
     return weights
 
 
@@ -50,9 +56,8 @@ def fit_weights(
 ) -> Weights:
     """Learn weights from at most ``max_pages`` distinct labelled pages, drawn by hash.
 
-    ``label_column`` holds a page's true main text. Without one, the pages that have an article element label
-    themselves. Each token also counts as undeclared, so that what is learnt carries over to pages without such markup.
-    Rows with a null page or label are ignored, and with no rows the priors stand.
+    ``label_column`` holds a page's true main text. Without one, the pages that have one article element label
+    themselves. Rows with a null page or label are ignored, and with no rows the priors stand.
     """
     if label_column:
         examples = project(pages, html=text_of(html_column), label=text_of(label_column)).dropna()
@@ -66,20 +71,21 @@ def fit_weights(
             for page, label in zip(*batch.to_pydict().values()):
                 seen.update(_labelled_tokens(read_units(page), label))
         if seen:
-            rows = [dict(zone=zone, kind=kind, content=content, n=n) for (zone, kind, content), n in seen.items()]
+            rows = [dict(kind=kind, content=content, n=n) for (kind, content), n in seen.items()]
             yield pa.RecordBatch.from_pylist(rows)
 
     sample = bounded_sample(examples, max_pages)
-    counts = sample.mapInArrow(count, "zone string, kind string, content boolean, n bigint")
-    totals = aggregate(counts, ["zone", "kind"], in_content="sum(if(content, n, 0))", seen="sum(n)")
-    return weights_from({(zone, kind): (in_content, seen) for zone, kind, in_content, seen in totals.collect()})
+    counts = sample.mapInArrow(count, "kind string, content boolean, n bigint")
+    totals = aggregate(counts, ["kind"], in_content="sum(if(content, n, 0))", seen="sum(n)")
+    return weights_from({kind: (in_content, seen) for kind, in_content, seen in totals.collect()})
 
 
 def extract_main_text(pages: DataFrame, weights: Weights, html_column: str = "html") -> DataFrame:
     """Add ``text``, the ``main_text`` of each page, and ``n_chars``, its length in code points. Needs no shuffle.
 
     A page that is null, empty or without an article gives ''. Broken markup is read as far as it goes, and a very long
-    page is read whole. Repeated rows get equal results, and an empty table stays empty.
+    page is read whole. Repeated rows get equal results, and an empty table stays empty. The added columns replace any
+    of the same name.
     """
 
     def on_shard(shard: pa.Array) -> dict:
@@ -92,12 +98,11 @@ def extract_main_text(pages: DataFrame, weights: Weights, html_column: str = "ht
 def main_text(page: str, weights: Weights) -> str:
     """The blocks of the best region, joined by one space, with character references decoded and white space collapsed.
 
-    A block is never cut, and a region of nothing but links is no article.
+    A block is never cut.
     """
     units = read_units(page)
-    scores = (_score(unit, zone, weights) for unit, zone in zip(units, _zones(units)))
-    blocks = [unit for unit in units[best_region(scores)] if unit.text]
-    return " ".join(block.text for block in blocks) if any(map(_plain_words, blocks)) else ""
+    region = best_region(unit_score(unit, weights) for unit in units)
+    return " ".join(unit.text for unit in units[region] if unit.text)
 
 
 def best_region(scores: Iterable[float]) -> slice:
@@ -112,53 +117,26 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
-def _score(unit: Unit, zone: str, weights: Weights) -> float:
-    """The tags within a block take away half of what its words bring at most, so that a short text is not lost."""
-    parts = [weights[zone, kind] * count for kind, count in unit.tokens.items()]
-    return max(sum(parts), max(parts) / 2) if unit.text else sum(parts)
-
-
-def _plain_words(unit: Unit) -> int:
-    return max(unit.text.count(" ") + 1 - unit.tokens["link word"], 0) if unit.text else 0
-
-
-def _zones(units: list[Unit]) -> list[str]:
-    """On a page without an article element of its own, teasers and a main element only rule out where it is not."""
-    article = _own_article(units)
-    if article:
-        return [IN_ARTICLE if unit.article == article else OUTSIDE for unit in units]
-    has_main = any(unit.in_main for unit in units)
-    return [OUTSIDE if unit.article or (has_main and not unit.in_main) else UNDECLARED for unit in units]
-
-
-def _own_article(units: list[Unit]) -> int:
-    """The longest article element among those with a title, or else among all; 0 if there is none.
-
-    Several without a title, beside a longer text that has one, are teasers or replies.
-    """
-    words, titled = Counter(), set()
-    for unit in units:
-        if n_words := _plain_words(unit):
-            words[unit.article] += n_words
-            if unit.is_title:
-                titled.add(unit.article)
-    articles = [number for number in words if number]
-    best = max(articles, key=lambda number: (number in titled, words[number]), default=0)
-    return 0 if len(articles) > 1 and titled == {0} and words[0] > words[best] else best
+def unit_score(unit: Unit, weights: Weights) -> float:
+    """The summed weights of its tokens. Except in a menu, a block's tags take at most half of what its words bring."""
+    parts = [weights[kind] * count for kind, count in unit.tokens.items()]
+    return max(sum(parts), max(parts) / 2) if unit.text and "menu word" not in unit.tokens else sum(parts)
 
 
 def _labelled_tokens(units: list[Unit], label: str | None) -> Counter:
-    """The page's tokens by zone, kind and whether they are content."""
-    zones = _zones(units)
-    if label is None:
-        is_content = [zone == IN_ARTICLE for zone in zones] if IN_ARTICLE in zones else []
-    else:
+    """The page's tokens by kind, and by whether they lie in the region that fits its label or its one article best."""
+    if label is not None:
         wanted = f" {' '.join(label.split())} "
-        region = best_region(len(unit.text) * (1 if f" {unit.text} " in wanted else -1) for unit in units)
-        is_content = [region.start <= place < region.stop for place in range(len(units))]
+        fits = [bool(unit.text) and f" {unit.text} " in wanted for unit in units]
+    elif len({unit.article for unit in units} - {0}) == 1:
+        fits = [unit.article > 0 and "menu word" not in unit.tokens for unit in units]
+    else:
+        return Counter()
+    region = best_region(len(unit.text) if fit else -len(unit.text) for unit, fit in zip(units, fits))
+    # Tags before the first text and after the last are in no region under any weights, so they teach nothing.
+    places = [place for place, unit in enumerate(units) if unit.text]
     tokens = Counter()
-    for unit, own_zone, content in zip(units, zones, is_content):
-        for zone in {own_zone, UNDECLARED}:
-            for kind, count in unit.tokens.items():
-                tokens[zone, kind, content] += count
+    for place in range(places[0], places[-1] + 1) if places else ():
+        for kind, count in units[place].tokens.items():
+            tokens[kind, region.start <= place < region.stop] += count
     return tokens

@@ -1,8 +1,10 @@
 """Reading HTML, however broken, as a flat row of units: the blocks of text, and the tags that stand between them."""
 
 import html
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import groupby
 from typing import NamedTuple
 
 # HTML elements by the part they play. Any other element is a container.
@@ -13,29 +15,39 @@ _ELEMENTS = {
     "paragraph": "blockquote br caption figcaption hr p pre",
     "heading": "h1 h2 h3 h4 h5 h6",
     "list": "dd dl dt li ol ul",
-    "table": "col colgroup table tbody td tfoot th thead tr",
+    "table": "col colgroup tbody td tfoot th thead tr",
 }
 _KIND_OF = {name: kind for kind, names in _ELEMENTS.items() for name in names.split()}
 _IN_LINE = ("inline", "link")
-_PROSE = ("paragraph", "heading", "list")
+_PROSE = ("paragraph", "heading", "list", "table")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
-# Elements, and words in a class, id or role, by which a page says that something is no part of its article.
+# The elements by which a page says that something is no part of its article.
 _FURNITURE_ELEMENTS = frozenset(
     "aside audio button canvas dialog footer form header menu nav noscript object select svg template video".split()
 )
-_FURNITURE_WORDS = frozenset(
+# How strongly a word in a class, id or role suggests the same. The weaker ones are also what articles are about.
+_HINTS = {
+    1.0: "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comments complementary contentinfo "
+    "cookie disqus footer gdpr masthead menu menubar nav navbar navigation pagination popup sidebar signup topbar",
+    0.7: "advertising alert banner comment consent cookies dialog header modal newsletter notice promo related replies "
+    "reply share sharing social sponsor sponsored subscribe toolbar widget",
+}
+_HINT_OF = {word: strength for strength, words in _HINTS.items() for word in words.split()}
+# Words that only say where a thing stands or what shape it has, and so take nothing from a hint beside them.
+_LAYOUT_WORDS = frozenset(
     """
-    ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu menubar modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget
+    area article articles bar block body bottom box buttons container content entry fixed form global icons inline inner
+    item left link links list main media page panel post posts primary reader right section site stories text thread top
+    user wrap wrapper
     """.split()
 )
+# A name says less on these, which are themselves a sign of content.
+_TRUST_IN_NAMES = {"article": 0.4, **dict.fromkeys(_ELEMENTS["table"].split(), 0.6), "html": 0, "body": 0, "main": 0}
+_ENOUGH_EVIDENCE = 0.5
 # A name such as 'has-sidebar' or 'tag-social' describes the article, and not the thing that it mentions.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-_NEVER_FURNITURE = ("html", "body", "main")
 # The elements that tell where a page's own matter begins.
 _TITLES = ("h1", "main")
 
@@ -57,15 +69,13 @@ _OVERLONG_NUMBER = re.compile(r"&#0*+(\d{9})\d+|&#0{9,}(\d*)")
 class Unit(NamedTuple):
     """A block of ``text``, or a tag, whose text is empty. ``tokens`` counts its words and tags by kind.
 
-    ``article`` numbers the article element that it stands in, or is 0. ``in_main`` tells if it is in the main element,
-    and ``is_title`` if it is the text of a top-level heading.
+    ``article`` numbers the article element that it stands in, or is 0. ``heading`` is 1 to 6 for the text of a heading.
     """
 
     text: str
     tokens: dict[str, int]
     article: int
-    in_main: bool
-    is_title: bool = False
+    heading: int | None = None
 
 
 class _Open(NamedTuple):
@@ -80,10 +90,11 @@ class _Open(NamedTuple):
 
 
 class _Start(NamedTuple):
-    """How many elements, titles and characters of running text the page has before some place."""
+    """How many elements, titles, characters and characters of running text the page has before some place."""
 
     elements: int
     titles: int
+    chars: int
     running_chars: int
 
 
@@ -91,14 +102,33 @@ def read_units(page: str) -> list[Unit]:
     """The units of a page, in linear time.
 
     Scripts, styles and comments vanish. An element that declares itself a menu, advert, form, reader comment or the
-    like counts as a single tag of the kind 'furniture'. Of an article's own header, the headings stay.
+    like counts as a single tag of the kind 'furniture'. Its class and id are weighed as evidence of that, and if they
+    fall short they only make its tag a 'hinted container'. Of an article's own header, headings and paragraphs stay.
 
     A form, or a name like 'content-sidebar-wrap', may also stand around the whole page. So it hides nothing if it holds
     the title and most of the page's text, in which case the page is read a second time.
     """
     first = _Reader(page, wrappers=set())
     wrappers = first.wrappers()
-    return first.units if wrappers.isdisjoint(first.hidden) else _Reader(page, wrappers).units
+    return _without_side_articles(first.units if wrappers.isdisjoint(first.hidden) else _Reader(page, wrappers).units)
+
+
+def _without_side_articles(units: list[Unit]) -> list[Unit]:
+    """Teasers and replies are furniture: articles with a lesser heading than another, or by a longer titled text."""
+    chars, headings = Counter(), defaultdict(lambda: math.inf)
+    for unit in units:
+        if unit.text and "menu word" not in unit.tokens:
+            chars[unit.article] += len(unit.text)
+            headings[unit.article] = min(headings[unit.article], unit.heading or math.inf)
+    highest = min((headings[number] for number in chars if number), default=math.inf)
+
+    def is_side(number: int) -> bool:
+        return headings[number] > highest or (headings[0] == 1 < headings[number] and chars[0] > chars[number])
+
+    kept = []
+    for number, own in groupby(units, key=lambda unit: unit.article):
+        kept += [Unit("", {"furniture": 1}, 0)] if number and is_side(number) else own
+    return kept
 
 
 class _Reader:
@@ -108,10 +138,13 @@ class _Reader:
         self.units: list[Unit] = []
         self.hidden: list[int] = []
         self._wrappers = wrappers
-        self._stack, self._starts = [_Open()], []
+        self._stack, self._starts = [_Open()], [_Start(-1, 0, 0, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._n_articles = self._n_elements = self._n_titles = self._n_chars = self._running_chars = 0
         self._running_chars_around_title: dict[int, int] = {}
+        # For the elements that begin before any text: the places of the containers directly in them.
+        self._outermost: dict[int, list[int]] = defaultdict(list)
+        self._chars_at_end: dict[int, int] = {}
         self._texts: list[str] = []
         self._tokens: dict[str, int] = defaultdict(int)
 
@@ -128,6 +161,10 @@ class _Reader:
         self._add_text(page[position:])
         self._end_block()
         self._close_from(1)
+        # The containers directly in an element that holds all text divide the page itself.
+        for number, places in self._outermost.items():
+            for place in places if self._chars_at_end.get(number, self._n_chars) == self._n_chars else ():
+                self.units[place] = Unit("", {"page division": 1}, 0)
 
     def wrappers(self) -> set[int]:
         """The elements that hold a title, and running text that is more than half of all text."""
@@ -156,7 +193,7 @@ class _Reader:
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             self._depths[name].append(len(self._stack))
             self._stack.append(element)
-            self._starts.append(_Start(self._n_elements, self._n_titles, self._running_chars))
+            self._starts.append(_Start(self._n_elements, self._n_titles, self._n_chars, self._running_chars))
         self._n_elements += 1
         self._n_titles += name in _TITLES
 
@@ -164,29 +201,45 @@ class _Reader:
         """Add the opening tag of an element, and work out what holds inside it."""
         _, block, article, in_main, in_link, hidden_by = self._stack[-1]
         is_wrapper = self._n_elements in self._wrappers
-        role = _declared_role(name, attributes, is_wrapper) if hidden_by in (None, "form") else None
-        # An article within an article is a comment on it.
-        if role == "furniture" or (name == "article" and article and self._depths[name] and not is_wrapper):
+        is_visible = hidden_by in (None, "form")
+        values = _values_of(attributes) if is_visible else {}
+        role = next((role for role in (values.get("role", "").lower(), name) if role in ("article", "main")), None)
+        evidence = self._furniture_evidence(name, values) if is_visible and not is_wrapper else 0
+        if evidence >= _ENOUGH_EVIDENCE:
             self._add_tag(kind if kind in _IN_LINE else "furniture")
             self.hidden.append(self._n_elements)
-            hidden_by = "header" if _is_header(name, attributes) else name
-        else:
-            self._add_tag(kind)
-            if role or (kind == "heading" and hidden_by == "header" and article):
-                hidden_by, in_main = None, in_main or role == "main"
+            hidden_by = "header" if _hints(name, values).keys() == {"header"} else name
+        elif role and is_visible:
             if role == "article" and not article:
                 article = self._n_articles = self._n_articles + 1
+            hidden_by, in_main = None, in_main or role == "main"
+            self.units.append(Unit("", {"landmark": 1}, article))
+        else:
+            self._add_tag("hinted container" if evidence and kind == "container" else kind)
+            if kind in ("heading", "paragraph") and hidden_by == "header" and (article or in_main):
+                hidden_by = None
         block = block if kind in _IN_LINE else len(self._stack)
         return _Open(name, block, article, in_main, in_link or kind == "link", hidden_by)
 
+    def _furniture_evidence(self, name: str, values: dict[str, str]) -> float:
+        """From 0 to 1. An article within an article is a comment on it, and names within code only colour it."""
+        is_invisible = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+        trust = _TRUST_IN_NAMES.get(name, 1)
+        if name in _FURNITURE_ELEMENTS or (is_invisible and trust) or (name == "article" and self._depths[name]):
+            return 1
+        if not values or self._depths["pre"] or self._depths["code"]:
+            return 0
+        return trust * max(_hints(name, values).values(), default=0)
+
     def _close(self, name: str) -> None:
-        kind, depths = _KIND_OF.get(name, "container"), self._depths[name]
-        was_hidden = self._stack[-1].hidden_by
+        kind, depths, before = _KIND_OF.get(name, "container"), self._depths[name], self._stack[-1]
         if kind not in _IN_LINE:
             self._end_block()
-        if depths and (kind not in _IN_LINE or depths[-1] > self._stack[-1].block):
+        if depths and (kind not in _IN_LINE or depths[-1] > before.block):
             self._close_from(depths[-1])
-        if not was_hidden:
+        if (before.article, before.in_main) != (self._stack[-1].article, self._stack[-1].in_main):
+            self.units.append(Unit("", {"landmark": 1}, before.article))
+        elif not before.hidden_by:
             self._add_tag(kind)
 
     def _end_block(self) -> None:
@@ -194,12 +247,19 @@ class _Reader:
             return
         here, words, tokens = self._stack[-1], "".join(self._texts).split(), self._tokens
         self._texts, self._tokens = [], defaultdict(int)
-        if words:
-            element = self._stack[here.block].name
-            in_prose = _KIND_OF.get(element) in _PROSE
-            kind = "prose word" if in_prose else "loose word" if len(words) < 20 else "word of a long block"
-            tokens[kind] = max(len(words) - tokens["link word"], 0)
-            self.units.append(Unit(" ".join(words), tokens, here.article, here.in_main, element == "h1"))
+        if not words:
+            return
+        element, linked = self._stack[here.block].name, tokens.pop("link word", 0)
+        heading = int(element[1]) if _KIND_OF.get(element) == "heading" else None
+        if heading in (1, 2):
+            kind = "headline word" if heading == 1 and here.article else "prose word"
+        elif linked and 3 * linked >= 2 * sum(any(map(str.isalnum, word)) for word in words):
+            kind, tokens["menu link"] = "menu word", tokens.pop("link", 0)
+        elif _KIND_OF.get(element) in _PROSE:
+            kind = "prose word"
+        else:
+            kind = "loose word" if len(words) < 20 else "word of a long block"
+        self.units.append(Unit(" ".join(words), {**tokens, kind: len(words)}, here.article, heading))
 
     def _add_tag(self, kind: str) -> None:
         here = self._stack[-1]
@@ -207,47 +267,35 @@ class _Reader:
             return
         if kind in _IN_LINE:
             self._tokens[kind] += 1
-        else:
-            self.units.append(Unit("", {kind: 1}, here.article, here.in_main))
+            return
+        if kind == "container" and not (self._starts[-1].chars or here.article or here.in_main):
+            self._outermost[self._starts[-1].elements].append(len(self.units))
+        self.units.append(Unit("", {kind: 1}, here.article))
 
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
             name, start = self._stack.pop().name, self._starts.pop()
             self._depths[name].pop()
+            if not start.chars:
+                self._chars_at_end[start.elements] = self._n_chars
             if self._n_titles > start.titles and (name == "form" or name not in _FURNITURE_ELEMENTS):
                 self._running_chars_around_title[start.elements] = self._running_chars - start.running_chars
 
 
-def _declared_role(name: str, attributes: str, is_wrapper: bool) -> str | None:
-    """'furniture', 'article' or 'main', if the element says that it is one. A wrapper is never furniture."""
-    values = _values_of(attributes)
-    if not is_wrapper and (name in _FURNITURE_ELEMENTS or (values and _is_furniture(name, values))):
-        return "furniture"
-    return next((role for role in (values.get("role", "").lower(), name) if role in ("article", "main")), None)
-
-
-def _is_furniture(name: str, values: dict[str, str]) -> bool:
-    if name in _NEVER_FURNITURE:
-        return False
-    is_invisible = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
-    return is_invisible or bool(_furniture_words(name, values))
-
-
-def _is_header(name: str, attributes: str) -> bool:
-    return name == "header" or _furniture_words(name, _values_of(attributes)) == {"header"}
-
-
 def _values_of(attributes: str) -> dict[str, str]:
     return {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
 
 
-def _furniture_words(name: str, values: dict[str, str]) -> set[str]:
+def _hints(name: str, values: dict[str, str]) -> dict[str, float]:
+    """The hinting words in an element's names, each with the mean strength of the telling words of its name."""
     # The id of a heading is usually made from its words.
     keys = ("class", "role") if _KIND_OF.get(name) == "heading" else ("class", "role", "id")
-    found = set()
+    found: dict[str, float] = {}
     for label in (label for key in keys for label in values.get(key, "").split()):
         # 'sideBar' is one word, and 'commentList' is two.
-        words = {*re.findall("[a-z]+", label.lower()), *map(str.lower, _NAME_PART.findall(label))}
-        if _DESCRIBING_WORDS.isdisjoint(words):
-            found |= words & _FURNITURE_WORDS
+        for words in (re.findall("[a-z]+", label.lower()), map(str.lower, _NAME_PART.findall(label))):
+            telling = [word for word in words if word not in _LAYOUT_WORDS]
+            if _DESCRIBING_WORDS.isdisjoint(telling):
+                total = sum(_HINT_OF.get(word, 0) for word in telling)
+                found |= {word: max(total / len(telling), found.get(word, 0)) for word in _HINT_OF.keys() & telling}
     return found

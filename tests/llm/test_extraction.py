@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from claimrisk.functions.sql import small_table
 from claimrisk.llm import jobs
-from claimrisk.llm.extraction import best_region, extract_main_text, fit_weights, main_text, weights_from
+from claimrisk.llm.extraction import best_region, extract_main_text, fit_weights, main_text, unit_score, weights_from
+from claimrisk.llm.html_units import read_units
 from tests.llm.texts import in_order, prose, with_columns_named
 
 PRIORS = weights_from({})
@@ -58,7 +59,7 @@ def test_held_out_pages_of_every_layout_give_exactly_their_article(spark, label_
     rows = [(seed, *made_up_page(layout, seed)) for seed, layout in enumerate([*LAYOUTS] * 20)]
     pages = small_table(spark, rows, "page_id int, html string, truth string")
     weights = fit_weights(pages.where("page_id < 50"), label_column, max_pages=40)
-    assert weights != PRIORS and all((weight > 0) == ("word" in kind) for (_, kind), weight in weights.items())
+    assert weights != PRIORS and all((weight > 0) == ("word" in kind) for kind, weight in weights.items())
     for row in extract_main_text(pages.where("page_id >= 50"), weights).collect():
         assert (row.text, row.n_chars) == (row.truth, len(row.truth))
 
@@ -96,6 +97,49 @@ def test_markup_by_hand(html, text):
     assert main_text(html, PRIORS) == text
 
 
+@pytest.fixture(scope="module")
+def sample_weights(spark, sample_dir):
+    return fit_weights(spark.read.parquet(f"{sample_dir}/pages.parquet"))
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<main><h1>{}</h1><p>{}</p><p>{}</p><article><p>Six words that tease another story</p></article></main>",
+        "<main><h1>{}</h1><p>{}</p><article><h3>Also</h3><p>A teaser</p></article><p>{}</p></main>",
+        '<article class="post comments-open"><h2>{}</h2><p>{}</p><p>{}</p></article>',
+        '<article><h1>{}</h1><p>{}</p><section id="social-impact"><p>{}</p></section></article>',
+        '<article><h1>{}</h1><p>{}</p><table><tr class="header"><th>{}</th></tr></table></article>',
+        '<article><h1>{}</h1><p>{}</p><pre><span class="hljs-comment">{}</span></pre></article>',
+        "<article><header><h1><a href=#>{}</a></h1><p>{}</p></header><div>{}</div></article>",
+        "<div><h1>{}</h1></div><div><p>{}</p></div><div><p>{}</p></div>",
+        "<div><div>{}</div><div>{}</div><div>{}</div></div>",
+        "<article><h1>{}</h1><p>{}</p><p>{}</p>" + MENU + "</article>",
+        "<article><h1>{}</h1><p>{}</p><p>{}</p><p><a href=/>Home</a> | <a href=/a>About</a></p></article>",
+        '<article><h1>{}</h1><p>{}</p><div class="social-share-box">Tell a friend</div><p>{}</p></article>',
+        "<article><h1>{}</h1><p>{}</p><p>{}</p></article><div><p>" + prose(4, 200) + "</p></div>",
+    ],
+    ids=lambda body: body[:70],
+)
+def test_weights_from_one_layout_find_the_article_in_others(sample_weights, body):
+    blocks = prose(1, 4), prose(2, 60), prose(3, 3)
+    page = f"<html><body><nav>{MENU}</nav>{body.format(*blocks)}<footer>About us</footer></body></html>"
+    assert main_text(page, sample_weights) == main_text(page, PRIORS) == " ".join(blocks)
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_under_any_weights_the_text_is_that_of_the_best_of_all_regions(layout):
+    draw, (page, _), texts = random.Random(layout), made_up_page(layout, 1), set()
+    units = read_units(page)
+    for _ in range(10):
+        weights = {kind: weight * 100 ** draw.uniform(-1.5, 1.5) for kind, weight in PRIORS.items()}
+        scores = [unit_score(unit, weights) for unit in units]
+        first, stop = max(combinations(range(len(units) + 1), 2), key=lambda ends: sum(scores[slice(*ends)]))
+        assert main_text(page, weights) == " ".join(unit.text for unit in units[first:stop] if unit.text)
+        texts.add(main_text(page, weights))
+    assert len(texts) > 1
+
+
 def test_odd_and_very_long_pages_repeated_rows_clashing_columns_and_no_rows(spark):
     long_page = "<article>" + "<div><b>word</i>" * 50_000
     rows = [(0, None), (1, ""), (2, "<p>é"), (2, "<p>é"), (3, long_page), (None, "<a " * 50_000)]
