@@ -52,11 +52,11 @@ _NAMES = {
     ],
 }
 
-_GPL_NOTICE = """
-    This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-    License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
-    later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
-    even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License
+_GNU_NOTICE = """
+    This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public
+    License as published by the Free Software Foundation, either version {version} of the License, or (at your option)
+    any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+    even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} Public License
     for more details.
 """
 
@@ -83,8 +83,10 @@ _NOTICES = {
     """,
     "bsd-2-clause": _BSD_TERMS,
     "bsd-3-clause": _BSD_TERMS + _BSD_THIRD_CLAUSE,
-    "gpl-2": _GPL_NOTICE.format(2),
-    "gpl-3": _GPL_NOTICE.format(3),
+    "gpl-2": _GNU_NOTICE.format(name="General", version=2),
+    "gpl-3": _GNU_NOTICE.format(name="General", version=3),
+    "agpl-3": _GNU_NOTICE.format(name="Affero General", version=3),
+    "lgpl": _GNU_NOTICE.format(name="Lesser General", version=3),
     "isc": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.

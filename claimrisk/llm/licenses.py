@@ -51,7 +51,7 @@ class LicenseScanner:
         sequences = [part.tolist() for part in np.split(numbers, words.bounds[1:-1])]
         self._templates, self._lengths = templates, words.counts().tolist()
         self._min_match, self._max_gap, self._min_coverage = min_match, max_gap, min_coverage
-        self._shortest = min(min_match, *self._lengths)
+        self._shortest, self._exact_words = min(min_match, *self._lengths), exact_words
         self._automaton = automaton = SuffixAutomaton(sequences)
 
         # For each state: where its substrings end in the longer templates, and which templates are suffixes of them.
@@ -73,11 +73,13 @@ class LicenseScanner:
 
         Adds ``n_words``; ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` of the places where a base
         template starts, counted from 0; the ``spans`` found; ``labels``, theirs and the base ones, sorted and
-        comma-joined; and ``score``, the best coverage. Of spans that mostly overlap, the one with more words wins, then
-        the fuller, then the first label.
+        comma-joined; and ``score``, the best coverage, which both missing and inserted words lower. Of spans that
+        mostly overlap, the one with more words wins, then the fuller, then the first label. But a span with gaps never
+        hides the name of another licence.
 
         A null or empty text has no words, no labels, a score of 0, and null for the first and last word. Time is linear
-        in the length of a text. Repeated rows get equal results, and an empty table stays empty.
+        in the length of a text. Repeated rows get equal results, and an empty table stays empty. The added columns
+        replace any of the same name.
         """
         return attach(docs, per_text(self._scan_shard, _FINDINGS, text_of(text_column)))
 
@@ -141,12 +143,17 @@ class LicenseScanner:
         return chains
 
     def _winners(self, chains: list[tuple[int, _Match]]) -> list[tuple[str, int, int, float]]:
-        rated = [
-            (chain, chain.covered / self._lengths[number], self._templates[number].label) for number, chain in chains
-        ]
-        taken, spans = bytearray(max((chain.stop for _, chain in chains), default=0)), []
-        for (first, stop, _, _), coverage, label in sorted(rated, key=lambda one: (-one[0].covered, -one[1], one[2])):
-            if coverage >= self._min_coverage and 2 * taken.count(1, first, stop) <= stop - first:
-                taken[first:stop] = b"\1" * (stop - first)
+        rated = []
+        for number, (first, stop, _, covered) in chains:
+            if covered >= self._min_coverage * (length := self._lengths[number]):
+                coverage = covered / max(length, stop - first)
+                rated.append((-covered, length, self._templates[number].label, first, stop, coverage))
+        taken, spans = [None] * max((chain.stop for _, chain in chains), default=0), []
+        for _, length, label, first, stop, coverage in sorted(rated):
+            rivals = [rival for rival in taken[first:stop] if rival]
+            if length <= self._exact_words:
+                rivals = [(other, is_exact) for other, is_exact in rivals if is_exact or other == label]
+            if 2 * len(rivals) <= stop - first:
+                taken[first:stop] = [(label, coverage == 1)] * (stop - first)
                 spans.append((label, first, stop, coverage))
         return sorted(spans, key=lambda span: span[1])

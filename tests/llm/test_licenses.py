@@ -1,5 +1,8 @@
 """The suffix automaton against brute force, and licence scans on made-up files."""
 
+import random
+from itertools import combinations, pairwise
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,6 +45,35 @@ def test_an_edited_notice_is_chained_but_scattered_pieces_are_not(spark):
     assert scattered.labels == shuffled.labels == ""
 
 
+def test_one_word_tells_the_gnu_licences_apart(spark):
+    variants = [NOTICES["gpl-3"].replace("GNU", f"GNU {word}") for word in ("Lesser", "Affero", "Other")]
+    older = variants[0].replace("version 3", "version 2.1").replace("program", "library")
+    found = scanned(spark, [*variants, older])
+    assert [(row.labels, row.score == 1) for row in found] == [("lgpl", 1), ("agpl-3", 1), ("gpl-3", 0), ("lgpl", 0)]
+    without_its_notice = [template for template in TEMPLATES if template.text != NOTICES["lgpl"]]
+    assert scanned(spark, variants[:1], without_its_notice)[0].labels == "gpl-3,lgpl"
+
+
+def test_a_chain_covers_as_much_as_the_best_choice_of_passages(spark):
+    draw, words, cases = random.Random(1), [f"w{place}" for place in range(60)], []
+    for _ in range(200):
+        starts = sorted(draw.sample(range(0, 60, 10), 5), key=lambda start: start + draw.uniform(0, 25))
+        text, passages = [], []
+        for start in starts:
+            text += ["gap"] * draw.choice([1, 5, 30, 31])
+            passages.append((len(text), start, draw.randint(4, 10)))
+            text += words[start : start + passages[-1][2]]
+        chains = (some for size in range(1, 6) for some in combinations(passages, size) if is_chain(some))
+        cases.append((" ".join(text), max(sum(size for _, _, size in chain) for chain in chains)))
+    for row, (_, covered) in zip(scanned(spark, [text for text, _ in cases], [Template("x", " ".join(words))]), cases):
+        found = [round(span.coverage * max(60, span.stop_word - span.first_word)) for span in row.spans]
+        assert max(found, default=0) == (covered if covered >= 30 else 0)
+
+
+def is_chain(passages):
+    return all(0 <= later[side] - one[side] - one[2] <= 30 for one, later in pairwise(passages) for side in (0, 1))
+
+
 def test_base_phrases_count_wherever_they_stand(spark):
     texts = [
         f"cc by nc {prose(1, 200_000)} CC-BY-NC, UNDER the MIT\nlicense",
