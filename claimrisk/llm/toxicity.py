@@ -37,6 +37,7 @@ class SeverityModel:
         Counts are not divided by length, so a toxic passage is not drowned by a very long text around it. A null or
         empty text scores like one without any known word. Rows are scored one by one, without a shuffle: repeated rows
         get equal results, and an empty table stays empty. At a probability of exactly one half, the lower grade wins.
+        The added columns replace any of the same name.
         """
         vocabulary = pa.array(self.features, pa.large_string())
 
@@ -58,7 +59,6 @@ def fit_severity(
     docs: DataFrame,
     grades: DataFrame,
     max_examples: int = 20_000,
-    max_features: int = 2_000,
     penalty: float = 1.0,
     split_highest: bool = False,
     significance: float = 0.001,
@@ -67,9 +67,9 @@ def fit_severity(
 ) -> SeverityModel:
     """Learn from the documents to whose id ``grades`` gives a whole-number ``grade``.
 
-    At most ``max_examples`` of them are drawn, by hash. Spark picks the ``max_features`` features that go with the
-    grade most clearly, and the fit runs on that bounded matrix. Features that fail a chi-square test at the level
-    ``significance`` are left out, unless all do: with few labels, they would take the weight from the abusive words.
+    At most ``max_examples`` of them are drawn, by hash. Spark keeps every feature that goes with the grade by a
+    chi-square test at the level ``significance``: with few labels, the others would take the weight from the abusive
+    words. If none does, every text gets the grades' shares among the examples.
 
     ``split_highest`` is for labels that only say whether a text is toxic. A first fit ranks the texts of the highest
     grade by how abusive they are, and the worse half gets a grade of its own for the final fit.
@@ -83,7 +83,7 @@ def fit_severity(
     with staged_steps(docs.sparkSession) as store:
         examples = texts.join(F.broadcast(bounded_sample(graded, max_examples)), "id")
         examples = store(aggregate(examples, ["id", "grade"], text="max(text)"))
-        features = _telling_features(examples, max_features, significance)
+        features = _telling_features(examples, significance)
         matrix, given = _training_matrix(examples, features)
 
     seen, levels = np.unique(given, return_inverse=True)
@@ -110,8 +110,8 @@ def _sparse_features(texts: pa.Array, vocabulary: pa.Array | None = None) -> tup
     return vocabulary, ordinal.SparseRows((len(texts), len(vocabulary)), *np.divmod(cells, width), np.log2(1 + counts))
 
 
-def _telling_features(examples: DataFrame, max_features: int, significance: float) -> list[str]:
-    """The features whose texts differ most from the others in their grades, by a chi-square statistic."""
+def _telling_features(examples: DataFrame, significance: float) -> list[str]:
+    """The features whose texts differ from the others in their grades, by a chi-square test."""
     sizes = dict(sorted(examples.groupBy("grade").count().collect()))
     if len(sizes) < 2:
         return []
@@ -135,9 +135,8 @@ def _telling_features(examples: DataFrame, max_features: int, significance: floa
     shares = {name: literal(sizes[grade] / n_examples) for grade, name in columns.items()}
     surprise = " + ".join(f"pow({name} - texts * {share}, 2) / {share}" for name, share in shares.items())
     rated = extend(totals, evidence=f"({surprise}) / (texts * (1 - texts / {n_examples + 1}) + 1)")
-    best = rated.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()
-    least = _chi_square_bound(significance, len(sizes) - 1)
-    return [row.feature for row in best if row.evidence >= least] or [row.feature for row in best]
+    least = literal(_chi_square_bound(significance, len(sizes) - 1))
+    return sorted(row.feature for row in rated.where(f"evidence >= {least}").select("feature").collect())
 
 
 def _chi_square_bound(significance: float, degrees: int) -> float:

@@ -1,15 +1,18 @@
-"""Ordinal regression by held-out accuracy. The abusive words here are made up for the tests."""
+"""Ordinal regression by its definition and by held-out accuracy. The abusive words here are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from claimrisk.functions.sql import small_table
 from claimrisk.llm import jobs, ordinal
-from claimrisk.llm.toxicity import fit_severity
+from claimrisk.llm.toxicity import SeverityModel, fit_severity
+from claimrisk.llm.words import ALPHANUMERIC
 from tests.helpers import roc_area
-from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, with_columns_named
+from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, with_columns_named, words_of
 
 ABUSE_BY_GRADE = {0: "", 1: "snarf", 3: "grobble"}
 
@@ -47,6 +50,30 @@ def test_held_out_texts_get_their_grade(spark, model):
     assert np.mean([abs(row.expected_severity - grade) for row, grade in zip(scored, grades)]) < 0.15
 
 
+def test_scores_equal_a_word_by_word_sum(spark, model):
+    texts = [*(graded_text(seed, 1) + " GROBBLED," * seed for seed in range(9)), "", "a snarf's snarf"]
+    for row, text in zip(in_order(model.score(documents(spark, texts))), texts):
+        words = words_of(text, ALPHANUMERIC)
+        counts = Counter(form for word in words for form in (word, f"{word[:4]}*", f"{word[:5]}*"))
+        total = sum(weight * math.log2(1 + counts[name]) for name, weight in zip(model.features, model.weights))
+        above = [1, *(1 / (1 + math.exp(threshold - total)) for threshold in model.thresholds), 0]
+        expected = sum(grade * (reaches - exceeds) for grade, reaches, exceeds in zip([0, 1, 3], above, above[1:]))
+        assert (row.expected_severity, row.toxic_probability) == pytest.approx((expected, above[1]))
+
+
+def test_at_a_probability_of_one_half_the_lower_grade_wins(spark):
+    undecided = SeverityModel([], np.zeros(0), grades=np.array([0, 1]), thresholds=np.zeros(1))
+    assert undecided.score(documents(spark, ["text"])).first()[2:] == (0.5, 0.5, 0, False)
+
+
+def test_every_significant_feature_is_kept_and_no_other(spark):
+    abuse, grades = prose(1, 4000), grades_of(spark, [(number, number % 2) for number in range(40)])
+    model = fit_severity(documents(spark, ["calm", f"calm {abuse}"] * 20), grades)
+    assert set(abuse.split()) <= set(model.features) and "calm" not in model.features
+    alike = documents(spark, ["calm"] * 40)
+    assert fit_severity(alike, grades, split_highest=True).score(alike).first().expected_severity == pytest.approx(0.5)
+
+
 def test_labels_without_degrees_are_graded_by_the_amount_of_abuse(spark):
     amounts = [0, 0, 2, 30] * 50
     docs = documents(spark, [prose(seed, 40) + " snarf" * amount for seed, amount in enumerate(amounts)])
