@@ -103,11 +103,12 @@ def _exact_counts(candidates: DataFrame, baskets: DataFrame) -> Iterator[tuple[t
     for block_no in range(n_blocks):
         own = candidates.where(f"pmod(xxhash64(items), {n_blocks}) = {block_no}")
         block = [tuple(items) for (items,) in own.collect()]
-        for number, positives, total in _sums_by_set(postings_of(block), baskets).collect():
+        for number, positives, total in sums_by_set(postings_of(block), baskets).collect():
             yield block[number], positives, total
 
 
-def _sums_by_set(postings: Postings, baskets: DataFrame) -> DataFrame:
+def sums_by_set(postings: Postings, baskets: DataFrame) -> DataFrame:
+    """Each indexed set's ``number``, with ``positives`` and ``total`` summed over the baskets that contain it."""
     shared = baskets.sparkSession.sparkContext.broadcast(postings)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

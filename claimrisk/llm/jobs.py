@@ -57,10 +57,15 @@ def filter_urls(spark: SparkSession, data_dir: str, labels_path: str | None = No
     """Allow or block the URL of every page, by ``SITE_RULES`` and by rules mined from labelled URLs.
 
     ``labels_path`` is a Parquet table of ``url`` and ``blocked``. Without one, ``UNWANTED_HOST_WORDS`` label the pages.
+    A URL that is itself labelled as blocked stays so, even if no mined rule fits it.
     """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    labelled = spark.read.parquet(labels_path) if labels_path else urls.label_by_host_words(pages, UNWANTED_HOST_WORDS)
-    return urls.judge_urls(pages, urls.mine_rules(labelled), SITE_RULES).drop("url")
+    if labels_path:
+        labelled = spark.read.parquet(labels_path)
+        judged = urls.judge_urls(pages, urls.mine_rules(labelled), SITE_RULES)
+        return urls.with_known_blocks(judged, labelled).drop("url")
+    mined = urls.mine_rules(urls.label_by_host_words(pages, UNWANTED_HOST_WORDS))
+    return urls.judge_urls(pages, mined + urls.host_word_rules(UNWANTED_HOST_WORDS), SITE_RULES).drop("url")
 
 
 def extract_articles(spark: SparkSession, data_dir: str, max_pages: int = 2_000) -> DataFrame:

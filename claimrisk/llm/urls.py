@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import aggregate, extend, literal, literals, project
-from claimrisk.llm.associations import contained_sets, postings_of, smallest_rules
+from claimrisk.llm.associations import contained_sets, postings_of, smallest_rules, sums_by_set
 from claimrisk.llm.frames import attach, per_text, staged_steps, text_of, unused_name
+from claimrisk.operators.joins import spread_join
+from claimrisk.sources.workspace import Store
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -46,6 +48,7 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_urls: int = 3,
     max_rule_tokens: int = 3,
+    min_hosts: int = 3,
 ) -> list[TokenRule]:
     """Find by FP-growth which combinations of tokens in ``url`` foretell that it is ``blocked``. Best rules come first.
 
@@ -53,6 +56,9 @@ def mine_rules(
     ``min_urls`` of them, and is pruned if a part of it is a rule already. Support and confidence are exact: they
     count every token of every URL, however long.
 
+    One site must not ban a common word. So a rule whose blocked URLs lie on fewer than ``min_hosts`` hosts also asks
+    for all the tokens that those hosts share.
+
     Null URLs and labels are ignored. A repeated URL counts once, as blocked if any row says so. No rows give no rules.
     """
     if max_rule_tokens < 1:
@@ -64,11 +70,48 @@ def mine_rules(
         n_urls = urls.count()
         least = max(min_urls, math.ceil(min_support * n_urls), 1)
         found = smallest_rules(urls, least, min_confidence, max_rule_tokens, store)
+        found = _tied_to_their_hosts(list(found), urls, min_hosts, store) if found else found
 
     rules = [TokenRule(tokens, blocked / total, blocked / n_urls) for tokens, (blocked, total) in found.items()]
     return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
+def _tied_to_their_hosts(
+    rules: Sequence[tuple[str, ...]], urls: DataFrame, min_hosts: int, store: Store
+) -> dict[tuple[str, ...], tuple[int, int]]:
+    """The rules, narrowed where few hosts back them, with their numbers of blocked and of all URLs."""
+    shared = urls.sparkSession.sparkContext.broadcast(postings_of(rules))
+
+    def on_shard(token_lines: pa.Array) -> dict:
+        return {"rules": [contained_sets(shared.value, line.split()) for line in token_lines.to_pylist()]}
+
+    fitting = attach(urls.where("positive"), per_text(on_shard, "rules array<int>", "array_join(tokens, ' ')"))
+    host = "filter(tokens, _t -> startswith(_t, 'host:'))"
+    backers = store(project(fitting, host=host, rule="explode(rules)").distinct())
+    weak = aggregate(backers, ["rule"], hosts="count(*)").where(f"hosts < {min_hosts}")
+    uses = aggregate(project(backers, "rule", token="explode(host)"), ["rule", "token"], hosts="count(*)")
+    narrowed = [set(tokens) for tokens in rules]
+    for row in spread_join(uses, weak, ["rule", "hosts"]).collect():
+        narrowed[row.rule].add(row.token)
+
+    distinct = sorted({tuple(sorted(tokens)) for tokens in narrowed})
+    sums = sums_by_set(postings_of(distinct), project(urls, items="tokens", positives="int(positive)", total="1"))
+    return {distinct[number]: (blocked, total) for number, blocked, total in sums.collect()}
+
+
+def host_word_rules(words: Iterable[str]) -> list[TokenRule]:
+    """Rules that keep the labels of ``label_by_host_words`` standing where they are too rare to be mined."""
+    return [TokenRule((f"host:{word}",), 1.0, 0.0) for word in words]
+
+
+def with_known_blocks(judged: DataFrame, labelled: DataFrame, url_column: str = "url") -> DataFrame:
+    """Block the ``judge_urls`` rows whose very URL is ``labelled`` as blocked, unless a site rule has decided."""
+    mark = unused_name(judged, "_known")
+    known = project(labelled.where("boolean(blocked)"), **{url_column: text_of("url"), mark: "true"}).distinct()
+    marked = spread_join(judged, known, [url_column], "left")
+    return project(extend(marked, verdict=f"if({mark} AND rule IS NULL, '{BLOCK}', verdict)"), *judged.columns)
+
+
 def judge_urls(
     pages: DataFrame, token_rules: Sequence[TokenRule], site_rules: Sequence[SiteRule] = (), url_column: str = "url"
 ) -> DataFrame:
@@ -78,7 +121,8 @@ def judge_urls(
     ``token_rule`` with its ``confidence``. Of equally long site rules the longer host wins, and then the first.
 
     A URL that is null or has no '://' has an empty host and path, and is allowed. All tokens of a very long URL are
-    looked up. Repeated rows get equal results, and an empty table stays empty.
+    looked up. Repeated rows get equal results, and an empty table stays empty. The added columns replace any of the
+    same name.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in site_rules):
         raise ValueError(f"A site rule's verdict is {ALLOW!r} or {BLOCK!r}.")

@@ -7,7 +7,7 @@ import pytest
 
 from claimrisk.functions.sql import small_table
 from claimrisk.llm import jobs, statements
-from claimrisk.llm.urls import SiteRule, TokenRule, judge_urls, mine_rules
+from claimrisk.llm.urls import SiteRule, TokenRule, judge_urls, label_by_host_words, mine_rules
 from tests.llm.texts import assert_matches_sql, in_order, prose, with_columns_named
 
 
@@ -77,6 +77,26 @@ def test_rules_from_urls_of_many_frequent_tokens_equal_brute_force(spark, monkey
     assert {rule.tokens: rule[1:] for rule in rules} == expected and ("path:k", "path:twin", "path:v") in expected
 
 
+def test_one_site_bans_no_common_word_and_a_known_label_stands(spark, tmp_path):
+    sites = ["free-bets.test", "m.x-pills.test", "x-pills.test", "daily-news.test"]
+    probes = ["http://free-dictionary.test/", "http://x.test/", "http://porn.xxx/"]
+    pages = pages_of(spark, [*probes, *(f"http://{site}/{number}" for site in sites for number in range(9))])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    label_by_host_words(pages, jobs.UNWANTED_HOST_WORDS).write.parquet(f"{tmp_path}/labels")
+    for labels_path in (None, f"{tmp_path}/labels"):
+        found = in_order(jobs.filter_urls(spark, str(tmp_path), labels_path))
+        assert [row.verdict for row in found] == ["allow"] * 2 + ["block"] * 28 + ["allow"] * 9
+        assert found[3].token_rule == "host:bets host:free host:test"
+
+
+def test_rules_carry_over_to_held_out_hosts(spark):
+    draw, plain, telling = random.Random(3), prose(1, 3000).split()[1::4], ["wager", "tonic", "clickz"]
+    sites = [(draw.choice(plain), draw.choice(telling if number % 5 == 0 else plain)) for number in range(900)]
+    rows = [(f"http://{one}-{other}.test/{page}", other in telling) for one, other in sites for page in range(4)]
+    found = judge_urls(labelled(spark, rows[1200:]), mine_rules(labelled(spark, rows[:1200]))).collect()
+    assert all((row.verdict == "block") == row.blocked for row in found)
+
+
 def test_more_rules_than_can_be_broadcast_are_an_error(spark, monkeypatch):
     monkeypatch.setattr("claimrisk.llm.associations.MAX_RULES", 2)
     with pytest.raises(ValueError, match="more than 2 rules"):
