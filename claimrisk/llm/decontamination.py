@@ -1,12 +1,11 @@
 """Benchmark decontamination: each shard of training text is put in an FM-index and searched for the test phrases."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
@@ -14,7 +13,6 @@ from claimrisk.functions.sql import extend, project
 from claimrisk.llm.fm_index import FmIndex
 from claimrisk.llm.frames import attach, per_text, text_of, unused_name, without_spans
 from claimrisk.llm.words import ALPHANUMERIC, Words, places_in, ranges, split_words, tally
-from claimrisk.sources.workspace import stage
 
 _FINDINGS = (
     "n_words bigint, n_hit bigint, contaminated boolean, item_ids array<string>, "
@@ -38,8 +36,8 @@ def find_contamination(
     ``n_words``, ``n_hit``, ``contaminated``, the sorted ``item_ids`` that occur, and the merged ``spans`` of hit words,
     as word and byte offsets.
 
-    The benchmark goes to the executors in blocks of about ``block_bytes`` of text, with one pass over ``docs`` for
-    each.
+    The benchmark goes to the executors' disks in blocks of about ``block_bytes`` of text. Each shard of ``docs`` is
+    indexed once, and the blocks then pass by it one at a time, so memory does not grow with the benchmark.
 
     Null or empty texts have no words: such a document is clean, and such an item matches nothing. Items that share an
     id count as one, and a null id reads as ''. Repeated documents get equal results. With an empty benchmark all
@@ -47,15 +45,9 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
-    holder = unused_name(docs, "_findings")
-    searched, earlier = docs, []
-    for items in _blocks(benchmark, block_bytes):
-        if earlier:
-            searched = stage(searched)
-        windows = docs.sparkSession.sparkContext.broadcast(_windows(items, window_words))
-        findings = per_text(partial(_search, windows), _FINDINGS, text_of(text_column), *earlier)
-        searched, earlier = searched.withColumn(holder, findings), [f"{holder}.spans", f"{holder}.item_ids"]
-    return attach(searched, holder).drop(holder)
+    context = docs.sparkSession.sparkContext
+    blocks = [context.broadcast(_windows(items, window_words)) for items in _blocks(benchmark, block_bytes)]
+    return attach(docs, per_text(partial(_search, blocks), _FINDINGS, text_of(text_column)))
 
 
 def decontaminate(
@@ -76,41 +68,54 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _windows(items: pa.Table, window_words: int) -> dict:
-    """The distinct windows as rows of word numbers, with -1 in front of short ones, and the items that have each."""
+    """The items' word numbers, where each distinct window stops among them and how long it is, and who has it."""
     words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
     vocabulary, numbers = words.numbered()
     lengths = np.minimum(words.counts(), window_words)
     per_item = np.where(lengths > 0, words.counts() - lengths + 1, 0)
-    item_nos = np.repeat(np.arange(len(items)), per_item)
-    back = np.arange(window_words, 0, -1)
-    places = ranges(words.bounds[:-1] + lengths, per_item)[:, None] - back
-    rows = np.where(back <= lengths[item_nos, None], numbers[np.maximum(places, 0)], -1)
-    phrases, phrase_nos, counts = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
+    item_nos = np.repeat(np.arange(len(items), dtype=np.int32), per_item)
+    stops, lengths = ranges(words.bounds[:-1] + lengths, per_item).astype(np.int32), lengths[item_nos].astype(np.int32)
+    _, firsts, phrase_nos, counts = np.unique(_phrases(numbers + 1, stops, lengths), True, True, True, axis=0)
     return {
         "vocabulary": vocabulary,
-        "phrases": phrases,
+        "numbers": numbers,
+        "stops": stops[firsts],
+        "lengths": lengths[firsts],
         "owners": item_nos[np.argsort(phrase_nos)],
-        "owner_bounds": np.append(0, np.cumsum(counts)),
-        "item_ids": items["item_id"].to_pylist(),
+        "owner_bounds": np.append(0, np.cumsum(counts)).astype(np.int32),
+        "item_ids": items["item_id"].combine_chunks(),
     }
 
 
-def _search(
-    shared: Broadcast, texts: pa.Array, earlier_spans: pa.Array | None = None, earlier_ids: pa.Array | None = None
-) -> dict:
-    """The findings in one shard, together with those of the earlier blocks."""
-    windows = shared.value
+def _phrases(symbols: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Windows as rows of their symbols, with zeros in front of short ones."""
+    back = np.arange(lengths.max(initial=1), 0, -1)
+    return np.where(back <= lengths[:, None], symbols[np.maximum(stops[:, None] - back, 0)], 0)
+
+
+def _one_by_one(blocks: Sequence[Broadcast]) -> Iterator[dict]:
+    """A broadcast's ``value`` stays in the worker's memory for good, so only the first block is read that way."""
+    yield blocks[0].value
+    for block in blocks[1:]:
+        yield block.load_from_path(block._path) if getattr(block, "_path", None) else block.value
+
+
+def _search(blocks: Sequence[Broadcast], texts: pa.Array) -> dict:
+    """The findings in one shard."""
     words = split_words(texts, ALPHANUMERIC)
-    phrase_nos, firsts, stops = _occurrences(words, windows)
-    item_ids = _items_by_text(words.text_nos[firsts], phrase_nos, windows)
-    if earlier_spans is not None:
-        origins = words.bounds[np.repeat(np.arange(len(texts)), pc.list_value_length(earlier_spans))]
-        firsts = np.append(firsts, origins + earlier_spans.flatten().field("first_word"))
-        stops = np.append(stops, origins + earlier_spans.flatten().field("stop_word"))
-        for text_no, ids in enumerate(earlier_ids.to_pylist()):
-            item_ids[text_no].update(ids)
-
-    firsts, stops = _merged(firsts, stops, words.text_nos)
+    vocabulary, numbers = words.numbered()
+    index = FmIndex(np.insert(numbers + _TEXT_END + 1, words.bounds[1:], _TEXT_END))
+    text_ends = words.bounds[1:] + np.arange(len(texts))
+
+    item_ids, firsts, stops = defaultdict(set), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for windows in _one_by_one(blocks):
+        phrase_nos, positions = _occurrences(index, vocabulary, windows)
+        starts = positions - np.searchsorted(text_ends, positions)
+        for text_no, item_id in _items_by_text(words.text_nos[starts], phrase_nos, windows):
+            item_ids[text_no].add(item_id)
+        ends = starts + windows["lengths"][phrase_nos]
+        firsts, stops = _merged(np.append(firsts, starts), np.append(stops, ends), words.text_nos)
+
     text_nos = words.text_nos[firsts]
     origins = words.bounds[text_nos]
     edges = [firsts - origins, stops - origins, words.starts[firsts], words.stops[stops - 1]]
@@ -125,32 +130,24 @@ def _search(
     }
 
 
-def _occurrences(words: Words, windows: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each occurrence of a window: its number, its first word and the word after its last."""
-    vocabulary, numbers = words.numbered()
-    symbols = np.insert(numbers + _TEXT_END + 1, words.bounds[1:], _TEXT_END)
-    # The last entry serves the -1 of short windows.
-    as_symbol = np.append(np.full(len(windows["vocabulary"]), -1, np.int32), np.int32(0))
-    in_benchmark = places_in(windows["vocabulary"], vocabulary)
-    shared_words = np.flatnonzero(in_benchmark >= 0)
-    as_symbol[in_benchmark[shared_words]] = shared_words + _TEXT_END + 1
-
-    phrases = as_symbol[windows["phrases"]]
-    possible = np.flatnonzero((phrases >= 0).all(axis=1))
-    found, positions = FmIndex(symbols).find(phrases[possible])
-    firsts = positions - np.searchsorted(np.flatnonzero(symbols == _TEXT_END), positions)
-    return possible[found], firsts, firsts + np.count_nonzero(phrases[possible], axis=1)[found]
-
-
-def _items_by_text(text_nos: np.ndarray, phrase_nos: np.ndarray, windows: dict) -> dict[int, set[str]]:
-    bounds, item_ids = windows["owner_bounds"], windows["item_ids"]
+def _occurrences(index: FmIndex, vocabulary: pa.Array, windows: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The number and position of each window that occurs. Only those whose words are all in the shard are searched."""
+    in_shard = places_in(vocabulary, windows["vocabulary"]).take(windows["numbers"])
+    unknown_before = np.append(0, np.cumsum(in_shard < 0))
+    stops, lengths = windows["stops"], windows["lengths"]
+    possible = np.flatnonzero(unknown_before[stops] == unknown_before[stops - lengths])
+    found, positions = index.find(_phrases(in_shard + _TEXT_END + 1, stops[possible], lengths[possible]))
+    return possible[found], positions
+
+
+def _items_by_text(text_nos: np.ndarray, phrase_nos: np.ndarray, windows: dict) -> Iterator[tuple[int, str]]:
+    bounds = windows["owner_bounds"]
     text_nos, phrase_nos = np.divmod(tally(text_nos * len(bounds) + phrase_nos)[0], len(bounds))
     counts = bounds[phrase_nos + 1] - bounds[phrase_nos]
     item_nos = windows["owners"][ranges(bounds[phrase_nos], counts)]
-    found = defaultdict(set)
-    for text_no, item_no in zip(np.repeat(text_nos, counts).tolist(), item_nos.tolist()):
-        found[text_no].add(item_ids[item_no])
-    return found
+    n_items = max(len(windows["item_ids"]), 1)
+    text_nos, item_nos = np.divmod(tally(np.repeat(text_nos, counts) * n_items + item_nos)[0], n_items)
+    return zip(text_nos.tolist(), windows["item_ids"].take(item_nos).to_pylist())
 
 
 def _merged(firsts: np.ndarray, stops: np.ndarray, text_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from claimrisk.llm import jobs, statements
 from claimrisk.llm.decontamination import decontaminate, find_contamination
 from claimrisk.llm.fm_index import FmIndex, suffix_array
 from claimrisk.llm.words import ALPHANUMERIC
+from tests.helpers import final_plan
 from tests.llm.texts import ODD_TEXTS, assert_matches_sql, documents, in_order, prose, with_columns_named, words_of
 
 
@@ -60,6 +61,7 @@ def test_findings_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
     texts = [*ODD_TEXTS, *(babble(size) for size in range(60))]
     found = find_contamination(documents(spark, texts), benchmark_of(spark, items), 4, block_bytes=block_bytes)
     assert [row[2:6] for row in in_order(found)] == [searched_by_hand(text, items, 4) for text in texts]
+    assert not found.inputFiles() and final_plan(found).count("ArrowEvalPython") == 1
 
 
 def test_spans_are_merged_and_cut_from_the_end_of_a_very_long_text(spark):
