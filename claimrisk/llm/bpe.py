@@ -34,6 +34,7 @@ class Tokenizer:
     """A vocabulary, compiled and sent to the executors. Its size does not depend on the corpus.
 
     Every method works row by row without a shuffle: repeated rows get equal results, and an empty table stays empty.
+    The added columns replace any of the same name.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -51,6 +52,7 @@ class Tokenizer:
         """Add ``token_ids``. Each match of the pattern is encoded on its own, and no string is special.
 
         A null or empty text has no tokens. Time is linear in the length of a text, even if it is one endless word.
+        Where the best merge fits in several places, the leftmost goes first.
         """
         return docs.withColumn("token_ids", self._column(_Codec.encode, "array<int>", text_of(text_column)))
 

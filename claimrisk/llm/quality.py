@@ -75,7 +75,7 @@ def judge_quality(
     - ``base_failed``, ``failed_rules`` (the measures that are out of bounds) and ``kept`` (if there are none).
 
     A null or empty text has counts and ratios of 0, so it fails. No text is too long. Rows are judged one by one:
-    repeated rows get equal results, and an empty table stays empty.
+    repeated rows get equal results, and an empty table stays empty. The added columns replace any of the same name.
     """
     unknown = sorted({rule.measure for rule in rules} - set(MEASURES))
     if unknown:

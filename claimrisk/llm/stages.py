@@ -10,14 +10,18 @@ from claimrisk.session import spread_if_small
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as null and empty texts do. Repeated rows stay or go together."""
+    """Drop the documents that break a quality rule, as null and empty texts do.
+
+    Repeated rows stay or go together. A very long text is measured whole, and an empty table stays empty.
+    """
     return _unwrapped(quality.judge_quality(_wrapped(docs)).where("kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of the documents that 5-word shingles link at a similarity of 0.8, keep the one with the smallest id.
 
-    A repeated row stays once. Texts without words are like no other text, and stay.
+    A repeated row stays once. Texts without words are like no other text, and stay. A very long text is compared whole,
+    and an empty table stays empty.
     """
     return jaccard.drop_near_duplicates(spread_if_small(docs, "doc_id"))
 
@@ -25,7 +29,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out the long passages that an earlier place has too. A document goes only if that leaves it without words.
 
-    Null, empty and other untouched documents stay as they are, and repeated rows are treated alike.
+    Null, empty and other untouched documents stay as they are, and repeated rows are treated alike. A very long text is
+    searched whole, and an empty table stays empty. A column ``n_chars`` gets the new length of a text that was cut.
     """
     return _with_clean_text(substrings.remove_repeats(_wrapped(docs)), docs)
 
@@ -33,14 +38,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out what quotes the folder's benchmark. A document goes only if that leaves it without words.
 
-    Null, empty and other untouched documents stay as they are, and repeated rows are treated alike.
+    Null, empty and other untouched documents stay as they are, and repeated rows are treated alike. A very long text is
+    searched whole, and an empty table stays empty. A column ``n_chars`` gets the new length of a text that was cut.
     """
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return _with_clean_text(decontamination.decontaminate(_wrapped(docs), benchmark), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """For every row: ``doc_id``, ``token_ids`` and ``n_tokens``. A null or empty text has no tokens."""
+    """For every row: ``doc_id``, ``token_ids`` and ``n_tokens``.
+
+    A null or empty text has no tokens, a very long one is encoded whole, and an empty table stays empty.
+    """
     encoded = load_tokenizer(spark).encode(_wrapped(docs))
     return project(encoded, "doc_id", "token_ids", n_tokens="bigint(size(token_ids))")
 

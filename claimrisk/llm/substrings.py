@@ -34,7 +34,8 @@ def remove_repeats(
 
     A null, empty or short text stays as it is, and a very long one is chunked whole. A null id comes first. Rows that
     share an id are told apart by their texts; rows equal in both are one document, and get equal results. An empty
-    table stays empty. A passage may stand in any number of documents: its copies are counted, never paired.
+    table stays empty. The added columns replace any of the same name. A passage may stand in any number of documents:
+    its copies are counted, never paired.
     """
     run_words = certain_words(passage_words, max_chunk_words)
     if max_chunk_words < 1 or run_words < 1:

@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import re
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -98,3 +100,17 @@ def test_marks_that_could_not_be_told_apart_are_refused(marks):
 def test_the_job_formats_every_turn(spark, small_dir):
     turns = spark.read.parquet(f"{small_dir}/conversations.parquet")
     assert jobs.format_conversations(spark, small_dir).select("conv_id", "position").distinct().count() == turns.count()
+
+
+def test_every_short_order_of_roles_is_judged_as_a_regular_expression_would(spark):
+    def is_valid(order):
+        return re.fullmatch("s?ua((u|t+)a)*", order) is not None
+
+    def first_error(order):
+        hopeless = (n for n in range(len(order)) if not any(is_valid(order[: n + 1] + end) for end in ("", "a", "ua")))
+        return None if is_valid(order) else next(hopeless, len(order))
+
+    orders = ["".join(order) for size in range(1, 6) for order in product(ROLES, repeat=size)]
+    rows = [(key, 400 * turn, ROLES[role], "") for key, order in enumerate(orders) for turn, role in enumerate(order)]
+    verdicts = in_order(format_turns(turns_of(spark, rows)).select("conv_id", "valid", "first_error").distinct())
+    assert verdicts == [(key, is_valid(order), first_error(order)) for key, order in enumerate(orders)]

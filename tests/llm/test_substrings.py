@@ -1,6 +1,7 @@
 """Chunking, and the removal of repeated passages, against what brute force says may and must go."""
 
 import random
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -24,6 +25,40 @@ def test_the_hash_is_a_rolling_gear_hash():
     assert gear_hashes(data).tolist() == expected
 
 
+def runs_by_hand(words):
+    """The word ranges that are compared: from each cut the fewest chunks of enough words, and likewise to the end."""
+    hashes = [gear_hashes(f"{' '.join(words[:stop])} ".encode())[-1] for stop in range(1, len(words) + 1)]
+    cuts = {0, len(words), *(min(range(at, at + 10), key=hashes.__getitem__) + 1 for at in range(len(words) - 9))}
+    long_enough = [(first, stop) for first, stop in combinations(sorted(cuts), 2) if stop - first >= RUN_WORDS]
+    return sorted({*dict(reversed(long_enough)).items(), *long_enough[-1:]})
+
+
+def test_removal_equals_brute_force_and_keeps_its_promises(spark):
+    draw, passages = random.Random(5), [prose(seed, 120).split() for seed in range(4)]
+    texts = []
+    for seed in range(40):
+        pieces = [draw.choice(passages)[draw.randrange(60) :][: draw.randint(10, 90)] for _ in range(2)]
+        texts.append([*pieces[0], *prose(100 + seed, draw.randint(0, 30)).split(), *pieces[1]])
+    found = in_order(remove_repeats(documents(spark, [" ".join(words) for words in texts])))
+
+    def repeated_places(spans_of):
+        """For each text, the spans whose words have stood together before."""
+        seen = {}
+        for number, words in enumerate(texts):
+            places = {span: seen.setdefault(tuple(words[slice(*span)]), (number, span)) for span in spans_of(words)}
+            yield [range(*span) for span, place in places.items() if place != (number, span)]
+
+    def windows(size):
+        return lambda words: [(start, start + size) for start in range(len(words) - size + 1)]
+
+    by_text = zip(found, texts, *map(repeated_places, (runs_by_hand, windows(RUN_WORDS), windows(50))))
+    for row, words, runs, may_go, must_shrink in by_text:
+        gone = set().union(*runs)
+        assert row.clean_text.split() == [word for place, word in enumerate(words) if place not in gone]
+        assert gone <= set().union(*may_go) and all(len(gone.intersection(own)) >= RUN_WORDS for own in must_shrink)
+    assert sum(row.n_removed_spans for row in found) > 20
+
+
 def test_chunks_depend_on_their_own_text_alone():
     texts = [f"a {prose(seed, 60)}" for seed in range(50)]
     assert digests_by_text(None, *texts, "")[1:-1] == [digests_by_text(text)[0] for text in texts]
