@@ -57,20 +57,17 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return hashed.join(stage(repeated), KEY_HASH, "left_semi").drop(KEY_HASH)
 
 
-def sliced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], busy: DataFrame | None = None, slice_rows: int | None = None
-) -> DataFrame:
+def sliced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], busy: DataFrame | None = None) -> DataFrame:
     """An inner join with many rows per key on both sides, where no task produces all matches of a busy key.
 
     Adaptive execution goes by the size of a join's input, and misses a key that is small going in and large coming out.
     Here the left rows of every busy key are dealt into slices, and its right rows are copied to every slice. All
     other keys join unsliced, so the result is that of a plain join.
 
-    ``busy`` is the part of ``left`` in which to look for such keys. Without it, ``left`` is read twice. Where each
-    match is much work, ``slice_rows`` sets smaller slices than ``ROWS_PER_SLICE``.
+    ``busy`` is the part of ``left`` in which to look for such keys. Without it, ``left`` is read twice.
     """
     sizes = with_key_hash(left if busy is None else busy, keys).groupBy(KEY_HASH).count()
-    needed = sizes.selectExpr(KEY_HASH, f"int(ceil(count / {slice_rows or ROWS_PER_SLICE})) AS _slices")
+    needed = sizes.selectExpr(KEY_HASH, f"int(ceil(count / {ROWS_PER_SLICE})) AS _slices")
     # Staging gives Spark the true size of this table, so it is broadcast only if it is small.
     slices = stage(needed.where("_slices > 1"))
     # A fixed number of partitions keeps adaptive execution from merging the slices again.
