@@ -9,11 +9,16 @@ Work is shared at three levels, so that many copies of a text never turn into ro
 Pairs of cells that pass the filters are expanded into bounded blocks of members, and each pair of blocks is verified in
 one place. Members that are close to the most typical one of their cell are its *core*. They are connected already,
 and are never compared with each other.
+
+The first token that two similar sets share lies in the *lead* of the smaller one, about the first half of its prefix
+(Xiao, Wang, Lin and Yu, 2008). Members whose leads are all their own, like the pages of one template, are therefore
+not compared with each other either.
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,7 @@ from claimrisk.llm.shingles import HASH_BITS, commonness, token_sets
 from claimrisk.llm.sieve import may_be_in
 from claimrisk.operators.components import connected_components
 from claimrisk.operators.joins import spread_join
+from claimrisk.session import spread_over_cores
 from claimrisk.sources.workspace import Store, stage
 
 # A token is crowded if it stands in the prefixes of this many groups.
@@ -36,6 +42,9 @@ CROWD = 16
 BLOCK_MEMBERS = 512
 BLOCK_TOKENS = 2**17
 
+# What a positive bigint has left beside a typicality.
+_GROUP_BITS = 47
+_LINKS_PER_BATCH = 4096
 _PROFILE = "size bigint, digest binary, group_id bigint, typicality int, prefix array<bigint>, tokens array<bigint>"
 
 
@@ -106,15 +115,17 @@ def _classes(
         levels = docs.sparkSession.sparkContext.broadcast(commonness(texts.select("text"), shingle_words, counters))
         profile = _profile(shingle_words, exact, levels)
         profiles = store(attach(texts, profile).drop("text", "tokens"))
-        entries = _shared_entries(profiles, store)
-        crowded = store(_crowded_cells(entries))
-        pairs = store(_cell_pairs(_in_cells(entries, crowded), exact))
-        members = store(_members(profiles, crowded, pairs))
+        entries = _shared_entries(profiles, exact, store)
+        cells = store(_cells(entries))
+        pairs = store(_cell_pairs(entries.join(cells, "group_id"), exact))
+        members = store(_members(profiles, cells, pairs))
         # Sets are larger than their texts, so they are not stored but made again for the few members that need them.
         fetched = members.join(texts.where(may_be_in(members, "doc")), "doc").dropDuplicates(["doc"])
         sets = attach(fetched, _profile(shingle_words, exact, levels, with_tokens=True))
         sets = store(_with_cores(store(sets.drop("doc", "text", "prefix")), 1 - core_radius * (1 - exact)))
-        links = store(_verified_links(store(_blocks(sets, exact)), pairs, exact).unionByName(_core_links(sets)))
+        blocks = store(_blocks(sets, exact))
+        links = _verified_links(blocks, _block_pairs(blocks, pairs, exact), exact)
+        links = store(links.unionByName(_core_links(blocks)))
         return stage(_named_classes(profiles, links, store))
 
 
@@ -138,23 +149,29 @@ def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]), np.concatenate(arrays))
 
 
-def _shared_entries(profiles: DataFrame, store: Store) -> DataFrame:
-    """One row per group and prefix ``token`` that some other group has too, with the number of groups as ``reach``."""
-    groups = profiles.select("group_id", "size", "typicality", "prefix").distinct()
-    entries = project(groups, "group_id", "size", "typicality", token="explode(prefix)")
-    shared = store(aggregate(entries, ["token"], reach="count(*)").where("reach > 1"))
-    return store(entries.join(shared, "token"))
-
+def _shared_entries(profiles: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """One row per group and prefix ``token`` that two different sets have, which says whether it is ``in_lead``.
 
-def _crowded_cells(entries: DataFrame) -> DataFrame:
-    """Each group with a crowded token goes to the ``cell`` of the most typical group that it meets on such a token."""
-    crowded = entries.where(f"reach >= {CROWD}")
-    leaders = aggregate(crowded, ["token"], leader="max(struct(typicality, group_id))")
-    return aggregate(spread_join(crowded, leaders, ["token"]), ["group_id"], cell="max(leader).group_id")
+    A group's ``variety`` is 2 if it has several members, else 1. A crowded token's ``leader`` is its most typical
+    group.
+    """
+    variety = "if(min(xxhash64(digest)) = max(xxhash64(digest)), 1, 2)"
+    groups = aggregate(profiles, ["group_id", "size", "typicality", "prefix"], variety=variety)
+    entries = groups.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, token)")
+    # One number ranks the groups and names a cell, which keeps this aggregation hashed. Any cells give the same links.
+    standing = f"shiftleft(bigint(typicality), {_GROUP_BITS}) + group_id % {2**_GROUP_BITS}"
+    tokens = aggregate(entries, ["token"], reach="sum(variety)", leader=f"max({standing})").where("reach > 1")
+    shared = store(project(tokens, "token", leader=f"if(reach >= {CROWD}, leader, NULL)"))
+    # A set shares at least 2t / (1 + t) of its tokens with a similar one that is no smaller.
+    above, below = threshold.numerator, threshold.denominator
+    in_lead = f"place * {below + above}L <= size * {below - above}"
+    return store(project(entries, "token", "group_id", "size", "variety", in_lead=in_lead).join(shared, "token"))
 
 
-def _in_cells(rows: DataFrame, crowded: DataFrame) -> DataFrame:
-    return extend(rows.join(crowded, "group_id", "left"), cell="coalesce(cell, group_id)")
+def _cells(entries: DataFrame) -> DataFrame:
+    """Each group's ``cell``, that of the best leader it meets or else its own, and whether it ``shares_lead``."""
+    cell = "coalesce(max(leader), group_id)"
+    return aggregate(entries, ["group_id", "variety"], cell=cell, shares_lead="any(in_lead)")
 
 
 def _sizes_fit(threshold: Fraction) -> str:
@@ -164,61 +181,68 @@ def _sizes_fit(threshold: Fraction) -> str:
 
 
 def _cell_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different cells that pass the size filter and have enough prefix tokens in common.
+    """The pairs of cells that pass the size filter and have enough prefix tokens in common, one in a lead.
 
     Similar sets of sizes x <= y share at least t (x + y) / (1 + t) tokens. Fewer than t y of these lie beyond the
     prefix that ends first, so more than t (x - t y) / (1 + t) are in both prefixes.
     """
-    ranges = aggregate(entries, ["token", "cell"], smallest="min(size)", largest="max(size)")
-    sides = [project(ranges, "token", **{side: "struct(cell, smallest, largest)"}) for side in "ab"]
+    ranges = aggregate(entries, ["token", "cell"], smallest="min(size)", largest="max(size)", in_lead="any(in_lead)")
+    sides = [project(ranges, "token", **{side: "struct(cell, smallest, largest, in_lead)"}) for side in "ab"]
     meetings = sides[0].join(sides[1], "token").where(f"a.cell < b.cell AND {_sizes_fit(threshold)}")
     pairs = aggregate(
         extend(meetings, cell_a="a.cell", cell_b="b.cell"),
         ["cell_a", "cell_b"],
         common="count(*)",
+        in_lead="any(a.in_lead OR b.in_lead)",
         x="min(least(a.smallest, b.smallest))",
         y="max(greatest(a.largest, b.largest))",
     )
     above, below = threshold.numerator, threshold.denominator
     enough = f"common * {below * (above + below)} > {above} * ({below} * x - {above} * y)"
-    return pairs.where(enough).select("cell_a", "cell_b")
+    return pairs.where(f"in_lead AND {enough}").select("cell_a", "cell_b")
 
 
-def _members(profiles: DataFrame, crowded: DataFrame, pairs: DataFrame) -> DataFrame:
+def _members(profiles: DataFrame, cells: DataFrame, pairs: DataFrame) -> DataFrame:
     """One ``doc`` for each distinct set that has to be compared with another, in its own ``cell`` or a paired one."""
-    distinct = aggregate(profiles.where("size > 0"), ["digest", "group_id"], doc="min(doc)", copies="count(*)")
-    members = _in_cells(distinct, crowded)
-    paired = pairs.selectExpr("stack(2, cell_a, cell_b) AS cell")
-    # A cell is named once for each of its members and once for each of its pairs.
-    wanted = aggregate(members.select("cell").unionByName(paired), ["cell"], mentions="count(*)").where("mentions > 1")
-    return spread_join(members, wanted, ["cell"], "left_semi").select("doc", "cell", "copies")
+    paired = pairs.selectExpr("stack(2, cell_a, cell_b) AS cell", "2 AS variety", "true AS shares_lead")
+    wanted = aggregate(union_all([cells, paired]), ["cell"], is_wanted="sum(variety) > 1 AND any(shares_lead)")
+    groups = spread_join(cells, wanted.where("is_wanted"), ["cell"], "left_semi")
+    docs = spread_join(profiles.select("doc", "digest", "group_id"), groups, ["group_id"])
+    return aggregate(docs, ["digest", "cell", "shares_lead"], doc="min(doc)", copies="count(*)").drop("digest")
 
 
 def _with_cores(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add ``anchor``, the digest of the cell's most typical member, and ``in_core``: whether a set is like it."""
-    anchors = aggregate(sets, ["cell"], anchor="max_by(struct(digest, size, tokens), struct(typicality, digest))")
+    """Add ``in_core``: whether a set is like the most typical member of its cell."""
+    anchors = aggregate(sets, ["cell"], anchor="max_by(struct(size, tokens), struct(typicality, digest))")
     above, below = threshold.numerator, threshold.denominator
     similar = f"{above + below}L * size(array_intersect(tokens, anchor.tokens)) >= {above} * (size + anchor.size)"
-    return extend(spread_join(sets, anchors, ["cell"]), anchor="anchor.digest", in_core=similar)
-
-
-def _core_links(sets: DataFrame) -> DataFrame:
-    """The rows that ``spanning_links`` would give for the pairs within each core."""
-    cores = project(sets.where("in_core"), "copies", node="digest", neighbour="anchor")
-    sizes = aggregate(cores, ["neighbour"], documents="sum(copies)")
-    linked = spread_join(cores, sizes, ["neighbour"]).where("documents > copies")
-    return project(linked, "node", "neighbour", n_links="documents - copies")
+    return extend(spread_join(sets, anchors, ["cell"]), in_core=similar).drop("anchor")
+
+
+def _core_links(blocks: DataFrame) -> DataFrame:
+    """What ``spanning_links`` would give for the pairs within each core. A core stays spread over its slices."""
+    cores = blocks.where("block.in_core").select("block.cell", "block.slice", "members.digest", "members.copies")
+    sizes = aggregate(
+        cores,
+        ["cell"],
+        neighbour="min(array_min(digest))",
+        documents="sum(aggregate(copies, 0L, (total, own) -> total + own))",
+        last_slice="max(slice)",
+    )
+    sized = cores.join(extend(sizes, slice="explode(sequence(0, last_slice))"), ["cell", "slice"])
+    linked = sized.selectExpr("neighbour", "documents", "inline(arrays_zip(digest, copies)) AS (node, copies)")
+    return project(linked.where("documents > copies"), "node", "neighbour", n_links="documents - copies")
 
 
 def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Deal each cell into blocks. Keeping cores and sizes apart lets whole pairs of blocks be skipped."""
+    """Deal each cell into blocks. Keeping cores, leads and sizes apart lets whole pairs of blocks be skipped."""
     band_ratio = literal(math.log(1.1 / threshold**2))
-    shelf = ["cell", "in_core", "band"]
+    shelf = ["cell", "in_core", "shares_lead", "band"]
     shelved = extend(sets, band=f"floor(ln(size) / {band_ratio})")
     needed = f"ceil(greatest(count(*) / {BLOCK_MEMBERS}, sum(size) / {BLOCK_TOKENS}))"
     dealt = spread_join(shelved, aggregate(shelved, shelf, slices=needed), shelf)
     return aggregate(
-        extend(dealt, block="struct(cell, in_core, band, pmod(xxhash64(digest), slices) AS slice)"),
+        extend(dealt, block=f"struct({', '.join(shelf)}, pmod(xxhash64(digest), slices) AS slice)"),
         ["block"],
         smallest="min(size)",
         largest="max(size)",
@@ -227,30 +251,36 @@ def _blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _verified_links(blocks: DataFrame, cell_pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``spanning_links`` between the blocks of paired cells, and between those of each cell."""
+def _block_pairs(blocks: DataFrame, cell_pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The blocks ``a`` and ``b``, of paired cells or of one cell, between which a link may still be found."""
     pairs = cell_pairs.unionByName(project(blocks, cell_a="block.cell", cell_b="block.cell").distinct())
+    pairs = pairs.selectExpr("*", "stack(3, true, true, true, false, false, true) AS (lead_a, lead_b)")
     for side in "ab":
-        outline = {f"cell_{side}": "block.cell", side: "struct(block, smallest, largest, n_members)"}
-        pairs = pairs.join(project(blocks, **outline), f"cell_{side}")
+        outline = {f"cell_{side}": "block.cell", f"lead_{side}": "block.shares_lead"}
+        outlines = project(blocks, **outline, **{side: "struct(block, smallest, largest, n_members)"})
+        pairs = pairs.join(outlines, list(outline))
     once = "(a.block < b.block OR a.block = b.block AND a.n_members > 1)"
     is_open = f"cell_a != cell_b OR {once} AND NOT (a.block.in_core AND b.block.in_core)"
-    pairs = project(pairs.where(_sizes_fit(threshold)).where(is_open), a="a.block", b="b.block")
-    # These joins are small going in and large coming out, so adaptive execution must not merge their partitions.
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for side in "ab":
-        contents = project(blocks, **{side: "block", f"in_{side}": "members"})
-        pairs = pairs.repartition(partitions, side).join(contents, side)
+    return project(pairs.where(_sizes_fit(threshold)).where(is_open), a="a.block", b="b.block")
+
+
+def _verified_links(blocks: DataFrame, block_pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``spanning_links`` of each pair. Blocks are dealt by pair, so one with very many goes to many tasks."""
+    wanted = project(block_pairs, pair="struct(a, b)", block="explode(array_distinct(array(a, b)))")
+    copies = spread_join(wanted, blocks.select("block", "members"), ["block"]).select("pair", "members")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in zip(batch["pair"].to_pylist(), batch["members"]))
+        for _, own in groupby(rows, key=lambda row: row[0]):
+            sides = [Block.of(members.values) for _, members in own]
+            yield from spanning_links(sides[0], sides[-1], threshold)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for left, right in zip(*batch.columns):
-                links += spanning_links(Block.of(left.values), Block.of(right.values), threshold)
-            if links:
-                yield pa.record_batch(dict(zip(["node", "neighbour", "n_links"], map(list, zip(*links)))))
-
-    return pairs.select("in_a", "in_b").mapInArrow(verify, "node binary, neighbour binary, n_links bigint")
+        for some in batched(links(batches), _LINKS_PER_BATCH):
+            yield pa.record_batch(dict(zip(["node", "neighbour", "n_links"], map(list, zip(*some)))))
+
+    side_by_side = spread_over_cores(copies, "pair").sortWithinPartitions("pair")
+    return side_by_side.mapInArrow(verify, "node binary, neighbour binary, n_links bigint")
 
 
 def _named_classes(profiles: DataFrame, links: DataFrame, store: Store) -> DataFrame:

@@ -14,7 +14,8 @@ from claimrisk.llm.words import NON_SPACE, ranges, split_words
 HASH_BITS = 55
 
 _LEVELS_PER_DOUBLING = 10
-_COUNTER_PARTS = 32
+# Every task sends its counters in this many parts, so as many reducers can share the adding up.
+_COUNTER_PARTS = 1024
 # The multipliers of the SplitMix64 generator.
 _ODD, _OTHER_ODD = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 

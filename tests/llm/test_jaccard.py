@@ -52,6 +52,22 @@ def test_classes_equal_brute_force_on_crowds_chains_and_odd_texts(spark, monkeyp
     assert [row.doc_id for row in kept] == sorted({label for _, _, label, _, _ in expected})
 
 
+def test_the_pages_of_one_template_are_compared_with_a_bare_one_but_not_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 5)
+    verify, verified = jaccard._verified_links, []
+
+    def counting(blocks, pairs, threshold):
+        verified.append((blocks.count(), pairs.count()))
+        return verify(blocks, pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "_verified_links", counting)
+    template = prose(0, 300)
+    texts = [template, *(f"{template} {prose(seed, 25 + seed % 15)}" for seed in range(1, 200))]
+    assert in_order(jaccard.similarity_classes(documents(spark, texts), 3, 0.9)) == classes_by_hand(texts, 3, 0.9)
+    ((n_blocks, n_pairs),) = verified
+    assert 20 < n_pairs <= n_blocks
+
+
 def test_a_tie_links_and_a_very_long_text_counts_to_its_end(spark):
     words, long_text = prose(1, 102).split(), prose(2, 150_000)
     texts = [
