@@ -2,6 +2,7 @@
 
 import logging
 import re
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -41,8 +42,11 @@ def conform(frame: DataFrame, schema: Schema) -> DataFrame:
     """Turn missing values into null, and give the columns that ``schema`` names their types.
 
     Text that is no number becomes null. Whole numbers are read through double, since exports write 1 as '1.0'.
+
+    Where names repeat or differ only in case, the first column that ``schema`` names keeps its name, or else the first
+    of all. The others get a number, as in ``Provider_2``.
     """
-    columns = {}
+    frame, columns = _with_distinct_names(frame, schema), {}
     for name, found in frame.dtypes:
         value, wanted = null_if_missing(quoted(name), found), schema.get(name, found)
         if found == "string" and wanted != "string":
@@ -51,6 +55,19 @@ def conform(frame: DataFrame, schema: Schema) -> DataFrame:
     return project(frame, **columns)
 
 
+def _with_distinct_names(frame: DataFrame, schema: Schema) -> DataFrame:
+    names, seen = list(frame.columns), set()
+    # A numbered name must not pass for an expected one, such as a code slot.
+    taken = {name.lower() for name in [*names, *schema]}
+    for place, name in sorted(enumerate(names), key=lambda column: column[1] not in schema):
+        if name.lower() in seen:
+            numbered = (f"{name}_{number}" for number in count(2))
+            names[place] = next(new for new in numbered if new.lower() not in taken)
+            taken.add(names[place].lower())
+        seen.add(name.lower())
+    return frame if names == frame.columns else frame.toDF(*names)
+
+
 def complete(frame: DataFrame, schema: Schema, origin: str) -> DataFrame:
     """Put the columns of ``schema`` first, adding absent ones as null with a warning. Other columns follow.
 

@@ -10,6 +10,8 @@ import pytest
 from claimrisk import cli
 from claimrisk.plans.preparation import load_providers
 from claimrisk.sources.csv_files import LINE_BREAKS_SETTING, read_csv
+from claimrisk.sources.tables import read_table, stream_table
+from claimrisk.streaming.sinks import append_to_table
 from tests.helpers import final_plan, rows_of
 
 
@@ -102,3 +104,12 @@ def test_a_wrong_promise_about_line_breaks_is_an_error(spark, settings, tmp_path
         cli.main(["load_providers", f"--path={path}", "--quoted-line-breaks=false"])
     settings({LINE_BREAKS_SETTING: "true"})
     assert rows_of(read_csv(spark, path)) == [("two\nlines", "No")]
+
+
+def test_names_that_repeat_or_differ_only_in_case_are_numbered(spark, tmp_path):
+    path = written(tmp_path / "input", "ID,id,id,code,code,code_3\n1,2,3,a,b,c")
+    schema = {"id": "int", "code_2": "string"}
+    expected = [{"ID_3": "1", "id": 2, "id_2": "3", "code": "a", "code_4": "b", "code_3": "c"}]
+    streamed = append_to_table(stream_table(spark, path, schema), str(tmp_path / "output"))
+    for table in (read_table(spark, path, schema), read_table(spark, path, schema, row_limit=1), streamed):
+        assert [row.asDict() for row in table.collect()] == expected
