@@ -94,9 +94,10 @@ def _settle(spark: SparkSession, folder: str) -> _Swap | None:
 
 
 def _finish(spark: SparkSession, folder: str, swap: _Swap) -> None:
-    """Take the steps that follow ``swap``. Each can be repeated, however far an earlier try got."""
+    """Take the steps of ``swap`` that the journal lacks. Each can be repeated, however far an earlier try got."""
     path, incoming = f"{folder}/{DATA}", f"{folder}/{_INCOMING}/{swap.name}"
-    if swap.step == _WRITTEN:
+    # A reader may have finished the swap meanwhile. The table in place is then the new one, and has to stay.
+    if not filesystem.exists(spark, _entry(folder, swap._replace(step=_CLEARED))):
         if filesystem.exists(spark, path):
             filesystem.move(spark, path, f"{folder}/{REPLACED}/{swap.number - 1:06d}-{uuid.uuid4().hex[:8]}")
         _note(spark, folder, swap._replace(step=_CLEARED))
@@ -108,6 +109,11 @@ def _finish(spark: SparkSession, folder: str, swap: _Swap) -> None:
     _note(spark, folder, swap._replace(step=_DONE))
 
 
+def _entry(folder: str, swap: _Swap) -> str:
+    return f"{folder}/{_JOURNAL}/{swap.name}.{swap.step}"
+
+
 def _note(spark: SparkSession, folder: str, swap: _Swap) -> _Swap:
-    filesystem.create_marker(spark, f"{folder}/{_JOURNAL}/{swap.name}.{swap.step}")
+    if not filesystem.exists(spark, _entry(folder, swap)):
+        filesystem.create_marker(spark, _entry(folder, swap))
     return swap
