@@ -6,13 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.functions.sql import aggregate, extend, project, quoted
+from claimrisk.functions.sql import aggregate, extend, project, quoted, small_table
 from claimrisk.llm import byte_cnn
 from claimrisk.llm.byte_cnn import Network
 from claimrisk.llm.frames import attach, bounded_sample, per_text, staged_steps, text_of
+from claimrisk.sources.versions import committed_versions, current_path, new_version
+
+_LAYERS = "layer string, shape array<bigint>, weights array<double>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,20 @@ class QualityClassifier:
 
     network: Network
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """The classifier that was last saved in ``folder``. It gives the same scores to the last bit."""
+        rows = spark.read.schema(_LAYERS).parquet(current_path(spark, folder)).collect()
+        if {row.layer for row in rows} != set(Network._fields):
+            raise ValueError(f"{folder} holds no saved classifier.")
+        return cls(Network(**{layer: np.array(weights, np.float32).reshape(shape) for layer, shape, weights in rows}))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the layers as a new version in ``folder``, so that later crawls can be held to the same standard."""
+        rows = [(name, list(layer.shape), layer.ravel().tolist()) for name, layer in self.network._asdict().items()]
+        with new_version(spark, folder, "classifier", committed_versions(spark, folder)) as version:
+            small_table(spark, rows, _LAYERS).coalesce(1).write.parquet(version.path)
+
     def score(self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
         """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` on.
 

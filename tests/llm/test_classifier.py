@@ -8,7 +8,7 @@ import pytest
 
 from claimrisk.functions.sql import small_table
 from claimrisk.llm import byte_cnn, jobs
-from claimrisk.llm.classifier import Training, fit_classifier
+from claimrisk.llm.classifier import QualityClassifier, Training, fit_classifier
 from tests.llm.texts import ODD_TEXTS, documents, in_order, prose, with_columns_named
 
 QUICK = Training(rounds=3, steps=25, shard_examples=60)
@@ -88,6 +88,15 @@ def test_the_network_depends_on_no_layout_and_on_no_row_without_a_label(spark, e
     assert all(map(np.array_equal, again.network, model.network))
 
 
+def test_the_classifier_that_was_saved_last_is_loaded_and_scores_alike(spark, examples, model, tmp_path):
+    with pytest.raises(ValueError, match="no saved classifier"):
+        QualityClassifier.load(spark, str(tmp_path))
+    QualityClassifier(random_network()).save(spark, str(tmp_path))
+    model.save(spark, str(tmp_path))
+    loaded = QualityClassifier.load(spark, str(tmp_path))
+    assert in_order(loaded.score(examples[0])) == in_order(model.score(examples[0]))
+
+
 def test_odd_texts_ties_repeated_rows_clashing_columns_and_no_rows(spark, model):
     docs = with_columns_named(documents(spark, ODD_TEXTS * 2), "Score", "label", "id")
     scores = [row.score for row in in_order(model.score(docs))]
