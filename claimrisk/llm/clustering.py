@@ -4,7 +4,7 @@ A round is one pass without a shuffle of vectors. Each task assigns its own by t
 the shared folder with their new bounds, and adds one row of sums per cluster. Only those rows are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
@@ -67,7 +67,7 @@ def cluster_vectors(
         if not len(centres):
             return Clustering(_assignment_columns(points.limit(0)).withColumnRenamed("id", id_column), [], [])
 
-        state = extend(points, cluster="0", runner_up=str(min(1, len(centres) - 1)), upper="double('inf')", lower="0D")
+        state = _unassigned(points, len(centres))
         centroids = spark.sparkContext.broadcast(tuple(shallot.Centroids.at(centres, centres)))
         for _ in range(rounds):
             assigned = store(_one_round(state, centroids))
@@ -82,6 +82,31 @@ def cluster_vectors(
     return Clustering(assignments.withColumnRenamed("id", id_column), centres.tolist(), by_number)
 
 
+def assign_vectors(
+    vectors: DataFrame,
+    centroids: Sequence[Sequence[int]],
+    scale: float = 64,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> DataFrame:
+    """The id, nearest ``cluster`` and squared ``distance`` of further vectors, in one pass without a shuffle.
+
+    ``centroids`` are those of a ``Clustering`` at the same ``scale``, and stay where they are. Ties, odd vectors,
+    repeated rows, other columns and an empty table are treated as in ``cluster_vectors``.
+    """
+    centres = np.array(centroids, np.int64)
+    if centres.ndim != 2 or not centres.size:
+        raise ValueError("There must be a centroid and a dimension.")
+    points = _integer_points(vectors, centres.shape[1], scale, id_column, vector_column)
+    shared = vectors.sparkSession.sparkContext.broadcast(tuple(shallot.Centroids.at(centres, centres)))
+    return _last_assignment(_unassigned(points, len(centres)), shared).withColumnRenamed("id", id_column)
+
+
+def _unassigned(points: DataFrame, n_centroids: int) -> DataFrame:
+    """``points`` with bounds that rule out no centroid."""
+    return extend(points, cluster="0", runner_up=str(min(1, n_centroids - 1)), upper="double('inf')", lower="0D")
+
+
 def _integer_points(vectors: DataFrame, dimensions: int, scale: float, id_column: str, vector_column: str) -> DataFrame:
     rows = project(vectors, id=quoted(id_column), vector=f"cast({quoted(vector_column)} AS array<double>)")
     kept = rows.where(f"size(vector) = {dimensions} AND forall(vector, x -> abs(x) < double('inf'))")

@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 
 from claimrisk.functions.sql import small_table
 from claimrisk.llm import jobs, shallot, statements
-from claimrisk.llm.clustering import cluster_vectors
-from tests.helpers import assert_same_rows
+from claimrisk.llm.clustering import assign_vectors, cluster_vectors
+from tests.helpers import assert_same_rows, final_plan
 from tests.llm.texts import assert_matches_sql, with_columns_named
 
 
@@ -85,6 +85,19 @@ def test_huge_components_are_compared_exactly_and_a_distance_beyond_a_bigint_is_
     assert cluster_vectors(vectors_of(spark, [(1, [1e308])]), rounds=1, dimensions=1).centroids == [[2**63 - 1]]
 
 
+def test_further_vectors_go_to_the_nearest_of_given_centroids_without_a_shuffle(spark):
+    centroids = [[2, 0], [0, 0], [0, 2], [0, 0]]
+    points = [(None, [1, 1]), *enumerate([x, y] for x in range(-1, 4) for y in range(-1, 4))] * 2
+    rows = [(key, [x / 64 for x in point]) for key, point in points] + [(90, None), (91, [0.0]), (92, [0.0, math.nan])]
+    table = with_columns_named(vectors_of(spark, rows), "Cluster", "id", "distance")
+    assigned = assign_vectors(table, centroids)
+    assert_same_rows(assigned.collect(), [(key, *nearest(point, centroids)) for key, point in points])
+    assert "Exchange" not in final_plan(assigned)
+    assert assign_vectors(table.limit(0), centroids).collect() == []
+    with pytest.raises(ValueError, match="must be a centroid"):
+        assign_vectors(table, [])
+
+
 def test_no_rows_and_bad_parameters(spark, tmp_path):
     vectors_of(spark, []).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert jobs.cluster_embeddings(spark, str(tmp_path)).collect() == []
