@@ -3,12 +3,15 @@
 A new table is written aside and then swapped in, which takes two moves. On an object store even one move is a copy,
 file by file. So a journal of empty markers notes each step, and whoever next reads or writes the folder finishes a
 swap that a stop has cut short. Once a table is written completely, it is the current one.
+
+A reader cannot tell a stopped swap from one that is under way, so a job may find any of its steps taken by another.
 """
 
 import logging
 import uuid
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from claimrisk.functions.sql import extend, quoted
@@ -75,10 +78,14 @@ def _replace(spark: SparkSession, writer: DataFrameWriter, folder: str, edition:
             raise FileExistsError(f"{path} was not written by this library; choose another output folder.")
         if edition and last and last.edition.partition("-")[2] == edition:
             return path
-    swap = _Swap(last.number + 1 if last else 1, f"{uuid.uuid4().hex[:8]}-{edition or DATA}", _WRITTEN)
-    writer.save(f"{folder}/{_INCOMING}/{swap.name}")
-    filesystem.create_marker(spark, f"{folder}/{_INCOMING}/{swap.name}/{_OWN_MARKER}")
-    _finish(spark, folder, _note(spark, folder, swap))
+    new_edition = f"{uuid.uuid4().hex[:8]}-{edition or DATA}"
+    incoming = f"{folder}/{_INCOMING}/{new_edition}"
+    writer.save(incoming)
+    for marker in (_OWN_MARKER, f"_{new_edition}"):
+        filesystem.create_marker(spark, f"{incoming}/{marker}")
+    # The write may have taken hours, in which other jobs may have replaced the table.
+    last = _settle(spark, folder)
+    _finish(spark, folder, _note(spark, folder, _Swap(last.number + 1 if last else 1, new_edition, _WRITTEN)))
     log.info("Wrote %s", path)
     return path
 
@@ -95,25 +102,42 @@ def _settle(spark: SparkSession, folder: str) -> _Swap | None:
 
 def _finish(spark: SparkSession, folder: str, swap: _Swap) -> None:
     """Take the steps of ``swap`` that the journal lacks. Each can be repeated, however far an earlier try got."""
-    path, incoming = f"{folder}/{DATA}", f"{folder}/{_INCOMING}/{swap.name}"
+    path, incoming = f"{folder}/{DATA}", f"{folder}/{_INCOMING}/{swap.edition}"
     # A reader may have finished the swap meanwhile. The table in place is then the new one, and has to stay.
     if not filesystem.exists(spark, _entry(folder, swap._replace(step=_CLEARED))):
         if filesystem.exists(spark, path):
-            filesystem.move(spark, path, f"{folder}/{REPLACED}/{swap.number - 1:06d}-{uuid.uuid4().hex[:8]}")
+            aside = f"{folder}/{REPLACED}/{swap.number - 1:06d}-{uuid.uuid4().hex[:8]}"
+            _move_unless_gone(spark, path, aside)
+            # If that happened after the look at the journal, the new table is brought back.
+            if filesystem.exists(spark, f"{aside}/_{swap.edition}"):
+                incoming = aside
         _note(spark, folder, swap._replace(step=_CLEARED))
     if filesystem.exists(spark, path):
         for name in sorted(set(filesystem.list_names(spark, incoming)) - set(filesystem.list_names(spark, path))):
-            filesystem.move(spark, f"{incoming}/{name}", f"{path}/{name}")
+            _move_unless_gone(spark, f"{incoming}/{name}", f"{path}/{name}")
     else:
-        filesystem.move(spark, incoming, path)
+        _move_unless_gone(spark, incoming, path)
+    if not _holds_own_table(spark, folder):
+        raise OSError(f"The table that was written to {incoming} is neither there nor at {path}.")
     _note(spark, folder, swap._replace(step=_DONE))
 
 
+def _move_unless_gone(spark: SparkSession, source: str, target: str) -> None:
+    try:
+        filesystem.move(spark, source, target)
+    except (OSError, Py4JJavaError):
+        if filesystem.exists(spark, source):
+            raise
+
+
 def _entry(folder: str, swap: _Swap) -> str:
     return f"{folder}/{_JOURNAL}/{swap.name}.{swap.step}"
 
 
 def _note(spark: SparkSession, folder: str, swap: _Swap) -> _Swap:
-    if not filesystem.exists(spark, _entry(folder, swap)):
+    try:
         filesystem.create_marker(spark, _entry(folder, swap))
+    except Py4JJavaError:
+        if not filesystem.exists(spark, _entry(folder, swap)):
+            raise
     return swap

@@ -1,5 +1,8 @@
 """A job may open an output folder while another is replacing its table."""
 
+import itertools
+import uuid
+
 import pytest
 
 from claimrisk.sources import filesystem
@@ -22,3 +25,38 @@ def test_the_new_table_stays_if_a_reader_overtakes_the_writer(spark, tmp_path, m
     path = write_parquet(spark.range(5, 7), folder)
     assert read == [[(5,), (6,)]] == [rows_of(spark.read.parquet(path))]
     assert len(filesystem.list_names(spark, f"{folder}/{REPLACED}")) == 1
+
+
+@pytest.mark.parametrize("move_no", [0, 1])
+def test_a_writer_goes_on_if_a_reader_gets_in_just_before_one_of_its_moves(spark, tmp_path, monkeypatch, move_no):
+    folder, move, moves, read = str(tmp_path), filesystem.move, itertools.count(), []
+    write_parquet(spark.range(1), folder)
+
+    def let_a_reader_in_and_move(session, source, target):
+        if next(moves) == move_no:
+            read.append(rows_of(read_table(spark, folder, {})))
+        move(session, source, target)
+
+    monkeypatch.setattr(filesystem, "move", let_a_reader_in_and_move)
+    path = write_parquet(spark.range(5, 7), folder)
+    assert read == [[(5,), (6,)]] == [rows_of(spark.read.parquet(path))]
+    assert len(filesystem.list_names(spark, f"{folder}/{REPLACED}")) == 1
+
+
+def test_the_stopped_swap_of_a_writer_that_another_overtook_is_finished(spark, tmp_path, monkeypatch):
+    folder, create_marker, markers, ids = str(tmp_path), filesystem.create_marker, itertools.count(), itertools.count()
+    # With rising ids, the slow writer's entries would sort before those of the quick one under the same number.
+    monkeypatch.setattr(uuid, "uuid4", lambda: uuid.UUID(int=next(ids) << 96))
+    overtaken = []
+
+    def be_overtaken_and_stop(session, path):
+        if next(markers) == 0:
+            overtaken.append(write_parquet(spark.range(1), folder))
+        if overtaken and path.endswith("cleared"):
+            raise OSError("stopped")
+        create_marker(session, path)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(filesystem, "create_marker", be_overtaken_and_stop)
+        write_parquet(spark.range(5, 7), folder)
+    assert rows_of(read_table(spark, folder, {})) == [(5,), (6,)]
