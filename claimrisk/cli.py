@@ -22,6 +22,7 @@ from claimrisk.plans import (
     preparation,
     quality,
     scoring,
+    screening,
     streams,
     training,
     updates,
@@ -32,6 +33,7 @@ from claimrisk.sources.outputs import write_csv, write_parquet
 
 # In the order in which a project uses them, which is the order of the help text.
 _JOB_MODULES = (
+    screening,
     preparation,
     quality,
     feature_tables,

@@ -19,7 +19,7 @@ from claimrisk.functions import csv_text
 from claimrisk.functions.sql import extend, literal, literals, project
 from claimrisk.session import side_session
 from claimrisk.sources import filesystem
-from claimrisk.sources.workspace import stage_first_rows
+from claimrisk.sources.workspace import stage, stage_first_rows
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,15 @@ _DIALECT = {
 }
 # If opening a file is said to cost as much as a whole task, no file is split and none shares its task.
 _TASK_PER_FILE = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "64t")
+# A record that fits the schema comes without its text. One field too many is a common fault, while this many are not.
+_SPARES_FOR_TEXT = 101
+
+
+class Screened(NamedTuple):
+    """The ``sound`` records of some files, and the ``file``, ``fault`` and ``text`` of each ``malformed`` one."""
+
+    sound: DataFrame
+    malformed: DataFrame
 
 
 class _Layout(NamedTuple):
@@ -63,10 +72,7 @@ def read_csv(
     be mixed with other line ends. If neither the caller nor ``LINE_BREAKS_SETTING`` says which, a text search finds
     out. With ``row_limit`` there is no search, and reading stops after that many records.
     """
-    multi_line = _stated_line_breaks(spark) if quoted_line_breaks is None else quoted_line_breaks
-    if multi_line is None:
-        multi_line = row_limit is not None or _has_quoted_line_breaks(spark, path)
-    layout = _layout(spark, path, multi_line)
+    layout = _layout(spark, path, _is_multi_line(spark, path, quoted_line_breaks, may_search=row_limit is None))
     if not layout.names:
         return spark.range(0).select()
     records, files = _checked_records(spark.read, path, layout), None
@@ -77,6 +83,21 @@ def read_csv(
     return _named(records, layout.names)
 
 
+def screen_csv(spark: SparkSession, path: str, quoted_line_breaks: bool | None = None) -> Screened:
+    """``read_csv`` that sets malformed records aside instead of failing. The files are parsed once, without a shuffle.
+
+    A quote that is not closed takes the lines up to the next quote with it, and they become one malformed record. Deny
+    ``quoted_line_breaks`` where the sender uses none: such a quote then spoils only its own line.
+    """
+    layout = _layout(spark, path, _is_multi_line(spark, path, quoted_line_breaks))
+    if not layout.names:
+        raise ValueError(f"No file at {path} has a header.")
+    _require_header(spark, path, layout)
+    records = stage(_checked_records(spark.read, path, layout, keep_malformed=True))
+    sound = records.where("fault IS NULL").drop("fault", "text")
+    return Screened(_named(sound, layout.names), records.where("fault IS NOT NULL").select("file", "fault", "text"))
+
+
 def stream_csv(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
     """``read_csv`` as a stream. Later files may have quoted line breaks, unless ``LINE_BREAKS_SETTING`` denies it."""
     layout = _layout(spark, path, multi_line=_stated_line_breaks(spark) is not False)
@@ -86,6 +107,11 @@ def stream_csv(spark: SparkSession, reader: DataStreamReader, path: str) -> Data
     return _named(_checked_records(reader, path, layout), layout.names)
 
 
+def _is_multi_line(spark: SparkSession, path: str, quoted_line_breaks: bool | None, may_search: bool = True) -> bool:
+    stated = _stated_line_breaks(spark) if quoted_line_breaks is None else quoted_line_breaks
+    return (not may_search or _has_quoted_line_breaks(spark, path)) if stated is None else stated
+
+
 def _stated_line_breaks(spark: SparkSession) -> bool | None:
     stated = spark.conf.get(LINE_BREAKS_SETTING, None)
     if stated is not None and stated.lower() not in ("true", "false"):
@@ -163,10 +189,17 @@ def _require_header(spark: SparkSession, path: str, layout: _Layout, files: Sequ
         raise ValueError(error.getMessageParameters().get("errorMessage", str(error))) from None
 
 
-def _checked_records(reader: DataFrameReader | DataStreamReader, path: str, layout: _Layout) -> DataFrame:
-    """The ``file`` of each record, and its fields by their places as ``_0``, ``_1`` and so on."""
+def _checked_records(
+    reader: DataFrameReader | DataStreamReader, path: str, layout: _Layout, keep_malformed: bool = False
+) -> DataFrame:
+    """The ``file`` of each record, and its fields by their places as ``_0``, ``_1`` and so on.
+
+    A malformed record is an error. With ``keep_malformed`` it has a ``fault`` and its ``text`` instead. That is exact,
+    except that a record with just ``_SPARES_FOR_TEXT`` fields too many is given without them.
+    """
     fields = [f"_{place}" for place in range(len(layout.names))]
-    schema = ", ".join(f"{name} string" for name in [*fields, "spare"])
+    spares = [f"spare_{number}" for number in range(_SPARES_FOR_TEXT if keep_malformed else 1)]
+    schema = ", ".join(f"{name} string" for name in fields + spares)
     fault = f"""CASE WHEN NOT {csv_text.is_well_quoted("record")} THEN if(
             {csv_text.ends_within_quotes("record")},
             'an unclosed quote',
@@ -174,16 +207,22 @@ def _checked_records(reader: DataFrameReader | DataStreamReader, path: str, layo
         WHEN record IS NULL OR {csv_text.has_more_fields("record", str(len(fields)))} THEN 'too many fields' END"""
     complaint = f"'Malformed CSV: ' || file || ' has ' || {fault} || ' in: ' || left(coalesce(record, _0, ''), 80)"
     is_data = f"{_is_filled('record')} AND NOT {_spells(layout.names, 'record')}"
+    on_fault = "true" if keep_malformed else f"raise_error({complaint})"
     # The optimizer moves nothing past a condition on the input file, so no later filter can hide a malformed record.
-    check = f"if({fault} IS NULL, {is_data} AND input_file_block_start() >= 0, raise_error({complaint}))"
-    records = _scan(reader, path, schema, layout.options | {"header": True}).where(check)
+    check = f"if({fault} IS NULL, {is_data} AND input_file_block_start() >= 0, {on_fault})"
+    records, carried = _scan(reader, path, schema, layout.options | {"header": True}).where(check), ["file"]
+
+    if keep_malformed:
+        text = f"coalesce(record, array_join(array({', '.join(fields)}), ',', ''))"
+        records = extend(extend(records, fault=fault), text=f"if(fault IS NULL, NULL, {text})")
+        carried += "fault", "text"
 
     if layout.options.get("lineSep") == "\n":
         # The CR of a CRLF stays on the last field. Where a quoted field ends in CR, the record is parsed once more.
         again = rf"""if(contains(record, '\r"'), from_csv(record, '{schema}', map('escape', '"')), NULL)"""
         values = {name: rf"if(again IS NULL, trim(TRAILING '\r' FROM {name}), again.{name})" for name in fields}
-        records = project(extend(records, again=again), "file", **values)
-    return records.select("file", *fields)
+        records = project(extend(records, again=again), *carried, **values)
+    return records.select(*carried, *fields)
 
 
 def _named(records: DataFrame, names: Sequence[str]) -> DataFrame:
