@@ -51,6 +51,31 @@ def explain_trees(rows: DataFrame, model: TreeEnsemble | Forest) -> DataFrame:
     )
 
 
+def interaction_terms(model: TreeEnsemble | Forest) -> list[tuple[int, int]]:
+    """What the ``interactions`` stand for: each feature with itself, then every two that meet on a path of a tree."""
+    pairs = set().union(*map(tree_paths.feature_pairs, _trees(model)))
+    return [(feature, feature) for feature in range(len(model.features))] + sorted(pairs)
+
+
+def explain_interactions(rows: DataFrame, model: TreeEnsemble | Forest) -> DataFrame:
+    """``explain_trees`` with the array ``interactions`` instead: what each feature does alone, and each pair together.
+
+    A pair has its exact Shapley interaction index, and a feature its contribution less half of each of its pairs. So
+    the array still sums to the score less the ``base_value``. Trees may have any depth.
+    """
+    trees, places = _trees(model), {term: place for place, term in enumerate(interaction_terms(model))}
+
+    def interactions(values: np.ndarray) -> np.ndarray:
+        result = np.zeros((len(places), values.shape[1]))
+        for tree in trees:
+            tree_paths.add_interactions(tree, values, result, places)
+        return result
+
+    return with_model_inputs(rows, model).withColumns(
+        {"base_value": F.lit(base_value(model)), "interactions": numbers_per_row(interactions, model.features)}
+    )
+
+
 def draw_background(rows: DataFrame, features: Sequence[str], size: int = 100, seed: int = SEED) -> np.ndarray:
     """A repeatable random sample of ``size`` providers, as a features-by-rows matrix."""
     drawn = rows.orderBy(F.xxhash64(F.lit(seed), "Provider"), "Provider").limit(size).selectExpr(doubles(features))

@@ -9,9 +9,12 @@ Gauss-Legendre points, half as many, give the integral exactly.
 Going down a branch replaces one factor of the product. Coming back up, the branch has the sum over all leaves beneath
 it, and credits its feature with the effect of the new factor less that of the one it replaced. So a feature that a path
 tests again and again ends up with the effect of its last factor alone (Yu, Xu, Bifet and Read, 2022).
+
+The interaction of two features is the same integral over the product of their effects (Grabisch and Roubens, 1999). A
+branch adds to that product its own gain times the effect that the other feature has had so far.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +29,8 @@ class _Branch(NamedTuple):
     """The way from a ``split`` to one ``child``, at a ``depth`` from 0.
 
     ``earlier`` is the depth of the last branch above it on the same feature. ``share`` and ``earlier_share`` are what
-    all splits on the feature let by, down to this branch and to that one. ``features`` counts those of the path.
+    all splits on the feature let by, down to this branch and to that one. ``others`` has the depth of the last branch
+    on each other feature of the path.
     """
 
     split: Node
@@ -36,7 +40,27 @@ class _Branch(NamedTuple):
     earlier: int | None
     share: float
     earlier_share: float
-    features: int
+    others: dict[int, int]
+
+
+class _Tables(NamedTuple):
+    """By branch, point and case: its factor over the one that it replaces, its feature's effect, and the gain in that.
+
+    In case 0 an earlier split on the feature has stopped the row, in case 1 this one does, and in case 2 it passes. The
+    ``gains`` include the weights of the points.
+    """
+
+    ratios: np.ndarray
+    effects: np.ndarray
+    gains: np.ndarray
+
+
+class _Step(NamedTuple):
+    """A branch of the current path by its ``number``: each row's case, and its chance at each point of getting by."""
+
+    number: int
+    cases: np.ndarray
+    chances: np.ndarray
 
 
 def _left_weight(split: Node) -> float:
@@ -64,17 +88,14 @@ def _branches(tree: Node) -> Iterator[_Branch]:
         child, weight = (split.left, _left_weight(split)) if is_left else (split.right, 1 - _left_weight(split))
         share = earlier_share * weight
         path = above | {split.feature: (depth, share)}
-        yield _Branch(split, child, is_left, depth, earlier, share, earlier_share, len(path))
+        others = {feature: last for feature, (last, _) in above.items() if feature != split.feature}
+        yield _Branch(split, child, is_left, depth, earlier, share, earlier_share, others)
         if not child.is_leaf:
             waiting += [(child, is_left, depth + 1, path) for is_left in (False, True)]
 
 
-def _tables(branches: list[_Branch]) -> tuple[np.ndarray, np.ndarray]:
-    """By branch, point and case: the new factor over the one that it replaces, and the gain in the feature's effect.
-
-    In case 0 an earlier split on the feature has stopped the row, in case 1 this one does, and in case 2 it passes.
-    """
-    points, weights = np.polynomial.legendre.leggauss((max(branch.features for branch in branches) + 1) // 2)
+def _tables(branches: list[_Branch]) -> _Tables:
+    points, weights = np.polynomial.legendre.leggauss(max(len(branch.others) for branch in branches) // 2 + 1)
     known, weights = (points + 1) / 2, weights / 2
     new, old = np.array([(branch.share, branch.earlier_share) for branch in branches]).T[:, :, None]
     passes_new, passes_old = new + (1 - new) * known, old + (1 - old) * known
@@ -82,46 +103,89 @@ def _tables(branches: list[_Branch]) -> tuple[np.ndarray, np.ndarray]:
     ratios = np.stack([step, new * (1 - known) / passes_old, passes_new / passes_old], axis=2)
 
     # An effect is (b - s) / (s + (b - s) t). For a stopped row s cancels, so a further split gains nothing.
-    old_effect = (1 - old) / passes_old
-    gains = np.stack([np.zeros_like(step), -1 / (1 - known) - old_effect, (1 - new) / passes_new - old_effect], axis=2)
-    return ratios, gains * weights[:, None]
+    stopped = np.broadcast_to(-1 / (1 - known), step.shape)
+    effects = np.stack([stopped, stopped, (1 - new) / passes_new], axis=2)
+    gains = effects - ((1 - old) / passes_old)[:, :, None]
+    gains[:, :, 0] = 0
+    return _Tables(ratios, effects, gains * weights[:, None])
+
+
+def feature_pairs(tree: Node) -> set[tuple[int, int]]:
+    """The features that meet on a path, the smaller one first. No others can interact."""
+    return {_pair(branch.split.feature, other) for branch in _branches(tree) for other in branch.others}
+
+
+def _pair(feature: int, other: int) -> tuple[int, int]:
+    return min(feature, other), max(feature, other)
 
 
 def add_contributions(tree: Node, values: np.ndarray, result: np.ndarray) -> None:
     """Add a tree's Shapley values for a features-by-rows matrix to ``result``, of the same shape. NaN goes right."""
-    if branches := list(_branches(tree)):
-        ratios, gains = _tables(branches)
-        levels = max(branch.depth for branch in branches) + 1
-        chunk_rows = max(_NUMBERS_PER_CHUNK // (levels * ratios.shape[1]), 64)
-        for first in range(0, values.shape[1], chunk_rows):
-            rows = slice(first, first + chunk_rows)
-            _walk(branches, ratios, gains, values[:, rows], result[:, rows])
-
-
-def _walk(
-    branches: list[_Branch], ratios: np.ndarray, gains: np.ndarray, values: np.ndarray, result: np.ndarray
-) -> None:
-    # For each branch of the current path: its number, each row's case, and the chance of getting past it at each point.
-    path: list[tuple[int, np.ndarray, np.ndarray]] = []
+    for rows, feature, credits, _ in _credits(tree, values):
+        result[feature, rows] += _integral(credits)
+
+
+def add_interactions(tree: Node, values: np.ndarray, result: np.ndarray, places: Mapping[tuple[int, int], int]) -> None:
+    """Like ``add_contributions``, but what two features do together goes to the place of their pair in ``result``.
+
+    Each of the two gives up half of it, and so is left with what it does alone.
+    """
+    for rows, feature, credits, other_effects in _credits(tree, values):
+        result[feature, rows] += _integral(credits)
+        for other, effects in other_effects:
+            together = _integral(credits * effects)
+            result[places[_pair(feature, other)], rows] += together
+            result[feature, rows] -= together / 2
+            result[other, rows] -= together / 2
+
+
+def _integral(by_point: np.ndarray) -> np.ndarray:
+    # Adding point by point keeps a row's result the same to the last bit, whatever else is in its batch.
+    return sum(by_point[1:], by_point[0])
+
+
+def _credits(tree: Node, values: np.ndarray) -> Iterator[tuple[slice, int, np.ndarray, Iterator]]:
+    """For each chunk of rows and each branch: its feature, that one's credit at each point, and the path's others.
+
+    Those come as pairs of a feature and its effects, which are worked out only if they are asked for at once.
+    """
+    if not (branches := list(_branches(tree))):
+        return
+    tables = _tables(branches)
+
+    def other_effects(branch: _Branch, path: list[_Step]) -> Iterator[tuple[int, np.ndarray]]:
+        for other, depth in branch.others.items():
+            yield other, tables.effects[path[depth].number].take(path[depth].cases, axis=1, mode="clip")
+
+    levels = max(branch.depth for branch in branches) + 1
+    chunk_rows = max(_NUMBERS_PER_CHUNK // (levels * tables.ratios.shape[1]), 64)
+    for first in range(0, values.shape[1], chunk_rows):
+        rows = slice(first, first + chunk_rows)
+        for path, beneath in _walk(branches, tables.ratios, values[:, rows]):
+            number, cases, _ = path[-1]
+            credits = tables.gains[number].take(cases, axis=1, mode="clip")
+            credits *= beneath
+            yield rows, branches[number].split.feature, credits, other_effects(branches[number], path)
+
+
+def _walk(branches: list[_Branch], ratios: np.ndarray, values: np.ndarray) -> Iterator[tuple[list[_Step], np.ndarray]]:
+    """The path to each branch as the walk comes back up it, and the sum of value times chance of the leaves beneath."""
+    path: list[_Step] = []
     left_sums: list[np.ndarray] = []
     for number, branch in enumerate(branches):
         passes = (values[branch.split.feature] <= branch.split.threshold) == branch.is_left
-        cases = passes + 1 if branch.earlier is None else (passes + 1) * (path[branch.earlier][1] == 2)
+        cases = passes + 1 if branch.earlier is None else (passes + 1) * (path[branch.earlier].cases == 2)
         chances = ratios[number].take(cases, axis=1, mode="clip")
         if path:
-            chances *= path[-1][2]
-        path.append((number, cases, chances))
+            chances *= path[-1].chances
+        path.append(_Step(number, cases, chances))
         if not branch.child.is_leaf:
             continue
 
         beneath = chances * branch.child.value
         while path:
-            done, cases, _ = path.pop()
-            effects = gains[done].take(cases, axis=1, mode="clip")
-            effects *= beneath
-            # Adding point by point keeps a row's result the same to the last bit, whatever else is in its batch.
-            result[branches[done].split.feature] += sum(effects[1:], effects[0])
-            if branches[done].is_left:
+            yield path, beneath
+            if branches[path.pop().number].is_left:
                 left_sums.append(beneath)
                 break
             beneath += left_sums.pop()

@@ -73,3 +73,25 @@ def summary(explained: DataFrame, features: Sequence[str], count: int) -> DataFr
     """Every provider's value and contribution for the ``count`` most important features. Reads its input twice."""
     kept = long_form(explained, features).join(F.broadcast(importance(explained, features, count)), "feature")
     return project(kept, "Provider", "feature", "importance_rank", "feature_value", "contribution")
+
+
+def by_pair(explained: DataFrame, terms: Sequence[tuple[str, str]], kept: Sequence[str]) -> DataFrame:
+    """One row for each of a provider's ``interactions``, with the ``feature`` and ``other_feature`` of its term."""
+    rows = explained.selectExpr(*kept, "posexplode(interactions) AS (term, contribution)")
+    return project(rows, *kept, **_term_names(terms), contribution="contribution")
+
+
+def pair_importance(explained: DataFrame, terms: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per term of the ``interactions``: its mean size, and its mean among the frauds and the others by ``label``."""
+    means = {
+        "mean_abs_contribution": "avg(abs(contribution))",
+        "mean_for_frauds": "avg(contribution) FILTER (WHERE label = 1)",
+        "mean_for_others": "avg(contribution) FILTER (WHERE label = 0)",
+    }
+    rows = explained.selectExpr("label", "posexplode(interactions) AS (term, contribution)")
+    return extend(aggregate(rows, ["term"], **means), **_term_names(terms)).select("feature", "other_feature", *means)
+
+
+def _term_names(terms: Sequence[tuple[str, str]]) -> dict[str, str]:
+    sides = zip(("feature", "other_feature"), zip(*terms))
+    return {column: f"array({literals(names)})[term]" for column, names in sides}

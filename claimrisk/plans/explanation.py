@@ -59,6 +59,42 @@ def shap_importance(
     return explanations.importance(explained, model.features, count)
 
 
+def feature_interactions(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Which features move the scores of the labelled providers alone and which in pairs, the strongest first.
+
+    A row whose ``other_feature`` is its ``feature`` is for that one alone. Pairs that share no path have no row.
+    """
+    table, model = labelled_with_model(spark, data_dir, table_path, model_dir)
+    explained = shapley.explain_interactions(spread_over_cores(table, "Provider"), model)
+    terms = explanations.pair_importance(explained, _named_terms(model))
+    return terms.orderBy(terms.mean_abs_contribution.desc(), "feature", "other_feature")
+
+
+def pair_contributions(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str | None = None,
+    model_dir: str | None = None,
+    provider: str | None = None,
+) -> DataFrame:
+    """Split the score of each flagged unlabelled provider, or of one ``provider``, among features and pairs of them.
+
+    This shows when it is the combination that raises a flag, such as long stays with high payments. The rows are those
+    of ``feature_interactions``, and with the ``base_value`` they sum to the margin, or to a forest's probability.
+    """
+    table, model = unlabelled_with_model(spark, data_dir, table_path, model_dir)
+    chosen = table.where(table.Provider == provider) if provider else score(table, model).where("prediction = 1")
+    explained = shapley.explain_interactions(spread_over_cores(chosen, "Provider"), model)
+    rows = explanations.by_pair(explained, _named_terms(model), ["Provider", "base_value"])
+    return rows.select("Provider", "feature", "other_feature", "contribution", "base_value")
+
+
+def _named_terms(model: TreeEnsemble | Forest) -> list[tuple[str, str]]:
+    return [(model.features[first], model.features[second]) for first, second in shapley.interaction_terms(model)]
+
+
 def permutation_importance(
     spark: SparkSession, data_dir: str, table_path: str | None = None, model_dir: str | None = None, shuffles: int = 5
 ) -> DataFrame:
