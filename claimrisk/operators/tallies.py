@@ -107,6 +107,15 @@ def of_people(beneficiaries: DataFrame) -> Tallies:
     return people
 
 
+def with_patients(visits: DataFrame, people: DataFrame) -> DataFrame:
+    """Each of ``visits`` with every row that ``people`` has for its ``BeneID``, or with nulls if there is none.
+
+    ``people`` is never broadcast. Spark would judge it by a few columns of a compressed file, so that millions of rows
+    pass for a few megabytes and are all gathered in one process.
+    """
+    return spread_join(visits, people.hint("merge"), ["BeneID"], "left")
+
+
 def of_claims(
     prepared: DataFrame,
     ids: DataFrame,
@@ -125,10 +134,10 @@ def of_claims(
         if source == IDS:
             tallied[source] = addends(ids, own, keys)
         elif source == PATIENTS:
-            met = spread_join(project(visits, *keys, "BeneID"), people[PATIENTS], ["BeneID"], "left")
+            met = with_patients(project(visits, *keys, "BeneID"), people[PATIENTS])
             tallied[source] = extend(met, patients_sum="coalesce(patients_sum, int(BeneID IS NOT NULL))").drop("BeneID")
             # An inner join would filter the visits, which could then not share a shuffle with those above.
-            met = spread_join(project(visits, *keys, "BeneID"), people[VOTES], ["BeneID"], "left")
+            met = with_patients(project(visits, *keys, "BeneID"), people[VOTES])
             cast.append(met.drop("BeneID"))
         else:
             rows = prepared.where(f"claim_type = '{source}' AND Provider IS NOT NULL")

@@ -7,7 +7,8 @@ from claimrisk.operators.features import provider_features
 from claimrisk.operators.joins import hot_keys
 from claimrisk.operators.prepare import recode_beneficiaries
 from claimrisk.schemas import BENEFICIARY_FEATURES, BENEFICIARY_SCHEMA, INPATIENT_FEATURES, INPATIENT_SCHEMA, PATIENTS
-from tests.helpers import frame_of
+from claimrisk.sources.workspace import stage
+from tests.helpers import final_plan, frame_of
 
 
 def test_votes_grow_with_the_values_of_each_mode_and_not_with_their_combinations(spark):
@@ -37,3 +38,13 @@ def test_a_hot_beneficiary_enters_the_join_as_one_row_and_weighs_as_all(spark):
     (row,) = provider_features(claims, BENEFICIARY_FEATURES, recoded).collect()
     assert (row.Total_Beneficiaries, row.Avg_PartA_Months) == (1003, 4)
     assert row.Avg_IP_Deductible == pytest.approx((499_500 + 14) / 1002)
+
+
+def test_beneficiaries_are_not_broadcast_however_small_their_file_is(spark):
+    people = [{"BeneID": f"B{n}", "NoOfMonths_PartACov": 12 if n else 3} for n in range(50)]
+    recoded = recode_beneficiaries(stage(frame_of(spark, BENEFICIARY_SCHEMA, people)))
+    visits = [{"claim_type": "inpatient", "Provider": "P", "BeneID": f"B{n}"} for n in range(3)]
+    claims = frame_of(spark, {"claim_type": "string"} | INPATIENT_SCHEMA, visits)
+    table = provider_features(claims, BENEFICIARY_FEATURES, recoded)
+    assert "Broadcast" not in final_plan(table)
+    assert [(row.Total_Beneficiaries, row.Avg_PartA_Months) for row in table.collect()] == [(3, 12)]
