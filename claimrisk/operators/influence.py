@@ -6,63 +6,186 @@ from pyspark.sql import DataFrame
 
 from claimrisk.functions.sql import aggregate, extend, project, union_all
 from claimrisk.operators import tallies
-from claimrisk.operators.joins import spread_join
+from claimrisk.operators.joins import KEY_HASH, lookup, spread_join, with_key_hash
 from claimrisk.operators.ordering import sums_of_others
-from claimrisk.operators.prepare import prepare_claims
-from claimrisk.operators.tallies import BY_PROVIDER, VOTES, Tallies
-from claimrisk.schemas import CLAIM_SCHEMAS, FEATURES, Feature, Statistic
+from claimrisk.operators.prepare import CLAIM_MEASURES, prepare_claims
+from claimrisk.operators.tallies import BY_PROVIDER
+from claimrisk.schemas import (
+    BENEFICIARY_FEATURES,
+    CLAIM_SCHEMAS,
+    COVER_MONTHS,
+    FEATURES,
+    INPATIENT,
+    OUTPATIENT,
+    PATIENTS,
+    Feature,
+    Statistic,
+    by_source,
+)
 from claimrisk.sources.workspace import stage
 
 CLAIM_KEY = ("Provider", "claim_type", "ClaimID")
 
-_TALLIED = (*FEATURES, *(Feature(f"{kind}_records", kind, Statistic.TOTAL, "records") for kind in CLAIM_SCHEMAS))
+_TOTALS, _MEANS, _MODES = (
+    [feature for feature in FEATURES if feature.statistic is statistic]
+    for statistic in (Statistic.TOTAL, Statistic.MEAN, Statistic.MODE)
+)
+_VOTED = tuple(dict.fromkeys(mode.measure for mode in _MODES))
 
 
-def features_without_each_claim(claims: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+def features_without_each_claim(
+    claims: DataFrame, beneficiaries: DataFrame, providers: DataFrame | None = None
+) -> DataFrame:
     """Per ``CLAIM_KEY`` of raw claims: its ``row_count``, and its provider's zero-filled features without it.
 
+    With ``providers``, which is read twice, only their claims are returned, each with the columns of its provider.
+
     Rows without a claim id always stay in the features. A patient goes with a claim only if no other row names them.
     Counts are subtracted from the provider's. Amounts are not, as that would round: those of the other claims are
     added.
     """
-    prepared = stage(extend(prepare_claims(claims), records="1"))
-    seen = extend(tallies.sightings(prepared, FEATURES, CLAIM_KEY), claim="struct(claim_type, ClaimID)")
-    # An id that several claims have belongs to none of them.
-    seen = aggregate(seen, ["Provider", "measure", "id"], claim="if(min(claim) = max(claim), min(claim), NULL)")
-    owned = stage(seen.select("Provider", "claim.*", "measure", "id"))
-    tallied = tallies.of_further_claims(prepared, owned, tallies.of_people(beneficiaries), _TALLIED, CLAIM_KEY)
-
-    means = [feature for feature in FEATURES if feature.statistic is Statistic.MEAN]
-    amounts = {f"others_{mean.name}": f"own_{mean.source}.{mean.measure}_sum" for mean in means}
-    own = sums_of_others(stage(_summary(tallied, CLAIM_KEY, "own")), BY_PROVIDER, CLAIM_KEY[1:], **amounts)
+    prepared = prepare_claims(claims).where("Provider IS NOT NULL")
+    if providers is not None:
+        prepared = lookup(prepared, aggregate(providers, BY_PROVIDER), BY_PROVIDER)
+    parts = _parts(stage(prepared), beneficiaries)
+    own = stage(_by_claim(parts))
+    standings = stage(_standings(parts))
+
+    totals = {f"whole_{total.name}": f"sum({_own(total, 'sum')})" for total in _TOTALS}
+    counts = {f"whole_{mean.name}": f"sum({_own(mean, 'count')})" for mean in _MEANS}
+    whole = aggregate(own, BY_PROVIDER, **totals, **counts).join(_leaders(standings).hint("merge"), "Provider", "left")
+    if providers is not None:
+        whole = whole.join(providers.hint("merge"), "Provider")
+
+    amounts = {f"others_{mean.name}": _own(mean, "sum") for mean in _MEANS}
+    beside = sums_of_others(_with_recounts(own, parts, standings), BY_PROVIDER, CLAIM_KEY[1:], whole, **amounts)
     return project(
-        spread_join(own.where("ClaimID IS NOT NULL"), _summary(tallied, BY_PROVIDER, "whole"), BY_PROVIDER),
-        *CLAIM_KEY,
-        row_count=f"coalesce({', '.join(f'own_{kind}.records_sum' for kind in CLAIM_SCHEMAS)})",
+        beside.where("ClaimID IS NOT NULL"),
+        *(BY_PROVIDER if providers is None else providers.columns),
+        *CLAIM_KEY[1:],
+        row_count="records_sum",
         **{feature.name: f"coalesce({_remainder(feature)}, 0)" for feature in FEATURES},
     )
 
 
-def _summary(tallied: Tallies, keys: Sequence[str], prefix: str) -> DataFrame:
-    """One row per key, with each table of tallies in a struct that is named after the prefix and the table."""
-    parts = {
-        f"{prefix}_{name}": (tallies.histograms if name == VOTES else tallies.add_up)(table, keys)
-        for name, table in tallied.items()
-    }
-    packed = [project(part, *keys, **{name: f"struct(* EXCEPT ({', '.join(keys)}))"}) for name, part in parts.items()]
-    return aggregate(union_all(packed), keys, **{name: f"any_value({name}, true)" for name in parts})
+def _parts(prepared: DataFrame, beneficiaries: DataFrame) -> DataFrame:
+    """All that adds to a provider's features, under the ``CLAIM_KEY`` that it would go with, or a null ``ClaimID``.
+
+    A part that has a ``source`` also votes ``weight`` times in the modes of that source.
+    """
+    paid = [mean for mean in _MEANS if mean.source in CLAIM_SCHEMAS]
+    rows = tallies.addends(prepared, paid, [*CLAIM_KEY, *CLAIM_MEASURES])
+    visits = stage(_visits(prepared))
+    seen_as = [
+        project(
+            visits.where(f"as_{kind}"),
+            *BY_PROVIDER,
+            claim_type=f"'{kind}'",
+            ClaimID=kind,
+            **{f"{kind}_patients_sum": "1"},
+        )
+        for kind in CLAIM_SCHEMAS
+    ]
+    owners = project(
+        visits,
+        "Provider",
+        "BeneID",
+        claim_type=f"if(as_{INPATIENT}, '{INPATIENT}', '{OUTPATIENT}')",
+        ClaimID=f"if(as_{INPATIENT} AND as_{OUTPATIENT}, NULL, coalesce({INPATIENT}, {OUTPATIENT}))",
+    )
+    by_cover = ["BeneID", *COVER_MONTHS]
+    people = tallies.addends(extend(beneficiaries, patients="1"), BENEFICIARY_FEATURES, by_cover)
+    met = tallies.with_patients(owners, tallies.add_up(people, by_cover)).drop("BeneID").fillna(1, ["patients_sum"])
+    patients = extend(stage(met), source=f"'{PATIENTS}'", weight="patients_sum")
+    return union_all([extend(rows, records_sum="1", source="claim_type", weight="1"), *seen_as, patients])
 
 
-def _remainder(feature: Feature) -> str:
-    def left(counter: str) -> str:
-        whole, own = (f"{prefix}_{feature.source}.{feature.measure}_{counter}" for prefix in ("whole", "own"))
-        return f"({whole} - coalesce({own}, 0))"
+def _visits(prepared: DataFrame) -> DataFrame:
+    """Per provider, patient and claim type: whether they met ``as_`` that type, and the claim if there is just one."""
+    keys, columns = ["Provider", "BeneID"], {}
+    for kind in CLAIM_SCHEMAS:
+        claim, rows = f"if(claim_type = '{kind}', ClaimID, NULL)", f"count_if(claim_type = '{kind}')"
+        columns[f"as_{kind}"] = f"{rows} > 0"
+        columns[kind] = f"if(count({claim}) = {rows} AND min({claim}) = max({claim}), min({claim}), NULL)"
+    named = with_key_hash(prepared.where("BeneID IS NOT NULL"), keys)
+    return aggregate(named, [KEY_HASH, *keys], **columns).drop(KEY_HASH)
+
+
+def _by_claim(parts: DataFrame) -> DataFrame:
+    """The sums of each claim's parts, and per voted measure the number of its ``_votes`` and their lowest ``_value``.
+
+    A claim is ``divided`` if it votes for several values of one measure.
+    """
+    columns = {name: f"sum({name})" for name in parts.drop(*_VOTED).columns if name.endswith(("_sum", "_count"))}
+    for measure in _VOTED:
+        columns[f"{measure}_value"] = f"min({measure})"
+        columns[f"{measure}_votes"] = f"sum(if({measure} IS NULL, NULL, weight))"
+    return aggregate(
+        parts,
+        CLAIM_KEY,
+        **columns,
+        **{f"{kind}_claims_sum": f"int(claim_type = '{kind}' AND ClaimID IS NOT NULL)" for kind in CLAIM_SCHEMAS},
+        divided=f"({' OR '.join(f'min({measure}) < max({measure})' for measure in _VOTED)}) IS TRUE",
+    )
+
+
+def _histograms(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cast = union_all(
+        tallies.votes(parts.where(f"source = '{source}'"), modes, [*keys, "weight"])
+        for source, modes in by_source(_MODES).items()
+    )
+    return tallies.histograms(project(cast, *keys, "vote", vote_count="weight"), keys)
 
+
+def _standings(parts: DataFrame) -> DataFrame:
+    """Per provider and mode: the ``votes`` of each value and that value ``negated``, from the winner down."""
+    standing = "entry -> struct(entry.value AS votes, -entry.key AS negated)"
+    in_order = {mode.name: f"sort_array(transform(map_entries({mode.name}), {standing}), false)" for mode in _MODES}
+    return extend(_histograms(parts, BY_PROVIDER), **in_order)
+
+
+def _leaders(standings: DataFrame) -> DataFrame:
+    """Each mode's ``winner_``, its ``runner_up_`` if any, and the votes that the winner can ``spare_``."""
+    columns = {}
+    for mode in _MODES:
+        first, second = (f"get({mode.name}, {place})" for place in (0, 1))
+        needed = f"coalesce({second}.votes + int({first}.negated < {second}.negated), 1)"
+        columns[f"winner_{mode.name}"] = f"-{first}.negated"
+        columns[f"runner_up_{mode.name}"] = f"-{second}.negated"
+        columns[f"spare_{mode.name}"] = f"{first}.votes - {needed}"
+    return project(standings, *BY_PROVIDER, **columns)
+
+
+def _with_recounts(own: DataFrame, parts: DataFrame, standings: DataFrame) -> DataFrame:
+    """Give each divided claim ``recounted``: the array of its provider's modes without it.
+
+    Any other claim takes votes from one value only, so that the winner stays or the runner-up takes over.
+    """
+
+    def winner(mode: Feature) -> str:
+        votes = f"entry.votes - coalesce(try_element_at(ballots.{mode.name}, -entry.negated), 0)"
+        remaining = f"transform({mode.name}, entry -> struct({votes} AS votes, entry.negated AS negated))"
+        return f"-array_max(filter({remaining}, standing -> standing.votes > 0)).negated"
+
+    divided = own.where("divided")
+    cast = _histograms(lookup(parts, divided.select(*CLAIM_KEY).dropna(), CLAIM_KEY, "left_semi"), CLAIM_KEY)
+    ballots = project(cast, *CLAIM_KEY, ballots=f"struct({', '.join(mode.name for mode in _MODES)})")
+    counted = spread_join(ballots, standings.hint("merge"), BY_PROVIDER)
+    recounts = project(counted, *CLAIM_KEY, recounted=f"array({', '.join(map(winner, _MODES))})")
+    return union_all([own.where("NOT divided"), lookup(divided, recounts, CLAIM_KEY, "left")])
+
+
+def _own(feature: Feature, counter: str) -> str:
+    """One of the counters that a claim adds to ``feature``."""
+    column = f"{feature.measure}_{counter}"
+    return f"if(claim_type = '{feature.source}', {column}, NULL)" if feature.source in CLAIM_SCHEMAS else column
+
+
+def _remainder(feature: Feature) -> str:
     if feature.statistic is Statistic.TOTAL:
-        return left("sum")
+        return f"whole_{feature.name} - coalesce({_own(feature, 'sum')}, 0)"
     if feature.statistic is Statistic.MEAN:
-        return f"try_divide(others_{feature.name}, {left('count')})"
-    votes = f"entry.value - coalesce(try_element_at(own_{VOTES}.{feature.name}, entry.key), 0)"
-    standing = f"struct({votes} AS votes, -entry.key AS negated)"
-    standings = f"transform(map_entries(whole_{VOTES}.{feature.name}), entry -> {standing})"
-    return f"-array_max(filter({standings}, standing -> standing.votes > 0)).negated"
+        return f"try_divide(others_{feature.name}, whole_{feature.name} - coalesce({_own(feature, 'count')}, 0))"
+    winner, runner_up, spare = (f"{prefix}_{feature.name}" for prefix in ("winner", "runner_up", "spare"))
+    overtaken = f"{_own(feature, 'value')} = {winner} AND {_own(feature, 'votes')} > {spare}"
+    return f"if(divided, recounted[{_MODES.index(feature)}], if({overtaken}, {runner_up}, {winner}))"

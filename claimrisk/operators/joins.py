@@ -11,6 +11,7 @@ from claimrisk.sources.workspace import stage
 KEY_HASH = "_key_hash"
 ROWS_PER_SLICE = 256
 _TRACKED_KEYS = 4096
+_MAX_BROADCAST_ROWS = 250_000
 
 
 def with_key_hash(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,8 +35,10 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     """A ``spread_join`` of many ``rows`` to a computed ``summary`` that may well be small.
 
     Staging the summary first gives Spark its true size. If that is under the broadcast limit, ``rows`` is not shuffled.
+    Ids compress so well that a small file may hold too many rows for that, so they are counted too.
     """
-    return spread_join(rows, stage(summary), keys, how)
+    staged = stage(summary)
+    return spread_join(rows, staged.hint("merge") if staged.count() > _MAX_BROADCAST_ROWS else staged, keys, how)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

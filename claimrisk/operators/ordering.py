@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.functions.sql import aggregate, extend, project, quoted
+from claimrisk.operators.joins import lookup
 from claimrisk.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
-_SLICES_PER_GROUP = 1024
+_ROWS_PER_SLICE = 4096
 
 
 def running_totals(frame: DataFrame, order: Order, groups: Sequence[str] = (), /, **addends: str) -> DataFrame:
@@ -55,11 +56,15 @@ def ranked(frame: DataFrame, order: Order, groups: Sequence[str] = ()) -> DataFr
     return running_totals(frame, order, groups, place="1")
 
 
-def sums_of_others(frame: DataFrame, groups: Sequence[str], key: Sequence[str], /, **addends: str) -> DataFrame:
-    """Add, per named expression, its sum over the other rows of the group, or 0. Reads ``frame`` twice.
+def sums_of_others(
+    frame: DataFrame, groups: Sequence[str], key: Sequence[str], per_group: DataFrame | None = None, /, **addends: str
+) -> DataFrame:
+    """Add, per named expression, its sum over the other rows of the group, or 0. Reads ``frame`` three times.
 
     ``key`` tells the rows of a group apart. Nothing is subtracted, so a huge value leaves no rounding error in the sum
     of the rest. A large group spans many tasks: a row gets the others of its own slice, and the sums of other slices.
+
+    The table ``per_group`` is joined to the rows by ``groups``, without shuffling them again.
     """
 
     def around(value: str, partition: Sequence[str], order: Sequence[str]) -> str:
@@ -68,12 +73,18 @@ def sums_of_others(frame: DataFrame, groups: Sequence[str], key: Sequence[str],
         windows = (f"PARTITION BY {', '.join(map(quoted, partition))} ORDER BY {own} {earlier}" for own in orders)
         return " + ".join(f"coalesce(sum({value}) OVER ({window}), 0)" for window in windows)
 
-    slices = [*groups, "_slice"]
-    sliced = extend(frame, _slice=f"pmod(hash({', '.join(map(quoted, key))}), {_SLICES_PER_GROUP})")
+    large = aggregate(frame, groups, _slices=f"ceil(count(*) / {_ROWS_PER_SLICE})").where("_slices > 1")
+    slice_no = f"pmod(hash({', '.join(map(quoted, key))}), coalesce(_slices, 1))"
+    # A slice is named by a hash, which goes first in the sorts and settles most comparisons.
+    slices, slice_hash = ["_slice", *groups], f"xxhash64({', '.join(map(quoted, groups))}, {slice_no})"
+    sliced = extend(lookup(frame, large, groups, "left"), _slice=slice_hash)
     subtotals = aggregate(sliced, slices, **{name: f"sum({sql})" for name, sql in addends.items()})
     outside = project(subtotals, *slices, **{f"_{name}": around(name, groups, ["_slice"]) for name in addends})
-    sums = {name: f"_{name} + {around(sql, slices, key)}" for name, sql in addends.items()}
-    return project(sliced.join(outside, slices), *frame.columns, **sums)
+    inside = extend(sliced, **{name: around(sql, slices, key) for name, sql in addends.items()})
+    kept = frame.columns
+    if per_group is not None:
+        outside, kept = outside.join(per_group.hint("merge"), list(groups)), kept + per_group.drop(*groups).columns
+    return project(inside.join(outside.hint("merge"), slices), *kept, **{name: f"_{name} + {name}" for name in addends})
 
 
 def lower_quantile(frame: DataFrame, column: str, share: float) -> float | None:

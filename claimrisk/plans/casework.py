@@ -14,7 +14,6 @@ from claimrisk.operators.claim_files import parse_records
 from claimrisk.operators.explanations import with_top_reason
 from claimrisk.operators.features import model_input
 from claimrisk.operators.influence import CLAIM_KEY, features_without_each_claim
-from claimrisk.operators.joins import spread_join
 from claimrisk.operators.neighbours import nearest_providers
 from claimrisk.operators.prepare import recode_beneficiaries
 from claimrisk.plans.datasets import delivered_files, scoring_table, training_table, unlabelled_with_model
@@ -60,16 +59,11 @@ def _with_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_influence(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """For each claim of a flagged provider, how far the score would move had that one claim not been billed."""
     table, model = unlabelled_with_model(spark, data_dir, None, model_dir)
-    flagged = stage(score(table, model).where("prediction = 1").select("Provider", "margin"))
+    flagged = stage(project(score(table, model).where("prediction = 1"), "Provider", full_margin="margin"))
     inputs = Inputs.unlabelled(spark, data_dir)
-    claims = spread_join(inputs.claims(), flagged, ["Provider"], "left_semi")
-    without = score(features_without_each_claim(claims, recode_beneficiaries(inputs["beneficiaries"])), model)
-    return project(
-        spread_join(project(without, *CLAIM_KEY, "row_count", margin_without="margin"), flagged, ["Provider"]),
-        *CLAIM_KEY,
-        "row_count",
-        "margin",
-        "margin_without",
+    without = features_without_each_claim(inputs.claims(), recode_beneficiaries(inputs["beneficiaries"]), flagged)
+    return extend(
+        project(score(without, model), *CLAIM_KEY, "row_count", margin="full_margin", margin_without="margin"),
         influence="margin - margin_without",
         decisive="margin_without <= 0",
     )

@@ -6,7 +6,7 @@ import pytest
 from claimrisk.functions.sql import extend, project, small_table
 from claimrisk.models.storage import load_model
 from claimrisk.models.trees import score
-from claimrisk.operators import neighbours
+from claimrisk.operators import neighbours, ordering
 from claimrisk.operators.features import model_input
 from claimrisk.operators.influence import features_without_each_claim
 from claimrisk.operators.prepare import recode_beneficiaries
@@ -51,6 +51,39 @@ def test_a_claim_leaves_no_trace_in_the_means_without_it(spark, amount):
     assert (row.Avg_OP_InscClaimAmtReimbursed, row.Avg_IP_Deductible) == (50, 50)
 
 
+def test_all_features_without_a_claim_equal_a_rebuild_when_claims_have_several_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_ROWS_PER_SLICE", 4)
+    dice = np.random.default_rng(5)
+
+    def draw(count, **choices):
+        return [{name: own[dice.integers(len(own))] for name, own in choices.items()} for _ in range(count)]
+
+    patients = [None, *(f"B{n}" for n in range(12))]
+    rows = draw(
+        240,
+        claim_type=["inpatient", "outpatient"],
+        Provider=[None, *(f"P{n}" for n in range(24))],
+        ClaimID=[None, *"ABCD"],
+        BeneID=patients,
+        ClaimStartDt=["2009-01-03"],
+        ClaimEndDt=[None, *(f"2009-01-0{day}" for day in range(1, 5))],
+        ClmDiagnosisCode_1=[None, "1"],
+        InscClaimAmtReimbursed=[None, 0.1, 20.0, 300.5],
+    )
+    people = draw(18, BeneID=patients, NoOfMonths_PartACov=[None, 3, 6, 12], IPAnnualDeductibleAmt=[None, 0.7, 40.0])
+    claims = stage(frame_of(spark, {"claim_type": "string"} | INPATIENT_SCHEMA, rows))
+    beneficiaries = stage(frame_of(spark, BENEFICIARY_SCHEMA, people))
+    found = stage(features_without_each_claim(claims, recode_beneficiaries(beneficiaries)))
+    key = found.columns[:3]
+    assert rows_of(found.select(*key, "row_count")) == rows_of(claims.dropna(subset=key).groupBy(key).count())
+
+    name = "Provider || claim_type || ClaimID"
+    cases = project(found, "Provider", left_out="struct(claim_type, ClaimID)", name=name)
+    rest = extend(claims.join(cases, "Provider").where("struct(claim_type, ClaimID) != left_out"), Provider="name")
+    rebuilt = model_input(project(cases, Provider="name"), stage(rest.select(*claims.columns)), beneficiaries)
+    assert_same_rows(extend(found, Provider=name).select("Provider", *NAMES).collect(), rebuilt.collect())
+
+
 def test_a_refresh_replaces_the_table_that_was_built_in_its_folder(spark, small_dir, tmp_path):
     built = feature_tables.build_scoring_table(spark, small_dir, str(tmp_path))
     for _ in range(2):

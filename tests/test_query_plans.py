@@ -5,6 +5,8 @@ import re
 import pytest
 
 from claimrisk.cli import jobs
+from claimrisk.operators.joins import lookup
+from claimrisk.operators.ordering import sums_of_others
 from claimrisk.plans.datasets import scoring_table
 from tests.helpers import final_plan
 
@@ -23,6 +25,24 @@ def test_the_feature_build_stays_in_the_jvm_and_spread_out(spark, small_dir):
     assert "ReusedExchange" in plan
 
 
+def test_claims_are_scored_without_a_walk_through_their_providers_histograms(spark, small_dir):
+    plan = final_plan(jobs()["claim_influence"](spark, small_dir))
+    assert not re.search("lambdafunction|ObjectHashAggregate|SortAggregate|SinglePartition", plan)
+
+
+def test_the_sums_of_other_slices_are_not_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    sums = sums_of_others(spark.range(10_000).selectExpr("id", "id < 3 AS few"), ["few"], ["id"], others="id")
+    assert not re.search(r"BroadcastHashJoin .*_slice#", final_plan(sums))
+    assert sorted(sums.collect()) == [(n, n < 3, (3 if n < 3 else 49_994_997) - n) for n in range(10_000)]
+
+
+def test_a_summary_of_many_rows_in_a_small_file_is_not_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert "Broadcast" not in final_plan(lookup(spark.range(5), spark.range(300_000), ["id"], "left"))
+    assert "Broadcast" in final_plan(lookup(spark.range(5), spark.range(300), ["id"], "left"))
+
+
 def test_a_filter_on_the_score_does_not_run_the_model_twice(spark, sample_dir, scoring_path):
     plan = final_plan(jobs()["top_suspicious_providers"](spark, sample_dir, scoring_path))
     assert plan.count("ArrowEvalPython") == 1 and "TakeOrderedAndProject" in plan
