@@ -1,6 +1,7 @@
 """Whether a model is worth using: the replay of a year's reviews, and a challenger against the saved model."""
 
 import random
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -15,7 +16,7 @@ from claimrisk.plans import evaluation, model_selection
 from claimrisk.plans.datasets import training_table
 from claimrisk.schemas import FEATURE_NAMES, OUTPATIENT_SCHEMA, REIMBURSED
 from claimrisk.sources.tables import read_table
-from tests.helpers import assert_as_stated, frame_of, rows_of
+from tests.helpers import assert_as_stated, final_plan, frame_of, rows_of
 
 JANUARY, FEBRUARY, MARCH, APRIL = REVIEWS = [date(2023, 1, 31), date(2023, 2, 28), date(2023, 3, 31), date(2023, 4, 30)]
 FLAG_DDL = "Provider string, as_of date, Fraud_Probability double"
@@ -61,6 +62,18 @@ def test_cases_are_found_however_far_earlier_ones_push_them_down(spark):
     assert rows_of(backtest.open_cases(small_table(spark, flags, FLAG_DDL), REVIEWS, 20)) == sorted(expected.values())
 
 
+def test_the_flagged_providers_are_not_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    names = [f"P{n:03d}" for n in range(200)]
+    providers = small_table(spark, [(name, 0) for name in names], "Provider string, label int")
+    flags = small_table(spark, [(name, day, 0.9) for name in names[:150] for day in (MARCH, APRIL)], FLAG_DDL)
+    claims = frame_of(spark, OUTPATIENT_SCHEMA, [{"Provider": "P000", "ClaimStartDt": "2023-04-01", REIMBURSED: 5.0}])
+
+    replayed = backtest.replay(providers, flags, claims, REVIEWS, capacity=2)
+    assert not re.search(r"BroadcastExchange .*\n.*min\(as_of", final_plan(replayed))
+    assert [row.first_flagged for row in sorted(replayed.collect())] == [MARCH] * 150 + [None] * 50
+
+
 def test_the_backtest_reports_every_review(spark, small_dir, tmp_path, report):
     result = evaluation.backtest_investigations(spark, small_dir, output_dir=str(tmp_path))
     cases = [row for row in assert_as_stated(result, "backtest_investigations", small_dir) if row.opened]
