@@ -74,7 +74,8 @@ def roc_curve(counts: DataFrame, threshold: str = "score", drop_intermediate: bo
         # A point's own step leads back to the point before it, which spares a window over the whole curve.
         same_step_follows = project(counts, "frauds", "others", fp="fp - others", tp="tp - frauds")
         inner = same_step_follows.where("fp + tp > others + frauds")
-        counts = counts.join(inner, ["fp", "tp", "frauds", "others"], "left_anti")
+        # There can be a point per provider, so they are never broadcast, however small Spark takes them to be.
+        counts = counts.join(inner.hint("merge"), ["fp", "tp", "frauds", "others"], "left_anti")
     points = project(counts, "fp", "tp", "fp_total", "tp_total", threshold=threshold)
     origin = aggregate(points, fp="0L", tp="0L", fp_total="max(fp)", tp_total="max(tp)", threshold="double(NULL)")
     return project(

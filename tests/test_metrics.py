@@ -1,12 +1,14 @@
 """Evaluation measures on cases worked out by hand."""
 
+import re
+
 import numpy as np
 import pytest
 
 from claimrisk.functions.sql import extend, small_table
 from claimrisk.operators import metrics
 from claimrisk.plans.evaluation import approx_curve_areas
-from tests.helpers import assert_same_rows, roc_area, rows_of, stated_result
+from tests.helpers import assert_same_rows, final_plan, roc_area, rows_of, stated_result
 
 CASE = [(0.9, 1), (0.9, 0), (0.7, 1), (0.4, 0), (0.4, 1), (0.1, 0)]
 
@@ -35,6 +37,13 @@ def test_the_roc_curve_keeps_its_ends_and_corners(spark):
     assert metrics.roc_curve(straight, drop_intermediate=False).count() == 8
 
 
+def test_the_points_of_the_roc_curve_are_not_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    curve = metrics.roc_curve(counts(spark, [(n / 1000, int(n >= 900)) for n in range(1000)]))
+    assert set(re.findall(r"(\w+Join) .*LeftAnti", final_plan(curve))) == {"SortMergeJoin"}
+    assert rows_of(curve.select("fp", "tp")) == [(0, 0), (0, 1), (0, 100), (900, 100)]
+
+
 def test_with_one_label_areas_are_null_and_empty_cells_are_zero(spark):
     rows = [(0.2, 0), (0.3, 0)]
     assert rows_of(metrics.curve_areas(counts(spark, rows))) == [(2, 0, None, None)]
