@@ -120,7 +120,8 @@ def compare_roc_areas(scored: DataFrame, first: str, second: str) -> DataFrame:
     by_label = "array(try_divide(tp - frauds / 2, tp_total), try_divide(fp_total - fp + others / 2, fp_total))"
     for side in ("first", "second"):
         placements = project(counts.where(f"side = '{side}'"), **{side: "score", f"{side}_placements": by_label})
-        placed = spread_join(placed, placements, [side])
+        # Both sides grow with the providers, so neither may be broadcast.
+        placed = spread_join(placed, placements.hint("merge"), [side])
     labels = aggregate(
         placed,
         ["label"],

@@ -6,6 +6,7 @@ import pytest
 
 from claimrisk.cli import jobs
 from claimrisk.operators.joins import lookup
+from claimrisk.operators.metrics import compare_roc_areas
 from claimrisk.operators.ordering import sums_of_others
 from claimrisk.plans.datasets import scoring_table
 from tests.helpers import final_plan
@@ -43,6 +44,14 @@ def test_a_summary_of_many_rows_in_a_small_file_is_not_broadcast(spark, settings
     assert "Broadcast" in final_plan(lookup(spark.range(5), spark.range(300), ["id"], "left"))
 
 
+def test_comparing_two_scores_broadcasts_neither_providers_nor_placements(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    scored = spark.range(1000).selectExpr("int(id >= 900) AS label", "double(id % 2) AS blind", "double(id) AS perfect")
+    compared = compare_roc_areas(scored, "blind", "perfect")
+    assert re.findall(r"(\w+Join) .*Inner", final_plan(compared)) == ["SortMergeJoin"] * 2
+    assert compared.collect() == [(0.5, 1, pytest.approx(0.25 * (1 / 99 + 1 / 899) ** 0.5))]
+
+
 def test_a_filter_on_the_score_does_not_run_the_model_twice(spark, sample_dir, scoring_path):
     plan = final_plan(jobs()["top_suspicious_providers"](spark, sample_dir, scoring_path))
     assert plan.count("ArrowEvalPython") == 1 and "TakeOrderedAndProject" in plan
